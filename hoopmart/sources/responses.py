@@ -102,11 +102,13 @@ def current_responses(responses: DataFrame, feed: Feed, warehouse: Warehouse) ->
     return latest_responses(responses, feed.request_keys, unreadable)
 
 
-def decode(responses: DataFrame, feed: Feed, keep: Sequence[str] = ()) -> DataFrame:
+def decode(
+    responses: DataFrame, feed: Feed, keep: Sequence[str] = (), numbered: bool = False
+) -> DataFrame:
     """The typed rows that the readable responses hold, after the response's columns in ``keep``.
 
     Cells are found by header, in any order. An absent cell, a NaN or a value unfit for its column
-    gives null. ``game_id`` takes its stored form.
+    gives null. ``game_id`` takes its stored form. ``numbered`` adds each row's ``row_no``.
     """
     tables = with_result_set(responses.select(*keep, "payload")).where("readable")
     typed = {
@@ -114,7 +116,7 @@ def decode(responses: DataFrame, feed: Feed, keep: Sequence[str] = ()) -> DataFr
         for column in feed.schema
     }
     typed["game_id"] = normalize_game_id(F.col("game_id"))
-    return rows_by_header(tables, feed.headers, keep).withColumns(typed)
+    return rows_by_header(tables, feed.headers, keep, numbered).withColumns(typed)
 
 
 def _first_set(envelope: Column) -> Column:
