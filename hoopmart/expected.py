@@ -1,7 +1,8 @@
 """Plain DuckDB SQL that states what the queries return.
 
 The statements lie in the ``sql`` folder beside the code they describe, and the tests compare the
-two. A line ``-- uses: a, b`` makes the statements ``a.sql`` and ``b.sql`` readable as tables.
+two. A line ``-- uses: a, b AS c`` makes ``a.sql`` readable as table ``a`` and ``b.sql`` as ``c``.
+Naming a statement after an input table makes the statements after it read that one instead.
 """
 
 import re
@@ -27,9 +28,10 @@ def with_used_statements(statement: str) -> str:
 def _used_by(statement: str) -> dict[str, str]:
     used: dict[str, str] = {}
     for line in _USES.findall(statement):
-        for name in line.split(", "):
+        for entry in line.split(", "):
+            name, _, alias = entry.partition(" AS ")
             text = _read(name)
-            used |= _used_by(text) | {name: text}
+            used |= _used_by(text) | {alias or name: text}
     return used
 
 

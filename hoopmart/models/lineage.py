@@ -46,6 +46,7 @@ LAYERS = (
 
 CURATED = {
     "game_results": Model(lambda games: curated.game_results(games).accepted, ("games",)),
+    "team_results": Model(curated.team_results, ("game_results",)),
     "clean_player_games": Model(
         lambda facts: curated.clean_player_games(facts).accepted, ("fct_player_games",)
     ),

@@ -19,8 +19,13 @@ TEAM_GAME = ["game_id", "team_id"]
 PLAYER_GAME = ["game_id", "player_id"]
 PLAYER_SEASON = ["season_id", "player_id"]
 TEAM_SEASON = ["season_id", "team_id"]
+GAME_ORDER = ["game_date", "game_id"]
+
+# The columns of a box-score line that the facts are made from.
+LINE_COLUMNS = ["game_id", "team_id", "player_id", "pts", "reb", "ast", "min", "plus_minus"]
 
 BIG_GAME_POINTS = 30
+REGULATION_MINUTES = 48
 
 # Lowest and highest believable figure in one player's line, both included.
 STAT_RANGES = {"pts": (0, 100), "min": (0, 60), "reb": (0, 50), "ast": (0, 30)}

@@ -5,7 +5,13 @@ from functools import cache, partial
 from pyspark.sql import functions as F
 
 from hoopmart.functions.ids import composite_key
-from hoopmart.models.star import PLAYER_GAME, PLAYER_SEASON, STAT_RANGES, TEAM_GAME
+from hoopmart.models.star import (
+    PLAYER_GAME,
+    PLAYER_SEASON,
+    REGULATION_MINUTES,
+    STAT_RANGES,
+    TEAM_GAME,
+)
 from hoopmart.quality.rules import Check, TableRules
 from hoopmart.sources.tables import Tables
 
@@ -24,7 +30,6 @@ SIDE_CODES = ["HOME", "AWAY"]
 RESULT_CODES = ["W", "L"]
 POSITION_CODES = ["G", "F", "C", ""]
 
-REGULATION_MINUTES = 48
 POINTS_TOLERANCE = 5
 
 

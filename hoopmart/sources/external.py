@@ -2,12 +2,15 @@
 
 from collections.abc import Iterator
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from hoopmart.operators.reshape import append_batches
 from hoopmart.storage.folders import Entry, list_folder
 from hoopmart.storage.warehouse import Warehouse, table_name_for
 
 _SUFFIX = ".parquet"
+_DESCRIPTION = "table_name string, row_count bigint, column_count bigint"
 
 
 def find_datasets(spark: SparkSession, folder: str) -> Iterator[Entry]:
@@ -34,3 +37,18 @@ def register_external_tables(warehouse: Warehouse, folder: str) -> list[str]:
         if warehouse.register(name, dataset.path):
             created.append(name)
     return created
+
+
+def describe_tables(warehouse: Warehouse) -> DataFrame:
+    """The ``row_count`` and ``column_count`` of every table, as read through the catalog."""
+    tables = {name: warehouse[name] for name in warehouse.table_names()}
+    if not tables:
+        return warehouse.spark.createDataFrame([], _DESCRIPTION)
+    return append_batches(
+        rows.agg(
+            F.lit(name).alias("table_name"),
+            F.count("*").alias("row_count"),
+            F.lit(len(rows.columns)).cast("bigint").alias("column_count"),
+        )
+        for name, rows in tables.items()
+    )

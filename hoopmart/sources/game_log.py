@@ -18,6 +18,11 @@ DEFAULT_SEASON_TYPE = "Regular Season"
 DELIVERY_ORDER = ["received_at", "delivery_id"]
 
 
+def season_id_of(season: str) -> int:
+    """The id of a season as requests name it: ``2022-23`` gives 2022."""
+    return int(season.partition("-")[0])
+
+
 def read_game_log(
     responses: DataFrame,
     warehouse: Warehouse,

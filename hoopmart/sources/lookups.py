@@ -38,11 +38,14 @@ def first_value_by_key(files: DataFrame, file_name: str, key: str, value: str) -
     return records.groupBy(key).agg(F.min_by(value, "row_no").alias(value))
 
 
-def load_lookup_files(files: DataFrame, warehouse: Warehouse) -> DataFrame:
+def load_lookup_files(
+    files: DataFrame, warehouse: Warehouse, reserved: Sequence[str] = ()
+) -> DataFrame:
     """Store each CSV file as a typed table named after it, and return all their cells.
 
     A column gets the first of bigint, double and boolean that fits all its cells, else string.
-    Other files are skipped. Only column names and types leave the cluster.
+    Other files are skipped. A file that would replace a ``reserved`` table gets a name ending in
+    an underscore instead. Only column names and types are collected.
     """
     grids = stage(_grids(files))
     columns = stage(_typed_columns(grids))
@@ -50,7 +53,7 @@ def load_lookup_files(files: DataFrame, warehouse: Warehouse) -> DataFrame:
     for column in sorted(columns.collect(), key=lambda row: (row.table_name, row.col_no)):
         columns_by_file[column.table_name].append(column)
 
-    names = _made_distinct([table_name_for(stem) for stem in columns_by_file])
+    names = _made_distinct([table_name_for(stem) for stem in columns_by_file], reserved)
     tables = [_typed_table(grids, stem, found) for stem, found in columns_by_file.items()]
     warehouse.replace_all(dict(zip(names, tables, strict=True)))
 
@@ -99,11 +102,12 @@ def _typed_table(grids: DataFrame, stem: str, columns: Sequence[Row]) -> DataFra
     return records.select(*typed).toDF(*_made_distinct([column.column_name for column in columns]))
 
 
-def _made_distinct(names: Sequence[str]) -> list[str]:
-    """Add underscores to empty and repeated names, which a catalog cannot hold."""
-    taken: dict[str, str] = {}
+def _made_distinct(names: Sequence[str], reserved: Sequence[str] = ()) -> list[str]:
+    """Add underscores to empty, repeated and reserved names. Catalogs ignore case."""
+    taken, distinct = {"", *reserved}, []
     for name in names:
-        while not name or name.lower() in taken:
+        while name.lower() in taken:
             name += "_"
-        taken[name.lower()] = name
-    return list(taken.values())
+        taken.add(name.lower())
+        distinct.append(name)
+    return distinct

@@ -95,11 +95,14 @@ def latest_responses(responses: DataFrame, keys: Sequence[str], unreadable: Data
     return responses.join(chosen, "response_id", "left_semi")
 
 
+def quarantine(responses: DataFrame, feed: Feed, warehouse: Warehouse) -> DataFrame:
+    """Store the unreadable responses as the feed's quarantine table, and return that table."""
+    return warehouse.replace(quarantine_of(feed.landing_table), unreadable_responses(responses))
+
+
 def current_responses(responses: DataFrame, feed: Feed, warehouse: Warehouse) -> DataFrame:
-    """Store the unreadable responses in the feed's quarantine table and return the current ones."""
-    quarantine = quarantine_of(feed.landing_table)
-    unreadable = warehouse.replace(quarantine, unreadable_responses(responses))
-    return latest_responses(responses, feed.request_keys, unreadable)
+    """Quarantine the unreadable responses and return the current ones."""
+    return latest_responses(responses, feed.request_keys, quarantine(responses, feed, warehouse))
 
 
 def decode(

@@ -40,6 +40,10 @@ def stage(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` now and cut their lineage. The cheaper choice for narrow rows in a loop."""
+    """Compute ``rows`` now and cut their lineage. For narrow rows this is quicker than ``stage``.
+
+    A checkpoint keeps its plan's size estimate, and a join multiplies estimates. In a loop that
+    joins a result with itself that number soon has millions of digits, so use ``stage`` there.
+    """
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
