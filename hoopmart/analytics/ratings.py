@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from hoopmart.functions.dates import week_start
 from hoopmart.models.star import REGULATION_MINUTES, TEAM_SEASON
-from hoopmart.operators.joins import broadcast_if_small, join_on_keys
+from hoopmart.operators.joins import join_on_keys
 from hoopmart.operators.least_squares import solve_normal_equations
 from hoopmart.operators.reshape import append_batches
+from hoopmart.operators.sizing import broadcast_if_small
 from hoopmart.storage.scratch import checkpoint, stage
 
 AVERAGE_STRENGTH = 100.0
@@ -77,13 +78,29 @@ def weekly_elo(team_results: DataFrame) -> DataFrame:
     week_no = F.row_number().over(Window.partitionBy("season_id").orderBy("week_start"))
     calendar = meetings.select(*week).distinct().withColumn("week_no", week_no)
     meetings = stage(join_on_keys(meetings, calendar, week), partition_by=["week_no"])
-    last_week = meetings.agg(F.max("week_no")).first()[0] or 1
+    last_week, teams = meetings.agg(F.max("week_no"), F.count_distinct(*TEAM_SEASON)).first()
 
-    ratings = stage(meetings.groupBy(*TEAM_SEASON).agg(F.lit(ELO_START).alias("rating")))
+    expected_score = 1 / (1 + F.pow(10.0, (F.col("opposing") - F.col("own")) / ELO_SCALE))
+    mean_surprise = F.sum(F.col("wins") - F.col("games") * expected_score) / F.sum("games")
+    week_end = [
+        F.max("week_start").alias("week_start"),
+        F.sum("games").alias("games"),
+        (F.max("rating") + ELO_STEP * F.zeroifnull(mean_surprise)).alias("rating"),
+    ]
+    ratings = meetings.groupBy(*TEAM_SEASON).agg(F.lit(ELO_START).alias("rating"))
     history = []
-    for number in range(1, last_week + 1):
-        history.append(stage(_elo_after(meetings.where(F.col("week_no") == number), ratings)))
-        ratings = history[-1].select(*TEAM_SEASON, "rating")
+    for number in range(1, (last_week or 1) + 1):
+        lookup = broadcast_if_small(ratings, teams)
+        after = checkpoint(
+            meetings.where(f"week_no = {number}")
+            .join(lookup.toDF(*TEAM_SEASON, "own"), TEAM_SEASON)
+            .join(lookup.toDF(*_OPPONENT_SEASON, "opposing"), _OPPONENT_SEASON)
+            .unionByName(ratings, allowMissingColumns=True)
+            .groupBy(*TEAM_SEASON)
+            .agg(*week_end)
+        )
+        history.append(after)
+        ratings = after.select(*TEAM_SEASON, "rating")
     return append_batches(history).where(F.col("games").isNotNull())
 
 
@@ -144,23 +161,3 @@ def player_impact(
         F.col("solution").alias("impact"),
         F.lit(home_edge).cast("double").alias("home_edge"),
     )
-
-
-def _elo_after(played: DataFrame, ratings: DataFrame) -> DataFrame:
-    """Every team's rating after one week's meetings. ``games`` is null for those that rested."""
-    expected = 1 / (1 + F.pow(10.0, (F.col("opposing") - F.col("own")) / ELO_SCALE))
-    surprises = (
-        played.join(ratings.toDF(*TEAM_SEASON, "own"), TEAM_SEASON)
-        .join(ratings.toDF(*_OPPONENT_SEASON, "opposing"), _OPPONENT_SEASON)
-        .withColumn("surprise", F.col("wins") - F.col("games") * expected)
-    )
-    move = F.zeroifnull(ELO_STEP * F.sum("surprise") / F.sum("games"))
-    return (
-        append_batches([surprises, ratings])
-        .groupBy(*TEAM_SEASON)
-        .agg(
-            F.max("week_start").alias("week_start"),
-            F.sum("games").alias("games"),
-            (F.max("rating") + move).alias("rating"),
-        )
-    )

@@ -65,4 +65,7 @@ def clean_player_games(facts: DataFrame) -> Screened:
             for name, bounds in STAT_RANGES.items()
         ],
     )
-    return screen(facts, PLAYER_GAME, fault)
+    side = F.col("home_away")
+    screened = screen(facts.withColumn("home_away", side == "HOME"), PLAYER_GAME, fault)
+    as_text = F.when(side, "HOME").when(~side, "AWAY")
+    return Screened(*[rows.withColumn("home_away", as_text) for rows in screened])

@@ -1,29 +1,49 @@
 """Tables that arrive inside a row, as a ``headers`` array and a ``rows`` array of cell arrays."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from hoopmart.functions.cells import parse_cell
 
-def rows_by_header(
-    grids: DataFrame, headers: Mapping[str, str], keep: Sequence[str] = (), numbered: bool = False
+
+def grid_rows(
+    grids: DataFrame,
+    schema: StructType,
+    headers: Mapping[str, str],
+    keep: Sequence[str] = (),
+    parse: Callable[[Column, str], Column] = parse_cell,
 ) -> DataFrame:
-    """One row per grid row, with a text column for each entry of ``headers`` (column to header).
+    """One typed row per grid row: the columns in ``keep``, ``row_no`` from 1, then ``schema``.
 
-    A column takes the cell under the first equal header, and is null if the header or the cell is
-    absent. Headers are looked up once per grid, not once per row. ``numbered`` adds ``row_no``.
+    A column takes the cell under the first header equal to its entry in ``headers``, and is null if
+    that header or the cell is absent. Headers are looked up once per grid. Cells are parsed in one
+    loop per type: an expression per column would generate a method too long for the JVM to compile.
     """
-    places = F.transform(
-        F.lit(list(headers.values())),
-        lambda header: (F.array_position("headers", header) - 1).cast("int"),
-    )
-    cells = [f"get(cells, places[{index}]) AS `{name}`" for index, name in enumerate(headers)]
-    row_no = ["row_index + 1L AS row_no"] if numbered else []
+    names_by_type: dict[str, list[str]] = {}
+    picks = []
+    for column in schema:
+        type_name = column.dataType.simpleString()
+        alike = names_by_type.setdefault(type_name, [])
+        picks.append(f"get({type_name}_values, {len(alike)}) AS `{column.name}`")
+        alike.append(column.name)
+
+    def places(type_name: str) -> Column:
+        wanted = F.lit([headers[name] for name in names_by_type[type_name]])
+        found = F.transform(wanted, lambda header: F.array_position("headers", header) - 1)
+        return found.cast("array<int>").alias(f"{type_name}_places")
+
+    def values(type_name: str) -> Column:
+        cells = F.transform(f"{type_name}_places", lambda place: F.get("cells", place))
+        return F.transform(cells, lambda cell: parse(cell, type_name)).alias(f"{type_name}_values")
+
     return (
-        grids.select(*keep, "rows", places.alias("places"))
-        .select(*keep, "places", F.posexplode("rows").alias("row_index", "cells"))
-        .selectExpr(*keep, *row_no, *cells)
+        grids.select(*keep, "rows", *map(places, names_by_type))
+        .select("*", F.posexplode("rows").alias("row_index", "cells"))
+        .select(*keep, "row_index", *map(values, names_by_type))
+        .selectExpr(*keep, "row_index + 1L AS row_no", *picks)
     )
 
 

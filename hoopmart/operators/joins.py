@@ -1,13 +1,10 @@
-"""Joins that stay balanced when one key is hot, and broadcasts of a checked size."""
+"""Joins that stay balanced when one key is hot."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A few numeric columns of this many rows make a hash table of some tens of megabytes.
-MAX_BROADCAST_ROWS = 500_000
-
 
 def join_on_keys(
     rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -27,11 +24,3 @@ def flag_matches(rows: DataFrame, other: DataFrame, keys: Sequence[str], flag: s
     """Add a boolean ``flag``: whether ``other`` has the row's keys. Null keys match nothing."""
     known = other.select(*keys).dropna().distinct().withColumn(flag, F.lit(True))
     return join_on_keys(rows, known, keys, "left").withColumn(flag, F.col(flag).isNotNull())
-
-
-def broadcast_if_small(numbers: DataFrame, row_count: int) -> DataFrame:
-    """Mark a narrow numeric table for broadcast if its counted size allows; else it is shuffled.
-
-    For loops over checkpoints, whose size Spark cannot estimate by itself.
-    """
-    return F.broadcast(numbers) if row_count <= MAX_BROADCAST_ROWS else numbers

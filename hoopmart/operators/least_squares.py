@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hoopmart.operators.joins import broadcast_if_small
+from hoopmart.operators.sizing import broadcast_if_small
 from hoopmart.storage.scratch import checkpoint
 
 _MAX_STEPS = 1000

@@ -5,8 +5,10 @@ on a Z-order curve. Then it is joined with the grid cells that this radius reach
 cell size suits the radius. So dense and sparse regions both compare few points.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,56 +27,56 @@ def nearest_neighbours(
     Gives the keys, ``place`` from 1, the neighbour's keys as ``other_<key>`` and the Euclidean
     ``distance``. The axes, at most five, should be standardised. ``points`` is read twice.
     """
-    point = F.struct(*keys, *axes)
-    seekers = checkpoint(_with_radius(points.select(point.alias("own")), axes, count, differing_in))
+    points = points.select(*keys, *axes)
+    level = F.greatest(F.ceil(F.log2("radius")), F.lit(_FINEST_LEVEL))
+    seekers = checkpoint(_with_radius(points, axes, count, differing_in).withColumn("level", level))
     levels = [row.level for row in seekers.select("level").distinct().collect()]
-    targets = _without_surplus_copies(points, keys, axes, count, differing_in).select(
-        point.alias("other"), F.explode(F.lit(levels).cast("array<bigint>")).alias("level")
+    others = (
+        _without_surplus_copies(points, keys, axes, count, differing_in)
+        .toDF(*[f"other_{name}" for name in points.columns])
+        .withColumn("level", F.explode(F.lit(levels).cast("array<bigint>")))
     )
 
     width, reach = F.pow(2.0, "level"), F.col("radius") * (1 + 1e-9)
     for axis in axes:
-        own = F.col("own")[axis]
-        reached = F.sequence(F.floor((own - reach) / width), F.floor((own + reach) / width))
-        seekers = seekers.withColumn(f"cell_{axis}", F.explode(reached))
-        targets = targets.withColumn(f"cell_{axis}", F.floor(F.col("other")[axis] / width))
+        first, last = (F.floor((F.col(axis) + offset) / width) for offset in (-reach, reach))
+        seekers = seekers.withColumn(f"cell_{axis}", F.explode(F.sequence(first, last)))
+        others = others.withColumn(f"cell_{axis}", F.floor(F.col(f"other_{axis}") / width))
 
+    gaps = [F.col(axis) - F.col(f"other_{axis}") for axis in axes]
     other_keys = [f"other_{key}" for key in keys]
     nearest_first = Window.partitionBy(*keys).orderBy("distance", *other_keys)
     return (
-        seekers.join(targets, ["level", *[f"cell_{axis}" for axis in axes]])
-        .withColumn("distance", _distance(F.col("other"), axes, differing_in))
+        seekers.join(others, ["level", *[f"cell_{axis}" for axis in axes]])
+        .where(F.col(differing_in) != F.col(f"other_{differing_in}"))
+        .withColumn("distance", F.sqrt(sum(gap * gap for gap in gaps)))
         .where(F.col("distance") <= reach)
-        .select(
-            *[F.col("own")[key].alias(key) for key in keys],
-            *[F.col("other")[key].alias(f"other_{key}") for key in keys],
-            "distance",
-        )
         .withColumn("place", F.row_number().over(nearest_first))
         .where(F.col("place") <= count)
         .select(*keys, F.col("place").cast("bigint"), *other_keys, "distance")
     )
 
 
-def _distance(other: Column, axes: Sequence[str], differing_in: str) -> Column:
-    """From the point ``own`` to another; null if the other may not be its neighbour."""
-    own = F.col("own")
-    gaps = [own[axis] - other[axis] for axis in axes]
-    return F.when(own[differing_in] != other[differing_in], F.sqrt(sum(gap * gap for gap in gaps)))
+def _with_radius(points: DataFrame, axes: Sequence[str], count: int, owner: str) -> DataFrame:
+    """Add the distance to the ``count``-th nearest of a point's neighbours along the curve."""
+    offsets, widest = range(1, 6 * count + 1), 2.0**_WIDEST_LEVEL
 
+    def add_radius(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            spots = np.column_stack([batch[axis].to_numpy() for axis in axes])
+            owners = batch[owner].to_numpy(zero_copy_only=False)
+            distances = np.full((len(spots), 2 * len(offsets)), widest)
+            for offset in offsets:
+                apart = np.linalg.norm(spots[offset:] - spots[:-offset], axis=1)
+                apart[owners[offset:] == owners[:-offset]] = widest
+                distances[offset:, offset - 1] = distances[:-offset, -offset] = apart
+            yield batch.append_column("radius", pa.array(np.sort(distances)[:, count - 1]))
 
-def _with_radius(points: DataFrame, axes: Sequence[str], count: int, differing_in: str) -> DataFrame:
-    along_curve = Window.partitionBy("stretch").orderBy("curve", "own")
-    beside = F.collect_list("own").over(along_curve.rowsBetween(-3 * count, 3 * count))
-    distances = F.transform("beside", lambda other: _distance(other, axes, differing_in))
-    radius = F.coalesce(F.get(F.array_sort(distances), count - 1), F.lit(2.0**_WIDEST_LEVEL))
+    along_curve = [_z_order([F.col(axis) for axis in axes]), *axes, owner]
     return (
-        points.withColumn("curve", _z_order([F.col("own")[axis] for axis in axes]))
-        .repartitionByRange("curve", "own")
-        .withColumn("stretch", F.spark_partition_id())
-        .withColumn("beside", beside)
-        .select("own", radius.alias("radius"))
-        .withColumn("level", F.greatest(F.ceil(F.log2("radius")), F.lit(_FINEST_LEVEL)))
+        points.repartitionByRange(*along_curve)
+        .sortWithinPartitions(*along_curve)
+        .mapInArrow(add_radius, f"{points.schema.toNullable().toDDL()}, radius double")
     )
 
 

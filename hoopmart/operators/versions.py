@@ -31,18 +31,21 @@ def screen(rows: DataFrame, keys: Sequence[str], fault: Column) -> Screened:
     """Accept one row per key, where all the key's faultless rows are equal.
 
     ``fault`` is the reason to reject a row by itself, or null. Faultless rows that share their key
-    with a different faultless row are all rejected, as ``conflicting_rows``.
+    with a different faultless row are all rejected, as ``conflicting_rows``. This is quickest if
+    no column but the keys is text, as Spark then needs no sort.
     """
-    values = F.struct(*[name for name in rows.columns if name not in keys])
-    extremes = (
+    values = [name for name in rows.columns if name not in keys]
+    null_pattern = " + ".join(f"if(`{name}` IS NULL, {2**bit}, 0)" for bit, name in enumerate(values))
+    compared = [null_pattern, *[f"`{name}`" for name in values]]
+    agreed = F.expr(" AND ".join(f"min({value}) <=> max({value})" for value in compared))
+    merged = (
         rows.where(fault.isNull())
         .groupBy(*keys)
-        .agg(F.min(values).alias("lowest"), F.max(values).alias("highest"))
+        .agg(agreed.alias("agreed"), *[F.max(name).alias(name) for name in values])
     )
-    agreed = F.col("lowest") == F.col("highest")
-    accepted = extremes.where(agreed).select(*keys, "lowest.*").select(*rows.columns)
+    accepted = merged.where("agreed").select(*rows.columns)
 
-    disputed = extremes.where(~agreed).select(*keys, F.lit("conflicting_rows").alias("reason"))
+    disputed = merged.where("NOT agreed").select(*keys, F.lit("conflicting_rows").alias("reason"))
     rejected = (
         join_on_keys(rows, disputed, keys, "left")
         .withColumn("reason", F.coalesce(fault, "reason"))

@@ -20,6 +20,7 @@ from hoopmart.sources.tables import Tables, conform
 from hoopmart.storage.folders import exists, list_folder, write_marker
 from hoopmart.storage.warehouse import Warehouse
 
+INPUTS = (*SOURCES, "lookup_files")
 REPORT_TABLE = "quality_report"
 
 # For each model, a figure that is cheap to compare between two builds.

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hoopmart.models.lineage import SOURCES, Mart
+from hoopmart.models.lineage import Mart
 from hoopmart.plans import backfill, build, corrections, ingest, refresh
 from hoopmart.sources.game_log import DEFAULT_SEASON, season_id_of
 from hoopmart.sources.season_pages import with_plain_names
@@ -31,8 +31,7 @@ def ingest_season_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and check the warehouse from the source tables; return each model's control totals."""
     inputs, warehouse = InputFolder(spark, data_dir), Warehouse.scratch(spark)
-    sources = {name: inputs.as_written(name) for name in SOURCES}
-    build.build_warehouse(sources | {"lookup_files": inputs["lookup_files"]}, warehouse)
+    build.build_warehouse(inputs.as_written(*build.INPUTS), warehouse)
     return build.control_totals(warehouse)
 
 

@@ -44,7 +44,8 @@ def box_score_corrections(responses: DataFrame) -> DataFrame:
     """
     refetched_games = responses.groupBy("game_id").count().where(F.col("count") > 1)
     refetched = stage(join_on_keys(responses, refetched_games, ["game_id"], "left_semi"))
-    lines = decode(refetched, BOX_SCORE_FEED, keep=["response_id"], numbered=True)
+    feed = BOX_SCORE_FEED.only("player_id", *COMPARED_FIGURES)
+    lines = decode(refetched, feed, keep=["response_id", "row_no"])
     compared = (
         lines.dropna(subset=["player_id"])
         .select("response_id", "player_id", F.struct("row_no", *COMPARED_FIGURES).alias("line"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hoopmart.operators.reshape import append_batches
+from hoopmart.operators.sizing import spread
 
 # Spark's default format would cut timestamps to milliseconds.
 _EXACT_TIMESTAMPS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX", "timeZone": "UTC"}
@@ -59,7 +60,7 @@ def write_csv(rows: DataFrame, folder: str, name: str) -> str:
     Null is written as nothing and empty text as ``""``.
     """
     path = f"{folder}/{name}.csv"
-    rows.write.mode("overwrite").options(**_CSV_DIALECT).csv(path)
+    spread(rows).write.mode("overwrite").options(**_CSV_DIALECT).csv(path)
     return path
 
 

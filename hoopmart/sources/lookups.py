@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from hoopmart.functions.cells import narrowest_type, parse_cell
-from hoopmart.operators.grids import grid_cells, rows_by_header, split_off_headers
+from hoopmart.operators.grids import grid_cells, grid_rows, split_off_headers
+from hoopmart.schemas import STRING, table
 from hoopmart.storage.scratch import stage
 from hoopmart.storage.warehouse import Warehouse, table_name_for
 
@@ -29,7 +30,8 @@ def read_lookup_folder(spark: SparkSession, folder: str) -> DataFrame:
 def lookup_records(files: DataFrame, file_name: str, columns: Sequence[str]) -> DataFrame:
     """The named text columns of one file's records, with their ``row_no``."""
     grid = _grids(files.where(F.col("file_name") == file_name))
-    return rows_by_header(grid, {name: name for name in columns}, numbered=True)
+    schema = table(**dict.fromkeys(columns, STRING))
+    return grid_rows(grid, schema, {name: name for name in columns})
 
 
 def first_value_by_key(files: DataFrame, file_name: str, key: str, value: str) -> DataFrame:
@@ -63,7 +65,7 @@ def load_lookup_files(
 
 def _grids(files: DataFrame) -> DataFrame:
     """Split the CSV files into headers and rows, without byte-order marks and blank lines."""
-    text = F.regexp_replace("file_text", r"\A﻿", "")
+    text = F.regexp_replace("file_text", r"\A\uFEFF", "")
     records = F.array_remove(F.regexp_extract_all(text, F.lit(_RECORD), 1), "")
     stem = F.left("file_name", F.length("file_name") - len(_CSV_SUFFIX))
     return files.where(F.col("file_name").endswith(_CSV_SUFFIX)).select(

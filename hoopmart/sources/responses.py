@@ -6,23 +6,22 @@ are fetched many times, and only the latest readable response to each is *curren
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hoopmart import schemas
-from hoopmart.functions.cells import parse_cell
 from hoopmart.functions.ids import normalize_game_id
-from hoopmart.operators.grids import rows_by_header
+from hoopmart.operators.grids import grid_rows
+from hoopmart.operators.sizing import spread
 from hoopmart.storage.warehouse import Warehouse, quarantine_of
 
 FETCH_ORDER = ["fetched_at", "response_id"]
 
 _JSON_OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "misfit"}
-_REGULAR_SET = "struct<headers: array<string>, rowSet: array<array<string>>>"
-_ENVELOPE = "body struct<resultSets: array<{}>>, complete boolean, misfit string"
+_RESULT_SET = "struct<headers: array<string>, rowSet: array<string>>"
 
 
 @dataclass(frozen=True)
@@ -44,6 +43,10 @@ class Feed:
         """The header that each declared column is expected under."""
         return {name: self.renamed.get(name, name.upper()) for name in self.schema.names}
 
+    def only(self, *columns: str) -> "Feed":
+        """The same feed with fewer columns, whose other cells are then not parsed."""
+        return replace(self, schema=StructType([self.schema[name] for name in columns]))
+
 
 GAME_LOG_FEED = Feed("game_log", ("league", "season", "season_type"), schemas.TEAM_GAMES)
 BOX_SCORE_FEED = Feed("box_score", ("game_id",), schemas.PLAYERS_FACT, schemas.BOX_SCORE_HEADERS)
@@ -51,21 +54,21 @@ FEEDS = (GAME_LOG_FEED, BOX_SCORE_FEED)
 
 
 def with_result_set(responses: DataFrame) -> DataFrame:
-    """Add the first result set's ``headers`` and ``rows``, and whether the response is ``readable``.
+    """Add whether a response is ``readable``, its ``headers``, and its ``row_texts`` still as JSON.
 
-    The JSON reader ignores text after the first value, so the payload goes into an envelope whose
-    last field is only reached if the payload ends where it should. One-element generators keep
-    Spark from copying the parse into every filter and column that uses its result.
+    If some result set has another shape, the first is cut out and parsed alone. One-element
+    generators keep Spark from copying the parse into every filter and column that uses it.
     """
-    envelope = F.concat(F.lit('{"body":'), "payload", F.lit(',"complete":true}'))
-    parsed = F.from_json(envelope, _ENVELOPE.format(_REGULAR_SET), _JSON_OPTIONS)
+    parsed = _parse_payload(_RESULT_SET)
+    first_text = _first_set(_parse_payload("string"))
     first_set = F.when(F.col("parsed.misfit").isNull(), _first_set(F.col("parsed"))).otherwise(
-        _first_set_of_any_shape(envelope)
+        F.from_json(first_text, _RESULT_SET)
     )
     return (
-        responses.withColumn("parsed", F.explode(F.array(parsed)))
-        .select(*responses.columns, F.inline(F.array(first_set)).alias("headers", "rows"))
-        .withColumn("readable", F.col("headers").isNotNull() & F.col("rows").isNotNull())
+        spread(responses)
+        .withColumn("parsed", F.explode(F.array(parsed)))
+        .select(*responses.columns, F.inline(F.array(first_set)).alias("headers", "row_texts"))
+        .withColumn("readable", F.col("headers").isNotNull() & F.col("row_texts").isNotNull())
     )
 
 
@@ -73,7 +76,7 @@ def unreadable_responses(responses: DataFrame) -> DataFrame:
     """The responses that hold no table, each with a ``reason``."""
     reason = (
         F.when(F.coalesce(F.trim("payload"), F.lit("")) == "", "empty_payload")
-        .when(F.json_object_keys("payload").isNull(), "broken_json")
+        .when(_parse_payload("string")["complete"].isNull(), "broken_json")
         .otherwise("no_result_set")
     )
     failed = with_result_set(responses).where(~F.col("readable"))
@@ -105,30 +108,31 @@ def current_responses(responses: DataFrame, feed: Feed, warehouse: Warehouse) ->
     return latest_responses(responses, feed.request_keys, quarantine(responses, feed, warehouse))
 
 
-def decode(
-    responses: DataFrame, feed: Feed, keep: Sequence[str] = (), numbered: bool = False
-) -> DataFrame:
-    """The typed rows that the readable responses hold, after the response's columns in ``keep``.
+def decode(responses: DataFrame, feed: Feed, keep: Sequence[str] = ()) -> DataFrame:
+    """The typed rows that the readable responses hold, after the columns named in ``keep``.
 
-    Cells are found by header, in any order. An absent cell, a NaN or a value unfit for its column
-    gives null. ``game_id`` takes its stored form. ``numbered`` adds each row's ``row_no``.
+    Those may be any of the response's columns, and the row's ``row_no``. Cells are found by header,
+    in any order. An absent cell, a NaN or a value unfit for its column gives null. ``game_id``
+    takes its stored form.
     """
-    tables = with_result_set(responses.select(*keep, "payload")).where("readable")
-    typed = {
-        column.name: parse_cell(F.col(column.name), column.dataType.simpleString())
-        for column in feed.schema
-    }
-    typed["game_id"] = normalize_game_id(F.col("game_id"))
-    return rows_by_header(tables, feed.headers, keep, numbered).withColumns(typed)
+    rows = F.transform("row_texts", lambda text: F.from_json(text, "array<string>"))
+    tables = with_result_set(responses).where("readable").withColumn("rows", rows)
+    typed = grid_rows(tables, feed.schema, feed.headers, [name for name in keep if name != "row_no"])
+    if "game_id" in feed.schema.names:
+        typed = typed.withColumn("game_id", normalize_game_id(F.col("game_id")))
+    return typed.select(*keep, *feed.schema.names)
+
 
+def _parse_payload(result_set_type: str) -> Column:
+    """The payload as ``body``, whether it is ``complete``, and a ``misfit`` if it has another type.
 
-def _first_set(envelope: Column) -> Column:
-    return F.when(envelope["complete"], F.get(envelope["body"]["resultSets"], 0))
+    The JSON reader ignores text after the first value. So the payload goes into an envelope, whose
+    last field is only reached if the payload ends where it should.
+    """
+    envelope = F.concat(F.lit('{"body":'), "payload", F.lit(',"complete":true}'))
+    schema = f"body struct<resultSets: array<{result_set_type}>>, complete boolean, misfit string"
+    return F.from_json(envelope, schema, _JSON_OPTIONS)
 
 
-def _first_set_of_any_shape(envelope: Column) -> Column:
-    """Parse level by level, for the few payloads with an odd row or an odd later result set."""
-    text = _first_set(F.from_json(envelope, _ENVELOPE.format("string"), _JSON_OPTIONS))
-    parts = F.from_json(text, "headers array<string>, rowSet array<string>")
-    rows = F.transform(parts["rowSet"], lambda row: F.from_json(row, "array<string>"))
-    return F.struct(parts["headers"].alias("headers"), rows.alias("rowSet"))
+def _first_set(parsed: Column) -> Column:
+    return F.when(parsed["complete"], F.get(parsed["body"]["resultSets"], 0))

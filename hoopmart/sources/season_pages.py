@@ -2,9 +2,12 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from hoopmart.functions.cells import narrowest_type, parse_cell
-from hoopmart.operators.grids import grid_cells, rows_by_header, split_off_headers
+from hoopmart.operators.grids import grid_cells, grid_rows, split_off_headers
+from hoopmart.operators.sizing import spread
+from hoopmart.schemas import BIGINT, DOUBLE, STRING, table
 from hoopmart.sources.html_tables import html_table
 
 TOTALS_TABLE_ID = "totals-team"
@@ -40,7 +43,7 @@ def plain_name(header: str) -> str:
 
 def html_cells(pages: DataFrame, table_id: str = TOTALS_TABLE_ID) -> DataFrame:
     """Every data cell of the named table in every successful fetch, whatever its columns."""
-    fetched = pages.where(F.col("status") == _HTTP_OK)
+    fetched = spread(pages.where(F.col("status") == _HTTP_OK))
     return grid_cells(_with_table(fetched, table_id), keep=["fetch_id"])
 
 
@@ -93,8 +96,9 @@ def season_totals(tables: DataFrame) -> DataFrame:
     """The data rows of ``season_tables``, footers included, typed and under cleaned headers."""
     headers = {clean_header(header): header.lower() for header in TOTALS_HEADERS}
     any_case = tables.withColumn("headers", F.transform("headers", lambda header: F.lower(header)))
-    cells = rows_by_header(any_case, headers, keep=["league", "season_year"])
-    return cells.select("league", *[_typed(name).alias(name) for name in headers], "season_year")
+    schema = table(**{name: _type_of(name) for name in headers})
+    rows = grid_rows(any_case, schema, headers, ["league", "season_year"], _parse_page_cell)
+    return rows.select("league", *headers, "season_year")
 
 
 def with_plain_names(totals: DataFrame) -> DataFrame:
@@ -123,11 +127,14 @@ def _with_table(pages: DataFrame, table_id: str) -> DataFrame:
     return pages.select("*", split_off_headers(html_table(F.col("html"), table_id))).drop("html")
 
 
-def _typed(name: str) -> Column:
+def _type_of(name: str) -> DataType:
     if name == "Team":
-        return F.col(name)
-    type_name = "double" if name == "Rk" or name.endswith("%") else "bigint"
-    return parse_cell(_without_commas(F.col(name)), type_name)
+        return STRING
+    return DOUBLE if name == "Rk" or name.endswith("%") else BIGINT
+
+
+def _parse_page_cell(text: Column, type_name: str) -> Column:
+    return text if type_name == "string" else parse_cell(_without_commas(text), type_name)
 
 
 def _without_commas(text: Column) -> Column:

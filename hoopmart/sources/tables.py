@@ -27,9 +27,9 @@ class InputFolder:
     def __getitem__(self, name: str) -> DataFrame:
         return self.spark.read.schema(INPUT_TABLES[name]).parquet(self._path(name))
 
-    def as_written(self, name: str) -> DataFrame:
-        """The table with the schema that its files have, for ``conform`` to check."""
-        return self.spark.read.parquet(self._path(name))
+    def as_written(self, *names: str) -> dict[str, DataFrame]:
+        """Tables with the schemas that their files have, for ``conform`` to check."""
+        return {name: self.spark.read.parquet(self._path(name)) for name in names}
 
     def _path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"

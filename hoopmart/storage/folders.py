@@ -2,6 +2,7 @@
 
 from typing import NamedTuple
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -13,15 +14,21 @@ class Entry(NamedTuple):
     is_folder: bool
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """The full address of a path, with its file system."""
+    file_system, location = resolve(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     return file_system.exists(location)
 
 
 def list_folder(spark: SparkSession, path: str) -> list[Entry]:
     """What lies directly in a folder, by name. A folder that does not exist is empty."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     if not file_system.exists(location):
         return []
     found = [(item.getPath(), item.isDirectory()) for item in file_system.listStatus(location)]
@@ -30,16 +37,17 @@ def list_folder(spark: SparkSession, path: str) -> list[Entry]:
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """The total size of the files under ``path``."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     return file_system.getContentSummary(location).getLength()
 
 
 def write_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file. Having no content, it cannot be seen half-written."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     file_system.createNewFile(location)
 
 
-def _resolve(spark: SparkSession, path: str):
+def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's ``FileSystem`` and ``Path`` objects for a path."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -2,12 +2,18 @@
 
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hoopmart.operators.sizing import estimated_bytes
+from hoopmart.storage.folders import resolve
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_RUNAWAY_ESTIMATE = 10**500
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that ``spark.checkpoint.dir`` names.
@@ -39,11 +45,26 @@ def stage(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def staged_briefly(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
+    """Stage ``rows`` for ``spark`` in a new folder, and remove that folder when the block ends."""
+    path = new_folder(spark, "batch")
+    rows.write.parquet(path)
+    try:
+        yield spark.read.schema(rows.schema).parquet(path)
+    finally:
+        file_system, own_folder = resolve(spark, path)
+        file_system.delete(own_folder, True)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and cut their lineage. For narrow rows this is quicker than ``stage``.
 
-    A checkpoint keeps its plan's size estimate, and a join multiplies estimates. In a loop that
-    joins a result with itself that number soon has millions of digits, so use ``stage`` there.
+    A checkpoint inherits its plan's size estimate, and joins multiply estimates. In a loop that
+    number can grow to millions of digits and stall the planner, so a runaway one is reset by
+    staging the rows instead.
     """
+    if estimated_bytes(rows) > _RUNAWAY_ESTIMATE:
+        return stage(rows)
     shared_folder(rows.sparkSession)
     return rows.checkpoint()

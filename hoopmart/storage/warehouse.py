@@ -2,13 +2,14 @@
 
 import re
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hoopmart.operators.versions import Screened
 from hoopmart.session import run_together
+from hoopmart.storage.folders import absolute
 from hoopmart.storage.scratch import new_folder
 
 
@@ -17,7 +18,7 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, folder: str, database: str):
         self.spark = spark
-        self.folder = folder.rstrip("/")
+        self.folder = absolute(spark, folder)
         self.database = database
         # The database has a folder of its own, so that dropping it cannot take the tables' files.
         spark.sql(

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from hoopmart.schemas import INPUT_TABLES
+from hoopmart.storage.scratch import staged_briefly
 
 
 def landing_stream(
@@ -59,11 +60,6 @@ class StreamJob(ABC):
         """The job's table as of its last commit."""
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
-        # Spark fails to cache a sorted batch under the stream's own columns, so give it new ones.
-        batch = batch.toDF(*batch.columns).persist()
-        try:
-            # Counting computes the whole batch, which Spark's state needs even in a replay.
-            if batch.count():
-                self.store(batch, batch_id)
-        finally:
-            batch.unpersist()
+        # Staging runs the stream's part once and in full, which its state needs even in a replay.
+        with staged_briefly(self.spark, batch) as rows:
+            self.store(rows, batch_id)

@@ -1,6 +1,5 @@
 """Jobs on the landing responses, where a newer response replaces all rows of an older one."""
 
-from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,16 +36,15 @@ _DAILY_FETCHES = table(
 
 
 class CurrentRows:
-    """The decoded ``columns`` of the current response to each request of a feed.
+    """The decoded rows of the current response to each request of a feed.
 
     Every response is also stored as a row number 0. That row says which fetch is current, even if
     it had no rows, so payloads need not be kept in Spark's state.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, feed: Feed, columns: Sequence[str]):
+    def __init__(self, spark: SparkSession, folder: str, feed: Feed):
         self.feed = feed
-        self.columns = list(columns)
-        decoded = {name: feed.schema[name].dataType for name in columns}
+        decoded = columns_of(feed.schema)
         stored = table(
             request=STRING, fetched_at=TIMESTAMP, response_id=BIGINT, row_no=BIGINT, **decoded
         )
@@ -68,7 +66,7 @@ class CurrentRows:
         contenders = append_batches([arrived, holders])
         latest = responses.latest_responses(contenders, ["request"], self.quarantine.read(batch_id))
         newer = latest.where(F.col("payload").isNotNull())
-        rows = responses.decode(newer, self.feed, keep=holders.columns, numbered=True)
+        rows = responses.decode(newer, self.feed, keep=[*holders.columns, "row_no"])
         heads = newer.select(*holders.columns, F.lit(0).cast("bigint").alias("row_no"))
         self.stored.merge(append_batches([rows, heads]), version=batch_id)
 
@@ -84,7 +82,7 @@ class CurrentRows:
         return self._decoded(added.unionByName(replaced))
 
     def _decoded(self, stored: DataFrame) -> DataFrame:
-        return stored.where(F.col("row_no") > 0).select("response_id", *self.columns)
+        return stored.where(F.col("row_no") > 0).select("response_id", *self.feed.schema.names)
 
 
 class BoxScoreLines(StreamJob):
@@ -92,7 +90,7 @@ class BoxScoreLines(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.lines = CurrentRows(spark, folder, BOX_SCORE_FEED, BOX_SCORE_FEED.schema.names)
+        self.lines = CurrentRows(spark, folder, BOX_SCORE_FEED)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         self.lines.absorb(batch, batch_id)
@@ -117,8 +115,8 @@ class PointsAlerts(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, tolerance: float = POINTS_TOLERANCE):
         super().__init__(spark, folder)
         self.tolerance = tolerance
-        self.team_rows = CurrentRows(spark, folder, GAME_LOG_FEED, [*TEAM_GAME, "pts"])
-        self.lines = CurrentRows(spark, folder, BOX_SCORE_FEED, [*TEAM_GAME, "pts"])
+        self.team_rows = CurrentRows(spark, folder, GAME_LOG_FEED.only(*TEAM_GAME, "pts"))
+        self.lines = CurrentRows(spark, folder, BOX_SCORE_FEED.only(*TEAM_GAME, "pts"))
         self.alerts = KeyedTable(spark, f"{folder}/alerts", _ALERTS, TEAM_GAME)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
@@ -171,7 +169,7 @@ class FetchHealth(StreamJob):
             .agg(
                 F.count("*").alias("responses"),
                 F.count_if(~readable).alias("unreadable"),
-                sum_or_zero(F.when(readable, F.size("rows"))).alias("line_count"),
+                sum_or_zero(F.when(readable, F.size("row_texts"))).alias("line_count"),
             )
             .withColumn("failure_rate", F.col("unreadable") / F.col("responses"))
         )

@@ -2,6 +2,7 @@
 
 import math
 from datetime import datetime
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -34,6 +35,14 @@ def assert_rows(actual: DataFrame, expected) -> None:
     _assert_same_bag(_tuples(actual.toArrow()), [tuple(row) for row in expected])
 
 
+def files_under(folder: str) -> dict[Path, int]:
+    """The files in a local folder with their modification times. There must be some."""
+    paths = Path(folder.removeprefix("file:")).rglob("*")
+    files = {path: path.stat().st_mtime_ns for path in paths if path.is_file()}
+    assert files
+    return files
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type).partition("[")[0]) for field in table.schema]
 
