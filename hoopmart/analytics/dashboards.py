@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hoopmart.functions.numbers import sum_or_zero
-from hoopmart.functions.sketches import distinct_sketch
+from hoopmart.functions.sketches import distinct_sketch, sketch_input
 from hoopmart.models.reports import PLAYER_FIGURES
 from hoopmart.models.star import TEAM_SEASON, int_player_game_stats
 from hoopmart.operators.joins import join_on_keys
@@ -111,11 +111,9 @@ def approx_distinct_players(facts: DataFrame) -> DataFrame:
     )
     return (
         facts.where(F.col("season_id").isNotNull())
+        .withColumns({name: sketch_input(F.col(column)) for name, column in counted.items()})
         .groupBy(*TEAM_SEASON)
-        .agg(
-            F.count("*").alias("lines"),
-            *[distinct_sketch(F.col(column)).alias(name) for name, column in counted.items()],
-        )
+        .agg(F.count("*").alias("lines"), *[distinct_sketch(name).alias(name) for name in counted])
         .groupingSets([["team_id"], ["season_id"], []], *TEAM_SEASON)
         .agg(
             grain.alias("grain"),

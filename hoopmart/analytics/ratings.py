@@ -17,7 +17,7 @@ ELO_STEP = 20.0
 ELO_SCALE = 400.0
 
 # No strength rating is further than this from the exact solution.
-_STRENGTH_ERROR = 1e-8
+_STRENGTH_ERROR = 5e-8
 
 _OPPONENT_SEASON = ["season_id", "opponent_id"]
 

@@ -52,16 +52,11 @@ def reconcile_totals(totals: DataFrame, games: DataFrame) -> DataFrame:
         .groupBy("season_year", F.rtrim("Team", F.lit("*")).alias("team_name"))
         .agg(sum_or_zero("G").alias("page_games"), sum_or_zero("PTS").alias("page_points"))
     )
-    sides = stack_sides(
-        games,
-        lambda side: {
-            "season_year": F.try_subtract(side.own("season_id"), F.lit(REGULAR_SEASON_BASE - 1)),
-            "team_name": side.own("team_name"),
-            "pts": side.own("pts"),
-        },
-    )
-    stored = sides.groupBy(*team_season).agg(
-        F.count("*").alias("stored_games"), F.sum("pts").alias("stored_points")
+    stored = (
+        stack_sides(games, ["season_id", "team_name", "pts"])
+        .withColumn("season_year", F.col("season_id") - REGULAR_SEASON_BASE + 1)
+        .groupBy(*team_season)
+        .agg(F.count("*").alias("stored_games"), F.sum("pts").alias("stored_points"))
     )
     same_games = F.col("page_games") == F.col("stored_games")
     outcome = (

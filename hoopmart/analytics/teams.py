@@ -1,7 +1,5 @@
 """Team records. ``team_results`` is the table of that name in ``hoopmart.models.curated``."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,7 +7,7 @@ from hoopmart.functions.ids import season_from_code
 from hoopmart.functions.numbers import ratio
 from hoopmart.models.star import GAME_ORDER, TEAM_SEASON
 from hoopmart.operators.joins import join_on_keys
-from hoopmart.operators.reshape import SIDES, stack_sides, unfold
+from hoopmart.operators.reshape import stack_sides, unfold
 from hoopmart.operators.sequences import run_number, with_rows_ahead, with_running
 from hoopmart.storage.scratch import checkpoint
 
@@ -158,29 +156,23 @@ def efficiency(games: DataFrame) -> DataFrame:
 
     Only games with all the figures for both sides count.
     """
-    needed = ("pts", "fga", "oreb", "tov", "fta")
-    sides = stack_sides(
-        games.dropna(subset=[f"{name}_{side.suffix}" for name in needed for side in SIDES]),
-        lambda side: {
-            "season_id": season_from_code(side.own("season_id")),
-            "team_id": side.own("team_id"),
-            "scored": side.own("pts"),
-            "allowed": side.opposing("pts"),
-            "possessions": _possessions(side.own),
-            "opposing_possessions": _possessions(side.opposing),
-        },
-    )
+    needed = ["pts", "fga", "oreb", "tov", "fta"]
+    own, opposing = _possessions(""), _possessions("opposing_")
     return (
-        sides.dropna(subset=TEAM_SEASON)
+        stack_sides(games, [*TEAM_SEASON, *needed], opposing=needed)
+        .withColumn("season_id", season_from_code(F.col("season_id")))
+        .drop("game_id")
+        .dropna()
         .groupBy(*TEAM_SEASON)
         .agg(
             F.count("*").alias("games"),
-            F.avg("possessions").alias("pace"),
-            ratio(100.0 * F.sum("scored"), F.sum("possessions")).alias("offense"),
-            ratio(100.0 * F.sum("allowed"), F.sum("opposing_possessions")).alias("defense"),
+            F.avg(own).alias("pace"),
+            ratio(100.0 * F.sum("pts"), F.sum(own)).alias("offense"),
+            ratio(100.0 * F.sum("opposing_pts"), F.sum(opposing)).alias("defense"),
         )
     )
 
 
-def _possessions(figure: Callable[[str], Column]) -> Column:
-    return figure("fga") - figure("oreb") + figure("tov") + FREE_THROW_WEIGHT * figure("fta")
+def _possessions(prefix: str) -> Column:
+    fga, oreb, tov, fta = (F.col(prefix + name) for name in ("fga", "oreb", "tov", "fta"))
+    return fga - oreb + tov + FREE_THROW_WEIGHT * fta

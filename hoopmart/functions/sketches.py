@@ -7,9 +7,14 @@ from pyspark.sql import functions as F
 _SKETCH_BITS = 14
 
 
-def distinct_sketch(value: Column) -> Column:
-    """An aggregate: a HyperLogLog sketch of the non-null values, which may be of any type.
+def sketch_input(value: Column) -> Column:
+    """A hash of a non-null value of any type. A sketch takes few types and skips empty text."""
+    return F.when(value.isNotNull(), F.xxhash64(value))
 
-    Values are hashed first, as the sketch itself takes few types and would skip empty text.
+
+def distinct_sketch(hashes: Column | str) -> Column:
+    """An aggregate: a HyperLogLog sketch of a ``sketch_input``.
+
+    Select the input beforehand, since Spark does not compile expressions inside this aggregate.
     """
-    return F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), _SKETCH_BITS)
+    return F.hll_sketch_agg(hashes, _SKETCH_BITS)

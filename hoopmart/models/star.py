@@ -33,21 +33,19 @@ STAT_RANGES = {"pts": (0, 100), "min": (0, 60), "reb": (0, 50), "ast": (0, 30)}
 
 def games_union(games: DataFrame) -> DataFrame:
     """One row per game and side, even when a side is all null."""
-    return stack_sides(
-        games,
-        lambda side: {
-            "game_id": F.col("game_id"),
-            "season_id": season_from_code(side.own("season_id")),
-            "team_id": side.own("team_id"),
-            "team_name": side.own("team_name"),
-            "game_date": side.own("game_date"),
-            "home_away": F.lit(side.label),
-            "points": side.own("pts"),
-            "rebounds": side.own("reb"),
-            "assists": side.own("ast"),
-            "fg_pct": nan_to_null(side.own("fg_pct")),
-            "plus_minus": nan_to_null(side.own("plus_minus")),
-        },
+    figures = ["pts", "reb", "ast", "fg_pct", "plus_minus"]
+    return stack_sides(games, ["season_id", "team_id", "team_name", "game_date", *figures]).select(
+        "game_id",
+        season_from_code(F.col("season_id")).alias("season_id"),
+        "team_id",
+        "team_name",
+        "game_date",
+        "home_away",
+        F.col("pts").alias("points"),
+        F.col("reb").alias("rebounds"),
+        F.col("ast").alias("assists"),
+        nan_to_null(F.col("fg_pct")).alias("fg_pct"),
+        nan_to_null(F.col("plus_minus")).alias("plus_minus"),
     )
 
 

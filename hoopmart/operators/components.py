@@ -1,19 +1,26 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+from itertools import islice
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hoopmart.operators.reshape import unfold
 from hoopmart.storage.scratch import stage
 
+# A task joins up this many Arrow batches of edges at a time: by default half a million edges.
+_BATCHES_AT_ONCE = 50
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Each ``node`` that is linked to another, with a ``component``: one of its component's nodes.
 
-    ``links`` has two bigint columns. In every pass each node merges into the neighbour, or itself,
-    with the least hash. The graph shrinks by a constant factor whatever its shape, so the number
-    of passes is logarithmic even for one long chain, and a node of huge degree is only an
-    aggregation key.
+    ``links`` has two bigint columns. In every pass each node merges into the node with the least
+    hash that it reaches within one task's edges, which is at least among its neighbours. The graph
+    shrinks by a constant factor whatever its shape, so the number of passes is logarithmic even
+    for one long chain, and a node of huge degree is only an aggregation key.
     """
     edges = stage(_distinct_edges(links.toDF("a", "b")))
     passes = []
@@ -35,12 +42,29 @@ def _distinct_edges(edges: DataFrame) -> DataFrame:
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    def rank(node: str) -> Column:
-        return F.xxhash64(F.lit(seed), node)
+    at_once = _BATCHES_AT_ONCE
+
+    def offer_leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while some := list(islice(batches, at_once)):
+            a, b, rank_a, rank_b = (column.to_numpy() for column in pa.concat_batches(some).columns)
+            # The hash of a bigint never collides, so this numbers the nodes by rank.
+            both = np.append(rank_a, rank_b)
+            _, first, ends = np.unique(both, return_index=True, return_inverse=True)
+            nodes, ends = np.append(a, b)[first], ends.reshape(2, -1)
+            roots = np.arange(len(nodes))
+            while np.ptp(linked := roots[ends], axis=0).any():
+                np.minimum.at(roots, linked.max(axis=0), linked.min(axis=0))
+                while (roots != roots[roots]).any():
+                    roots = roots[roots]
+            yield pa.record_batch({"node": nodes, "offer": nodes[roots]})
 
-    offer = F.when(rank("a") < rank("b"), F.col("a")).otherwise(F.col("b"))
-    offers = unfold(edges, *[{"node": F.col(end), "offer": offer} for end in ("a", "b")])
-    return offers.groupBy("node").agg(F.min_by("offer", rank("offer")).alias("leader"))
+    ranks = {name: F.xxhash64(F.lit(seed), name) for name in ("a", "b", "offer")}
+    return (
+        edges.select("a", "b", ranks["a"].alias("rank_a"), ranks["b"].alias("rank_b"))
+        .mapInArrow(offer_leaders, "node bigint, offer bigint")
+        .groupBy("node")
+        .agg(F.min_by("offer", ranks["offer"]).alias("leader"))
+    )
 
 
 def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:

@@ -39,9 +39,11 @@ def grid_rows(
         cells = F.transform(f"{type_name}_places", lambda place: F.get("cells", place))
         return F.transform(cells, lambda cell: parse(cell, type_name)).alias(f"{type_name}_values")
 
+    # Before a plain explode Spark adds a test for emptiness, which would compute the rows again.
     return (
         grids.select(*keep, "rows", *map(places, names_by_type))
-        .select("*", F.posexplode("rows").alias("row_index", "cells"))
+        .select("*", F.posexplode_outer("rows").alias("row_index", "cells"))
+        .where("row_index IS NOT NULL")
         .select(*keep, "row_index", *map(values, names_by_type))
         .selectExpr(*keep, "row_index + 1L AS row_no", *picks)
     )

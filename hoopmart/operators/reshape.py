@@ -1,8 +1,7 @@
 """Between one row per game and one row per game and side; and appending unlike batches."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,25 +17,6 @@ HOME_MARK = "vs."
 BAD_GAME_ID = "bad_game_id"
 
 
-class Side(NamedTuple):
-    """One team's view of a wide game row."""
-
-    label: str
-    suffix: str
-    opposing_suffix: str
-
-    def own(self, name: str) -> Column:
-        """This team's column."""
-        return F.col(f"{name}_{self.suffix}")
-
-    def opposing(self, name: str) -> Column:
-        """The other team's column."""
-        return F.col(f"{name}_{self.opposing_suffix}")
-
-
-SIDES = (Side("AWAY", AWAY, HOME), Side("HOME", HOME, AWAY))
-
-
 def tag_side(matchup: Column) -> Column:
     """The column suffix of the side that a matchup describes; null for a null matchup."""
     return F.when(matchup.contains(HOME_MARK), HOME).when(matchup.isNotNull(), AWAY)
@@ -74,15 +54,35 @@ def require_all_paired(games: Screened) -> None:
     require_no_rows(rejected.select("game_id", "reason"), "Games cannot be paired")
 
 
-def stack_sides(games: DataFrame, project: Callable[[Side], dict[str, Column]]) -> DataFrame:
-    """Two rows per game, away and home, with the columns that ``project`` gives, in one scan."""
-    return unfold(games, *[project(side) for side in SIDES])
+def stack_sides(games: DataFrame, names: Sequence[str], opposing: Sequence[str] = ()) -> DataFrame:
+    """Two rows per wide game row: ``game_id``, ``home_away`` and that side's columns in ``names``.
+
+    The other side's columns in ``opposing`` follow as ``opposing_<name>``. The games are scanned
+    once, and only for the columns that are used later on.
+    """
+
+    def pick(name: str, if_home: str, if_away: str) -> str:
+        return f"if(at_home, {name}_{if_home}, {name}_{if_away})"
+
+    return games.selectExpr("*", "explode(array(false, true)) AS at_home").selectExpr(
+        "game_id",
+        "if(at_home, 'HOME', 'AWAY') AS home_away",
+        *[f"{pick(name, HOME, AWAY)} AS {name}" for name in names],
+        *[f"{pick(name, AWAY, HOME)} AS opposing_{name}" for name in opposing],
+    )
 
 
 def unfold(rows: DataFrame, *variants: dict[str, Column], keep: Sequence[str] = ()) -> DataFrame:
-    """One row per input row and variant. All variants name the same columns."""
-    structs = [F.struct(*[value.alias(name) for name, value in row.items()]) for row in variants]
-    return rows.select(*keep, F.inline(F.array(*structs)))
+    """One row per input row and variant, after the columns in ``keep``.
+
+    All variants name the same columns. Unlike with an array of structs, unused ones are pruned.
+    """
+    numbered = rows.withColumn("_variant", F.expr(f"explode(sequence(0, {len(variants) - 1}))"))
+    chosen = [
+        F.get(F.array(*[variant[name] for variant in variants]), "_variant").alias(name)
+        for name in variants[0]
+    ]
+    return numbered.select(*keep, *chosen)
 
 
 def append_batches(batches: Iterable[DataFrame]) -> DataFrame:

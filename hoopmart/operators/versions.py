@@ -35,13 +35,16 @@ def screen(rows: DataFrame, keys: Sequence[str], fault: Column) -> Screened:
     no column but the keys is text, as Spark then needs no sort.
     """
     values = [name for name in rows.columns if name not in keys]
-    null_pattern = " + ".join(f"if(`{name}` IS NULL, {2**bit}, 0)" for bit, name in enumerate(values))
-    compared = [null_pattern, *[f"`{name}`" for name in values]]
-    agreed = F.expr(" AND ".join(f"min({value}) <=> max({value})" for value in compared))
+    null_bits = [f"if(`{name}` IS NULL, {2**bit}, 0)" for bit, name in enumerate(values)]
+    compared = [" + ".join(null_bits), *[f"`{name}`" for name in values]]
+    equal = F.expr(" AND ".join(f"min({value}) <=> max({value})" for value in compared))
+    # Faulty rows are grouped apart, not filtered: a filter would be pushed into the input and
+    # compute its columns a second time. Their groups are neither agreed nor disputed.
+    agreed = F.when(F.bool_and("faultless"), equal).alias("agreed")
     merged = (
-        rows.where(fault.isNull())
-        .groupBy(*keys)
-        .agg(agreed.alias("agreed"), *[F.max(name).alias(name) for name in values])
+        rows.withColumn("faultless", fault.isNull())
+        .groupBy(*keys, "faultless")
+        .agg(agreed, *[F.max(name).alias(name) for name in values])
     )
     accepted = merged.where("agreed").select(*rows.columns)
 

@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hoopmart.functions.numbers import nan_to_null, parse_double, sum_or_zero
-from hoopmart.functions.sketches import distinct_sketch
+from hoopmart.functions.sketches import distinct_sketch, sketch_input
 from hoopmart.models.star import TEAM_GAME, has_played
 from hoopmart.operators.joins import flag_matches, join_on_keys
-from hoopmart.operators.reshape import unfold
 from hoopmart.schemas import DOUBLE
 from hoopmart.sources.lookups import lookup_records
 
@@ -88,21 +87,24 @@ def range_report(rows: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def profile_columns(rows: DataFrame, table_name: str) -> DataFrame:
-    """Rows, nulls and estimated distinct values of every column, in one pass. NaN counts as null."""
-    values = {
-        column.name: nan_to_null(rows[column.name])
-        if column.dataType == DOUBLE
-        else rows[column.name]
-        for column in rows.schema
-    }
-    profiles = [
-        {
-            "table_name": F.lit(table_name),
-            "column_name": F.lit(name),
-            "row_count": F.count("*"),
-            "null_count": F.count("*") - F.count(value),
-            "distinct_values": F.hll_sketch_estimate(distinct_sketch(value)),
-        }
-        for name, value in values.items()
+    """Rows, nulls or NaNs, and estimated distinct values of every column, in one pass."""
+    values = [
+        nan_to_null(rows[name]) if type_name == "double" else rows[name]
+        for name, type_name in rows.dtypes
     ]
-    return unfold(rows, *profiles)
+    hashes = rows.select(*map(sketch_input, values)).toDF(*rows.columns)
+    summaries = [
+        F.array(F.count(name), F.hll_sketch_estimate(distinct_sketch(name))) for name in rows.columns
+    ]
+    return (
+        hashes.agg(F.count("*"), *summaries)
+        .toDF("_rows", *rows.columns)
+        .unpivot("_rows", rows.columns, "column_name", "summary")
+        .select(
+            F.lit(table_name).alias("table_name"),
+            "column_name",
+            F.col("_rows").alias("row_count"),
+            (F.col("_rows") - F.get("summary", 0)).alias("null_count"),
+            F.get("summary", 1).alias("distinct_values"),
+        )
+    )

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hoopmart.functions.numbers import sum_or_zero
 from hoopmart.operators.joins import join_on_keys
 from hoopmart.operators.reshape import append_batches, unfold
 from hoopmart.sources.tables import Tables
@@ -27,6 +28,23 @@ class Check:
         """The offending rows. The check passes if there are none."""
         return self.rows.where(self.broken)
 
+    def failures(self) -> Column:
+        """An aggregate over ``rows``: the number of violations."""
+        return F.count_if(self.broken)
+
+
+@dataclass(frozen=True, eq=False)
+class _ValueCheck(Check):
+    """A check that judges each value of a column once and fails for every row of ``table`` with it."""
+
+    table: DataFrame
+
+    def violations(self) -> DataFrame:
+        return join_on_keys(self.table, super().violations(), [self.column_name], "left_semi")
+
+    def failures(self) -> Column:
+        return sum_or_zero(F.when(self.broken, F.col("row_count")))
+
 
 class TableRules:
     """Makes checks of one table. Null passes every rule but ``not_null`` and ``one_row_per``."""
@@ -64,8 +82,10 @@ class TableRules:
 
     def relationship(self, column: str, parent: DataFrame) -> Check:
         """Rows whose value is not in the parent's column of the same name."""
-        orphans = join_on_keys(self.rows, parent.select(column).distinct(), [column], "left_anti")
-        return Check(self.name, "relationship", column, orphans, F.col(column).isNotNull())
+        listed = parent.select(column).distinct()
+        orphans = _row_counts(self.rows, column).join(listed, column, "left_anti")
+        broken = F.col(column).isNotNull()
+        return _ValueCheck(self.name, "relationship", column, orphans, broken, self.rows)
 
     def custom(self, rule: str, rows: DataFrame, broken: Column) -> Check:
         """A rule over the whole table, tested on rows derived from it."""
@@ -85,7 +105,7 @@ def report(checks: Iterable[Check]) -> DataFrame:
 
 
 def _count_failures(checks: Sequence[Check]) -> DataFrame:
-    counts = [F.count_if(check.broken).alias(f"check_{n}") for n, check in enumerate(checks)]
+    counts = [check.failures().alias(f"check_{n}") for n, check in enumerate(checks)]
     lines = [
         {
             "table_name": F.lit(check.table_name),

@@ -60,11 +60,8 @@ def test_pivot_pairs_sides_and_rejects_whole_games(spark):
 
 def test_stacking_undoes_the_pivot(spark):
     rows = [(str(n), matchup, n + len(matchup)) for n in range(9) for matchup in ("A vs. B", "B @ A")]
-    stacked = stack_sides(
-        pivot_sides(frame(spark, SIDE_ROWS, rows)).accepted,
-        lambda side: {"id": F.col("game_id"), "matchup": side.own("matchup"), "pts": side.own("pts")},
-    )
-    assert_rows(stacked, rows)
+    games = pivot_sides(frame(spark, SIDE_ROWS, rows)).accepted
+    assert_rows(stack_sides(games, ["matchup", "pts"]).drop("home_away"), rows)
 
 
 def test_batches_append_by_name_in_any_order(spark):
@@ -120,7 +117,9 @@ def test_components_of_a_long_chain_a_star_and_a_pair(spark):
     links = [*itertools.pairwise(chain), *[(2000, leaf) for leaf in range(2001, 2200)]]
     links += [(-1, -2), (-2, -1), (5000, 5000)]
     found = defaultdict(set)
-    for node, component in connected_components(frame(spark, "a bigint, b bigint", links)).collect():
+    with settings(spark, MANY_PARTITIONS):
+        components = connected_components(frame(spark, "a bigint, b bigint", links))
+    for node, component in components.collect():
         found[component].add(node)
     assert sorted(found.values(), key=min) == [{-1, -2}, set(chain), set(range(2000, 2200))]
     assert all(component in nodes for component, nodes in found.items())
