@@ -88,7 +88,8 @@ def rolling_form(clean_games: DataFrame) -> DataFrame:
         last_5=last_values(F.col("pts"), 5),
     )
     day = [*PLAYER_SEASON, "game_date"]
-    fortnight = Window.partitionBy(*PLAYER_SEASON).orderBy(F.unix_date("game_date")).rangeBetween(-13, 0)
+    by_date = Window.partitionBy(*PLAYER_SEASON).orderBy(F.unix_date("game_date"))
+    fortnight = by_date.rangeBetween(-13, 0)
     fortnight_mean = F.sum("points").over(fortnight) / F.sum("games").over(fortnight)
     days = (
         running.groupBy(*day)

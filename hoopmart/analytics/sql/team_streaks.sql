@@ -4,7 +4,8 @@ WITH numbered AS (
     SELECT
         *,
         row_number() OVER (PARTITION BY season_id, team_id ORDER BY game_date, game_id) AS game_no,
-        row_number() OVER (PARTITION BY season_id, team_id, won ORDER BY game_date, game_id) AS alike
+        row_number() OVER (PARTITION BY season_id, team_id, won ORDER BY game_date, game_id)
+            AS alike
     FROM team_results
 ),
 streaks AS (

@@ -16,13 +16,13 @@ def teammate_pairs(clean_games: DataFrame, results: DataFrame) -> DataFrame:
     lines = clean_games.select(*TEAM_GAME, "season_id", "player_id", "pts")
     lines = stage(flag_matches(lines, winners, TEAM_GAME, "won"))
     return (
-        co_members(lines, [*TEAM_GAME, "season_id", "won"], "player_id")
-        .withColumnsRenamed({"player_id_a": "player_a", "player_id_b": "player_b"})
+        co_members(lines, TEAM_SEASON, ["game_id", "won"], "player_id")
+        .withColumns({"player_a": F.col("a.player_id"), "player_b": F.col("b.player_id")})
         .groupBy(*TEAM_SEASON, "player_a", "player_b")
         .agg(
             F.count("*").alias("games"),
             F.count_if("won").alias("wins"),
-            F.avg(F.col("pts_a") + F.col("pts_b")).alias("avg_combined_points"),
+            F.avg(F.col("a.pts") + F.col("b.pts")).alias("avg_combined_points"),
         )
     )
 
@@ -46,12 +46,11 @@ def teammate_components(clean_games: DataFrame) -> DataFrame:
     pools = players.groupBy("component").agg(
         F.min("player_id").alias("pool_id"), F.count("*").alias("pool_size")
     )
-    pair = ["player_id_a", "player_id_b"]
     teammates = (
-        co_members(lines, TEAM_GAME, "player_id")
-        .select(*pair)
+        co_members(lines, ["team_id"], ["game_id"], "player_id")
+        .selectExpr("a.player_id AS a", "b.player_id AS b")
         .distinct()
-        .select(F.explode(F.array(*pair)).alias("player_id"))
+        .select(F.explode(F.array("a", "b")).alias("player_id"))
         .groupBy("player_id")
         .agg(F.count("*").alias("teammates"))
     )

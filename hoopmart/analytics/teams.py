@@ -42,7 +42,7 @@ def name_history(team_games: DataFrame) -> DataFrame:
 
 
 def conference_standings(team_results: DataFrame, teams_dictionary: DataFrame) -> DataFrame:
-    """Each team's record, place and games behind in its conference and season. Ties share a place."""
+    """Each team's record, place and games behind per conference and season. Ties share a place."""
     conferences = teams_dictionary.groupBy("team_id").agg(F.min("conference").alias("conference"))
     records = checkpoint(
         team_results.groupBy(*TEAM_SEASON)

@@ -5,9 +5,11 @@ import sys
 from collections.abc import Callable, Sequence
 
 from hoopmart.errors import DataError
+from hoopmart.models.lineage import SOURCES
 from hoopmart.plans import backfill, build, ingest, refresh
 from hoopmart.session import get_session
 from hoopmart.sources.external import register_external_tables
+from hoopmart.sources.lookups import load_lookup_files, read_lookup_folder
 from hoopmart.sources.tables import InputFolder
 from hoopmart.storage.warehouse import Warehouse
 
@@ -35,7 +37,13 @@ def _ingest_master_lists(inputs: InputFolder, warehouse: Warehouse, **options: b
 
 def _build(inputs: InputFolder, warehouse: Warehouse, **options: str | bool) -> None:
     """Build the models from the source tables and check them."""
-    build.build_warehouse(inputs.as_written(*build.INPUTS), warehouse, **options)
+    lookup_files = inputs["lookup_files"] if "lookup_files" in inputs else None
+    build.build_warehouse(inputs.as_written(*SOURCES), warehouse, lookup_files, **options)
+
+
+def _load_lookups(inputs: InputFolder, warehouse: Warehouse) -> None:
+    """Store each CSV file in the input folder as a typed table."""
+    load_lookup_files(read_lookup_folder(inputs.spark, inputs.folder), warehouse)
 
 
 def _register(inputs: InputFolder, warehouse: Warehouse) -> None:
@@ -49,6 +57,7 @@ _COMMANDS: dict[str, tuple[Callable, Sequence[str]]] = {
     "ingest-box-scores": (ingest.ingest_box_scores, [*_SEASON, "--max-games", "--strict"]),
     "ingest-season-totals": (ingest.ingest_season_totals, [*_YEARS, "--table-name", "--strict"]),
     "ingest-master-lists": (_ingest_master_lists, ["--multi-line"]),
+    "load-lookups": (_load_lookups, []),
     "backfill": (backfill.backfill_games, []),
     "build": (_build, ["--build-id", "--fail-on-checks"]),
     "register": (_register, []),

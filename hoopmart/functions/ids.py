@@ -15,7 +15,8 @@ def normalize_game_id(game_id: Column) -> Column:
     Ids stay text throughout, so that they can be of any length.
     """
     stripped = F.ltrim(game_id, F.lit("0"))
-    return F.when(matches_whole(game_id, "[0-9]++"), F.when(stripped == "", "0").otherwise(stripped))
+    number = F.when(stripped == "", "0").otherwise(stripped)
+    return F.when(matches_whole(game_id, "[0-9]++"), number)
 
 
 def request_id(game_id: Column) -> Column:

@@ -94,24 +94,25 @@ def _with_history(rows: DataFrame, who: str, figures: Sequence[str]) -> DataFram
     """Add what was known about a team or player on the morning of each row's date.
 
     For ``games`` and each figure, ``season_<name>`` sums the season's earlier dates and
-    ``past_<name>`` the two previous seasons. The windows see one row per date. Sums are decimal,
-    so that they do not depend on the order of the rows.
+    ``past_<name>`` the two previous seasons. The windows see one row per date. Figures are summed
+    as whole thousandths, so that no sum depends on the order of the rows.
     """
     day = [who, "season_id", "game_date"]
+    by_date = Window.partitionBy(who, "season_id").orderBy("game_date")
     periods = {
-        "season": Window.partitionBy(who, "season_id")
-        .orderBy("game_date")
-        .rowsBetween(Window.unboundedPreceding, -1),
         "past": Window.partitionBy(who).orderBy("season_id").rangeBetween(-2, -1),
+        "season": by_date.rowsBetween(Window.unboundedPreceding, -1),
     }
-    days = rows.groupBy(*day).agg(
-        F.count("*").alias("games"),
-        *[F.sum(F.col(name).try_cast("decimal(8, 3)")).alias(name) for name in figures],
+    names = ["games", *figures]
+    days = (
+        rows.withColumn("games", F.lit(1))
+        .groupBy(*day)
+        .agg(*[F.sum(F.floor(F.col(name) * 1000)).alias(name) for name in names])
     )
     known = [
-        F.zeroifnull(F.sum(F.col(name).cast("double")).over(periods[period])).alias(f"{period}_{name}")
-        for period in ("past", "season")
-        for name in ("games", *figures)
+        (F.zeroifnull(F.sum(name).over(window)) / 1000).alias(f"{period}_{name}")
+        for period, window in periods.items()
+        for name in names
     ]
     return join_on_keys(rows, days.select(*day, *known), day)
 

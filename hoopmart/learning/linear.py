@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hoopmart.operators.reshape import unfold
@@ -28,14 +28,14 @@ def fit(
         {"feature": F.lit(name), "weight": F.lit(round(float(weight), _WEIGHT_DECIMALS))}
         for name, weight in weights.items()
     ]
-    return unfold(examples.sparkSession.range(0, 1, numPartitions=1), *rows)
+    return _constant_rows(examples.sparkSession, rows)
 
 
 def with_neutral_examples(examples: DataFrame, labels: Sequence[float]) -> DataFrame:
-    """Add an example with all-zero features for each label, so that even no history can be fitted."""
+    """Add an example with all-zero features for each label, so that the fit is always defined."""
     zeros = {name: F.lit(0.0) for name in examples.columns}
     neutral = [zeros | {"label": F.lit(label)} for label in labels]
-    return examples.unionByName(unfold(examples.sparkSession.range(0, 1, numPartitions=1), *neutral))
+    return examples.unionByName(_constant_rows(examples.sparkSession, neutral))
 
 
 def linear_score(model: DataFrame) -> Column:
@@ -43,3 +43,7 @@ def linear_score(model: DataFrame) -> Column:
     weights = dict(sorted(model.select("feature", "weight").collect()))
     intercept = F.lit(weights.pop(INTERCEPT))
     return sum((F.col(name) * weight for name, weight in weights.items()), intercept)
+
+
+def _constant_rows(spark: SparkSession, rows: Sequence[dict[str, Column]]) -> DataFrame:
+    return unfold(spark.range(0, 1, numPartitions=1), *rows)

@@ -63,11 +63,8 @@ def archetypes(player_profiles: DataFrame, count: int = 6, seed: int = 0) -> Dat
 
 def _nearest(centres: list[list[float]]) -> Column:
     """The squared distance ``gap`` to the nearest centre, and that centre's ``number``."""
-    options = [
-        F.struct(
-            sum((F.col(axis) - at) ** 2 for axis, at in zip(AXES, centre, strict=True)).alias("gap"),
-            F.lit(number).alias("number"),
-        )
-        for number, centre in enumerate(centres)
-    ]
+    options = []
+    for number, centre in enumerate(centres):
+        gap = sum((F.col(axis) - at) ** 2 for axis, at in zip(AXES, centre, strict=True))
+        options.append(F.struct(gap.alias("gap"), F.lit(number).alias("number")))
     return F.array_min(F.array(*options))

@@ -53,13 +53,14 @@ def rpt_team_season_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def game_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """One result per decided game. Unusable and conflicting rows are quarantined."""
     results = curated.game_results(Mart.from_folder(spark, data_dir)["games"])
-    return Warehouse.scratch(spark).publish("game_results", results)
+    return Warehouse.scratch(spark).publish("game_results", *results)
 
 
 def clean_player_games(spark: SparkSession, data_dir: str) -> DataFrame:
     """One believable fact row per game and player. The other rows are quarantined."""
     facts = stage(Mart.from_folder(spark, data_dir)["fct_player_games"])
-    return Warehouse.scratch(spark).publish("clean_player_games", curated.clean_player_games(facts))
+    screened = curated.clean_player_games(facts)
+    return Warehouse.scratch(spark).publish("clean_player_games", *screened)
 
 
 def _stored_model(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

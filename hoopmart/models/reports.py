@@ -68,7 +68,8 @@ def rpt_team_season_stats(team_games: DataFrame, seasons: DataFrame) -> DataFram
 
 def with_season_label(rows: DataFrame, seasons: DataFrame) -> DataFrame:
     """Add the label of each row's ``season_id`` as ``season``. Unlisted seasons vanish."""
-    return rows.join(seasons.select("season_id", F.col("season_label").alias("season")), "season_id")
+    labels = seasons.select("season_id", F.col("season_label").alias("season"))
+    return rows.join(labels, "season_id")
 
 
 def _listings(dimension: DataFrame, key: str, name: str, count_as: str) -> DataFrame:

@@ -54,7 +54,8 @@ def solve_normal_equations(
             return state.select(*unknowns.columns, "solution")
 
         momentum = total.energy / energy
-        energy, step = total.energy, total.energy / (total.curvature - momentum * total.energy / step)
+        energy = total.energy
+        step = energy / (total.curvature - momentum * energy / step)
         direction = scaled + momentum * F.col("direction")
         image = product + momentum * F.col("image")
         state = state.withColumns(

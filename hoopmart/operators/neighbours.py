@@ -22,7 +22,7 @@ _WIDEST_LEVEL = 60
 def nearest_neighbours(
     points: DataFrame, keys: Sequence[str], axes: Sequence[str], count: int, differing_in: str
 ) -> DataFrame:
-    """For each point, the ``count`` nearest whose ``differing_in``, one of the keys, is not its own.
+    """For each point, the ``count`` nearest that differ from it in the key ``differing_in``.
 
     Gives the keys, ``place`` from 1, the neighbour's keys as ``other_<key>`` and the Euclidean
     ``distance``. The axes, at most five, should be standardised. ``points`` is read twice.

@@ -6,42 +6,56 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hoopmart.operators.joins import join_on_keys
+from hoopmart.storage.scratch import stage
 
 
 def co_members(
-    rows: DataFrame, group: Sequence[str], member: str, block_rows: int = 256
+    rows: DataFrame,
+    family: Sequence[str],
+    occasion: Sequence[str],
+    member: str,
+    *,
+    task_rows: int = 100_000,
+    block_rows: int = 256,
 ) -> DataFrame:
-    """One row for each two members of a group, their other columns ending in ``_a`` and ``_b``.
+    """One row for each two members of a family on one occasion, such as a team in a game.
 
-    ``_a`` is the smaller member. A group of more than ``block_rows`` is dealt into blocks, and
-    each meeting of two blocks has a join key of its own, so a large group's work is spread over
-    the cluster. Aggregate the result at once: the pairs then never reach a shuffle one by one.
-    ``rows`` has one row per group and member, and is read more than once.
+    Their other columns are the structs ``a``, for the smaller member, and ``b``. Aggregate the
+    result at once. A family's occasions share a task, so its recurring pairs are summed there and
+    little more than the final rows is shuffled.
+
+    No size limits the result. A family of more than ``task_rows`` is salted by occasion. An
+    occasion of more than ``block_rows`` is dealt into blocks, and every two blocks meet in a tile
+    of their own. ``rows`` has one row per occasion and member, and is read three times.
     """
-    large_groups = (
-        rows.groupBy(*group)
-        .agg(F.ceil(F.count("*") / block_rows).alias("blocks"))
-        .where(F.col("blocks") > 1)
-    )
-    blocks = F.coalesce("blocks", F.lit(1))
-    dealt = join_on_keys(rows, large_groups, group, "left").withColumns(
+    group = [*family, *occasion]
+    sized = _with_pieces(rows, rows, family, task_rows, "salts")
+    sized = _with_pieces(sized, rows, group, block_rows, "blocks")
+    dealt = sized.withColumns(
         {
-            "block": F.pmod(F.xxhash64(member), blocks),
-            "other_block": F.explode(F.sequence(F.lit(0), blocks - 1)),
+            "salt": F.pmod(F.xxhash64(*occasion), "salts"),
+            "block": F.pmod(F.xxhash64(member), "blocks"),
+            "met": F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)),
         }
-    )
-
-    def side(own: str, other: str) -> DataFrame:
-        names = [name for name in (*rows.columns, "block") if name not in group]
-        return dealt.select(
-            *group,
-            *[F.col(name).alias(f"{name}_{own}") for name in names],
-            F.col("other_block").alias(f"block_{other}"),
-        )
+    ).withColumns({"low": F.least("block", "met"), "high": F.greatest("block", "met")})
 
+    tile = ["salt", "low", "high"]
+    details = F.struct(*[name for name in rows.columns if name not in group], "block")
+    meet_here = (F.col("low") == F.col("high")) | (F.col("a.block") != F.col("b.block"))
     return (
-        side("a", "b")
-        .join(side("b", "a"), [*group, "block_a", "block_b"])
-        .where(F.col(f"{member}_a") < F.col(f"{member}_b"))
-        .drop("block_a", "block_b")
+        dealt.repartition(*family, *tile)
+        .groupBy(*group, *tile)
+        .agg(F.collect_list(details).alias("members"))
+        .withColumn("a", F.explode("members"))
+        .withColumn("b", F.explode("members"))
+        .where(meet_here & (F.col("a")[member] < F.col("b")[member]))
+        .select(*group, "a", "b")
     )
+
+
+def _with_pieces(
+    rows: DataFrame, counted: DataFrame, keys: Sequence[str], max_rows: int, name: str
+) -> DataFrame:
+    """Add how many pieces each key's rows must be cut into. Only oversized keys are looked up."""
+    pieces = counted.groupBy(*keys).agg(F.ceil(F.count("*") / max_rows).alias(name))
+    return join_on_keys(rows, stage(pieces.where(F.col(name) > 1)), keys, "left").fillna({name: 1})

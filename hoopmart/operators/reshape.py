@@ -78,11 +78,15 @@ def unfold(rows: DataFrame, *variants: dict[str, Column], keep: Sequence[str] =
     All variants name the same columns. Unlike with an array of structs, unused ones are pruned.
     """
     numbered = rows.withColumn("_variant", F.expr(f"explode(sequence(0, {len(variants) - 1}))"))
-    chosen = [
-        F.get(F.array(*[variant[name] for variant in variants]), "_variant").alias(name)
-        for name in variants[0]
-    ]
-    return numbered.select(*keep, *chosen)
+    is_variant = [F.expr(f"_variant = {number}") for number in range(len(variants))]
+
+    def chosen(name: str) -> Column:
+        value = F.when(is_variant[0], variants[0][name])
+        for applies, variant in zip(is_variant[1:], variants[1:], strict=True):
+            value = value.when(applies, variant[name])
+        return value.alias(name)
+
+    return numbered.select(*keep, *map(chosen, variants[0]))
 
 
 def append_batches(batches: Iterable[DataFrame]) -> DataFrame:

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hoopmart.storage.scratch import estimated_bytes
+
 # A few numeric columns of this many rows make a hash table of some tens of megabytes.
 MAX_BROADCAST_ROWS = 500_000
 
@@ -11,11 +13,6 @@ _SMALLEST_SPLIT_BYTES = 4 * 2**20
 _WORTH_A_SHUFFLE_BYTES = 2**18
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """Spark's own estimate of the size of ``rows``. No job runs."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
 def spread(rows: DataFrame) -> DataFrame:
     """Deal rows out to all cores before costly work on each, if their files are too small for that.
 

@@ -20,7 +20,6 @@ from hoopmart.sources.tables import Tables, conform
 from hoopmart.storage.folders import exists, list_folder, write_marker
 from hoopmart.storage.warehouse import Warehouse
 
-INPUTS = (*SOURCES, "lookup_files")
 REPORT_TABLE = "quality_report"
 
 # For each model, a figure that is cheap to compare between two builds.
@@ -39,16 +38,18 @@ _CONTROL_TOTALS = {
 def build_warehouse(
     sources: Tables,
     warehouse: Warehouse,
+    lookup_files: DataFrame | None = None,
     *,
     build_id: str | None = None,
     fail_on_checks: bool = False,
 ) -> DataFrame:
-    """Load the lookups, store the eight models, run the 32 checks, and return their stored report.
+    """Load any lookups, store the eight models, run the 32 checks and return their report.
 
     Failing checks undo nothing. With ``fail_on_checks`` they raise a ``DataError`` once the report
     is stored. See ``build_models`` for ``build_id``.
     """
-    load_lookup_files(sources["lookup_files"], warehouse, reserved=SOURCES)
+    if lookup_files is not None:
+        load_lookup_files(lookup_files, warehouse, reserved=[*SOURCES, *MODELS, REPORT_TABLE])
     tables = declared_sources(sources)
     build_models(tables, warehouse, build_id)
     tables |= {name: warehouse[name] for name in MODELS}

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from hoopmart.functions.ids import normalize_game_id
 from hoopmart.models import star
 from hoopmart.operators.joins import join_on_keys
-from hoopmart.sources.game_log import delivered_games
+from hoopmart.sources.game_log import complete_games
 from hoopmart.sources.responses import BOX_SCORE_FEED, decode, latest_responses, quarantine
 from hoopmart.storage.commits import KeyedTable
 from hoopmart.storage.partitions import PartitionedTable
@@ -38,8 +38,7 @@ def upsert_games(target: KeyedTable, game_log: DataFrame) -> DataFrame:
 
     Such a game replaces all stored rows with its id, and its ``origin`` is ``feed``.
     """
-    games = delivered_games(game_log).accepted.dropna(subset=["matchup_ag", "matchup_hg"])
-    target.merge(games.withColumn("origin", F.lit("feed")))
+    target.merge(complete_games(game_log).withColumn("origin", F.lit("feed")))
     return target.read()
 
 
@@ -84,7 +83,8 @@ def refresh_player_season(
 
     # Cutting both inputs down first keeps untouched players and seasons out of the large join.
     kept = join_on_keys(touched_by(lines, "player_id"), changed_games, [GAME_KEY], "left_anti")
-    stats = star.int_player_game_stats(kept.unionByName(changes), touched_by(team_games, "season_id"))
+    their_games = touched_by(team_games, "season_id")
+    stats = star.int_player_game_stats(kept.unionByName(changes), their_games)
     seasons = star.fct_player_season(star.fct_player_games(stats))
     target.merge(touched_by(seasons, *star.PLAYER_SEASON), touched)
     return target.read()

@@ -41,7 +41,7 @@ def ingest_games(
     games = pivot_sides(stage(rows))
     if strict:
         require_all_paired(games)
-    return warehouse.publish("games", games)
+    return warehouse.publish("games", *games)
 
 
 def ingest_box_scores(

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hoopmart.models.lineage import Mart
+from hoopmart.models.lineage import SOURCES, Mart
 from hoopmart.plans import backfill, build, corrections, ingest, refresh
 from hoopmart.sources.game_log import DEFAULT_SEASON, season_id_of
 from hoopmart.sources.season_pages import with_plain_names
@@ -31,12 +31,12 @@ def ingest_season_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and check the warehouse from the source tables; return each model's control totals."""
     inputs, warehouse = InputFolder(spark, data_dir), Warehouse.scratch(spark)
-    build.build_warehouse(inputs.as_written(*build.INPUTS), warehouse)
+    build.build_warehouse(inputs.as_written(*SOURCES), warehouse, inputs["lookup_files"])
     return build.control_totals(warehouse)
 
 
 def refresh_from_landing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest everything that has landed, build and check the warehouse; return the player report."""
+    """Ingest all that has landed, build and check the warehouse; return the player report."""
     return refresh.refresh_from_landing(InputFolder(spark, data_dir), Warehouse.scratch(spark))
 
 

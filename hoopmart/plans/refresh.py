@@ -35,7 +35,5 @@ def refresh_from_landing(
         lambda: ingest_season_totals(landing, warehouse, first_year, last_year, strict=strict),
         lambda: warehouse.replace_all({name: landing[name] for name in _COPIED}),
     )
-    sources = {name: warehouse[name] for name in ("games", "players_fact", *_COPIED)}
-    sources["lookup_files"] = landing["lookup_files"]
-    build_warehouse(sources, warehouse, fail_on_checks=fail_on_checks)
+    build_warehouse(warehouse, warehouse, landing["lookup_files"], fail_on_checks=fail_on_checks)
     return warehouse["rpt_player_season_stats"]

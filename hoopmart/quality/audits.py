@@ -94,7 +94,8 @@ def profile_columns(rows: DataFrame, table_name: str) -> DataFrame:
     ]
     hashes = rows.select(*map(sketch_input, values)).toDF(*rows.columns)
     summaries = [
-        F.array(F.count(name), F.hll_sketch_estimate(distinct_sketch(name))) for name in rows.columns
+        F.array(F.count(name), F.hll_sketch_estimate(distinct_sketch(name)))
+        for name in rows.columns
     ]
     return (
         hashes.agg(F.count("*"), *summaries)

@@ -1,12 +1,17 @@
-"""Audits of the response feeds: changes to their headers, and corrections to their figures."""
+"""Audits of the feeds: changes to their headers, corrections to their figures, and delays."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hoopmart.functions.dates import utc_date
+from hoopmart.functions.ids import season_from_code
+from hoopmart.functions.numbers import nan_to_null
+from hoopmart.models.star import TEAM_GAME
 from hoopmart.operators.joins import join_on_keys
-from hoopmart.operators.reshape import unfold
+from hoopmart.operators.reshape import stack_sides, unfold
 from hoopmart.operators.sequences import last_values, with_running
+from hoopmart.schemas import DOUBLE, SIDE, columns_of
+from hoopmart.sources.game_log import DELIVERY_ORDER, typed_deliveries
 from hoopmart.sources.responses import BOX_SCORE_FEED, FETCH_ORDER, Feed, decode, with_result_set
 from hoopmart.storage.scratch import stage
 
@@ -58,13 +63,60 @@ def box_score_corrections(responses: DataFrame) -> DataFrame:
         .when(F.col("new").isNull(), "removed")
         .when(F.col("old").dropFields("row_no") != F.col("new").dropFields("row_no"), "changed")
     )
-    return compared.select(
-        "response_id",
-        "player_id",
-        "game_id",
-        change_type.alias("change_type"),
-        *[F.col(role)[name].alias(f"{role}_{name}") for name in COMPARED_FIGURES for role in _ROLES],
-    ).dropna(subset=["change_type"])
+    figures = [f"{role}.{name} AS {role}_{name}" for name in COMPARED_FIGURES for role in _ROLES]
+    return (
+        compared.withColumn("change_type", change_type)
+        .dropna(subset=["change_type"])
+        .selectExpr("response_id", "player_id", "game_id", "change_type", *figures)
+    )
+
+
+def game_corrections(stored_games: DataFrame, new_games: DataFrame) -> DataFrame:
+    """Each stored value that merging ``new_games`` would change, with both values as text."""
+
+    def values(games: DataFrame, role: str) -> DataFrame:
+        texts = [
+            (nan_to_null(F.col(name)) if kind == DOUBLE else F.col(name)).cast("string")
+            for name, kind in columns_of(SIDE).items()
+        ]
+        sides = stack_sides(games, SIDE.names)
+        return sides.select("game_id", "home_away", F.array(*texts).alias(f"{role}_value"))
+
+    changed = ~F.col("old_value").eqNullSafe(F.col("new_value"))
+    columns = F.arrays_zip(F.lit(SIDE.names).alias("column_name"), "old_value", "new_value")
+    return (
+        values(stored_games, "old")
+        .join(values(new_games, "new"), ["game_id", "home_away"])
+        .where(changed)
+        .select("game_id", "home_away", F.inline(columns))
+        .where(changed)
+        .distinct()
+    )
+
+
+def delivery_delays(game_log: DataFrame, late_after_days: int = 2) -> DataFrame:
+    """Per season, how many days after a game its rows first arrive and stop being corrected.
+
+    Tells how long a report must wait to be complete, and how long to be final.
+    """
+    latest = F.max_by(F.struct("season_id", "game_date"), F.struct(*DELIVERY_ORDER))
+    team_games = (
+        typed_deliveries(game_log)
+        .groupBy(*TEAM_GAME)
+        .agg(
+            season_from_code(latest["season_id"]).alias("season_id"),
+            F.datediff(utc_date(F.min("received_at")), latest["game_date"]).alias("first_days"),
+            F.datediff(utc_date(F.max("received_at")), latest["game_date"]).alias("final_days"),
+            (F.min("delivery_id") != F.max("delivery_id")).alias("corrected"),
+        )
+    )
+    return team_games.groupBy("season_id").agg(
+        F.count("*").alias("team_games"),
+        F.count_if(F.col("first_days") > late_after_days).alias("late"),
+        F.count_if("corrected").alias("corrected"),
+        F.avg("first_days").alias("avg_days_to_first"),
+        F.max("final_days").cast("bigint").alias("max_days_to_final"),
+    )
 
 
 def _comparisons(responses: DataFrame) -> DataFrame:

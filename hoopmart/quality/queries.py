@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from hoopmart.models.lineage import SOURCES, Mart
 from hoopmart.operators.reshape import append_batches, unfold
-from hoopmart.quality import audits, feeds
+from hoopmart.quality import audits, consistency, feeds
 from hoopmart.quality.rules import Check, report
 from hoopmart.quality.suite import Suite
+from hoopmart.sources.game_log import complete_games
 from hoopmart.sources.responses import FEEDS
 from hoopmart.sources.tables import InputFolder
 from hoopmart.storage.scratch import stage
@@ -103,6 +104,32 @@ def check_season_grain(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("table_name", season, "player_id", "team_id", "row_count")
 
 
+def check_line_arithmetic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Box-score lines whose figures contradict each other."""
+    return consistency.line_contradictions(InputFolder(spark, data_dir)["players_fact"])
+
+
+def check_sides_agree(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored games whose two sides contradict each other."""
+    return consistency.game_contradictions(InputFolder(spark, data_dir)["games"])
+
+
+def clock_formats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shapes that the lines' clocks come in, and whether each can be read."""
+    return consistency.clock_formats(InputFolder(spark, data_dir)["players_fact"])
+
+
+def game_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored values that merging the delivered games would change."""
+    inputs = InputFolder(spark, data_dir)
+    return feeds.game_corrections(inputs["games"], complete_games(inputs["game_log"]))
+
+
+def delivery_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late each season's game-log rows arrive, and how often they are corrected."""
+    return feeds.delivery_delays(InputFolder(spark, data_dir)["game_log"])
+
+
 def box_score_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """What changed for each player between successive fetches of a box score."""
     return feeds.box_score_corrections(InputFolder(spark, data_dir)["box_score_responses"])

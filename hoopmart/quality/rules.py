@@ -35,7 +35,7 @@ class Check:
 
 @dataclass(frozen=True, eq=False)
 class _ValueCheck(Check):
-    """A check that judges each value of a column once and fails for every row of ``table`` with it."""
+    """Tests each value of a column once, and fails for every row of ``table`` with a bad one."""
 
     table: DataFrame
 

@@ -4,7 +4,8 @@ WITH refetches AS (
     SELECT
         request_id,
         response_id AS later_id,
-        lag(response_id) OVER (PARTITION BY request_id ORDER BY fetched_at, response_id) AS earlier_id
+        lag(response_id) OVER (PARTITION BY request_id ORDER BY fetched_at, response_id)
+            AS earlier_id
     FROM readable_box_scores
     QUALIFY earlier_id IS NOT NULL
 ),
@@ -21,8 +22,8 @@ SELECT
     CASE
         WHEN earlier.response_id IS NULL THEN 'added'
         WHEN later.response_id IS NULL THEN 'removed'
-        WHEN [earlier.pts, earlier.reb, earlier.ast] IS DISTINCT FROM [later.pts, later.reb, later.ast]
-            THEN 'changed'
+        WHEN [earlier.pts, earlier.reb, earlier.ast]
+            IS DISTINCT FROM [later.pts, later.reb, later.ast] THEN 'changed'
     END AS change_type,
     earlier.pts AS old_pts, later.pts AS new_pts,
     earlier.reb AS old_reb, later.reb AS new_reb,

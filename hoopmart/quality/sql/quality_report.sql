@@ -30,7 +30,8 @@ FROM (
     UNION ALL
     SELECT name, 'unique', id_column,
         (SELECT count(*) FROM check_unique_dimension_keys WHERE table_name = name)
-    FROM (VALUES ('dim_teams', 'team_id'), ('dim_players', 'player_id')) AS checked (name, id_column)
+    FROM (VALUES ('dim_teams', 'team_id'), ('dim_players', 'player_id'))
+        AS checked (name, id_column)
     UNION ALL
     SELECT name, 'grain', '*', (SELECT count(*) FROM check_season_grain WHERE table_name = name)
     FROM unnest(['fct_player_season', 'rpt_player_season_stats']) AS checked (name)

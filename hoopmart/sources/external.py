@@ -34,7 +34,7 @@ def register_external_tables(warehouse: Warehouse, folder: str) -> list[str]:
     created = []
     for dataset in sorted(find_datasets(warehouse.spark, folder), key=lambda entry: entry.path):
         name = table_name_for(dataset.name.removesuffix(_SUFFIX))
-        if warehouse.register(name, dataset.path):
+        if name and warehouse.register(name, dataset.path):
             created.append(name)
     return created
 

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from hoopmart.operators.reshape import append_batches
 from hoopmart.operators.sizing import spread
+from hoopmart.storage.folders import require_not_read_by
 
 # Spark's default format would cut timestamps to milliseconds.
 _EXACT_TIMESTAMPS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX", "timeZone": "UTC"}
@@ -37,6 +38,7 @@ def write_json_records(rows: DataFrame, folder: str, name: str) -> str:
             yield pa.record_batch({"value": ["[" + ",".join(batch["value"].to_pylist()) + "]"]})
 
     path = f"{folder}/{name}.json"
+    require_not_read_by(rows, path)
     record = F.to_json(F.struct("*"), {"ignoreNullFields": "false", **_EXACT_TIMESTAMPS})
     arrays = rows.select(record.alias("value")).mapInArrow(as_arrays, "value string")
     arrays.write.mode("overwrite").option("maxRecordsPerFile", 1).text(path)
@@ -60,6 +62,7 @@ def write_csv(rows: DataFrame, folder: str, name: str) -> str:
     Null is written as nothing and empty text as ``""``.
     """
     path = f"{folder}/{name}.csv"
+    require_not_read_by(rows, path)
     spread(rows).write.mode("overwrite").options(**_CSV_DIALECT).csv(path)
     return path
 

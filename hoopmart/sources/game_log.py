@@ -61,3 +61,8 @@ def delivered_games(game_log: DataFrame) -> Screened:
         .distinct()
     )
     return Screened(games.accepted, games.rejected.unionByName(bad_ids))
+
+
+def complete_games(game_log: DataFrame) -> DataFrame:
+    """The delivered games that have both sides."""
+    return delivered_games(game_log).accepted.dropna(subset=["matchup_ag", "matchup_hg"])

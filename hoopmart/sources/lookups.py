@@ -100,7 +100,9 @@ def _typed_columns(grids: DataFrame) -> DataFrame:
 
 def _typed_table(grids: DataFrame, stem: str, columns: Sequence[Row]) -> DataFrame:
     records = grids.where(F.col("table_name") == stem).select(F.explode("rows").alias("cells"))
-    typed = [parse_cell(F.get("cells", column.col_no - 1), column.column_type) for column in columns]
+    typed = [
+        parse_cell(F.get("cells", column.col_no - 1), column.column_type) for column in columns
+    ]
     return records.select(*typed).toDF(*_made_distinct([column.column_name for column in columns]))
 
 

@@ -29,7 +29,7 @@ def pivot_game_sides(spark: SparkSession, data_dir: str, *, strict: bool = False
     games = game_log.delivered_games(InputFolder(spark, data_dir)["game_log"])
     if strict:
         require_all_paired(games)
-    return Warehouse.scratch(spark).publish("games", games)
+    return Warehouse.scratch(spark).publish("games", *games)
 
 
 def first_game_ids(spark: SparkSession, data_dir: str) -> DataFrame:

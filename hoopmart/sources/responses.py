@@ -117,7 +117,8 @@ def decode(responses: DataFrame, feed: Feed, keep: Sequence[str] = ()) -> DataFr
     """
     rows = F.transform("row_texts", lambda text: F.from_json(text, "array<string>"))
     tables = with_result_set(responses).where("readable").withColumn("rows", rows)
-    typed = grid_rows(tables, feed.schema, feed.headers, [name for name in keep if name != "row_no"])
+    response_columns = [name for name in keep if name != "row_no"]
+    typed = grid_rows(tables, feed.schema, feed.headers, response_columns)
     if "game_id" in feed.schema.names:
         typed = typed.withColumn("game_id", normalize_game_id(F.col("game_id")))
     return typed.select(*keep, *feed.schema.names)

@@ -9,6 +9,7 @@ from pyspark.sql.types import DataType, StructField, StructType
 from hoopmart.errors import DataError
 from hoopmart.functions.dates import date_from_millis
 from hoopmart.schemas import BIGINT, BOX_SCORE_HEADERS, DATE, INPUT_TABLES
+from hoopmart.storage.folders import exists
 
 
 class Tables(Protocol):
@@ -27,6 +28,9 @@ class InputFolder:
     def __getitem__(self, name: str) -> DataFrame:
         return self.spark.read.schema(INPUT_TABLES[name]).parquet(self._path(name))
 
+    def __contains__(self, name: str) -> bool:
+        return exists(self.spark, self._path(name))
+
     def as_written(self, *names: str) -> dict[str, DataFrame]:
         """Tables with the schemas that their files have, for ``conform`` to check."""
         return {name: self.spark.read.parquet(self._path(name)) for name in names}

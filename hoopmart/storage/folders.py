@@ -1,9 +1,10 @@
 """The few folder operations that jobs need, on whichever file system Spark can reach."""
 
 from typing import NamedTuple
+from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Entry(NamedTuple):
@@ -41,6 +42,14 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
+def require_not_read_by(rows: DataFrame, path: str) -> None:
+    """Refuse to write ``rows`` over their own input, which Spark would delete before reading it."""
+    if exists(rows.sparkSession, path):
+        target = absolute(rows.sparkSession, path).replace("file:/", "file:///")
+        if any(f"{unquote(file)}/".startswith(f"{target}/") for file in rows.inputFiles()):
+            raise ValueError(f"Cannot replace {path} by rows that are read from it")
+
+
 def write_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file. Having no content, it cannot be seen half-written."""
     file_system, location = resolve(spark, path)

@@ -1,5 +1,7 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
@@ -7,7 +9,6 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hoopmart.operators.sizing import estimated_bytes
 from hoopmart.storage.folders import resolve
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -18,15 +19,15 @@ _RUNAWAY_ESTIMATE = 10**500
 def shared_folder(spark: SparkSession) -> str:
     """The folder that ``spark.checkpoint.dir`` names.
 
-    Where the setting is absent, a session on one machine gets a temporary folder. A cluster does
-    not, because its executors could not see it.
+    Where the setting is absent, a session on one machine gets a temporary folder that lasts as
+    long as the process. A cluster does not, because its executors could not see it.
     """
     context = spark.sparkContext
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None)
     if context.getCheckpointDir() is None:
         if not configured and not context.master.startswith("local"):
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="hoopmart-"))
+        context.setCheckpointDir(configured or _temporary_folder())
     return configured or context.getCheckpointDir()
 
 
@@ -68,3 +69,14 @@ def checkpoint(rows: DataFrame) -> DataFrame:
         return stage(rows)
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's own estimate of the size of ``rows``. No job runs."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def _temporary_folder() -> str:
+    folder = tempfile.mkdtemp(prefix="hoopmart-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return folder

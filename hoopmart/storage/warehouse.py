@@ -5,11 +5,11 @@ import uuid
 from collections.abc import Mapping
 from functools import partial
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from hoopmart.operators.versions import Screened
 from hoopmart.session import run_together
-from hoopmart.storage.folders import absolute
+from hoopmart.storage.folders import absolute, require_not_read_by
 from hoopmart.storage.scratch import new_folder
 
 
@@ -57,6 +57,7 @@ class Warehouse:
 
         The catalog lists the table again only when all its files are written.
         """
+        require_not_read_by(rows, self.location(name))
         rows.write.saveAsTable(
             self.qualified(name), format="parquet", mode="overwrite", path=self.location(name)
         )
@@ -66,9 +67,9 @@ class Warehouse:
         """Replace several tables side by side. None of them may read another."""
         run_together(self.spark, *[partial(self.replace, *table) for table in tables.items()])
 
-    def publish(self, name: str, rows: Screened) -> DataFrame:
+    def publish(self, name: str, accepted: DataFrame, rejected: DataFrame) -> DataFrame:
         """Store accepted rows as ``name`` and rejected ones beside it; return the former."""
-        self.replace_all({name: rows.accepted, quarantine_of(name): rows.rejected})
+        self.replace_all({name: accepted, quarantine_of(name): rejected})
         return self[name]
 
     def register(self, name: str, location: str) -> bool:
@@ -76,6 +77,12 @@ class Warehouse:
         if name in self:
             return False
         self.spark.catalog.createTable(self.qualified(name), path=location, source="parquet")
+        try:
+            # A partitioned table reads as empty until the catalog knows its partitions.
+            self.spark.catalog.recoverPartitions(self.qualified(name))
+        except AnalysisException as error:
+            if error.getCondition() != "NOT_A_PARTITIONED_TABLE":
+                raise
         return True
 
 

@@ -59,7 +59,9 @@ def payload(headers, rows):
     return json.dumps({"resultSets": [{"name": "Lines", "headers": headers, "rowSet": rows}]})
 
 
-def game_log_response(response_id, hour, rows, league="L1", season="2022-23", kind="Regular Season"):
+def game_log_response(
+    response_id, hour, rows, league="L1", season="2022-23", kind="Regular Season"
+):
     """``rows`` are (game id, team, matchup, points), or a text that stands for a failed fetch."""
     if isinstance(rows, list):
         headers = ["GAME_ID", "TEAM_ID", "MATCHUP", "PTS", "SEASON_ID", "GAME_DATE"]

@@ -167,7 +167,7 @@ def test_a_returning_name_starts_a_new_run(spark):
 
 
 def test_tied_leaders_share_the_last_place(spark):
-    lines = [line("1", 1, player, pts, reb=None, ast=None) for player, pts in enumerate([9, 7, 7, 5])]
+    lines = [line("1", 1, n, pts, reb=None, ast=None) for n, pts in enumerate([9, 7, 7, 5])]
     tables = mart(spark, games=[game("1", 1, 2)], players_fact=lines)
     leaders = players.season_leaders(
         tables["fct_player_season"], tables["dim_players"], places=2, min_games=1

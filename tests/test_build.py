@@ -27,7 +27,7 @@ def test_failing_checks_can_fail_the_run_but_undo_nothing(spark, warehouse):
         name: rows.toDF(*map(str.upper, rows.columns)) for name, rows in small_league(spark).items()
     }
     with pytest.raises(DataError, match="checks failed"):
-        build.build_warehouse(sources, warehouse, fail_on_checks=True)
+        build.build_warehouse(sources, warehouse, sources["lookup_files"], fail_on_checks=True)
 
     assert warehouse["quality_report"].where("NOT passed").count() == 5
     assert_rows(warehouse["tiers"], [("high", 20)])

@@ -29,9 +29,10 @@ def test_a_box_score_with_lines_replaces_its_game(spark, tmp_path, warehouse):
         box_score_response(4, 2, "002", []),
         box_score_response(5, 1, "TBD", [(1, 8, 4)]),
     ]
-    changes = corrections.box_score_changes(frame(spark, "box_score_responses", responses), warehouse)
+    tables = mart(spark, players_fact=stored, box_score_responses=responses)
+    changes = corrections.box_score_changes(tables["box_score_responses"], warehouse)
     for _ in range(2):
-        target = corrections.open_lines(str(tmp_path / "lines"), frame(spark, "players_fact", stored))
+        target = corrections.open_lines(str(tmp_path / "lines"), tables["players_fact"])
         merged = corrections.upsert_box_scores(target, changes)
         assert_rows(
             merged.select("game_id", "player_id", "pts", "response_id"),

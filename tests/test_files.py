@@ -64,7 +64,7 @@ def test_a_broken_json_record_fails_the_read(spark, tmp_path):
 
 
 def test_stored_batches_are_read_with_their_own_schemas(spark, tmp_path):
-    shapes = ["a bigint, b bigint", "b bigint, a bigint", "a bigint, c bigint", "a bigint, b bigint"]
+    shapes = ["a long, b long", "b long, a long", "a long, c long", "a long, b long"]
     paths = [str(tmp_path / f"batch-{n}") for n in range(len(shapes))]
     for shape, path in zip(shapes, paths, strict=True):
         frame(spark, shape, [(1, 2)]).write.parquet(path)
@@ -107,13 +107,15 @@ def test_datasets_are_registered_once_and_existing_tables_stay(spark, tmp_path,
         spark.range(size).write.parquet(str(lake / path))
     spark.range(4).toPandas().to_parquet(lake / "c.parquet")
     spark.range(5).toPandas().to_parquet(lake / "kept.parquet")
+    parts = spark.range(6).withColumn("low", F.col("id") < 3)
+    parts.write.partitionBy("low").parquet(str(lake / "parts.parquet"))
     (lake / "d.csv").write_text("id\n1\n")
     assert_rows(external.describe_tables(warehouse), [])
     warehouse.replace("kept", spark.range(9))
 
-    assert sorted(external.register_external_tables(warehouse, str(lake))) == ["a", "b", "c"]
+    assert external.register_external_tables(warehouse, str(lake)) == ["a", "c", "b", "parts"]
     assert external.register_external_tables(warehouse, str(lake)) == []
-    expected = [("a", 1, 1), ("b", 3, 1), ("c", 4, 1), ("kept", 9, 1)]
+    expected = [("a", 1, 1), ("b", 3, 1), ("c", 4, 1), ("kept", 9, 1), ("parts", 6, 2)]
     assert_rows(external.describe_tables(warehouse), expected)
     assert all(str(lake) in path for path in warehouse["b"].inputFiles())
 
@@ -122,6 +124,7 @@ def test_tables_from_other_tools_take_their_declared_form(spark):
     declared = table(game_id=STRING, game_date=DATE, tov=DOUBLE)
     written = "TO bigint, Other string, GAME_DATE bigint, Game_Id bigint"
     rows = frame(spark, written, [(2, "x", 1680998400000, 22200001)])
-    assert_rows(conform(rows, declared), frame(spark, declared, [("22200001", date(2023, 4, 9), 2)]))
+    expected = frame(spark, declared, [("22200001", date(2023, 4, 9), 2)])
+    assert_rows(conform(rows, declared), expected)
     with pytest.raises(DataError, match="game_date"):
         conform(rows.drop("GAME_DATE"), declared)

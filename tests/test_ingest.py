@@ -64,12 +64,14 @@ def test_box_scores_of_ingested_games_are_stored_and_gaps_listed(landing, wareho
 
 
 def test_a_trial_load_takes_the_smallest_game_ids(landing, warehouse):
-    assert_rows(ingest.ingest_box_scores(landing, warehouse, max_games=1).select("game_id"), [("9",)])
+    lines = ingest.ingest_box_scores(landing, warehouse, max_games=1)
+    assert_rows(lines.select("game_id"), [("9",)])
 
 
 def test_refresh_builds_the_warehouse_from_the_landing(landing, warehouse):
     report = refresh_from_landing(landing, warehouse)
-    assert_rows(report.select("player_name", "total_points", "games_played"), [("Player 7", 66.0, 2)])
+    totals = report.select("player_name", "total_points", "games_played")
+    assert_rows(totals, [("Player 7", 66.0, 2)])
     stored = {"games", "players_fact", "teams", "players", "seasons_stats_tab", "quality_report"}
     assert stored | set(MODELS) <= set(warehouse.table_names())
 

@@ -66,7 +66,9 @@ def made_up_seasons(spark, changed_points):
     ],
 )
 class TestForecasts:
-    def test_a_score_changes_only_later_forecasts(self, spark, warehouse, forecast, source, prediction):
+    def test_a_score_changes_only_later_forecasts(
+        self, spark, warehouse, forecast, source, prediction
+    ):
         before, after = (
             set(
                 forecast(made_up_seasons(spark, points)[source], warehouse)
@@ -85,7 +87,8 @@ class TestForecasts:
 @pytest.fixture(scope="module")
 def exact_profiles(data_dir):
     lines = run_sql(expected_sql("clean_player_games"), data_dir).to_pandas()
-    seasons = lines[lines["min"] > 0].dropna(subset=["reb", "ast"]).groupby(["season_id", "player_id"])
+    complete = lines[lines["min"] > 0].dropna(subset=["reb", "ast"])
+    seasons = complete.groupby(["season_id", "player_id"])
     totals = seasons[["pts", "reb", "ast", "min"]].sum()[seasons.size() >= 5]
     rates = totals[["pts", "reb", "ast"]].div(totals["min"], axis=0)
     return (rates - rates.mean()) / rates.std(ddof=0)
@@ -126,7 +129,8 @@ def test_planted_errors_are_flagged_and_little_else(spark, data_dir):
     lot = F.pmod(F.xxhash64("game_id", "player_id"), F.lit(100))
     slips = {"pts": F.when(lot == 0, 10).otherwise(0), "reb": F.when(lot == 1, 9).otherwise(0)}
     lines = tables["players_fact"].withColumns({name: slips[name] + F.col(name) for name in slips})
-    flagged = anomalies.anomalous_lines(lines, tables["games_union"]).withColumn("lot", lot).toPandas()
+    flagged = anomalies.anomalous_lines(lines, tables["games_union"])
+    flagged = flagged.withColumn("lot", lot).toPandas()
 
     clean = tables["clean_player_games"]
     assert (flagged.lot <= 1).sum() >= 0.95 * clean.where(lot <= 1).count()

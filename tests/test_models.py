@@ -52,7 +52,8 @@ def test_team_report_averages_the_games_ratios_without_nan(league):
 
 def test_a_missing_side_still_has_a_row(spark):
     rows = mart(spark, games=[{"game_id": "1", "pts_hg": 9}])["games_union"]
-    assert_rows(rows.select("game_id", "home_away", "points"), [("1", "AWAY", None), ("1", "HOME", 9)])
+    expected = [("1", "AWAY", None), ("1", "HOME", 9)]
+    assert_rows(rows.select("game_id", "home_away", "points"), expected)
 
 
 def test_lines_need_points_and_an_exactly_matching_team_row(spark):
@@ -66,7 +67,8 @@ def test_lines_need_points_and_an_exactly_matching_team_row(spark):
 def test_strict_fails_only_on_a_malformed_clock_that_would_be_stored(spark):
     def strict_lines(*lines):
         tables = mart(spark, games=[game("1", 1, 2)], players_fact=lines)
-        return star.int_player_game_stats(tables["players_fact"], tables["games_union"], strict=True)
+        team_games = tables["games_union"]
+        return star.int_player_game_stats(tables["players_fact"], team_games, strict=True)
 
     assert strict_lines(line("1", 1, 1, clock=None), line("9", 1, 2, clock="34")).count() == 1
     with pytest.raises(DataError, match="17:"):

@@ -36,8 +36,8 @@ def test_latest_row_is_taken_whole_with_its_nulls(spark):
 
 
 def test_screen_accounts_for_every_distinct_row(spark):
-    rows = [(1, 5, None), (1, 5, None), (2, 5, None), (2, None, 5), (3, 7, 1), (3, -1, 1), (3, -1, 1)]
-    rows += [(4, 5, 5), (4, 5, None)]
+    rows = [(1, 5, None), (1, 5, None), (2, 5, None), (2, None, 5)]
+    rows += [(3, 7, 1), (3, -1, 1), (3, -1, 1), (4, 5, 5), (4, 5, None)]
     fault = F.when(F.col("a") < 0, "negative")
     screened = screen(frame(spark, "id bigint, a bigint, b bigint", rows), ["id"], fault)
     assert_rows(screened.accepted, [(1, 5, None), (3, 7, 1)])
@@ -54,18 +54,19 @@ def test_pivot_pairs_sides_and_rejects_whole_games(spark):
     }
     games = pivot_sides(frame(spark, SIDE_ROWS, paired + sum(faulty.values(), []) * 2))
     assert games.accepted.columns == ["game_id", "matchup_ag", "matchup_hg", "pts_ag", "pts_hg"]
-    assert_rows(games.accepted, [("1", "A @ H", "H vs. A", 8, 9), ("2", None, "H vs. A", None, None)])
+    wide = [("1", "A @ H", "H vs. A", 8, 9), ("2", None, "H vs. A", None, None)]
+    assert_rows(games.accepted, wide)
     assert_rows(games.rejected, [(*row, reason) for reason, rows in faulty.items() for row in rows])
 
 
 def test_stacking_undoes_the_pivot(spark):
-    rows = [(str(n), matchup, n + len(matchup)) for n in range(9) for matchup in ("A vs. B", "B @ A")]
+    rows = [(str(n), text, n + len(text)) for n in range(9) for text in ("A vs. B", "B @ A")]
     games = pivot_sides(frame(spark, SIDE_ROWS, rows)).accepted
     assert_rows(stack_sides(games, ["matchup", "pts"]).drop("home_away"), rows)
 
 
 def test_batches_append_by_name_in_any_order(spark):
-    batches = [frame(spark, "a bigint", [(1,), (1,)]), frame(spark, "b string, a bigint", [("x", 2)])]
+    batches = [frame(spark, "a long", [(1,), (1,)]), frame(spark, "b string, a long", [("x", 2)])]
     for ordered in (batches, batches[::-1]):
         assert_rows(append_batches(ordered).select("a", "b"), [(1, None), (1, None), (2, "x")])
 
@@ -97,19 +98,20 @@ def test_running_figures_carry_across_slices(spark, size):
 def test_rows_ahead_is_the_rank_minus_one(spark):
     draw = random.Random(1)
     rows = [(draw.choice("aab"), draw.randrange(40)) for _ in range(300)]
-    expected = [(*row, sum(key == row[0] and value > row[1] for key, value in rows)) for row in rows]
+    expected = [(*row, sum(key == row[0] and n > row[1] for key, n in rows)) for row in rows]
     scores = frame(spark, "key string, value bigint", rows)
     with settings(spark, MANY_PARTITIONS):
         found = sequences.with_rows_ahead(scores, ["key"], "value", "ahead", descending=True)
         assert_rows(found, expected)
 
 
-def test_each_pair_appears_once_also_when_a_group_is_split(spark):
-    groups = {"large": range(30), "small": range(28, 31), "alone": [7]}
-    rows = [(name, member) for name, members in groups.items() for member in members]
-    found = co_members(frame(spark, "team string, id bigint", rows), ["team"], "id", block_rows=4)
-    pairs = [(name, *pair) for name in groups for pair in itertools.combinations(groups[name], 2)]
-    assert_rows(found, pairs)
+def test_each_pair_appears_once_also_when_families_and_occasions_are_split(spark):
+    games = {"large": range(30), "small": range(28, 31), "alone": [7]}
+    rows = [(1, name, member) for name, members in games.items() for member in members]
+    lines = frame(spark, "team bigint, game string, id bigint", rows)
+    found = co_members(lines, ["team"], ["game"], "id", task_rows=5, block_rows=4)
+    pairs = [(name, *pair) for name in games for pair in itertools.combinations(games[name], 2)]
+    assert_rows(found.select("game", "a.id", "b.id"), pairs)
 
 
 def test_components_of_a_long_chain_a_star_and_a_pair(spark):

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hoopmart.models.lineage import SOURCES, Mart
-from hoopmart.quality import audits, queries
+from hoopmart.quality import audits, consistency, queries
 from hoopmart.quality.rules import report
 from hoopmart.quality.suite import REQUIRED_COLUMNS, Suite
 from tests.compare import assert_rows
@@ -77,11 +77,23 @@ def test_hand_kept_ranges_apply_to_double_columns_only(spark):
     text = "metric,min_value,max_value\npts,0,9\npts,0,9\npts,,n/a\nstl,0,1\nmin,0,48\nPTS,0,1\n"
     rules = audits.range_rules(frame(spark, "lookup_files", [("stat_ranges.csv", text)]))
     lines = frame(spark, "players_fact", [{"pts": pts} for pts in (-1, 0, 9, 10, 10, NAN, None)])
-    expected = [("pts", 0.0, 9.0, 5, 1, 2), ("pts", None, None, 5, 0, 0), ("stl", 0.0, 1.0, 0, 0, 0)]
-    assert_rows(audits.range_report(lines, rules), expected)
+    expected = [("pts", 0.0, 9.0, 5, 1, 2), ("pts", None, None, 5, 0, 0)]
+    assert_rows(audits.range_report(lines, rules), [*expected, ("stl", 0.0, 1.0, 0, 0, 0)])
     assert_rows(audits.range_report(lines, rules.where(F.lit(False))), [])
 
 
+def test_contradictions_are_named_and_absent_figures_pass(spark):
+    shots = {"fgm": 4, "fga": 3, "fg3m": 1, "ftm": 1}
+    lines = [line("1", 1, 1, 10, **shots), line("1", 1, 2, 11, **shots | {"fga": NAN})]
+    found = consistency.line_contradictions(frame(spark, "players_fact", [*lines, {}]))
+    expected = [(1, "more_field_goals_than_tried"), (2, "points_differ_from_shots")]
+    assert_rows(found.select("player_id", "fault"), expected)
+
+    games = [game("1", 1, 2, wl_hg="W", plus_minus_ag=NAN), game("2", 1, 1, wl_ag="W"), {}]
+    expected = [("2", "same_team"), ("2", "result_differs_from_points")]
+    assert_rows(consistency.game_contradictions(frame(spark, "games", games)), expected)
+
+
 def test_profile_counts_nan_as_null_and_empty_text_as_a_value(spark):
     rows = frame(spark, "a string, b double", [("", NAN), ("x", None), (None, NAN)])
     assert_rows(audits.profile_columns(rows, "t"), [("t", "a", 3, 1, 2), ("t", "b", 3, 3, 0)])

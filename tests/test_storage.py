@@ -28,6 +28,14 @@ def test_a_replaced_table_is_external_and_holds_only_the_new_rows(spark, warehou
     assert_rows(spark.read.parquet(f"{warehouse.folder}/notes.parquet"), [(2, "b")])
 
 
+def test_a_table_is_never_replaced_by_rows_read_from_it(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path / "a folder"), "own_input")
+    warehouse.replace("notes", notes(spark, (1, "a")))
+    with pytest.raises(ValueError, match="read from it"):
+        warehouse.replace("notes", spark.read.parquet(warehouse.location("notes")))
+    assert_rows(warehouse["notes"], [(1, "a")])
+
+
 @pytest.mark.parametrize("name", ["", "../outside", "a/b", "Upper"])
 def test_a_table_name_cannot_lead_out_of_the_warehouse(spark, warehouse, name):
     with pytest.raises(ValueError, match="table name"):

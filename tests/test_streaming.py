@@ -107,7 +107,7 @@ def test_a_correction_moves_a_game_within_the_team_report(spark, folder, deliver
 
 def test_the_latest_readable_box_score_replaces_all_lines(spark, folder, deliver):
     batches = [
-        [box_score_response(1, 1, "001", [(1, 1, 5)]), box_score_response(2, 1, "002", [(1, 2, 5)])],
+        [box_score_response(n, 1, f"00{n}", [(1, n, 5)]) for n in (1, 2)],
         [box_score_response(3, 2, "001", [(1, 3, 7)] * 2), box_score_response(4, 9, "001", None)],
         [box_score_response(5, 2, "002", [])],
     ]
@@ -152,7 +152,8 @@ def test_alerts_follow_either_feed(spark, folder, inbox):
     inbox.land("box_score_responses", box_scores)
     assert_rows(job.catch_up(feeds()), [])
 
-    inbox.land("game_log_responses", [game_log_response(1, 1, both_sides("001") + both_sides("002"))])
+    both_games = both_sides("001") + both_sides("002")
+    inbox.land("game_log_responses", [game_log_response(1, 1, both_games)])
     assert_rows(job.catch_up(feeds()), [("1", 1, 100.0, 80.0, 20.0), ("2", 1, 100.0, 50.0, 50.0)])
 
     inbox.land("game_log_responses", [game_log_response(2, 2, both_sides("001", away_points=70))])
