@@ -37,23 +37,23 @@ class LineModel(NamedTuple):
 
 
 def anomalous_lines(
-    players_fact: DataFrame, team_games: DataFrame, threshold: float = 6.0
+    players_fact: DataFrame, team_games: DataFrame, threshold: float = 7.0
 ) -> DataFrame:
     """Lines in range with a figure more than ``threshold`` standard deviations from its prediction.
 
     Gives the ``score``, the ``suspect`` figure, and its ``observed`` and ``expected`` value. Lines
-    that lack a figure are not judged. The model is fitted twice, the second time without the lines
+    that lack a figure are not scored. The model is fitted twice, the second time without the lines
     that the first fit flags, so that errors do not hide each other.
     """
     lines = int_player_game_stats(players_fact, team_games, keep=_DETAILS).dropna(subset=FIGURES)
     for name, bounds in STAT_RANGES.items():
         lines = lines.where(F.col(name).between(*bounds))
-    lines = stage(lines.select(*_LINE, *FIGURES).distinct())
+    lines = stage(lines.select(*_LINE, *FIGURES))
 
     moderate = lines.where(F.greatest(*map(F.abs, FIGURES)) <= _LARGEST_FIGURE)
     normal = score_lines(moderate, fit_lines(moderate)).where(F.col("score") <= threshold)
     flagged = score_lines(lines, fit_lines(normal)).where(F.col("score") > threshold)
-    return flagged.drop(*FIGURES)
+    return flagged.drop(*FIGURES).distinct()
 
 
 def fit_lines(lines: DataFrame) -> LineModel:
@@ -70,17 +70,21 @@ def fit_lines(lines: DataFrame) -> LineModel:
 
 def score_lines(lines: DataFrame, model: LineModel) -> DataFrame:
     """Add the ``score``, name, ``observed`` and ``expected`` value of each line's oddest figure."""
-    predictions, verdicts = [], []
-    for name, intercept, weights, dispersion in zip(FIGURES, *model, strict=True):
-        terms = [f"{weight:e} * {other}" for other, weight in zip(FIGURES, weights, strict=True)]
-        predictions.append(f"{intercept:e} + {' + '.join(terms)} AS expected_{name}")
-        variance = f"{dispersion:e} * (abs(expected_{name}) + 1) + {_LEAST_VARIANCE:e}"
-        verdicts.append(
-            f"struct(abs({name} - expected_{name}) / sqrt({variance}) AS score, "
-            f"'{name}' AS suspect, {name} AS observed, expected_{name} AS expected)"
+    (intercepts, weights, dispersions), names, floor = model, np.array(FIGURES), _LEAST_VARIANCE
+
+    @F.arrow_udf("score double, suspect string, observed double, expected double")
+    def oddest_figure(*columns: pa.Array) -> pa.Array:
+        observed = np.column_stack([column.to_numpy() for column in columns])
+        expected = intercepts + observed @ weights.T
+        scores = np.abs(observed - expected) / np.sqrt(dispersions * (np.abs(expected) + 1) + floor)
+        oddest = np.arange(len(scores)), scores.argmax(axis=1)
+        return pa.StructArray.from_arrays(
+            [scores[oddest], names[oddest[1]], observed[oddest], expected[oddest]],
+            names=["score", "suspect", "observed", "expected"],
         )
-    oddest = f"inline(array(greatest({', '.join(verdicts)})))"
-    return lines.selectExpr("*", *predictions).selectExpr(*lines.columns, oddest)
+
+    # As a generator it runs once, even if its result is both filtered on and returned.
+    return lines.select("*", F.inline(F.array(oddest_figure(*FIGURES))))
 
 
 def _second_moments(lines: DataFrame) -> np.ndarray:

@@ -50,7 +50,7 @@ def load_lookup_files(
     an underscore instead. Only column names and types are collected.
     """
     grids = stage(_grids(files))
-    columns = stage(_typed_columns(grids))
+    columns = _typed_columns(grids)
     columns_by_file = defaultdict(list)
     for column in sorted(columns.collect(), key=lambda row: (row.table_name, row.col_no)):
         columns_by_file[column.table_name].append(column)

@@ -60,7 +60,7 @@ class CurrentRows:
         holders = (
             self.stored.read(before=batch_id)
             .where(F.col("row_no") == 0)
-            .join(arrived, "request", "left_semi")
+            .join(arrived.select("request").distinct(), "request", "left_semi")
             .select("request", *FETCH_ORDER)
         )
         contenders = append_batches([arrived, holders])
