@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from hoopmart.functions.dates import week_start
 from hoopmart.models.star import REGULATION_MINUTES, TEAM_SEASON
-from hoopmart.operators.joins import join_on_keys
+from hoopmart.operators.joins import join_on_keys, repeated_join
 from hoopmart.operators.least_squares import solve_normal_equations
 from hoopmart.operators.reshape import append_batches
 from hoopmart.operators.sizing import broadcast_if_small
@@ -21,6 +21,9 @@ _STRENGTH_ERROR = 5e-8
 
 _OPPONENT_SEASON = ["season_id", "opponent_id"]
 
+# What a margin is made of: the players, and home court as the one term that is not a player.
+_TERM = ["is_player", "player_id"]
+
 
 def team_strength(team_results: DataFrame, prior_games: float = 5.0) -> DataFrame:
     """Each team's scoring margin in a season, adjusted for its opponents; 100 is average.
@@ -33,26 +36,25 @@ def team_strength(team_results: DataFrame, prior_games: float = 5.0) -> DataFram
             F.count("*").alias("games"), F.sum("margin").cast("double").alias("margin")
         )
     )
+    teams = checkpoint(
+        meetings.groupBy(*TEAM_SEASON)
+        .agg(F.sum("games").alias("games"), F.sum("margin").alias("target"))
+        .withColumns(dict.fromkeys(["diagonal", "own_weight"], F.col("games") + prior_games))
+    )
+    with repeated_join(meetings, _OPPONENT_SEASON, teams.count()) as with_opponents:
 
-    def over_opponents(vector: DataFrame) -> DataFrame:
-        faced = meetings.join(vector.toDF(*_OPPONENT_SEASON, "value"), _OPPONENT_SEASON)
-        return faced.select(*TEAM_SEASON, (-F.col("games") * F.col("value")).alias("product"))
+        def less_opponents(vector: DataFrame) -> DataFrame:
+            faced = with_opponents(vector.toDF(*_OPPONENT_SEASON, "value"))
+            return faced.selectExpr(*TEAM_SEASON, "-games * value AS product")
 
-    # A team's own weight needs no join, so all of it is given as the penalty.
-    teams = meetings.groupBy(*TEAM_SEASON).agg(
-        F.sum("games").alias("games"),
-        F.sum("margin").alias("target"),
-        (F.sum("games") + prior_games).alias("penalty"),
-        F.lit(0.0).alias("diagonal"),
-    )
-    solved = solve_normal_equations(
-        teams,
-        TEAM_SEASON,
-        over_opponents,
-        lambda residual, _: residual**0.5 / prior_games <= _STRENGTH_ERROR,
-    )
+        solved = solve_normal_equations(
+            teams,
+            TEAM_SEASON,
+            less_opponents,
+            lambda residual, _: residual**0.5 / prior_games <= _STRENGTH_ERROR,
+        )
     schedules = (
-        over_opponents(solved.select(*TEAM_SEASON, "solution"))
+        less_opponents(solved.select(*TEAM_SEASON, "solution"))
         .groupBy(*TEAM_SEASON)
         .agg((-F.sum("product")).alias("faced"))
     )
@@ -67,9 +69,9 @@ def team_strength(team_results: DataFrame, prior_games: float = 5.0) -> DataFram
 def weekly_elo(team_results: DataFrame) -> DataFrame:
     """Each team's Elo rating after every week, Monday to Sunday, in which it played.
 
-    Every season starts at 1500. A week's games are all judged by the ratings at its start, and
-    move a rating by their mean surprise. All seasons advance together, one week per step, and a
-    step reads only its own games.
+    Every season starts at 1500. A week's games are all measured against the ratings at its start,
+    and move a rating by their mean surprise. All seasons advance together, one week per step, and
+    a step reads only its own games.
     """
     meetings = team_results.groupBy(
         *TEAM_SEASON, "opponent_id", week_start(F.col("game_date")).alias("week_start")
@@ -112,48 +114,40 @@ def player_impact(
     A ridge regression of the home margin on the signed playing time of all players, over the games
     that have timed lines for both sides. Its loss is provably within ``tolerance`` of the least.
     """
-    at_home = F.col("home_away") == "HOME"
-    timed = clean_games.where(F.col("min").isNotNull())
-    weight = F.when(at_home, 1).otherwise(-1) * F.col("min") / REGULATION_MINUTES
-    lines = stage(timed.select("game_id", "player_id", "home_away", weight.alias("weight")))
-    sides = lines.groupBy("game_id").agg((F.bool_or(at_home) & F.bool_or(~at_home)).alias("both"))
-    games = results.join(sides.where("both"), "game_id").select(
-        "game_id", (F.col("home_points") - F.col("away_points")).cast("double").alias("margin")
-    )
-    # Home court is fitted as one more player, without an id or a penalty, who plays every game.
-    home_court = games.withColumn("weight", F.lit(1.0))
-    is_player = F.col("player_id").isNotNull()
-    entries = stage(append_batches([join_on_keys(lines, games, ["game_id"]), home_court]))
-
+    entries = _margin_terms(clean_games, results)
+    weight, is_player = F.col("weight"), F.col("is_player")
     unknowns = checkpoint(
-        entries.groupBy("player_id").agg(
+        entries.groupBy(*_TERM).agg(
             F.count("*").alias("games"),
-            F.sum(F.col("weight") * F.col("margin")).alias("target"),
-            F.sum(F.col("weight") ** 2).alias("diagonal"),
-            F.when(is_player, penalty).otherwise(0.0).alias("penalty"),
-            F.sum("weight").alias("net_weight"),
+            F.sum(weight * F.col("margin")).alias("target"),
+            F.when(is_player, penalty).otherwise(0.0).alias("own_weight"),
+            (F.sum(weight**2) + F.when(is_player, penalty).otherwise(0.0)).alias("diagonal"),
+            F.sum(weight).alias("net_weight"),
             F.sum(F.when(~is_player, F.col("margin") ** 2)).alias("initial_loss"),
         )
     )
-    game_count, initial_loss, imbalance = unknowns.agg(
-        F.max("games"), F.max("initial_loss"), F.sum(F.col("net_weight") ** 2)
+    terms, games, initial_loss, imbalance = unknowns.agg(
+        F.count("*"), F.max("games"), F.max("initial_loss"), F.sum(F.col("net_weight") ** 2)
     ).first()
 
-    def through_games(vector: DataFrame) -> DataFrame:
-        margins = (
-            join_on_keys(entries, vector, ["player_id"])
-            .groupBy("game_id")
-            .agg(F.sum(F.col("weight") * F.col("value")).alias("predicted"))
-        )
-        weighted = join_on_keys(entries, broadcast_if_small(margins, game_count or 0), ["game_id"])
-        return weighted.select("player_id", (F.col("weight") * F.col("predicted")).alias("product"))
-
     def close_enough(residual: float, gain: float) -> bool:
         # The loss exceeds its minimum by at most the squared residual over the least eigenvalue.
-        excess = residual * (1 / game_count + imbalance / game_count**2 / penalty)
+        # Eliminating the unpenalised home edge bounds one over that eigenvalue by this factor.
+        excess = residual * (1 / games + imbalance / games**2 / penalty)
         return excess <= tolerance * max(initial_loss - gain - excess, 1e-20 * initial_loss)
 
-    solved = solve_normal_equations(unknowns, ["player_id"], through_games, close_enough)
+    weights = entries.drop("margin")
+    with (
+        repeated_join(weights, _TERM, terms) as with_impacts,
+        repeated_join(weights, ["game_id"], games or 0) as with_margins,
+    ):
+
+        def through_games(vector: DataFrame) -> DataFrame:
+            predicted = F.expr("sum(weight * value) AS predicted")
+            margins = with_impacts(vector).groupBy("game_id").agg(predicted)
+            return with_margins(margins).selectExpr(*_TERM, "weight * predicted AS product")
+
+        solved = solve_normal_equations(unknowns, _TERM, through_games, close_enough)
     home_edge = solved.where(~is_player).agg(F.max("solution")).first()[0]
     return solved.where(is_player).select(
         "player_id",
@@ -161,3 +155,18 @@ def player_impact(
         F.col("solution").alias("impact"),
         F.lit(home_edge).cast("double").alias("home_edge"),
     )
+
+
+def _margin_terms(clean_games: DataFrame, results: DataFrame) -> DataFrame:
+    """Each game's ``margin``, with the ``weight`` in it of every player and of home court."""
+    at_home = F.col("home_away") == "HOME"
+    weight = F.when(at_home, 1).otherwise(-1) * F.col("min") / REGULATION_MINUTES
+    timed = clean_games.where(F.col("min").isNotNull())
+    lines = stage(timed.select("game_id", "player_id", "home_away", weight.alias("weight")))
+    sides = lines.groupBy("game_id").agg((F.bool_or(at_home) & F.bool_or(~at_home)).alias("both"))
+    games = results.join(sides.where("both"), "game_id").select(
+        "game_id", (F.col("home_points") - F.col("away_points")).cast("double").alias("margin")
+    )
+    players = join_on_keys(lines, games, ["game_id"]).withColumn("is_player", F.lit(True))
+    home_court = games.selectExpr("*", "false AS is_player", "0 AS player_id", "1 AS weight")
+    return stage(players.drop("home_away").unionByName(home_court))

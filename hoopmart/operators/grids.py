@@ -27,7 +27,7 @@ def grid_rows(
     for column in schema:
         type_name = column.dataType.simpleString()
         alike = names_by_type.setdefault(type_name, [])
-        picks.append(f"get({type_name}_values, {len(alike)}) AS `{column.name}`")
+        picks.append(f"get({type_name}_values, {len(alike)})")
         alike.append(column.name)
 
     def places(type_name: str) -> Column:
@@ -45,7 +45,8 @@ def grid_rows(
         .select("*", F.posexplode_outer("rows").alias("row_index", "cells"))
         .where("row_index IS NOT NULL")
         .select(*keep, "row_index", *map(values, names_by_type))
-        .selectExpr(*keep, "row_index + 1L AS row_no", *picks)
+        .selectExpr(*keep, "row_index + 1L", *picks)
+        .toDF(*keep, "row_no", *schema.names)
     )
 
 

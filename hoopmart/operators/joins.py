@@ -1,10 +1,14 @@
 """Joins that stay balanced when one key is hot."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hoopmart.operators.sizing import fits_broadcast
+from hoopmart.storage.scratch import stage
+
 
 def join_on_keys(
     rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -24,3 +28,51 @@ def flag_matches(rows: DataFrame, other: DataFrame, keys: Sequence[str], flag: s
     """Add a boolean ``flag``: whether ``other`` has the row's keys. Null keys match nothing."""
     known = other.select(*keys).dropna().distinct().withColumn(flag, F.lit(True))
     return join_on_keys(rows, known, keys, "left").withColumn(flag, F.col(flag).isNotNull())
+
+
+class HotKeys:
+    """The keys of ``rows`` that have more than ``max_rows``, and so must be cut into pieces."""
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str], max_rows: int):
+        self.keys = keys
+        pieces = rows.groupBy(*keys).agg(F.ceil(F.count("*") / max_rows).alias("pieces"))
+        self._hot = stage(pieces.where(F.col("pieces") > 1))
+
+    def with_pieces(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add the number of pieces of each row's key: 1 unless the key is hot."""
+        hot = self._hot.withColumnRenamed("pieces", name)
+        return join_on_keys(rows, hot, self.keys, "left").fillna({name: 1})
+
+
+@contextmanager
+def repeated_join(
+    rows: DataFrame, keys: Sequence[str], key_count: int, task_rows: int = 1_000_000
+) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function that joins fixed ``rows`` to one vector after another, without moving them again.
+
+    A vector has a row for each of ``key_count`` non-null keys. If that is too many to broadcast,
+    ``rows`` are partitioned once, with hot keys salted, and only the vectors are shuffled. Should
+    an executor be lost, Spark rebuilds its part from ``rows``, so pass them staged or checkpointed.
+    """
+    if fits_broadcast(key_count):
+        yield lambda vector: rows.join(F.broadcast(vector), list(keys))
+        return
+
+    hot, salted_keys = HotKeys(rows, keys, task_rows), [*keys, "salt"]
+    every_salt = F.explode(F.sequence(F.lit(0), F.col("salt") - 1))
+    placed = (
+        hot.with_pieces(rows, "salt")
+        .withColumn("salt", F.pmod(F.xxhash64(*rows.columns), "salt"))
+        .repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *salted_keys)
+        .sortWithinPartitions(*salted_keys)
+        .persist()
+    )
+
+    def join(vector: DataFrame) -> DataFrame:
+        copies = hot.with_pieces(vector, "salt").withColumn("salt", every_salt)
+        return placed.join(copies, salted_keys).drop("salt")
+
+    try:
+        yield join
+    finally:
+        placed.unpersist()

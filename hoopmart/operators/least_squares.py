@@ -5,7 +5,6 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hoopmart.operators.sizing import broadcast_if_small
 from hoopmart.storage.scratch import checkpoint
 
 _MAX_STEPS = 1000
@@ -17,33 +16,33 @@ def solve_normal_equations(
     multiply: Callable[[DataFrame], DataFrame],
     close_enough: Callable[[float, float], bool],
 ) -> DataFrame:
-    """Solve ``(G + penalty) x = target`` and return ``unknowns`` with ``x`` as ``solution``.
+    """Solve ``A x = target`` and return ``unknowns`` with ``x`` as their ``solution``.
 
-    ``unknowns`` has a row per key with its ``target``, its ``penalty`` and its entry on the
-    ``diagonal`` of G. ``multiply`` takes a vector, as the keys and a ``value``, and gives rows of
-    the keys and a ``product`` that add up to G times that vector. ``close_enough`` is asked after
-    every step, with the squared residual and by how much the loss has fallen since ``x = 0``.
+    ``unknowns`` has a row per key with its ``target`` and its entry on the ``diagonal`` of the
+    positive definite matrix A. ``multiply`` takes a vector, as the keys and a ``value``, and gives
+    rows of the keys and a ``product``. Those, plus the value times the unknown's ``own_weight``,
+    add up to A times the vector. ``close_enough`` is asked after every step, with the squared
+    residual and by how much the loss has fallen since ``x = 0``.
 
     This is the Jacobi-preconditioned method of Chronopoulos and Gear (1989), which needs a single
     product and a single set of sums per step. Only those few sums are ever collected.
     """
     zero = F.lit(0.0)
-    scaled = F.col("residual") / (F.col("diagonal") + F.col("penalty"))
-    product = F.col("product") + F.col("penalty") * scaled
+    scaled = F.col("residual") / F.col("diagonal")
+    product = F.col("product") + F.col("own_weight") * scaled
     sums = [
         F.sum(F.col("residual") * scaled).alias("energy"),
         F.sum(product * scaled).alias("curvature"),
         F.sum(F.col("residual") ** 2).alias("residual"),
         F.sum(F.col("solution") * (F.col("target") + F.col("residual"))).alias("gain"),
     ]
-    state = checkpoint(unknowns).withColumns(
+    state = unknowns.withColumns(
         {"solution": zero, "residual": F.col("target"), "direction": zero, "image": zero}
     )
-    size = state.count()
     carried = [F.max(name).alias(name) for name in state.columns if name not in keys]
     energy, step = float("inf"), 1.0
     for _ in range(_MAX_STEPS):
-        vector = broadcast_if_small(state.select(*keys, scaled.alias("value")), size)
+        vector = state.select(*keys, scaled.alias("value"))
         state = checkpoint(
             state.unionByName(multiply(vector), allowMissingColumns=True)
             .groupBy(*keys)

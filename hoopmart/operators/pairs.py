@@ -5,8 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hoopmart.operators.joins import join_on_keys
-from hoopmart.storage.scratch import stage
+from hoopmart.operators.joins import HotKeys
 
 
 def co_members(
@@ -29,8 +28,8 @@ def co_members(
     of their own. ``rows`` has one row per occasion and member, and is read three times.
     """
     group = [*family, *occasion]
-    sized = _with_pieces(rows, rows, family, task_rows, "salts")
-    sized = _with_pieces(sized, rows, group, block_rows, "blocks")
+    sized = HotKeys(rows, family, task_rows).with_pieces(rows, "salts")
+    sized = HotKeys(rows, group, block_rows).with_pieces(sized, "blocks")
     dealt = sized.withColumns(
         {
             "salt": F.pmod(F.xxhash64(*occasion), "salts"),
@@ -51,11 +50,3 @@ def co_members(
         .where(meet_here & (F.col("a")[member] < F.col("b")[member]))
         .select(*group, "a", "b")
     )
-
-
-def _with_pieces(
-    rows: DataFrame, counted: DataFrame, keys: Sequence[str], max_rows: int, name: str
-) -> DataFrame:
-    """Add how many pieces each key's rows must be cut into. Only oversized keys are looked up."""
-    pieces = counted.groupBy(*keys).agg(F.ceil(F.count("*") / max_rows).alias(name))
-    return join_on_keys(rows, stage(pieces.where(F.col(name) > 1)), keys, "left").fillna({name: 1})

@@ -10,7 +10,7 @@ MAX_BROADCAST_ROWS = 500_000
 
 # Spark gives a scan task at least this much, however well it is compressed.
 _SMALLEST_SPLIT_BYTES = 4 * 2**20
-_WORTH_A_SHUFFLE_BYTES = 2**18
+_WORTH_A_TASK_BYTES = 200_000
 
 
 def spread(rows: DataFrame) -> DataFrame:
@@ -22,13 +22,16 @@ def spread(rows: DataFrame) -> DataFrame:
     if rows.isStreaming:
         return rows
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    too_few_tasks = _WORTH_A_SHUFFLE_BYTES < estimated_bytes(rows) < cores * _SMALLEST_SPLIT_BYTES
-    return rows.repartition(cores) if too_few_tasks else rows
+    size = estimated_bytes(rows)
+    tasks = min(cores, size // _WORTH_A_TASK_BYTES)
+    return rows.repartition(tasks) if tasks > 1 + size // _SMALLEST_SPLIT_BYTES else rows
 
 
-def broadcast_if_small(numbers: DataFrame, row_count: int) -> DataFrame:
-    """Mark a narrow numeric table for broadcast if its counted size allows; else it is shuffled.
+def fits_broadcast(row_count: int) -> bool:
+    """Whether a narrow numeric table with that many counted rows may go to every executor."""
+    return row_count <= MAX_BROADCAST_ROWS
 
-    For loops over checkpoints, whose size Spark cannot estimate by itself.
-    """
-    return F.broadcast(numbers) if row_count <= MAX_BROADCAST_ROWS else numbers
+
+def broadcast_if_small(numbers: DataFrame, row_count: int) -> DataFrame:
+    """Mark a table for broadcast if it fits. For checkpoints, whose size Spark cannot estimate."""
+    return F.broadcast(numbers) if fits_broadcast(row_count) else numbers

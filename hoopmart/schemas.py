@@ -1,5 +1,7 @@
 """Declared schemas of the input tables. Every column is nullable: keys are checked, not forced."""
 
+from collections.abc import Iterable
+
 from pyspark.sql.types import (
     BooleanType,
     DataType,
@@ -35,6 +37,17 @@ def columns_of(schema: StructType) -> dict[str, DataType]:
     return {field.name: field.dataType for field in schema}
 
 
+def distinct_names(names: Iterable[str], reserved: Iterable[str] = ()) -> list[str]:
+    """Add underscores to empty, repeated and reserved names. Like Spark, this ignores case."""
+    taken, distinct = {"", *reserved}, []
+    for name in names:
+        while name.lower() in taken:
+            name += "_"
+        taken.add(name.lower())
+        distinct.append(name)
+    return distinct
+
+
 _SHOOTING = ("fgm", "fga", "fg_pct", "fg3m", "fg3a", "fg3_pct", "ftm", "fta", "ft_pct")
 _FLOOR_PLAY = ("oreb", "dreb", "reb", "ast", "stl", "blk", "tov", "pf")
 

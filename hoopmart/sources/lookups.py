@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from hoopmart.functions.cells import narrowest_type, parse_cell
 from hoopmart.operators.grids import grid_cells, grid_rows, split_off_headers
-from hoopmart.schemas import STRING, table
+from hoopmart.schemas import STRING, distinct_names, table
 from hoopmart.storage.scratch import stage
 from hoopmart.storage.warehouse import Warehouse, table_name_for
 
@@ -55,7 +55,7 @@ def load_lookup_files(
     for column in sorted(columns.collect(), key=lambda row: (row.table_name, row.col_no)):
         columns_by_file[column.table_name].append(column)
 
-    names = _made_distinct([table_name_for(stem) for stem in columns_by_file], reserved)
+    names = distinct_names([table_name_for(stem) for stem in columns_by_file], reserved)
     tables = [_typed_table(grids, stem, found) for stem, found in columns_by_file.items()]
     warehouse.replace_all(dict(zip(names, tables, strict=True)))
 
@@ -103,15 +103,4 @@ def _typed_table(grids: DataFrame, stem: str, columns: Sequence[Row]) -> DataFra
     typed = [
         parse_cell(F.get("cells", column.col_no - 1), column.column_type) for column in columns
     ]
-    return records.select(*typed).toDF(*_made_distinct([column.column_name for column in columns]))
-
-
-def _made_distinct(names: Sequence[str], reserved: Sequence[str] = ()) -> list[str]:
-    """Add underscores to empty, repeated and reserved names. Catalogs ignore case."""
-    taken, distinct = {"", *reserved}, []
-    for name in names:
-        while name.lower() in taken:
-            name += "_"
-        taken.add(name.lower())
-        distinct.append(name)
-    return distinct
+    return records.select(*typed).toDF(*distinct_names([column.column_name for column in columns]))

@@ -56,6 +56,11 @@ def extract_html_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return season_pages.html_cells(InputFolder(spark, data_dir)["season_pages"])
 
 
+def extract_html_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The totals table of every landed page as typed rows, with all the columns that occur."""
+    return season_pages.html_rows(InputFolder(spark, data_dir)["season_pages"])
+
+
 def infer_page_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Column names and types that fit the totals tables of all landed pages."""
     return season_pages.infer_schema(extract_html_cells(spark, data_dir))

@@ -1,14 +1,18 @@
 """Landed season pages, and the team totals on them."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
+from hoopmart.errors import DataError
 from hoopmart.functions.cells import narrowest_type, parse_cell
 from hoopmart.operators.grids import grid_cells, grid_rows, split_off_headers
 from hoopmart.operators.sizing import spread
-from hoopmart.schemas import BIGINT, DOUBLE, STRING, table
+from hoopmart.schemas import BIGINT, DOUBLE, STRING, distinct_names, table
 from hoopmart.sources.html_tables import html_table
+from hoopmart.storage.scratch import stage
 
 TOTALS_TABLE_ID = "totals-team"
 FIRST_YEAR = 2023
@@ -23,6 +27,8 @@ TOTALS_HEADERS = (
 LEADING_DIGITS = {"2": "Two", "3": "Three"}
 
 _HTTP_OK = 200
+_MAX_COLUMNS = 1000
+_ROW_KEY = ["fetch_id", "row_no"]
 _SEASON_URL = r"(?s)\A(.*/([A-Za-z0-9]+)_)([0-9]{4})\.html\z"
 
 
@@ -43,26 +49,41 @@ def plain_name(header: str) -> str:
 
 def html_cells(pages: DataFrame, table_id: str = TOTALS_TABLE_ID) -> DataFrame:
     """Every data cell of the named table in every successful fetch, whatever its columns."""
-    fetched = spread(pages.where(F.col("status") == _HTTP_OK))
-    return grid_cells(_with_table(fetched, table_id), keep=["fetch_id"])
+    return grid_cells(_fetched_tables(pages, table_id), keep=["fetch_id"])
 
 
 def infer_schema(cells: DataFrame) -> DataFrame:
     """For each header of ``html_cells``, a column name and the narrowest type that fits."""
-    text = F.col("cell_text")
     columns = (
         cells.where(F.col("header").isNotNull())
         .groupBy("header")
         .agg(
-            narrowest_type(_without_commas(text), ["bigint", "double"]).alias("column_type"),
+            _column_type().alias("column_type"),
             F.count_distinct("fetch_id").alias("pages"),
-            F.count_if(text.isNull()).alias("null_cells"),
+            F.count_if(F.col("cell_text").isNull()).alias("null_cells"),
         )
     )
     name = _clean_header_cell(F.col("header")).alias("column_name")
     return columns.select("header", name, "column_type", "pages", "null_cells")
 
 
+def html_rows(
+    pages: DataFrame, table_id: str = TOTALS_TABLE_ID, types: Mapping[str, DataType] | None = None
+) -> DataFrame:
+    """The typed rows of the named table in every successful fetch, under cleaned headers.
+
+    ``types`` gives the wanted headers and their types. Without it, every header that occurs is
+    taken, in page order and with the type that ``infer_schema`` finds.
+    """
+    grids = _fetched_tables(pages, table_id)
+    if types is None:
+        grids = stage(grids)
+        types = _inferred_types(grid_cells(grids, keep=["fetch_id"]))
+    headers = dict(zip(distinct_names(map(clean_header, types), _ROW_KEY), types, strict=True))
+    schema = table(**{name: types[header] for name, header in headers.items()})
+    return grid_rows(grids, schema, headers, ["fetch_id"], _parse_page_cell)
+
+
 def season_tables(
     pages: DataFrame, first_year: int = FIRST_YEAR, last_year: int = LAST_YEAR
 ) -> DataFrame:
@@ -123,10 +144,32 @@ def _wanted_urls(pages: DataFrame, first_year: int, last_year: int) -> DataFrame
     )
 
 
+def _fetched_tables(pages: DataFrame, table_id: str) -> DataFrame:
+    fetched = spread(pages.where(F.col("status") == _HTTP_OK))
+    return _with_table(fetched.select("fetch_id", "html"), table_id)
+
+
 def _with_table(pages: DataFrame, table_id: str) -> DataFrame:
     return pages.select("*", split_off_headers(html_table(F.col("html"), table_id))).drop("html")
 
 
+def _column_type() -> Column:
+    return narrowest_type(_without_commas(F.col("cell_text")), ["bigint", "double"])
+
+
+def _inferred_types(cells: DataFrame) -> dict[str, DataType]:
+    columns = (
+        cells.where(F.col("header").isNotNull())
+        .groupBy("header")
+        .agg(F.avg("col_no").alias("place"), _column_type().alias("column_type"))
+        .orderBy("place", "header")
+        .take(_MAX_COLUMNS + 1)
+    )
+    if len(columns) > _MAX_COLUMNS:
+        raise DataError(f"The pages have over {_MAX_COLUMNS} headers; name the wanted ones")
+    return {column.header: DataType.fromDDL(column.column_type) for column in columns}
+
+
 def _type_of(name: str) -> DataType:
     if name == "Team":
         return STRING

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hoopmart.analytics import queries as analytics
 from hoopmart.models.lineage import CURATED, MODELS, Mart
-from hoopmart.operators.joins import flag_matches
+from hoopmart.operators.joins import flag_matches, repeated_join
 from hoopmart.operators.sizing import MAX_BROADCAST_ROWS, broadcast_if_small, spread
 from hoopmart.quality.rules import report
 from hoopmart.quality.suite import Suite
@@ -70,6 +70,21 @@ def test_a_hot_key_is_split_in_a_join_with_a_grouped_table(spark, plan_of):
         assert "skew=true" in plan_of(flagged)
 
 
+def test_a_repeated_join_salts_a_hot_key_and_shuffles_only_the_vector(spark, plan_of):
+    rows = spark.range(6000).selectExpr("id", "if(id % 2 = 0, 0, id % 100) AS key")
+    vector = spark.range(100).selectExpr("id AS key", "id * 2 AS value")
+    with (
+        settings(spark, NO_BROADCASTS),
+        repeated_join(rows, ["key"], MAX_BROADCAST_ROWS + 1, task_rows=50) as join,
+    ):
+        joined = join(vector).withColumn("task", F.spark_partition_id())
+        found = joined.toPandas()
+        before_the_cache = plan_of(joined).partition("InMemoryTableScan")[0]
+    assert sorted(found.id) == list(range(6000)) and (found.value == 2 * found.key).all()
+    assert found.task.value_counts().max() < 1500
+    assert "Exchange" not in before_the_cache
+
+
 def test_only_inputs_of_a_checked_size_are_broadcast_or_spread(spark):
     small, large = spark.range(100_000), spark.range(10**12)
     assert broadcast_if_small(small, 100_000) is not small
