@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hoopmart.operators.joins import join_before_grouping
+
 # What a figure is called in the reports, and its column in the fact table.
 PLAYER_FIGURES = {"points": "pts", "rebounds": "reb", "assists": "ast"}
 TEAM_FIGURES = ("points", "rebounds", "assists", "fg_pct", "plus_minus")
@@ -26,7 +28,7 @@ def rpt_player_season_stats(
     game_seasons = team_games.select("game_id", "season_id").dropna().distinct()
     labelled_games = with_season_label(game_seasons, seasons).select("game_id", "season")
     summed = (
-        facts.join(labelled_games, "game_id")
+        join_before_grouping(facts, labelled_games, ["game_id"])
         .groupBy("season", "player_id", "team_id")
         .agg(
             *[F.sum(column).alias(name) for name, column in PLAYER_FIGURES.items()],

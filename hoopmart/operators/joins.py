@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hoopmart.operators.sizing import fits_broadcast
+from hoopmart.session import FORCE_SKEW_SPLIT
 from hoopmart.storage.scratch import stage
 
 
@@ -15,15 +16,22 @@ def join_on_keys(
 ) -> DataFrame:
     """Join on equally named ``keys``, with null as a value of its own.
 
-    Use it wherever ``other`` was just grouped by the same keys. A plain join would reuse that
-    grouping's partitions, and adaptive execution splits a hot key only when both sides come
-    straight from a shuffle. A null-safe join is partitioned differently, so it gets that shuffle.
+    Use it next to any grouping by the same keys. A plain join would share that grouping's
+    partitions, and adaptive execution splits a hot key only in a join that has its shuffles to
+    itself. A null-safe join is partitioned differently, so it always has.
     """
     renamed = {key: f"_other_{key}" for key in keys}
     same_keys = [F.col(key).eqNullSafe(F.col(other_key)) for key, other_key in renamed.items()]
     return rows.join(other.withColumnsRenamed(renamed), same_keys, how).drop(*renamed.values())
 
 
+def join_before_grouping(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join whose partitions a following grouping reuses, if hot keys are split even so."""
+    if rows.sparkSession.conf.get(FORCE_SKEW_SPLIT).lower() == "true":
+        return rows.join(other, list(keys))
+    return join_on_keys(rows, other.dropna(subset=list(keys)), keys)
+
+
 def flag_matches(rows: DataFrame, other: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
     """Add a boolean ``flag``: whether ``other`` has the row's keys. Null keys match nothing."""
     known = other.select(*keys).dropna().distinct().withColumn(flag, F.lit(True))

@@ -7,7 +7,7 @@ from hoopmart.functions.dates import utc_date
 from hoopmart.functions.ids import season_from_code
 from hoopmart.functions.numbers import nan_to_null
 from hoopmart.models.star import TEAM_GAME
-from hoopmart.operators.joins import join_on_keys
+from hoopmart.operators.joins import join_before_grouping, join_on_keys
 from hoopmart.operators.reshape import stack_sides, unfold
 from hoopmart.operators.sequences import last_values, with_running
 from hoopmart.schemas import DOUBLE, SIDE, columns_of
@@ -84,9 +84,9 @@ def game_corrections(stored_games: DataFrame, new_games: DataFrame) -> DataFrame
 
     changed = ~F.col("old_value").eqNullSafe(F.col("new_value"))
     columns = F.arrays_zip(F.lit(SIDE.names).alias("column_name"), "old_value", "new_value")
+    old, new = values(stored_games, "old"), values(new_games, "new")
     return (
-        values(stored_games, "old")
-        .join(values(new_games, "new"), ["game_id", "home_away"])
+        join_before_grouping(old, new, ["game_id", "home_away"])
         .where(changed)
         .select("game_id", "home_away", F.inline(columns))
         .where(changed)

@@ -12,12 +12,14 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
+# Splits a hot join key even when the next step then needs a shuffle of its own.
+FORCE_SKEW_SPLIT = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
-    # Split a hot join key even when the next step then needs a shuffle of its own.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    FORCE_SKEW_SPLIT: "true",
     # Iterative jobs checkpoint every step; Spark removes the steps that nothing reads any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site per expression dominates the planning time of wide tables.

@@ -138,6 +138,11 @@ class KeyedTable(_CommittedTable):
         changes = self._scan(batch, self._change_schema)
         return changes.where(~F.col(_REMOVED)).select(*self.schema.names)
 
+    def compact(self) -> None:
+        """Write the current rows as a snapshot, after which reading is a plain scan."""
+        if batches := self._live_commits()[1]:
+            self._commit(self.read(), batches[-1].version, _SNAPSHOT)
+
     def superseded_folders(self) -> list[str]:
         """Folders that the current table no longer reads, for a retention policy to remove."""
         snapshot, batches = self._live_commits()
@@ -169,7 +174,7 @@ class KeyedTable(_CommittedTable):
         if len(batches) <= self.max_batches:
             return
         if 4 * self._size(batches) >= self._size(snapshot):
-            self._commit(self.read(), batches[-1].version, _SNAPSHOT)
+            self.compact()
         else:
             self._commit(self._latest_changes(batches), batches[-1].version, _FOLDED)
 

@@ -11,6 +11,7 @@ from hoopmart.operators.joins import flag_matches, repeated_join
 from hoopmart.operators.sizing import MAX_BROADCAST_ROWS, broadcast_if_small, spread
 from hoopmart.quality.rules import report
 from hoopmart.quality.suite import Suite
+from hoopmart.session import FORCE_SKEW_SPLIT
 from hoopmart.sources.responses import BOX_SCORE_FEED, decode
 from tests.settings import NO_BROADCASTS, SKEW_AT_KILOBYTES, settings
 
@@ -70,6 +71,21 @@ def test_a_hot_key_is_split_in_a_join_with_a_grouped_table(spark, plan_of):
         assert "skew=true" in plan_of(flagged)
 
 
+@pytest.mark.parametrize("forced", ["true", "false"])
+def test_a_hot_game_is_split_in_the_player_report(spark, tables, plan_of, forced):
+    figures = [f"double(id) AS {name}" for name in ("pts", "reb", "ast")]
+    game_id = "string(if(id % 3 = 0, 0, id)) AS game_id"
+    facts = spark.range(60_000).selectExpr(game_id, "1L AS player_id", "1L AS team_id", *figures)
+    tables["fct_player_games"] = facts
+    tables["games_union"] = spark.range(50).selectExpr("string(id) AS game_id", "2022 AS season_id")
+    tables["dim_players"] = spark.range(3).selectExpr("id AS player_id", "'' AS full_name")
+    tables["dim_teams"] = spark.range(3).selectExpr("id AS team_id", "'' AS team_name")
+    with settings(spark, SKEW_AT_KILOBYTES | {FORCE_SKEW_SPLIT: forced}):
+        player_report = tables["rpt_player_season_stats"]
+        assert len(player_report.collect()) == 1
+        assert "skew=true" in plan_of(player_report)
+
+
 def test_a_repeated_join_salts_a_hot_key_and_shuffles_only_the_vector(spark, plan_of):
     rows = spark.range(6000).selectExpr("id", "if(id % 2 = 0, 0, id % 100) AS key")
     vector = spark.range(100).selectExpr("id AS key", "id * 2 AS value")
