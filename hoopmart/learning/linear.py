@@ -2,14 +2,13 @@
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hoopmart.operators.reshape import unfold
-
 INTERCEPT = "intercept"
 
 # Partial sums meet in no fixed order, which shows in a weight's last digits. Dropping those makes
@@ -23,19 +22,16 @@ def fit(
     """Fit the column ``label``; give the ``weight`` of each ``feature`` and of the intercept."""
     vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(examples)
     model = estimator.fit(vectors)
-    weights = {INTERCEPT: model.intercept, **dict(zip(features, model.coefficients, strict=True))}
-    rows = [
-        {"feature": F.lit(name), "weight": F.lit(round(float(weight), _WEIGHT_DECIMALS))}
-        for name, weight in weights.items()
-    ]
-    return _constant_rows(examples.sparkSession, rows)
+    weights = [round(value, _WEIGHT_DECIMALS) for value in (model.intercept, *model.coefficients)]
+    stored = pa.table({"feature": [INTERCEPT, *features], "weight": weights})
+    return examples.sparkSession.createDataFrame(stored).coalesce(1)
 
 
 def with_neutral_examples(examples: DataFrame, labels: Sequence[float]) -> DataFrame:
     """Add an example with all-zero features for each label, so that the fit is always defined."""
-    zeros = {name: F.lit(0.0) for name in examples.columns}
-    neutral = [zeros | {"label": F.lit(label)} for label in labels]
-    return examples.unionByName(_constant_rows(examples.sparkSession, neutral))
+    zeros = dict.fromkeys(examples.columns, 0.0)
+    neutral = pa.Table.from_pylist([zeros | {"label": label} for label in labels])
+    return examples.unionByName(examples.sparkSession.createDataFrame(neutral))
 
 
 def linear_score(model: DataFrame) -> Column:
@@ -43,7 +39,3 @@ def linear_score(model: DataFrame) -> Column:
     weights = dict(sorted(model.select("feature", "weight").collect()))
     intercept = F.lit(weights.pop(INTERCEPT))
     return sum((F.col(name) * weight for name, weight in weights.items()), intercept)
-
-
-def _constant_rows(spark: SparkSession, rows: Sequence[dict[str, Column]]) -> DataFrame:
-    return unfold(spark.range(0, 1, numPartitions=1), *rows)

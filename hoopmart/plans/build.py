@@ -11,7 +11,7 @@ from hoopmart.errors import require_no_rows
 from hoopmart.functions.numbers import sum_or_zero
 from hoopmart.models.lineage import LAYERS, MODELS, SOURCES
 from hoopmart.operators.reshape import append_batches
-from hoopmart.quality.rules import report
+from hoopmart.quality.rules import run_checks
 from hoopmart.quality.suite import Suite
 from hoopmart.schemas import INPUT_TABLES
 from hoopmart.session import run_together
@@ -53,7 +53,7 @@ def build_warehouse(
     tables = declared_sources(sources)
     build_models(tables, warehouse, build_id)
     tables |= {name: warehouse[name] for name in MODELS}
-    results = warehouse.replace(REPORT_TABLE, report(Suite(tables).standard_checks()))
+    results = warehouse.replace(REPORT_TABLE, run_checks(Suite(tables).standard_checks()))
     if fail_on_checks:
         require_no_rows(results.where(~F.col("passed")), "Data checks failed")
     return results

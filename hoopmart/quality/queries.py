@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from hoopmart.models.lineage import SOURCES, Mart
 from hoopmart.operators.reshape import append_batches, unfold
 from hoopmart.quality import audits, consistency, feeds
-from hoopmart.quality.rules import Check, report
+from hoopmart.quality.rules import Check, report, run_checks
 from hoopmart.quality.suite import Suite
 from hoopmart.sources.game_log import complete_games
 from hoopmart.sources.responses import FEEDS
@@ -22,7 +22,7 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     mart = Mart.from_folder(spark, data_dir)
     mart["fct_player_games"] = stage(mart["fct_player_games"])
     checks = Suite(mart).standard_checks()
-    return Warehouse.scratch(spark).replace("quality_report", report(checks))
+    return Warehouse.scratch(spark).replace("quality_report", run_checks(checks))
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,12 +3,14 @@
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hoopmart.functions.numbers import sum_or_zero
 from hoopmart.operators.joins import join_on_keys
-from hoopmart.operators.reshape import append_batches, unfold
+from hoopmart.operators.reshape import append_batches
+from hoopmart.session import run_together
 from hoopmart.sources.tables import Tables
 
 WHOLE_ROW = "*"
@@ -97,25 +99,33 @@ def report(checks: Iterable[Check]) -> DataFrame:
 
     Checks that test the same rows are counted together, in one pass over those rows.
     """
+    return append_batches(_partial_reports(checks))
+
+
+def run_checks(checks: Iterable[Check]) -> DataFrame:
+    """The ``report``, computed now. Many checks finish sooner side by side than as one plan."""
+    parts = _partial_reports(checks)
+    spark = parts[0].sparkSession
+    counted = run_together(spark, *[part.toArrow for part in parts])
+    return spark.createDataFrame(pa.concat_tables(counted, promote_options="default")).coalesce(1)
+
+
+def _partial_reports(checks: Iterable[Check]) -> list[DataFrame]:
     sharing_rows: dict[int, list[Check]] = {}
     for check in checks:
         sharing_rows.setdefault(id(check.rows), []).append(check)
-    counted = append_batches(_count_failures(group) for group in sharing_rows.values())
-    return counted.withColumn("passed", F.col("failures") == 0)
-
-
-def _count_failures(checks: Sequence[Check]) -> DataFrame:
-    counts = [check.failures().alias(f"check_{n}") for n, check in enumerate(checks)]
-    lines = [
-        {
-            "table_name": F.lit(check.table_name),
-            "rule": F.lit(check.rule),
-            "column_name": F.lit(check.column_name),
-            "failures": F.col(f"check_{n}"),
-        }
-        for n, check in enumerate(checks)
+    return [
+        group[0]
+        .rows.select(F.inline(F.array(*map(_report_line, group))))
+        .toDF("table_name", "rule", "column_name", "failures")
+        .selectExpr("*", "failures = 0 AS passed")
+        for group in sharing_rows.values()
     ]
-    return unfold(checks[0].rows.agg(*counts), *lines)
+
+
+def _report_line(check: Check) -> Column:
+    labels = (check.table_name, check.rule, check.column_name)
+    return F.struct(*map(F.lit, labels), check.failures())
 
 
 def _row_counts(rows: DataFrame, *keys: Column | str) -> DataFrame:

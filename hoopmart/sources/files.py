@@ -63,7 +63,7 @@ def write_csv(rows: DataFrame, folder: str, name: str) -> str:
     """
     path = f"{folder}/{name}.csv"
     require_not_read_by(rows, path)
-    spread(rows).write.mode("overwrite").options(**_CSV_DIALECT).csv(path)
+    spread(rows, rows.columns[0]).write.mode("overwrite").options(**_CSV_DIALECT).csv(path)
     return path
 
 

@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 from hoopmart import schemas
 from hoopmart.functions.ids import normalize_game_id
 from hoopmart.operators.grids import grid_rows
-from hoopmart.operators.sizing import spread
+from hoopmart.operators.sizing import PARSE_TASK_BYTES, spread
 from hoopmart.storage.warehouse import Warehouse, quarantine_of
 
 FETCH_ORDER = ["fetched_at", "response_id"]
@@ -65,7 +65,7 @@ def with_result_set(responses: DataFrame) -> DataFrame:
         F.from_json(first_text, _RESULT_SET)
     )
     return (
-        spread(responses)
+        spread(responses, "response_id", PARSE_TASK_BYTES)
         .withColumn("parsed", F.explode(F.array(parsed)))
         .select(*responses.columns, F.inline(F.array(first_set)).alias("headers", "row_texts"))
         .withColumn("readable", F.col("headers").isNotNull() & F.col("row_texts").isNotNull())

@@ -9,7 +9,7 @@ from pyspark.sql.types import DataType
 from hoopmart.errors import DataError
 from hoopmart.functions.cells import narrowest_type, parse_cell
 from hoopmart.operators.grids import grid_cells, grid_rows, split_off_headers
-from hoopmart.operators.sizing import spread
+from hoopmart.operators.sizing import PARSE_TASK_BYTES, spread
 from hoopmart.schemas import BIGINT, DOUBLE, STRING, distinct_names, table
 from hoopmart.sources.html_tables import html_table
 from hoopmart.storage.scratch import stage
@@ -145,7 +145,7 @@ def _wanted_urls(pages: DataFrame, first_year: int, last_year: int) -> DataFrame
 
 
 def _fetched_tables(pages: DataFrame, table_id: str) -> DataFrame:
-    fetched = spread(pages.where(F.col("status") == _HTTP_OK))
+    fetched = spread(pages.where(F.col("status") == _HTTP_OK), "fetch_id", PARSE_TASK_BYTES)
     return _with_table(fetched.select("fetch_id", "html"), table_id)
 
 

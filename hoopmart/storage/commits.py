@@ -120,17 +120,31 @@ class KeyedTable(_CommittedTable):
         self._commit(changes.withColumn(_VERSION, F.lit(version).cast("bigint")), version, _BATCH)
         self._compact_if_due()
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or the rows as they were before a version."""
+    def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
+        """The current rows, or the rows as they were before a version.
+
+        ``matching`` has distinct values of some columns, and leaves only the rows with those. It is
+        applied in the scans, so that a small lookup shuffles little of a large table.
+        """
+
+        def narrowed(rows: DataFrame) -> DataFrame:
+            if matching is None or not set(matching.columns) <= set(rows.columns):
+                return rows
+            return join_on_keys(rows, matching, matching.columns, "left_semi")
+
         snapshot, batches = self._live_commits(before)
-        stored = self._scan(snapshot, self.schema)
+        stored = narrowed(self._scan(snapshot, self.schema))
         if not batches:
             return stored
-        changed = self._latest_changes(batches).where(~F.col(_REMOVED)).select(*self.schema.names)
+        changes = self._scan(batches, self._change_schema)
+        latest = self._latest_versions(narrowed(changes.select(*self.keys, _VERSION)))
+        changed = narrowed(changes.where(~F.col(_REMOVED)))
+        if len(batches) > 1:
+            changed = join_on_keys(changed, latest, latest.columns, "left_semi")
+        changed = changed.select(*self.schema.names)
         if not snapshot:
             return changed
-        changed_keys = self._scan(batches, self._change_schema).select(*self.keys).distinct()
-        return join_on_keys(stored, changed_keys, self.keys, "left_anti").unionByName(changed)
+        return join_on_keys(stored, latest, self.keys, "left_anti").unionByName(changed)
 
     def merged_at(self, version: int) -> DataFrame:
         """The rows that one merge wrote."""
@@ -162,12 +176,8 @@ class KeyedTable(_CommittedTable):
                 batches.append(commit)
         return snapshot, batches
 
-    def _latest_changes(self, batches: Sequence[_Commit]) -> DataFrame:
-        changes = self._scan(batches, self._change_schema)
-        if len(batches) == 1:
-            return changes
-        latest = changes.groupBy(*self.keys).agg(F.max(_VERSION).alias(_VERSION))
-        return join_on_keys(changes, latest, [*self.keys, _VERSION], "left_semi")
+    def _latest_versions(self, changes: DataFrame) -> DataFrame:
+        return changes.groupBy(*self.keys).agg(F.max(_VERSION).alias(_VERSION))
 
     def _compact_if_due(self) -> None:
         snapshot, batches = self._live_commits()
@@ -176,7 +186,10 @@ class KeyedTable(_CommittedTable):
         if 4 * self._size(batches) >= self._size(snapshot):
             self.compact()
         else:
-            self._commit(self._latest_changes(batches), batches[-1].version, _FOLDED)
+            changes = self._scan(batches, self._change_schema)
+            latest = self._latest_versions(changes)
+            folded = join_on_keys(changes, latest, latest.columns, "left_semi")
+            self._commit(folded, batches[-1].version, _FOLDED)
 
     def _size(self, commits: Sequence[_Commit]) -> int:
         return sum(size_in_bytes(self.spark, commit.path) for commit in commits)

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from hoopmart.functions.ids import season_from_code
 from hoopmart.models.reports import rpt_team_season_stats
 from hoopmart.models.star import TEAM_GAME
-from hoopmart.operators.joins import join_on_keys
 from hoopmart.operators.reshape import tag_side
 from hoopmart.operators.versions import latest_per_key
 from hoopmart.schemas import BIGINT, DATE, DOUBLE, HOME, STRING, TIMESTAMP, table
@@ -118,8 +117,8 @@ class TeamSeasonReport(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         self.team_games.merge(batch, version=batch_id)
-        teams = self.team_games.merged_at(batch_id).select("team_id").distinct()
-        their_games = join_on_keys(self.team_games.read(), teams, ["team_id"], "left_semi")
+        teams = batch.select("team_id").distinct()
+        their_games = self.team_games.read(matching=teams)
         self.report.merge(rpt_team_season_stats(their_games, self.seasons), teams, batch_id)
 
     def result(self) -> DataFrame:

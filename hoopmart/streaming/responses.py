@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from hoopmart.functions.dates import utc_date
 from hoopmart.functions.numbers import sum_or_zero
 from hoopmart.models.star import TEAM_GAME
-from hoopmart.operators.joins import join_on_keys
 from hoopmart.operators.reshape import append_batches
 from hoopmart.quality.suite import POINTS_TOLERANCE
 from hoopmart.schemas import (
@@ -25,6 +24,7 @@ from hoopmart.session import run_together
 from hoopmart.sources import responses
 from hoopmart.sources.responses import BOX_SCORE_FEED, FETCH_ORDER, GAME_LOG_FEED, Feed
 from hoopmart.storage.commits import AppendTable, KeyedTable
+from hoopmart.storage.scratch import staged_briefly
 from hoopmart.streaming.job import StreamJob
 
 _ALERTS = table(
@@ -57,12 +57,8 @@ class CurrentRows:
         self.quarantine.append(responses.unreadable_responses(batch), batch_id)
         request = F.to_json(F.array(*self.feed.request_keys)).alias("request")
         arrived = batch.select(request, *FETCH_ORDER, "payload")
-        holders = (
-            self.stored.read(before=batch_id)
-            .where(F.col("row_no") == 0)
-            .join(arrived.select("request").distinct(), "request", "left_semi")
-            .select("request", *FETCH_ORDER)
-        )
+        known = self.stored.read(before=batch_id, matching=arrived.select("request").distinct())
+        holders = known.where(F.col("row_no") == 0).select("request", *FETCH_ORDER)
         contenders = append_batches([arrived, holders])
         latest = responses.latest_responses(contenders, ["request"], self.quarantine.read(batch_id))
         newer = latest.where(F.col("payload").isNotNull())
@@ -70,15 +66,15 @@ class CurrentRows:
         heads = newer.select(*holders.columns, F.lit(0).cast("bigint").alias("row_no"))
         self.stored.merge(append_batches([rows, heads]), version=batch_id)
 
-    def read(self) -> DataFrame:
-        """The current rows, each after its ``response_id``."""
-        return self._decoded(self.stored.read())
+    def read(self, matching: DataFrame | None = None) -> DataFrame:
+        """The current rows, or those with the ``matching`` values, after their ``response_id``."""
+        return self._decoded(self.stored.read(matching=matching))
 
     def changed_by(self, batch_id: int) -> DataFrame:
         """The rows that a batch added, and the rows that it replaced."""
         added = self.stored.merged_at(batch_id)
-        requests = added.where(F.col("row_no") == 0)
-        replaced = self.stored.read(before=batch_id).join(requests, "request", "left_semi")
+        requests = added.where(F.col("row_no") == 0).select("request")
+        replaced = self.stored.read(before=batch_id, matching=requests)
         return self._decoded(added.unionByName(replaced))
 
     def _decoded(self, stored: DataFrame) -> DataFrame:
@@ -129,15 +125,19 @@ class PointsAlerts(StreamJob):
             ],
         )
         changed = append_batches(rows.changed_by(batch_id) for rows in feeds)
-        touched = changed.select(*TEAM_GAME).dropna().distinct()
-        points = append_batches(
-            [
-                self.team_rows.read().withColumnRenamed("pts", "team_points"),
-                self.lines.read().withColumnRenamed("pts", "player_points"),
-            ]
-        )
-        alerts = (
-            join_on_keys(points, touched, TEAM_GAME, "left_semi")
+        with staged_briefly(self.spark, changed.select(*TEAM_GAME).dropna().distinct()) as touched:
+            self.alerts.merge(self._alerts_among(touched), touched, batch_id)
+
+    def result(self) -> DataFrame:
+        return self.alerts.read()
+
+    def _alerts_among(self, team_games: DataFrame) -> DataFrame:
+        points = [
+            self.team_rows.read(team_games).withColumnRenamed("pts", "team_points"),
+            self.lines.read(team_games).withColumnRenamed("pts", "player_points"),
+        ]
+        return (
+            append_batches(points)
             .groupBy(*TEAM_GAME)
             .agg(
                 F.avg("team_points").alias("team_points"),
@@ -146,10 +146,6 @@ class PointsAlerts(StreamJob):
             .withColumn("diff", F.abs(F.col("team_points") - F.col("player_points")))
             .where(F.col("diff") > self.tolerance)
         )
-        self.alerts.merge(alerts, touched, batch_id)
-
-    def result(self) -> DataFrame:
-        return self.alerts.read()
 
 
 class FetchHealth(StreamJob):

@@ -105,5 +105,5 @@ def test_only_inputs_of_a_checked_size_are_broadcast_or_spread(spark):
     small, large = spark.range(100_000), spark.range(10**12)
     assert broadcast_if_small(small, 100_000) is not small
     assert broadcast_if_small(large, MAX_BROADCAST_ROWS + 1) is large
-    assert spread(small) is not small
-    assert spread(large) is large
+    assert spread(small, "id", task_bytes=1000) is not small
+    assert spread(large, "id", task_bytes=1000) is large

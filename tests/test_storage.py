@@ -75,6 +75,9 @@ def test_a_merge_replaces_inserts_and_deletes_whole_keys(spark, tmp_path):
 
     assert_rows(target.read(), [(1, "w"), (3, "c"), (3, "c"), (4, "y"), (4, "y"), (None, "z")])
     assert_rows(target.read(before=1), first)
+    wanted = notes(spark, (1, "a"), (2, "x"), (None, "c"))
+    assert_rows(target.read(matching=wanted.select("id")), [(1, "w"), (None, "z")])
+    assert_rows(target.read(matching=wanted.select("note")), [(3, "c"), (3, "c")])
     assert_rows(target.merged_at(1), [(1, "x"), (4, "y"), (4, "y")])
 
 
@@ -112,6 +115,13 @@ def test_scratch_space_is_in_the_configured_folder(spark):
     assert scratch.new_folder(spark, "test").startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_briefly_staged_rows_leave_nothing_behind(spark):
+    with scratch.staged_briefly(spark, notes(spark, (1, "a"))) as rows:
+        assert_rows(rows, [(1, "a")])
+        folder = Path(rows.inputFiles()[0].removeprefix("file://")).parent
+    assert folder.parent.exists() and not folder.exists()
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
