@@ -15,12 +15,17 @@ def grid_rows(
     headers: Mapping[str, str],
     keep: Sequence[str] = (),
     parse: Callable[[Column, str], Column] = parse_cell,
+    *,
+    keep_empty: bool = False,
 ) -> DataFrame:
     """One typed row per grid row: the columns in ``keep``, ``row_no`` from 1, then ``schema``.
 
     A column takes the cell under the first header equal to its entry in ``headers``, and is null if
-    that header or the cell is absent. Headers are looked up once per grid. Cells are parsed in one
-    loop per type: an expression per column would generate a method too long for the JVM to compile.
+    that header or the cell is absent. With ``keep_empty``, a grid without rows gives one whose
+    ``row_no`` is null.
+
+    Headers are looked up once per grid. Cells are parsed in one loop per type: an expression per
+    column would generate a method too long for the JVM to compile.
     """
     names_by_type: dict[str, list[str]] = {}
     picks = []
@@ -43,7 +48,7 @@ def grid_rows(
     return (
         grids.select(*keep, "rows", *map(places, names_by_type))
         .select("*", F.posexplode_outer("rows").alias("row_index", "cells"))
-        .where("row_index IS NOT NULL")
+        .where(F.col("row_index").isNotNull() | keep_empty)
         .select(*keep, "row_index", *map(values, names_by_type))
         .selectExpr(*keep, "row_index + 1L", *picks)
         .toDF(*keep, "row_no", *schema.names)

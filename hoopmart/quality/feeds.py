@@ -12,7 +12,14 @@ from hoopmart.operators.reshape import stack_sides, unfold
 from hoopmart.operators.sequences import last_values, with_running
 from hoopmart.schemas import DOUBLE, SIDE, columns_of
 from hoopmart.sources.game_log import DELIVERY_ORDER, typed_deliveries
-from hoopmart.sources.responses import BOX_SCORE_FEED, FETCH_ORDER, Feed, decode, with_result_set
+from hoopmart.sources.responses import (
+    BOX_SCORE_FEED,
+    FETCH_ORDER,
+    Feed,
+    decode_numbered,
+    is_first_row,
+    with_result_set,
+)
 from hoopmart.storage.scratch import stage
 
 COMPARED_FIGURES = ("pts", "reb", "ast")
@@ -48,13 +55,14 @@ def box_score_corrections(responses: DataFrame) -> DataFrame:
     line. Games that were fetched only once, which is most of them, are never parsed.
     """
     refetched_games = responses.groupBy("game_id").count().where(F.col("count") > 1)
-    refetched = stage(join_on_keys(responses, refetched_games, ["game_id"], "left_semi"))
+    refetched = join_on_keys(responses, refetched_games, ["game_id"], "left_semi")
     feed = BOX_SCORE_FEED.only("player_id", *COMPARED_FIGURES)
-    lines = decode(refetched, feed, keep=["response_id", "row_no"])
+    lines = stage(decode_numbered(refetched, feed, keep=["game_id", *FETCH_ORDER]))
+    fetches = lines.where(is_first_row()).select("game_id", *FETCH_ORDER)
     compared = (
         lines.dropna(subset=["player_id"])
         .select("response_id", "player_id", F.struct("row_no", *COMPARED_FIGURES).alias("line"))
-        .join(_comparisons(refetched), "response_id")
+        .join(_comparisons(fetches), "response_id")
         .groupBy(F.col("later_id").alias("response_id"), "player_id", "game_id")
         .agg(*[F.min(F.when(F.col("role") == role, F.col("line"))).alias(role) for role in _ROLES])
     )
@@ -119,9 +127,8 @@ def delivery_delays(game_log: DataFrame, late_after_days: int = 2) -> DataFrame:
     )
 
 
-def _comparisons(responses: DataFrame) -> DataFrame:
+def _comparisons(fetches: DataFrame) -> DataFrame:
     """For every readable refetch ``later_id``, the ``response_id`` in the old and the new role."""
-    fetches = with_result_set(responses).where("readable").select("game_id", *FETCH_ORDER)
     last_two = last_values(F.col("response_id"), 2)
     refetches = with_running(fetches, ["game_id"], FETCH_ORDER, ids=last_two)
     roles = [

@@ -1,7 +1,7 @@
 """Lifting one table out of an HTML page.
 
 Spanned cells and character entities are beyond Spark's own functions, so this one step runs in
-Python, over Arrow batches. It stops only at the tags that shape a table, which is several times
+Python, over Arrow batches. It acts only on the tags that shape a table, which is several times
 faster than a full HTML parser.
 """
 
@@ -19,10 +19,16 @@ from pyspark.sql import functions as F
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
-_TAG_OR_HIDDEN = re.compile(
-    r"<(?:!--.*?(?:-->|\Z)|(script|style)(?=[\s/>]).*?(?:</\1\s*>|\Z)"
-    rf"|(/?[a-z][^\s/>]*+)({_ATTRIBUTES})(?:>|\Z))",
-    re.DOTALL | re.IGNORECASE,
+_TOKEN = re.compile(
+    rf"""
+    <(?: (?!(?:script|style)[\s/>]) (?P<tag>/?[a-z][^\s/>]*+) (?P<attributes>{_ATTRIBUTES}) (?:>|\Z)
+       | (?P<code>script|style) .*? (?:</(?P=code)\s*>|\Z)
+       | !-- .*? (?:-->|\Z)
+    )
+    (?P<text> (?:[^<]++|<(?!/?[a-z]|!--))*+ )
+    (?: </t[dh]> (?=<t[dh][\s>]) )?  # An end tag right before the next cell says nothing.
+    """,
+    re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _SECTION_TAGS = {"thead", "tbody", "tfoot", "/thead", "/tbody", "/tfoot"}
@@ -51,40 +57,40 @@ def read_table(page: str, table_id: str) -> list[list[str | None]] | None:
     A spanned cell repeats in every place that it covers. Cell text has no tags, decoded entities
     and single spaces, and is ``None`` if empty.
     """
-    tags = _TAG_OR_HIDDEN.finditer(page)
-    for tag in tags:
-        if (tag[2] or "").lower() == "table" and _attribute(tag[3], "id") == table_id:
-            return [row for section in _sections(page, tags) for row in _lay_out(section)]
+    tokens = (token.groups("") for token in _TOKEN.finditer(page))
+    for tag, attributes, _, _ in tokens:
+        if tag.lower() == "table" and _attribute(attributes, "id") == table_id:
+            return [row for section in _sections(tokens) for row in _lay_out(section)]
     return None
 
 
-def _sections(page: str, tags: Iterator[re.Match]) -> list[list[list[_Cell]]]:
+def _sections(tokens: Iterator[tuple[str, ...]]) -> list[list[list[_Cell]]]:
     """The cells of each row of each head, body or foot, up to the end of the open table."""
     sections: list[list[list[_Cell]]] = [[]]
     row = content = None
-    inner_tables = text_start = 0
-    for tag in tags:
-        if content is not None:
-            content.append(page[text_start : tag.start()])
-        name, text_start = (tag[2] or "").lower(), tag.end()
-        if inner_tables or name == "table":
-            inner_tables += (name == "table") - (name == "/table")
-        elif name in ("td", "th"):
+    inner_tables = 0
+    for tag, attributes, _, text in tokens:
+        tag = tag.lower()
+        if inner_tables or tag == "table":
+            inner_tables += (tag == "table") - (tag == "/table")
+        elif tag in ("td", "th"):
             if row is None:
                 sections[-1].append(row := [])
-            row.append((tag[3], content := []))
-        elif name in ("/td", "/th"):
+            row.append((attributes, content := []))
+        elif tag in ("/td", "/th"):
             content = None
-        elif name == "/table":
-            return sections
-        elif name in ("tr", "/tr") or name in _SECTION_TAGS:
+        elif tag == "tr":
+            row, content = [], None
+            sections[-1].append(row)
+        elif tag == "/tr":
             row = content = None
-            if name == "tr":
-                sections[-1].append(row := [])
-            elif name != "/tr":
-                sections.append([])
-    if content is not None:
-        content.append(page[text_start:])
+        elif tag in _SECTION_TAGS:
+            row = content = None
+            sections.append([])
+        elif tag == "/table":
+            break
+        if content is not None:
+            content.append(text)
     return sections
 
 

@@ -109,19 +109,27 @@ def current_responses(responses: DataFrame, feed: Feed, warehouse: Warehouse) ->
 
 
 def decode(responses: DataFrame, feed: Feed, keep: Sequence[str] = ()) -> DataFrame:
-    """The typed rows that the readable responses hold, after the columns named in ``keep``.
+    """The typed rows that the readable responses hold, after the response's columns in ``keep``.
 
-    Those may be any of the response's columns, and the row's ``row_no``. Cells are found by header,
-    in any order. An absent cell, a NaN or a value unfit for its column gives null. ``game_id``
-    takes its stored form.
+    Cells are found by header, in any order. An absent cell, a NaN or a value unfit for its column
+    gives null. ``game_id`` takes its stored form.
     """
+    return decode_numbered(responses, feed, keep).dropna(subset=["row_no"]).drop("row_no")
+
+
+def decode_numbered(responses: DataFrame, feed: Feed, keep: Sequence[str]) -> DataFrame:
+    """As ``decode``, with a ``row_no`` from 1. A response without rows has one, numbered null."""
     rows = F.transform("row_texts", lambda text: F.from_json(text, "array<string>"))
     tables = with_result_set(responses).where("readable").withColumn("rows", rows)
-    response_columns = [name for name in keep if name != "row_no"]
-    typed = grid_rows(tables, feed.schema, feed.headers, response_columns)
-    if "game_id" in feed.schema.names:
-        typed = typed.withColumn("game_id", normalize_game_id(F.col("game_id")))
-    return typed.select(*keep, *feed.schema.names)
+    typed = grid_rows(tables, feed.schema, feed.headers, keep, keep_empty=True)
+    if "game_id" not in feed.schema.names:
+        return typed
+    return typed.withColumn("game_id", normalize_game_id(F.col("game_id")))
+
+
+def is_first_row() -> Column:
+    """True for exactly one of each response's rows in ``decode_numbered``."""
+    return F.coalesce("row_no", F.lit(1)) == 1
 
 
 def _parse_payload(result_set_type: str) -> Column:

@@ -38,8 +38,8 @@ _DAILY_FETCHES = table(
 class CurrentRows:
     """The decoded rows of the current response to each request of a feed.
 
-    Every response is also stored as a row number 0. That row says which fetch is current, even if
-    it had no rows, so payloads need not be kept in Spark's state.
+    The stored rows say which fetch they come from, and a response without rows leaves a blank one.
+    So the table itself knows what is current, and no payload is kept in Spark's state.
     """
 
     def __init__(self, spark: SparkSession, folder: str, feed: Feed):
@@ -58,13 +58,12 @@ class CurrentRows:
         request = F.to_json(F.array(*self.feed.request_keys)).alias("request")
         arrived = batch.select(request, *FETCH_ORDER, "payload")
         known = self.stored.read(before=batch_id, matching=arrived.select("request").distinct())
-        holders = known.where(F.col("row_no") == 0).select("request", *FETCH_ORDER)
+        holders = known.where(responses.is_first_row()).select("request", *FETCH_ORDER)
         contenders = append_batches([arrived, holders])
         latest = responses.latest_responses(contenders, ["request"], self.quarantine.read(batch_id))
         newer = latest.where(F.col("payload").isNotNull())
-        rows = responses.decode(newer, self.feed, keep=[*holders.columns, "row_no"])
-        heads = newer.select(*holders.columns, F.lit(0).cast("bigint").alias("row_no"))
-        self.stored.merge(append_batches([rows, heads]), version=batch_id)
+        rows = responses.decode_numbered(newer, self.feed, keep=holders.columns)
+        self.stored.merge(rows, version=batch_id)
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or those with the ``matching`` values, after their ``response_id``."""
@@ -73,12 +72,12 @@ class CurrentRows:
     def changed_by(self, batch_id: int) -> DataFrame:
         """The rows that a batch added, and the rows that it replaced."""
         added = self.stored.merged_at(batch_id)
-        requests = added.where(F.col("row_no") == 0).select("request")
+        requests = added.where(responses.is_first_row()).select("request")
         replaced = self.stored.read(before=batch_id, matching=requests)
         return self._decoded(added.unionByName(replaced))
 
     def _decoded(self, stored: DataFrame) -> DataFrame:
-        return stored.where(F.col("row_no") > 0).select("response_id", *self.feed.schema.names)
+        return stored.dropna(subset=["row_no"]).select("response_id", *self.feed.schema.names)
 
 
 class BoxScoreLines(StreamJob):
