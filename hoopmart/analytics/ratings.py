@@ -12,6 +12,8 @@ from hoopmart.operators.sizing import broadcast_if_small
 from hoopmart.storage.scratch import checkpoint, stage
 
 AVERAGE_STRENGTH = 100.0
+
+# Elo's starting rating, its largest weekly move, and the gap that means odds of ten to one.
 ELO_START = 1500.0
 ELO_STEP = 20.0
 ELO_SCALE = 400.0

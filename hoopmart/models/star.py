@@ -25,7 +25,10 @@ GAME_ORDER = ["game_date", "game_id"]
 # The columns of a box-score line that the facts are made from.
 LINE_COLUMNS = ["game_id", "team_id", "player_id", "pts", "reb", "ast", "min", "plus_minus"]
 
+# The points that earn a line the flag ``is_30_plus``.
 BIG_GAME_POINTS = 30
+
+# The length of a game without overtime.
 REGULATION_MINUTES = 48
 
 # Lowest and highest believable figure in one player's line, both included.

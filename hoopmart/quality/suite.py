@@ -15,6 +15,7 @@ from hoopmart.models.star import (
 from hoopmart.quality.rules import Check, TableRules
 from hoopmart.sources.tables import Tables
 
+# The columns of each table that must never be null.
 REQUIRED_COLUMNS = {
     "games": ["game_id"],
     "players_fact": ["game_id", "player_id", "team_id"],
@@ -26,10 +27,12 @@ REQUIRED_COLUMNS = {
     "fct_player_games": ["game_id", "player_id", "team_id", "pts"],
 }
 
+# The accepted values of the coded columns. A bench player has an empty position.
 SIDE_CODES = ["HOME", "AWAY"]
 RESULT_CODES = ["W", "L"]
 POSITION_CODES = ["G", "F", "C", ""]
 
+# How far the players' summed points may be from their team's score.
 POINTS_TOLERANCE = 5
 
 

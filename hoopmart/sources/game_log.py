@@ -12,6 +12,7 @@ from hoopmart.schemas import DOUBLE, TEAM_GAMES
 from hoopmart.sources.responses import GAME_LOG_FEED, current_responses, decode
 from hoopmart.storage.warehouse import Warehouse
 
+# The request that is loaded unless another is named.
 DEFAULT_SEASON = "2022-23"
 DEFAULT_SEASON_TYPE = "Regular Season"
 

@@ -14,6 +14,7 @@ from hoopmart.schemas import BIGINT, DOUBLE, STRING, distinct_names, table
 from hoopmart.sources.html_tables import html_table
 from hoopmart.storage.scratch import stage
 
+# The HTML id of the table of team totals, and the years that are loaded unless others are named.
 TOTALS_TABLE_ID = "totals-team"
 FIRST_YEAR = 2023
 LAST_YEAR = 2025

@@ -1,6 +1,7 @@
 """Comparing tables as bags of rows."""
 
 import math
+from collections import Counter
 from datetime import datetime
 from pathlib import Path
 
@@ -48,16 +49,21 @@ def _columns(table: pa.Table) -> list[tuple[str, str]]:
 
 
 def _tuples(table: pa.Table) -> list[tuple]:
-    return list(zip(*[column.to_pylist() for column in table.columns], strict=True))
+    columns = [
+        map(tuple, column.to_pylist()) if pa.types.is_list(column.type) else column.to_pylist()
+        for column in table.columns
+    ]
+    return list(zip(*columns, strict=True))
 
 
 def _assert_same_bag(actual: list[tuple], expected: list[tuple]) -> None:
-    actual, expected = sorted(actual, key=_sort_key), sorted(expected, key=_sort_key)
-    for found, wanted in zip(actual, expected, strict=False):
-        same = len(found) == len(wanted) and all(map(_same_value, found, wanted))
-        assert same, f"{found} != {wanted} ({len(actual)} rows, expected {len(expected)})"
-    surplus = actual[len(expected) :] or expected[len(actual) :]
-    assert not surplus, f"{len(actual)} rows, expected {len(expected)}; first odd: {surplus[0]}"
+    """Cancel the rows that are exactly equal, then pair off the others with some tolerance."""
+    found, wanted = Counter(actual), Counter(expected)
+    surplus = sorted((found - wanted).elements(), key=_sort_key)
+    lacking = sorted((wanted - found).elements(), key=_sort_key)
+    assert len(actual) == len(expected), f"surplus: {surplus[:3]}, lacking: {lacking[:3]}"
+    for row, other in zip(surplus, lacking, strict=True):
+        assert len(row) == len(other) and all(map(_same_value, row, other)), f"{row} != {other}"
 
 
 def _sort_key(row: tuple) -> tuple:

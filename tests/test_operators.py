@@ -80,7 +80,7 @@ def test_running_figures_carry_across_slices(spark, size):
     for key, n, value in rows:
         values = seen[key] = [*seen[key], value]
         runs = len(list(itertools.groupby(values)))
-        expected.append((key, n, value, sum(values), values[-5:], runs))
+        expected.append((key, n, value, sum(values), tuple(values[-5:]), runs))
 
     value = F.col("value")
     with settings(spark, MANY_PARTITIONS):
