@@ -1,19 +1,34 @@
 """The command line: one batch job per call, for a scheduler to run."""
 
 import argparse
+import inspect
 import sys
 from collections.abc import Callable, Sequence
 
+from hoopmart.analytics import queries as analytics
 from hoopmart.errors import DataError
+from hoopmart.learning import queries as learning
+from hoopmart.models import queries as models
 from hoopmart.models.lineage import SOURCES
 from hoopmart.plans import backfill, build, ingest, refresh
+from hoopmart.plans import queries as plans
+from hoopmart.quality import queries as quality
 from hoopmart.session import get_session
+from hoopmart.sources import queries as sources
 from hoopmart.sources.external import register_external_tables
 from hoopmart.sources.lookups import load_lookup_files, read_lookup_folder
 from hoopmart.sources.tables import InputFolder
 from hoopmart.storage.warehouse import Warehouse
 
+QUERIES = {
+    name: function
+    for module in (sources, models, quality, plans, analytics, learning)
+    for name, function in inspect.getmembers(module, inspect.isfunction)
+    if function.__module__ == module.__name__ and not name.startswith("_")
+}
+
 _OPTIONS = {
+    "name": {"choices": QUERIES, "metavar": "name", "help": "one of: %(choices)s"},
     "--season": {"help": "the season as requests name it, such as 2022-23"},
     "--season-type": {"help": "such as 'Regular Season' or 'Playoffs'"},
     "--max-games": {"type": int, "help": "load box scores of only this many games, as a trial"},
@@ -51,6 +66,11 @@ def _register(inputs: InputFolder, warehouse: Warehouse) -> None:
     register_external_tables(warehouse, inputs.folder)
 
 
+def _query(inputs: InputFolder, warehouse: Warehouse, name: str) -> None:
+    """Run one query with its defaults and store the result under its name."""
+    warehouse.replace(name, QUERIES[name](inputs.spark, inputs.folder))
+
+
 _COMMANDS: dict[str, tuple[Callable, Sequence[str]]] = {
     "refresh": (refresh.refresh_from_landing, [*_SEASON, *_YEARS, "--strict", "--fail-on-checks"]),
     "ingest-games": (ingest.ingest_games, [*_SEASON, "--strict"]),
@@ -61,6 +81,7 @@ _COMMANDS: dict[str, tuple[Callable, Sequence[str]]] = {
     "backfill": (backfill.backfill_games, []),
     "build": (_build, ["--build-id", "--fail-on-checks"]),
     "register": (_register, []),
+    "query": (_query, ["name"]),
 }
 
 

@@ -22,8 +22,6 @@ RECOMMENDED_SETTINGS = {
     FORCE_SKEW_SPLIT: "true",
     # Iterative jobs checkpoint every step; Spark removes the steps that nothing reads any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # A build has several hundred generated classes, many used again after the default 100.
-    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site per expression dominates the planning time of wide tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

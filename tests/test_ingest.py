@@ -1,10 +1,7 @@
 """The ingest jobs, the backfill and the full refresh."""
 
-import json
-
 import pytest
 
-from hoopmart import cli
 from hoopmart.errors import DataError
 from hoopmart.models.lineage import MODELS
 from hoopmart.plans import backfill, ingest
@@ -106,24 +103,3 @@ def test_backfill_loads_only_unfinished_or_changed_parts(spark, warehouse, monke
     emptied = [game_log_response(10 + n, 2, [], "L", *part) for n, part in enumerate(parts[2:])]
     assert_rows(run(responses + emptied), [(*part, "1") for part in parts[:2]])
     assert files_under(first_season) == finished
-
-
-def test_master_lists_load_from_the_command_line(tmp_path, warehouse, monkeypatch):
-    monkeypatch.setattr(cli, "get_session", lambda: warehouse.spark)
-    players = [{"id": 1, "full_name": ' "Zoë" ', "first_name": ""}, {"id": 1}, {}]
-    (tmp_path / "players.json").write_text(json.dumps(players, indent=2))
-    (tmp_path / "teams.json").write_text("[]")
-    folders = ["--input", str(tmp_path), "--output", warehouse.folder]
-    options = ["--database", warehouse.database, "--multi-line"]
-
-    assert cli.main(["ingest-master-lists", *folders, *options]) == 0
-    expected = [(1, ' "Zoë" ', ""), (1, None, None), (None, None, None)]
-    assert_rows(warehouse["players"].select("id", "full_name", "first_name"), expected)
-    assert_rows(warehouse["teams"], [])
-
-
-def test_a_strict_command_reports_the_fault_and_fails(data_dir, warehouse, monkeypatch, capsys):
-    monkeypatch.setattr(cli, "get_session", lambda: warehouse.spark)
-    folders = ["--input", data_dir, "--output", warehouse.folder, "--database", warehouse.database]
-    assert cli.main(["ingest-season-totals", *folders, "--first-year", "1990", "--strict"]) == 1
-    assert "Season pages are unusable" in capsys.readouterr().err

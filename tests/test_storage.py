@@ -122,6 +122,16 @@ def test_briefly_staged_rows_leave_nothing_behind(spark):
     assert folder.parent.exists() and not folder.exists()
 
 
+def test_a_local_session_without_the_setting_gets_a_temporary_folder():
+    folders = [None]
+    context = SimpleNamespace(
+        master="local[2]", getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append
+    )
+    session = SimpleNamespace(sparkContext=context, conf={})
+    assert scratch.shared_folder(session) == scratch.shared_folder(session)
+    assert Path(folders[-1]).is_dir()
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
