@@ -1,5 +1,7 @@
 """Summaries of the fact table, computed ahead for dashboards."""
 
+from itertools import combinations
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,37 +26,32 @@ _MAX_INLINE_TIERS = 200
 def dashboard_cube(facts: DataFrame) -> DataFrame:
     """Scoring figures for each of the eight subsets of season, team and side.
 
-    ``grain`` adds 4, 2 and 1 for each of these that is summed over. The facts are first reduced to
-    one row per game and to one per player, so only those are multiplied by the cube.
+    ``grain`` adds 4, 2 and 1 for each of these that is summed over. One pass reduces the facts to
+    a row per game and a row per player. Only those are multiplied by the cube, and once they are
+    merged within each cell, counting them gives the exact distinct games and players.
     """
-    grain = F.grouping_id().cast("bigint").alias("grain")
-    totals = {"line_count": F.lit(1), "total_points": "pts", "games_30_plus": "is_30_plus"}
-    games = (
-        facts.groupBy(*CUBE_FILTERS, "game_id")
-        .agg(*[F.sum(value).alias(name) for name, value in totals.items()])
-        .cube(*CUBE_FILTERS)
+    totals, counted = ["line_count", "pts", "is_30_plus"], ["game_id", "player_id"]
+    per_game = F.grouping("game_id") == 0
+    reduced = (
+        facts.withColumn("line_count", F.lit(1))
+        .groupingSets([[*CUBE_FILTERS, name] for name in counted], *CUBE_FILTERS, *counted)
+        .agg(*[F.when(per_game, F.sum(name)).alias(name) for name in totals])
+    )
+    sizes = range(len(CUBE_FILTERS) + 1)
+    cells = [[*counted, *kept] for size in sizes for kept in combinations(CUBE_FILTERS, size)]
+    return (
+        reduced.groupingSets(cells, *counted, *CUBE_FILTERS)
+        .agg(F.grouping_id().alias("grain"), *[F.sum(name).alias(name) for name in totals])
+        .groupBy("grain", *CUBE_FILTERS)
         .agg(
-            grain,
-            F.count_distinct("game_id").alias("games"),
-            *[F.sum(name).alias(name) for name in totals],
+            F.sum("line_count").alias("line_count"),
+            F.count("game_id").alias("games"),
+            F.count("player_id").alias("players"),
+            F.sum("pts").alias("total_points"),
+            (F.sum("pts") / F.sum("line_count")).alias("avg_points"),
+            F.sum("is_30_plus").alias("games_30_plus"),
         )
     )
-    players = (
-        facts.select(*CUBE_FILTERS, "player_id")
-        .distinct()
-        .cube(*CUBE_FILTERS)
-        .agg(grain, F.count_distinct("player_id").alias("players"))
-    )
-    return join_on_keys(games, players, ["grain", *CUBE_FILTERS]).select(
-        "grain",
-        *CUBE_FILTERS,
-        "line_count",
-        "games",
-        "players",
-        "total_points",
-        (F.col("total_points") / F.col("line_count")).alias("avg_points"),
-        "games_30_plus",
-    )
 
 
 def scoring_tier_counts(facts: DataFrame, scoring_tiers: DataFrame) -> DataFrame:
