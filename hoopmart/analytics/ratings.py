@@ -55,17 +55,14 @@ def team_strength(team_results: DataFrame, prior_games: float = 5.0) -> DataFram
             less_opponents,
             lambda residual, _: residual**0.5 / prior_games <= _STRENGTH_ERROR,
         )
+    rated = solved.withColumn("rating", AVERAGE_STRENGTH + F.col("solution"))
+    opponents = rated.select(*TEAM_SEASON, "rating").toDF(*_OPPONENT_SEASON, "rating")
     schedules = (
-        less_opponents(solved.select(*TEAM_SEASON, "solution"))
+        meetings.join(opponents, _OPPONENT_SEASON)
         .groupBy(*TEAM_SEASON)
-        .agg((-F.sum("product")).alias("faced"))
-    )
-    return solved.join(schedules, TEAM_SEASON).select(
-        *TEAM_SEASON,
-        "games",
-        (AVERAGE_STRENGTH + F.col("solution")).alias("rating"),
-        (AVERAGE_STRENGTH + F.col("faced") / F.col("games")).alias("schedule_strength"),
+        .agg((F.sum(F.col("games") * F.col("rating")) / F.sum("games")).alias("schedule_strength"))
     )
+    return rated.select(*TEAM_SEASON, "games", "rating").join(schedules, TEAM_SEASON)
 
 
 def weekly_elo(team_results: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from hoopmart.sources import season_pages
 from hoopmart.sources.box_scores import first_game_ids, game_requests
 from hoopmart.sources.files import read_json_records
 from hoopmart.sources.game_log import DEFAULT_SEASON, DEFAULT_SEASON_TYPE, read_game_log
-from hoopmart.sources.responses import BOX_SCORE_FEED, current_responses, decode
+from hoopmart.sources.responses import BOX_SCORE_FEED, decode, latest_fetches, pick, quarantine
 from hoopmart.sources.tables import Tables
 from hoopmart.storage.scratch import stage
 from hoopmart.storage.warehouse import Warehouse
@@ -60,14 +60,14 @@ def ingest_box_scores(
     """
     games = ingest_games(landing, warehouse, season, season_type, strict=strict)
     wanted = game_requests(games) if max_games is None else first_game_ids(games, max_games)
-    requests = wanted.select(F.col("request_id").alias("game_id"))
-    landed = join_on_keys(landing["box_score_responses"], requests, ["game_id"], "left_semi")
-    current = current_responses(landed, BOX_SCORE_FEED, warehouse)
-    answered = current.select(F.col("game_id").alias("request_id"))
-    missing = wanted.join(answered, "request_id", "left_anti").select("game_id", "request_id")
-    warehouse.replace_all(
-        {"players_fact": decode(current, BOX_SCORE_FEED), MISSING_BOX_SCORES_TABLE: missing}
-    )
+    responses = landing["box_score_responses"]
+    fetches = responses.drop("payload").withColumnRenamed("game_id", "request_id")
+    fetches = join_on_keys(fetches, wanted, ["request_id"], "left_semi")
+    unreadable = quarantine(pick(responses, fetches), BOX_SCORE_FEED, warehouse)
+    current = latest_fetches(fetches, ["request_id"], unreadable)
+    lines = decode(pick(responses, current), BOX_SCORE_FEED)
+    missing = wanted.join(current, "request_id", "left_anti").select("game_id", "request_id")
+    warehouse.replace_all({"players_fact": lines, MISSING_BOX_SCORES_TABLE: missing})
     return warehouse["players_fact"]
 
 

@@ -9,6 +9,7 @@ from hoopmart.models.star import TEAM_GAME, has_played
 from hoopmart.operators.joins import flag_matches, join_on_keys
 from hoopmart.schemas import DOUBLE
 from hoopmart.sources.lookups import lookup_records
+from hoopmart.sources.tables import without_nan
 
 RANGES_FILE = "stat_ranges.csv"
 
@@ -88,17 +89,14 @@ def range_report(rows: DataFrame, rules: DataFrame) -> DataFrame:
 
 def profile_columns(rows: DataFrame, table_name: str) -> DataFrame:
     """Rows, nulls or NaNs, and estimated distinct values of every column, in one pass."""
-    values = [
-        nan_to_null(rows[name]) if type_name == "double" else rows[name]
-        for name, type_name in rows.dtypes
-    ]
-    hashes = rows.select(*map(sketch_input, values)).toDF(*rows.columns)
+    hashes = without_nan(rows).select(*[sketch_input(F.col(name)) for name in rows.columns])
     summaries = [
         F.array(F.count(name), F.hll_sketch_estimate(distinct_sketch(name)))
         for name in rows.columns
     ]
     return (
-        hashes.agg(F.count("*"), *summaries)
+        hashes.toDF(*rows.columns)
+        .agg(F.count("*"), *summaries)
         .toDF("_rows", *rows.columns)
         .unpivot("_rows", rows.columns, "column_name", "summary")
         .select(

@@ -5,12 +5,11 @@ from pyspark.sql import functions as F
 
 from hoopmart.functions.dates import utc_date
 from hoopmart.functions.ids import season_from_code
-from hoopmart.functions.numbers import nan_to_null
 from hoopmart.models.star import TEAM_GAME
 from hoopmart.operators.joins import join_before_grouping, join_on_keys
 from hoopmart.operators.reshape import stack_sides, unfold
 from hoopmart.operators.sequences import last_values, with_running
-from hoopmart.schemas import DOUBLE, SIDE, columns_of
+from hoopmart.schemas import SIDE
 from hoopmart.sources.game_log import DELIVERY_ORDER, typed_deliveries
 from hoopmart.sources.responses import (
     BOX_SCORE_FEED,
@@ -18,8 +17,10 @@ from hoopmart.sources.responses import (
     Feed,
     decode_numbered,
     is_first_row,
+    pick,
     with_result_set,
 )
+from hoopmart.sources.tables import without_nan
 from hoopmart.storage.scratch import stage
 
 COMPARED_FIGURES = ("pts", "reb", "ast")
@@ -55,7 +56,7 @@ def box_score_corrections(responses: DataFrame) -> DataFrame:
     line. Games that were fetched only once, which is most of them, are never parsed.
     """
     refetched_games = responses.groupBy("game_id").count().where(F.col("count") > 1)
-    refetched = join_on_keys(responses, refetched_games, ["game_id"], "left_semi")
+    refetched = pick(responses, join_on_keys(responses, refetched_games, ["game_id"], "left_semi"))
     feed = BOX_SCORE_FEED.only("player_id", *COMPARED_FIGURES)
     lines = stage(decode_numbered(refetched, feed, keep=["game_id", *FETCH_ORDER]))
     fetches = lines.where(is_first_row()).select("game_id", *FETCH_ORDER)
@@ -82,22 +83,21 @@ def box_score_corrections(responses: DataFrame) -> DataFrame:
 def game_corrections(stored_games: DataFrame, new_games: DataFrame) -> DataFrame:
     """Each stored value that merging ``new_games`` would change, with both values as text."""
 
-    def values(games: DataFrame, role: str) -> DataFrame:
-        texts = [
-            (nan_to_null(F.col(name)) if kind == DOUBLE else F.col(name)).cast("string")
-            for name, kind in columns_of(SIDE).items()
-        ]
-        sides = stack_sides(games, SIDE.names)
-        return sides.select("game_id", "home_away", F.array(*texts).alias(f"{role}_value"))
-
-    changed = ~F.col("old_value").eqNullSafe(F.col("new_value"))
-    columns = F.arrays_zip(F.lit(SIDE.names).alias("column_name"), "old_value", "new_value")
-    old, new = values(stored_games, "old"), values(new_games, "new")
+    def sides(games: DataFrame, role: str) -> DataFrame:
+        rows = without_nan(stack_sides(games, SIDE.names))
+        return rows.select("game_id", "home_away", F.struct(*SIDE.names).alias(role))
+
+    values = [
+        f"struct('{name}' AS column_name, string(old.{name}) AS old, string(new.{name}) AS new)"
+        for name in SIDE.names
+    ]
+    old, new = sides(stored_games, "old"), sides(new_games, "new")
     return (
         join_before_grouping(old, new, ["game_id", "home_away"])
-        .where(changed)
-        .select("game_id", "home_away", F.inline(columns))
-        .where(changed)
+        .where("old != new")
+        .selectExpr("game_id", "home_away", f"inline(array({', '.join(values)}))")
+        .where("old IS DISTINCT FROM new")
+        .withColumnsRenamed({role: f"{role}_value" for role in _ROLES})
         .distinct()
     )
 

@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from hoopmart.functions.dates import date_from_millis
 from hoopmart.functions.ids import normalize_game_id
-from hoopmart.functions.numbers import nan_to_null
 from hoopmart.operators.reshape import BAD_GAME_ID, pivot_sides
 from hoopmart.operators.versions import Screened, latest_per_key
-from hoopmart.schemas import DOUBLE, TEAM_GAMES
+from hoopmart.schemas import TEAM_GAMES
 from hoopmart.sources.responses import GAME_LOG_FEED, current_responses, decode
+from hoopmart.sources.tables import without_nan
 from hoopmart.storage.warehouse import Warehouse
 
 # The request that is loaded unless another is named.
@@ -40,12 +40,10 @@ def read_game_log(
 
 def typed_deliveries(game_log: DataFrame) -> DataFrame:
     """Deliveries with a valid game id: the id in its stored form, a date, and null for NaN."""
-    fractions = [column.name for column in TEAM_GAMES if column.dataType == DOUBLE]
-    typed = game_log.withColumns(
+    typed = without_nan(game_log).withColumns(
         {
             "game_id": normalize_game_id(F.col("game_id")),
             "game_date": date_from_millis(F.col("game_date")),
-            **{name: nan_to_null(F.col(name)) for name in fractions},
         }
     )
     return typed.where(F.col("game_id").isNotNull())

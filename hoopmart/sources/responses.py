@@ -83,19 +83,27 @@ def unreadable_responses(responses: DataFrame) -> DataFrame:
     return failed.select(*responses.columns, reason.alias("reason"))
 
 
-def latest_responses(responses: DataFrame, keys: Sequence[str], unreadable: DataFrame) -> DataFrame:
-    """The latest response to each request, leaving out the ``unreadable`` ones.
-
-    The choice is made on ids and times alone. Payloads are read only to be picked by id, so a
-    request that was fetched very often costs no more than any other.
-    """
-    chosen = (
+def latest_fetches(responses: DataFrame, keys: Sequence[str], unreadable: DataFrame) -> DataFrame:
+    """Each request's ``keys`` and the ``response_id`` of its latest fetch not in ``unreadable``."""
+    return (
         responses.join(unreadable.select("response_id"), "response_id", "left_anti")
         .groupBy(*keys)
-        .agg(F.max(F.struct(*FETCH_ORDER)).alias("latest"))
-        .select("latest.response_id")
+        .agg(F.max(F.struct(*FETCH_ORDER))["response_id"].alias("response_id"))
     )
-    return responses.join(chosen, "response_id", "left_semi")
+
+
+def pick(responses: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The responses whose ``response_id`` is in ``chosen``.
+
+    Choose on the narrow columns and then pick. Payloads thus move at most once, and by their unique
+    id, so those of a request that was fetched very often never gather in one task.
+    """
+    return responses.join(chosen.select("response_id"), "response_id", "left_semi")
+
+
+def latest_responses(responses: DataFrame, keys: Sequence[str], unreadable: DataFrame) -> DataFrame:
+    """The latest response to each request, leaving out the ``unreadable`` ones."""
+    return pick(responses, latest_fetches(responses, keys, unreadable))
 
 
 def quarantine(responses: DataFrame, feed: Feed, warehouse: Warehouse) -> DataFrame:

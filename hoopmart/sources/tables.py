@@ -8,6 +8,7 @@ from pyspark.sql.types import DataType, StructField, StructType
 
 from hoopmart.errors import DataError
 from hoopmart.functions.dates import date_from_millis
+from hoopmart.functions.numbers import nan_to_null
 from hoopmart.schemas import BIGINT, BOX_SCORE_HEADERS, DATE, INPUT_TABLES
 from hoopmart.storage.folders import exists
 
@@ -58,6 +59,12 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     )
 
 
+def without_nan(rows: DataFrame) -> DataFrame:
+    """The rows with null in place of every NaN."""
+    doubles = [name for name, type_name in rows.dtypes if type_name == "double"]
+    return rows.withColumns({name: nan_to_null(rows[name]) for name in doubles})
+
+
 def _converted(found: StructField, declared: DataType) -> Column:
     column = F.col(found.name)
     if found.dataType == declared:
