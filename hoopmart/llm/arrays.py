@@ -46,10 +46,10 @@ class Words:
         self.starts, self.ends = edges[0::2], edges[1::2]
         self.offsets = np.searchsorted(self.starts, texts.offsets + np.arange(len(texts.offsets)))
 
-    def hashes(self) -> np.ndarray:
-        """A 64-bit hash of every whole word."""
+    def hashes(self, stem_bytes: int | None = None) -> np.ndarray:
+        """A 64-bit hash of every word, or of its first ``stem_bytes``."""
         eights = eight_bytes(self.data, "<")
-        lengths = self.ends - self.starts
+        lengths = (self.ends - self.starts).clip(0, stem_bytes)
         hashes = mix(_first_bytes(eights[self.starts], lengths))
         long = np.flatnonzero(lengths > 8)
         blocks = (lengths[long] - 1) // 8

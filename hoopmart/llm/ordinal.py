@@ -23,16 +23,17 @@ class Examples(NamedTuple):
 
 
 def sigmoid(x: np.ndarray) -> np.ndarray:
+    """The logistic function, without overflow."""
     return np.exp(-np.logaddexp(0, -x))
 
 
 def fit_cumulative_link(
     examples: Examples, feature_count: int, penalty: float
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The weights and rising thresholds of greatest likelihood, less ``penalty / 2 * |weights|²``.
+    """The weights and thresholds of greatest log-likelihood, less ``penalty / 2 * |weights|²``.
 
-    Grades run from 0 without a gap. Thresholds are fitted as the first and the logarithms of the
-    steps between them, which keeps them in order.
+    Grades run from 0 without a gap. Weights are fitted as squares, so none is negative. Thresholds
+    are fitted as the first and the logarithms of the steps between them, which keeps them in order.
     """
     sizes = np.bincount(examples.grades, examples.counts)
     if len(sizes) < 2:
@@ -42,8 +43,8 @@ def fit_cumulative_link(
     row_of = owners(examples.offsets)
 
     def unpack(point: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        weights, first, log_steps = np.split(point, [feature_count, feature_count + 1])
-        return weights, np.append(first, np.exp(log_steps))
+        roots, first, log_steps = np.split(point, [feature_count, feature_count + 1])
+        return roots**2, np.append(first, np.exp(log_steps))
 
     def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
         weights, steps = unpack(point)
@@ -51,10 +52,10 @@ def fit_cumulative_link(
         loss, by_score, by_threshold = _loss(scores, np.cumsum(steps), examples)
         by_weight = np.bincount(examples.features, by_score[row_of], feature_count)
         by_step = np.cumsum(by_threshold[::-1])[::-1] * np.append(1, steps[1:])
-        gradient = np.append(by_weight + penalty * weights, by_step)
+        gradient = np.append(2 * point[:feature_count] * (by_weight + penalty * weights), by_step)
         return loss + penalty / 2 * weights @ weights, gradient
 
-    origin = np.concatenate([np.zeros(feature_count), start[:1], np.log(np.diff(start))])
+    origin = np.concatenate([np.full(feature_count, 0.1), start[:1], np.log(np.diff(start))])
     weights, steps = unpack(_minimise(objective, origin))
     return weights, np.cumsum(steps)
 

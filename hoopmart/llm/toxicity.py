@@ -1,4 +1,4 @@
-"""Grading how toxic a text is, by ordinal regression on which words it has."""
+"""Grading how toxic a text is, by ordinal regression on which words and stems it has."""
 
 from typing import NamedTuple
 
@@ -13,7 +13,10 @@ from hoopmart.llm.frames import stage, unused_name
 from hoopmart.llm.ordinal import Examples, fit_cumulative_link, sigmoid
 from hoopmart.operators.sizing import broadcast_if_small
 
-# A term is a word's hash of this many bits. That leaves room beside it for a row of a slice.
+# Terms are words, and their stems, by which rare inflections share what is learnt.
+_STEM_BYTES = 6
+
+# A term is hashed to this many bits. That leaves room beside it for a row of a slice.
 _TERM_BITS = 48
 
 
@@ -37,9 +40,9 @@ def fit_severity(
     """Learn from the documents that ``labels`` gives an integer ``grade``; the lowest is harmless.
 
     The fit uses the ``max_examples`` labelled documents with the least hash of their id. Spark
-    counts all their words and keeps, as features, the ``max_terms`` that go most clearly with higher
-    grades, by at least ``min_z`` standard errors. Words that go with lower grades are no features, so
-    padding a text cannot hide its toxicity. Only the examples' feature numbers are collected.
+    counts all their terms and keeps, as features, the ``max_terms`` that go most clearly with
+    exceeding some grade, by at least ``min_z`` standard errors. Only the examples' feature numbers
+    are collected. No weight is negative, so padding a text cannot hide its toxicity.
 
     Labels with a null id or grade, or without a document, are ignored. An id with several labels or
     texts takes the greatest. With fewer than two grades the model finds everything harmless.
@@ -50,7 +53,7 @@ def fit_severity(
     if len(grades) < 2:
         return SeverityModel(np.zeros(0, np.int64), np.zeros(0), grades, np.zeros(0))
 
-    terms = _telling_terms(examples, max_terms, min_z)
+    terms = _telling_terms(examples, sizes, max_terms, min_z)
 
     @F.arrow_udf("array<int>")
     def features_of(lists: pa.Array) -> pa.Array:
@@ -106,15 +109,25 @@ def _examples(documents: DataFrame, labels: DataFrame, max_examples: int) -> Dat
     )
 
 
-def _telling_terms(examples: DataFrame, max_terms: int, min_z: float) -> np.ndarray:
-    """The terms whose texts have a mean grade furthest above that of all examples."""
-    total, mean, variance = examples.select(F.count("*"), F.avg("grade"), F.var_pop("grade")).first()
-    texts = F.count("*")
-    error = F.sqrt(variance * texts * (1 - texts / total))
+def _telling_terms(
+    examples: DataFrame, sizes: dict[int, int], max_terms: int, min_z: float
+) -> np.ndarray:
+    """The terms whose texts exceed some grade too often for chance, by a likelihood-ratio test."""
+    total, texts = sum(sizes.values()), F.count("*")
+
+    def surprise(count: Column, share: float) -> Column:
+        return F.zeroifnull(2 * count * F.log(count / (share * texts)))
+
+    def z_score(grade: int) -> Column:
+        share = sum(size for other, size in sizes.items() if other > grade) / total
+        above = F.count_if(F.col("grade") > grade)
+        squared = surprise(above, share) + surprise(texts - above, 1 - share)
+        return F.when(above > share * texts, F.sqrt(F.abs(squared)))
+
     telling = (
         examples.select("grade", F.explode("terms").alias("term"))
         .groupBy("term")
-        .agg(F.try_divide(F.sum("grade") - texts * mean, error).alias("z"))
+        .agg(F.array_max(F.array(*map(z_score, sorted(sizes)[:-1]))).alias("z"))
         .where(F.col("z") >= min_z)
         .orderBy(F.desc("z"), "term")
         .limit(max_terms)
@@ -124,8 +137,9 @@ def _telling_terms(examples: DataFrame, max_terms: int, min_z: float) -> np.ndar
 
 def _distinct_terms(texts: pa.Array) -> pa.Array:
     words = Words(pc.utf8_lower(texts))
-    terms = (words.hashes() >> (64 - _TERM_BITS)).view(np.int64)
-    keyed = np.sort(owners(words.offsets) << _TERM_BITS | terms)
+    hashes = np.array([words.hashes(), ~words.hashes(_STEM_BYTES)])
+    terms = (hashes >> (64 - _TERM_BITS)).view(np.int64)
+    keyed = np.sort(owners(words.offsets) << _TERM_BITS | terms, axis=None)
     keyed = keyed[run_offsets(keyed)[:-1]]
     offsets = np.searchsorted(keyed, np.arange(len(words.offsets)) << _TERM_BITS)
     return pa.ListArray.from_arrays(offsets, keyed & (2**_TERM_BITS - 1))

@@ -30,7 +30,7 @@ def model(spark):
 
 def test_the_fit_recovers_the_weights_and_thresholds_that_made_the_grades():
     chooser = np.random.default_rng(1)
-    weights, thresholds = np.array([2.0, -1.0, 0.0, 3.0]), np.array([-0.5, 1.0, 3.0])
+    weights, thresholds = np.array([2.0, 0.5, 0.0, 3.0]), np.array([-0.5, 1.0, 3.0])
     present = chooser.random((40_000, 4)) < 0.3
     grades = np.searchsorted(thresholds, present @ weights + chooser.logistic(size=len(present)))
     features, offsets = np.nonzero(present)[1], offsets_of(present.sum(axis=1))
