@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hoopmart.operators.reshape import append_batches
-from hoopmart.storage.folders import Entry, list_folder
+from hoopmart.storage.folders import INCOMING, REPLACED, Entry, list_folder
 from hoopmart.storage.warehouse import Warehouse, table_name_for
 
 _SUFFIX = ".parquet"
@@ -21,7 +21,7 @@ def find_datasets(spark: SparkSession, folder: str) -> Iterator[Entry]:
     for entry in list_folder(spark, folder):
         if entry.name.endswith(_SUFFIX):
             yield entry
-        elif entry.is_folder:
+        elif entry.is_folder and entry.name not in (INCOMING, REPLACED):
             yield from find_datasets(spark, entry.path)
 
 

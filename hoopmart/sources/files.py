@@ -2,6 +2,7 @@
 
 import uuid
 from collections.abc import Iterator, Sequence
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -9,8 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hoopmart.operators.reshape import append_batches
-from hoopmart.operators.sizing import spread
-from hoopmart.storage.folders import require_not_read_by
+from hoopmart.session import run_together
+from hoopmart.storage.folders import replacement
 
 # Spark's default format would cut timestamps to milliseconds.
 _EXACT_TIMESTAMPS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX", "timeZone": "UTC"}
@@ -38,10 +39,10 @@ def write_json_records(rows: DataFrame, folder: str, name: str) -> str:
             yield pa.record_batch({"value": ["[" + ",".join(batch["value"].to_pylist()) + "]"]})
 
     path = f"{folder}/{name}.json"
-    require_not_read_by(rows, path)
     record = F.to_json(F.struct("*"), {"ignoreNullFields": "false", **_EXACT_TIMESTAMPS})
     arrays = rows.select(record.alias("value")).mapInArrow(as_arrays, "value string")
-    arrays.write.mode("overwrite").option("maxRecordsPerFile", 1).text(path)
+    with replacement(rows.sparkSession, path) as incoming:
+        arrays.write.option("maxRecordsPerFile", 1).text(incoming)
     return path
 
 
@@ -62,8 +63,8 @@ def write_csv(rows: DataFrame, folder: str, name: str) -> str:
     Null is written as nothing and empty text as ``""``.
     """
     path = f"{folder}/{name}.csv"
-    require_not_read_by(rows, path)
-    spread(rows, rows.columns[0]).write.mode("overwrite").options(**_CSV_DIALECT).csv(path)
+    with replacement(rows.sparkSession, path) as incoming:
+        rows.write.options(**_CSV_DIALECT).csv(incoming)
     return path
 
 
@@ -83,8 +84,9 @@ def read_batches(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     Batches with the same schema share one scan, so the plan stays small however many there are.
     """
     paths_by_schema: dict[StructType, list[str]] = {}
-    for path in paths:
-        paths_by_schema.setdefault(spark.read.parquet(path).schema, []).append(path)
+    batches = run_together(spark, *[partial(spark.read.parquet, path) for path in paths])
+    for path, batch in zip(paths, batches, strict=True):
+        paths_by_schema.setdefault(batch.schema, []).append(path)
     return append_batches(
         spark.read.schema(schema).parquet(*alike) for schema, alike in paths_by_schema.items()
     )

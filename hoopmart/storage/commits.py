@@ -1,81 +1,138 @@
 """Parquet tables that change one atomic commit at a time, for merges and streaming sinks.
 
-A commit is an ordinary Spark write to a new folder, followed by an empty marker file. Readers see
-only marked folders, so a stop at any point leaves the old or the new table. Nothing is renamed or
-deleted, which makes this safe on object stores. A table takes one writer at a time.
+A commit is an ordinary Spark write to a new folder, followed by a numbered note that lists the few
+folders which now make up the table. Readers follow the last note, so a stop at any point leaves the
+old or the new table, and nothing that a batch reads or lists grows with the table's history. No
+data is renamed or deleted, which makes this safe on object stores. A table takes one writer at a
+time.
 """
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hoopmart.operators.joins import join_on_keys
 from hoopmart.schemas import BIGINT, BOOLEAN, columns_of, table
-from hoopmart.storage.folders import list_folder, size_in_bytes, write_marker
+from hoopmart.storage.folders import exists, list_folder, read_note, size_in_bytes, write_note
 
-# What a commit holds: its own rows, all changes since the last snapshot, or the whole table. Of
-# commits with one version, each kind in this order supersedes those before it.
+# What a commit holds: its own rows, those of several earlier commits, or the whole table.
 _BATCH, _FOLDED, _SNAPSHOT = "batch", "folded", "snapshot"
 
 _VERSION = "commit_version"
 _REMOVED = "commit_removed"
+_BUCKET = "commit_bucket"
 
 
 class _Commit(NamedTuple):
     version: int
     kind: str
-    path: str
+    buckets: int
+    name: str
+
+    @classmethod
+    def named(cls, name: str) -> "_Commit":
+        version, kind, buckets, _ = name.split("-")
+        return cls(int(version), kind, int(buckets), name)
 
 
 class _CommittedTable:
-    def __init__(self, spark: SparkSession, folder: str, schema: StructType):
+    def __init__(self, spark: SparkSession, folder: str, schema: StructType, max_batches: int = 16):
         self.spark = spark
         self.folder = folder
         self.schema = schema
+        self.max_batches = max_batches
+        self._notes = 0
 
     def exists(self) -> bool:
         """Whether anything was committed."""
-        return bool(self._commits())
+        return bool(self._live())
+
+    def superseded_folders(self) -> list[str]:
+        """Folders that the current table no longer reads, for a retention policy to remove."""
+        live = self._live()
+        return [
+            entry.path
+            for entry in list_folder(self.spark, f"{self.folder}/data")
+            if live and (commit := _Commit.named(entry.name)) not in live and commit < live[-1]
+        ]
+
+    def _history(self) -> Iterator[list[_Commit]]:
+        """The table's commits as each note lists them, from the last note backwards."""
+        step = 1
+        while step:
+            if exists(self.spark, self._note(self._notes + step - 1)):
+                self._notes, step = self._notes + step, step * 2
+            else:
+                step //= 2
+        for number in reversed(range(self._notes)):
+            yield list(map(_Commit.named, read_note(self.spark, self._note(number)).split()))
 
-    def _commits(self) -> list[_Commit]:
-        names = [marker.name for marker in list_folder(self.spark, f"{self.folder}/commits")]
-        return sorted(
-            _Commit(int(name.split("-")[0]), name.split("-")[1], f"{self.folder}/data/{name}")
-            for name in names
-        )
+    def _live(self, before: int | None = None) -> list[_Commit]:
+        states = (live for live in self._history() if before is None or live[-1].version < before)
+        return next(states, [])
+
+    def _batch(self, version: int) -> list[_Commit]:
+        for *_, last in self._history():
+            if last.version <= version and last.kind == _BATCH:
+                return [last] if last.version == version else []
+        return []
 
     def _unused_version(self, version: int | None) -> int | None:
         """The version to write: the next if none is given, and ``None`` if it is already there."""
-        last = max((commit.version for commit in self._commits()), default=-1)
+        last = max((commit.version for commit in self._live()), default=-1)
         if version is None:
             return last + 1
         return version if version > last else None
 
-    def _commit(self, rows: DataFrame, version: int, kind: str) -> None:
-        name = f"{version:010d}-{kind}-{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self.folder}/data/{name}")
-        write_marker(self.spark, f"{self.folder}/commits/{name}")
+    def _commit(
+        self, rows: DataFrame, version: int, kind: str, kept: Sequence[_Commit], buckets: int = 1
+    ) -> list[_Commit]:
+        """Make the table the ``kept`` commits and ``rows``, and return all of those."""
+        commit = _Commit.named(f"{version:010d}-{kind}-{buckets}-{uuid.uuid4().hex}")
+        rows.write.parquet(self._path(commit), partitionBy=_BUCKET if buckets > 1 else None)
+        live = [*kept, commit]
+        write_note(self.spark, self._note(self._notes), "\n".join(part.name for part in live))
+        self._notes += 1
+        return live
+
+    def _scan(self, paths: Sequence[str], schema: StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
+
+    def _path(self, commit: _Commit) -> str:
+        return f"{self.folder}/data/{commit.name}"
 
-    def _scan(self, commits: Sequence[_Commit], schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*[commit.path for commit in commits])
+    def _note(self, number: int) -> str:
+        return f"{self.folder}/commits/{number:010d}"
 
 
 class AppendTable(_CommittedTable):
-    """A table that only grows."""
+    """A table that only grows.
+
+    Once it has over ``max_batches`` commits, the latest are folded into one, back to the first that
+    is larger than all after it together. A row is thus rewritten a logarithmic number of times.
+    """
 
     def append(self, rows: DataFrame, version: int | None = None) -> None:
         """Add rows. Given a stream's batch id as ``version``, a replayed batch adds nothing."""
-        if (version := self._unused_version(version)) is not None:
-            self._commit(rows.select(*self.schema.names), version, _BATCH)
+        if (version := self._unused_version(version)) is None:
+            return
+        live = self._commit(rows.select(*self.schema.names), version, _BATCH, self._live())
+        if len(live) > self.max_batches:
+            sizes = [size_in_bytes(self.spark, self._path(commit)) for commit in live]
+            small = (n for n, size in enumerate(sizes) if size <= sum(sizes[n + 1 :]))
+            first = next(small, len(live) - 2)
+            self._commit(self._rows(live[first:]), version, _FOLDED, live[:first])
 
     def read(self, version: int | None = None) -> DataFrame:
         """All rows, or only those that one version added."""
-        commits = [commit for commit in self._commits() if version in (None, commit.version)]
-        return self._scan(commits, self.schema)
+        return self._rows(self._live() if version is None else self._batch(version))
+
+    def _rows(self, commits: Sequence[_Commit]) -> DataFrame:
+        return self._scan(list(map(self._path, commits)), self.schema)
 
 
 class KeyedTable(_CommittedTable):
@@ -84,6 +141,9 @@ class KeyedTable(_CommittedTable):
     A merge writes only its changes, and readers lay them over the last snapshot. After
     ``max_batches`` merges the changes are folded into one commit, or into a new snapshot once they
     have reached a quarter of the old one's size.
+
+    With ``bucket_by``, one of the keys, files are divided among ``buckets`` by that column's hash,
+    and a lookup by it opens only its own. The number may be raised as the table grows.
     """
 
     def __init__(
@@ -92,17 +152,20 @@ class KeyedTable(_CommittedTable):
         folder: str,
         schema: StructType,
         keys: Sequence[str],
+        bucket_by: str | None = None,
+        buckets: int = 1,
         max_batches: int = 16,
     ):
-        super().__init__(spark, folder, schema)
+        super().__init__(spark, folder, schema, max_batches)
         self.keys = list(keys)
-        self.max_batches = max_batches
+        self.bucket_by = bucket_by
+        self.buckets = buckets
         self._change_schema = table(**columns_of(schema), **{_VERSION: BIGINT, _REMOVED: BOOLEAN})
 
     def create(self, rows: DataFrame) -> None:
         """Start the table with ``rows``, unless it exists."""
         if not self.exists():
-            self._commit(rows.select(*self.schema.names), 0, _SNAPSHOT)
+            self._store(rows.select(*self.schema.names), 0, _SNAPSHOT, [])
 
     def merge(
         self, rows: DataFrame, touched: DataFrame | None = None, version: int | None = None
@@ -117,8 +180,8 @@ class KeyedTable(_CommittedTable):
         if touched is not None:
             removals = touched.select(*self.keys, F.lit(True).alias(_REMOVED))
             changes = changes.unionByName(removals, allowMissingColumns=True)
-        self._commit(changes.withColumn(_VERSION, F.lit(version).cast("bigint")), version, _BATCH)
-        self._compact_if_due()
+        changes = changes.withColumn(_VERSION, F.lit(version).cast("bigint"))
+        self._compact_if_due(*_split(self._store(changes, version, _BATCH, self._live())))
 
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or the rows as they were before a version.
@@ -132,11 +195,11 @@ class KeyedTable(_CommittedTable):
                 return rows
             return join_on_keys(rows, matching, matching.columns, "left_semi")
 
-        snapshot, batches = self._live_commits(before)
-        stored = narrowed(self._scan(snapshot, self.schema))
+        snapshot, batches = _split(self._live(before))
+        stored = narrowed(self._scan(self._folders(snapshot, matching), self.schema))
         if not batches:
             return stored
-        changes = self._scan(batches, self._change_schema)
+        changes = self._scan(self._folders(batches, matching), self._change_schema)
         latest = self._latest_versions(narrowed(changes.select(*self.keys, _VERSION)))
         changed = narrowed(changes.where(~F.col(_REMOVED)))
         if len(batches) > 1:
@@ -148,48 +211,59 @@ class KeyedTable(_CommittedTable):
 
     def merged_at(self, version: int) -> DataFrame:
         """The rows that one merge wrote."""
-        batch = [commit for commit in self._commits() if commit[:2] == (version, _BATCH)]
-        changes = self._scan(batch, self._change_schema)
+        changes = self._scan(self._folders(self._batch(version)), self._change_schema)
         return changes.where(~F.col(_REMOVED)).select(*self.schema.names)
 
     def compact(self) -> None:
         """Write the current rows as a snapshot, after which reading is a plain scan."""
-        if batches := self._live_commits()[1]:
-            self._commit(self.read(), batches[-1].version, _SNAPSHOT)
-
-    def superseded_folders(self) -> list[str]:
-        """Folders that the current table no longer reads, for a retention policy to remove."""
-        snapshot, batches = self._live_commits()
-        return [commit.path for commit in self._commits() if commit not in snapshot + batches]
-
-    def _live_commits(self, before: int | None = None) -> tuple[list[_Commit], list[_Commit]]:
-        snapshot: list[_Commit] = []
-        batches: list[_Commit] = []
-        for commit in self._commits():
-            if before is not None and commit.version >= before:
-                break
-            if commit.kind == _SNAPSHOT:
-                snapshot, batches = [commit], []
-            elif commit.kind == _FOLDED:
-                batches = [commit]
-            else:
-                batches.append(commit)
-        return snapshot, batches
+        if batches := _split(self._live())[1]:
+            self._store(self.read(), batches[-1].version, _SNAPSHOT, [])
+
+    def _store(
+        self, rows: DataFrame, version: int, kind: str, kept: Sequence[_Commit]
+    ) -> list[_Commit]:
+        if self.buckets > 1:
+            rows = rows.withColumn(_BUCKET, self._bucket(self.buckets)).hint("rebalance", _BUCKET)
+        return self._commit(rows, version, kind, kept, self.buckets)
+
+    def _bucket(self, buckets: int) -> Column:
+        return F.pmod(F.xxhash64(F.col(self.bucket_by).cast("string")), F.lit(buckets))
+
+    def _folders(self, commits: Sequence[_Commit], matching: DataFrame | None = None) -> list[str]:
+        """The commits' folders, or those of their buckets that can hold ``matching`` rows."""
+        if matching is None or self.bucket_by not in matching.columns:
+            return list(map(self._path, commits))
+        wanted = {
+            (buckets, f"{_BUCKET}={bucket}")
+            for buckets in {commit.buckets for commit in commits}
+            for (bucket,) in matching.select(self._bucket(buckets)).distinct().collect()
+        }
+        return [self._path(commit) for commit in commits if commit.buckets == 1] + [
+            entry.path
+            for commit in commits
+            for entry in list_folder(self.spark, self._path(commit))
+            if (commit.buckets, entry.name) in wanted
+        ]
 
     def _latest_versions(self, changes: DataFrame) -> DataFrame:
         return changes.groupBy(*self.keys).agg(F.max(_VERSION).alias(_VERSION))
 
-    def _compact_if_due(self) -> None:
-        snapshot, batches = self._live_commits()
+    def _compact_if_due(self, snapshot: list[_Commit], batches: list[_Commit]) -> None:
         if len(batches) <= self.max_batches:
             return
         if 4 * self._size(batches) >= self._size(snapshot):
             self.compact()
         else:
-            changes = self._scan(batches, self._change_schema)
+            changes = self._scan(self._folders(batches), self._change_schema)
             latest = self._latest_versions(changes)
             folded = join_on_keys(changes, latest, latest.columns, "left_semi")
-            self._commit(folded, batches[-1].version, _FOLDED)
+            self._store(folded, batches[-1].version, _FOLDED, snapshot)
 
     def _size(self, commits: Sequence[_Commit]) -> int:
-        return sum(size_in_bytes(self.spark, commit.path) for commit in commits)
+        return sum(size_in_bytes(self.spark, path) for path in self._folders(commits))
+
+
+def _split(live: list[_Commit]) -> tuple[list[_Commit], list[_Commit]]:
+    """The snapshot, if there is one, and the changes since."""
+    snapshots = sum(commit.kind == _SNAPSHOT for commit in live)
+    return live[:snapshots], live[snapshots:]

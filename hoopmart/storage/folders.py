@@ -1,10 +1,15 @@
 """The few folder operations that jobs need, on whichever file system Spark can reach."""
 
+import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import ExitStack, closing, contextmanager
 from typing import NamedTuple
-from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
+
+# Where a folder's next content is written, and where its earlier content goes.
+INCOMING, REPLACED = "_incoming", "_replaced"
 
 
 class Entry(NamedTuple):
@@ -42,12 +47,51 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
-def require_not_read_by(rows: DataFrame, path: str) -> None:
-    """Refuse to write ``rows`` over their own input, which Spark would delete before reading it."""
-    if exists(rows.sparkSession, path):
-        target = absolute(rows.sparkSession, path).replace("file:/", "file:///")
-        if any(f"{unquote(file)}/".startswith(f"{target}/") for file in rows.inputFiles()):
-            raise ValueError(f"Cannot replace {path} by rows that are read from it")
+@contextmanager
+def replacement(spark: SparkSession, path: str, parts: Sequence[str] = ("",)) -> Iterator[str]:
+    """A new folder to write to, which takes the place of ``path`` if the block succeeds.
+
+    If it fails, ``path`` is untouched. With ``parts``, only those subfolders are exchanged. Nothing
+    that was there is deleted: it moves to ``_replaced`` beside ``path``, for a retention rule.
+    """
+    parent, _, name = path.rpartition("/")
+    version = f"{name}-{uuid.uuid4().hex}"
+    incoming, retired = f"{parent}/{INCOMING}/{version}", f"{parent}/{REPLACED}/{version}"
+    try:
+        yield incoming
+        with ExitStack() as undo:
+            for part in parts:
+                for source, target in ((path, retired), (incoming, path)):
+                    if exists(spark, f"{source}/{part}"):
+                        _move(spark, f"{source}/{part}", f"{target}/{part}")
+                        undo.callback(_move, spark, f"{target}/{part}", f"{source}/{part}")
+            undo.pop_all()
+    finally:
+        file_system, own_folder = resolve(spark, incoming)
+        file_system.delete(own_folder, True)
+
+
+def _move(spark: SparkSession, source: str, target: str) -> None:
+    (file_system, old), (_, new) = resolve(spark, source), resolve(spark, target)
+    file_system.mkdirs(new.getParent())
+    if not file_system.rename(old, new):
+        raise OSError(f"Cannot move {source} to {target}")
+
+
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Create a file with a short text. It appears under its name only when it is complete."""
+    draft = f"{path}-{uuid.uuid4().hex}"
+    file_system, location = resolve(spark, draft)
+    with closing(file_system.create(location)) as stream:
+        stream.writeUTF(text)
+    _move(spark, draft, path)
+
+
+def read_note(spark: SparkSession, path: str) -> str:
+    """The text that ``write_note`` stored."""
+    file_system, location = resolve(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return stream.readUTF()
 
 
 def write_marker(spark: SparkSession, path: str) -> None:
@@ -58,5 +102,5 @@ def write_marker(spark: SparkSession, path: str) -> None:
 
 def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """Hadoop's ``FileSystem`` and ``Path`` objects for a path."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

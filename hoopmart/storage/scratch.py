@@ -6,6 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +16,8 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _RUNAWAY_ESTIMATE = 10**500
 
+_own_folders: ContextVar[list[tuple[SparkSession, str]]] = ContextVar("own_folders")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that ``spark.checkpoint.dir`` names.
@@ -41,21 +44,42 @@ def stage(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
 
     Unlike a checkpoint, this lets each reader skip columns and tells Spark the true size.
     """
-    path = new_folder(rows.sparkSession, "stage")
+    path = new_stage_folder(rows.sparkSession)
     rows.write.partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def new_stage_folder(spark: SparkSession) -> str:
+    """A new path in the shared folder, which the innermost ``temporary_stages`` block removes."""
+    path = new_folder(spark, "stage")
+    _own_folders.get([]).append((spark, path))
+    return path
+
+
 @contextmanager
-def staged_briefly(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
-    """Stage ``rows`` for ``spark`` in a new folder, and remove that folder when the block ends."""
-    path = new_folder(spark, "batch")
-    rows.write.parquet(path)
+def temporary_stages() -> Iterator[None]:
+    """Remove what a block or a decorated function has staged when it ends.
+
+    Use it for jobs that store their result. A DataFrame that still reads a stage must not leave it.
+    """
+    folders: list[tuple[SparkSession, str]] = []
+    outer = _own_folders.set(folders)
     try:
-        yield spark.read.schema(rows.schema).parquet(path)
+        yield
     finally:
-        file_system, own_folder = resolve(spark, path)
-        file_system.delete(own_folder, True)
+        _own_folders.reset(outer)
+        for spark, path in folders:
+            file_system, own_folder = resolve(spark, path)
+            file_system.delete(own_folder, True)
+
+
+@contextmanager
+def staged_briefly(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
+    """A ``temporary_stages`` block that starts by staging ``rows`` for the session ``spark``."""
+    with temporary_stages():
+        path = new_stage_folder(spark)
+        rows.write.parquet(path)
+        yield spark.read.schema(rows.schema).parquet(path)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

@@ -1,17 +1,27 @@
 """A catalog database of external Parquet tables."""
 
+import json
 import re
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from hoopmart.operators.joins import join_on_keys
 from hoopmart.session import run_together
-from hoopmart.storage.folders import absolute, require_not_read_by
+from hoopmart.storage.folders import absolute, exists, read_note, replacement, write_note
 from hoopmart.storage.scratch import new_folder
 
+# What Spark writes in a folder name for a null partition value.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+# Folder names do not show a partition column's type, so it is noted among the table's files.
+_LAYOUT_NOTE = "_layout"
+
 
 class Warehouse:
     """Stores each table as ``<folder>/<name>.parquet`` and registers it in ``database``."""
@@ -52,16 +62,41 @@ class Warehouse:
             raise ValueError(f"A table name is lower-case letters, digits and _, not {name!r}")
         return f"{self.folder}/{name}.parquet"
 
-    def replace(self, name: str, rows: DataFrame) -> DataFrame:
+    def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make ``rows`` the whole content of a table, and return the stored table.
 
-        The catalog lists the table again only when all its files are written.
+        The rows are written beside the table, which may be their input, and take its place once
+        they are complete. So a load that fails leaves the earlier table registered and whole.
         """
-        require_not_read_by(rows, self.location(name))
-        rows.write.saveAsTable(
-            self.qualified(name), format="parquet", mode="overwrite", path=self.location(name)
-        )
-        return self[name]
+        with replacement(self.spark, self.location(name)) as incoming:
+            rows.write.partitionBy(*partition_by).parquet(incoming)
+            if partition_by:
+                layout = json.dumps([rows.schema.jsonValue(), list(partition_by)])
+                write_note(self.spark, f"{incoming}/{_LAYOUT_NOTE}", layout)
+        return self._declare(name, rows.schema, partition_by)
+
+    def merge(self, name: str, rows: DataFrame, touched: DataFrame) -> DataFrame:
+        """Put ``rows`` in place of the stored rows that equal a row of ``touched`` in its columns.
+
+        Of a table partitioned by one whole number, only the partitions that change are rewritten.
+        Repeating a merge, also one that was stopped, gives the same table.
+        """
+        stored = self[name]
+        kept = join_on_keys(stored, touched, touched.columns, "left_anti")
+        columns = self.spark.catalog.listColumns(self.qualified(name))
+        partition_by = [column.name for column in columns if column.isPartition]
+        if [column.dataType for column in columns if column.isPartition] != ["bigint"]:
+            return self.replace(name, kept.unionByName(rows), partition_by)
+
+        (column,) = partition_by
+        changing = join_on_keys(stored, touched, touched.columns, "left_semi").unionByName(rows)
+        value = F.coalesce(F.col(column).cast("string"), F.lit(_NULL_PARTITION))
+        values = [row[0] for row in changing.select(value).distinct().collect()]
+        folders = [f"{column}={text}" for text in values]
+        with replacement(self.spark, self.location(name), folders) as incoming:
+            content = kept.where(value.isin(values)).unionByName(rows)
+            content.write.partitionBy(column).parquet(incoming)
+        return self._declare(name, stored.schema, partition_by)
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
         """Replace several tables side by side. None of them may read another."""
@@ -72,6 +107,15 @@ class Warehouse:
         self.replace_all({name: accepted, quarantine_of(name): rejected})
         return self[name]
 
+    def reopen(self, name: str) -> None:
+        """Enter a table that an earlier process stored in this catalog, unless it is there."""
+        note = f"{self.location(name)}/{_LAYOUT_NOTE}"
+        if name in self or not exists(self.spark, note):
+            self.register(name, self.location(name))
+        else:
+            schema, partition_by = json.loads(read_note(self.spark, note))
+            self._declare(name, StructType.fromJson(schema), partition_by)
+
     def register(self, name: str, location: str) -> bool:
         """Point a new table at existing Parquet files. False, with no change, if it exists."""
         if name in self:
@@ -85,6 +129,18 @@ class Warehouse:
                 raise
         return True
 
+    def _declare(self, name: str, schema: StructType, partition_by: Sequence[str]) -> DataFrame:
+        """Enter a table in the catalog anew, as its columns or partitions may have changed."""
+        table = self.qualified(name)
+        listed = ", ".join(map(_quoted, partition_by))
+        partitions = f"PARTITIONED BY ({listed})" if listed else ""
+        definition = f"{table} ({schema.toNullable().toDDL()}) USING parquet {partitions}"
+        self.spark.sql(f"DROP TABLE IF EXISTS {table}")
+        self.spark.sql(f"CREATE TABLE {definition} LOCATION :at", args={"at": self.location(name)})
+        if partition_by:
+            self.spark.catalog.recoverPartitions(table)
+        return self[name]
+
 
 def quarantine_of(name: str) -> str:
     """The name of the table that holds the rows kept out of table ``name``."""

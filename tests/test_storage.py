@@ -4,10 +4,11 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from hoopmart.schemas import BIGINT, STRING, table
-from hoopmart.storage import commits, scratch
+from hoopmart.storage import commits, folders, scratch
 from hoopmart.storage.commits import AppendTable, KeyedTable
 from hoopmart.storage.partitions import PartitionedTable
 from hoopmart.storage.warehouse import Warehouse
@@ -28,14 +29,45 @@ def test_a_replaced_table_is_external_and_holds_only_the_new_rows(spark, warehou
     assert_rows(spark.read.parquet(f"{warehouse.folder}/notes.parquet"), [(2, "b")])
 
 
-def test_a_table_is_never_replaced_by_rows_read_from_it(spark, tmp_path):
+def test_a_table_can_be_replaced_by_rows_read_from_it(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path / "a folder"), "own_input")
+    stored = warehouse.replace("notes", notes(spark, (1, "a")))
+    assert_rows(warehouse.replace("notes", stored.union(stored)), [(1, "a")] * 2)
+
+
+def test_a_write_that_fails_leaves_the_earlier_table_and_no_files(spark, warehouse):
+    warehouse.replace("notes", notes(spark, (1, "a")))
+    before = files_under(warehouse.folder)
+    failing = spark.range(9, numPartitions=1).selectExpr("if(id < 8, id, raise_error('x')) AS n")
+    with pytest.raises(PySparkException):
+        warehouse.replace("notes", failing)
+    assert_rows(warehouse["notes"], [(1, "a")])
+    assert files_under(warehouse.folder) == before
+
+
+def test_a_swap_that_fails_halfway_is_undone(spark, warehouse, monkeypatch):
+    def refuse_new_files(spark, source, target, move=folders._move):
+        if folders.INCOMING in source:
+            raise OSError
+        move(spark, source, target)
+
     warehouse.replace("notes", notes(spark, (1, "a")))
-    with pytest.raises(ValueError, match="read from it"):
-        warehouse.replace("notes", spark.read.parquet(warehouse.location("notes")))
+    monkeypatch.setattr(folders, "_move", refuse_new_files)
+    with pytest.raises(OSError):
+        warehouse.replace("notes", notes(spark, (2, "b")))
     assert_rows(warehouse["notes"], [(1, "a")])
 
 
+def test_a_merge_rewrites_only_the_partitions_that_change(spark, warehouse):
+    warehouse.replace("notes", notes(spark, (1, "a"), (1, "b"), (2, "c"), (None, "d")), ["id"])
+    untouched = files_under(f"{warehouse.location('notes')}/id=2")
+    touched = frame(spark, "note string", [("a",), ("d",)])
+    for _ in range(2):
+        merged = warehouse.merge("notes", notes(spark, (3, "a")), touched)
+        assert_rows(merged.select("id", "note"), [(3, "a"), (1, "b"), (2, "c")])
+    assert files_under(f"{warehouse.location('notes')}/id=2") == untouched
+
+
 @pytest.mark.parametrize("name", ["", "../outside", "a/b", "Upper"])
 def test_a_table_name_cannot_lead_out_of_the_warehouse(spark, warehouse, name):
     with pytest.raises(ValueError, match="table name"):
@@ -64,6 +96,29 @@ def test_a_replayed_append_adds_nothing(spark, tmp_path):
     assert_rows(log.read(1), [(1, "a")])
 
 
+def test_appends_are_folded_so_that_a_read_opens_few_folders(spark, tmp_path):
+    log = AppendTable(spark, str(tmp_path), NOTES, max_batches=2)
+    for version in range(7):
+        log.append(notes(spark, (version, "a")), version)
+    reopened = AppendTable(spark, str(tmp_path), NOTES)
+    assert_rows(reopened.read(), [(version, "a") for version in range(7)])
+    assert len({Path(file).parent for file in reopened.read().inputFiles()}) <= 2
+    assert_rows(reopened.read(4), [(4, "a")])
+
+
+def test_a_lookup_opens_only_its_own_buckets_even_after_their_number_grew(spark, tmp_path):
+    def bucketed(buckets):
+        return KeyedTable(spark, str(tmp_path), NOTES, ["id"], "id", buckets)
+
+    bucketed(4).create(spark.range(100).withColumn("note", F.lit("old")))
+    bucketed(8).merge(spark.range(50, 100).withColumn("note", F.lit("new")))
+    assert len(bucketed(8).read().inputFiles()) == 12
+    for row in [(7, "old"), (70, "new")]:
+        found = bucketed(8).read(matching=notes(spark, row).select("id"))
+        assert_rows(found, [row])
+        assert len(found.inputFiles()) == 2
+
+
 def test_a_merge_replaces_inserts_and_deletes_whole_keys(spark, tmp_path):
     target = KeyedTable(spark, str(tmp_path), NOTES, ["id"])
     first = [(1, "a"), (1, "a"), (2, "b"), (3, "c"), (3, "c"), (None, "d")]
@@ -88,7 +143,7 @@ def test_a_merge_that_stops_before_its_commit_leaves_the_old_table(spark, tmp_pa
     target = KeyedTable(spark, str(tmp_path), NOTES, ["id"])
     target.create(notes(spark, (1, "old"), (2, "old")))
     with monkeypatch.context() as patched, pytest.raises(InterruptedError):
-        patched.setattr(commits, "write_marker", stop)
+        patched.setattr(commits, "write_note", stop)
         target.merge(notes(spark, (1, "lost"), (3, "lost")))
     assert_rows(target.read(), [(1, "old"), (2, "old")])
 
