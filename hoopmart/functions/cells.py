@@ -16,21 +16,23 @@ _PARSERS = {
     "string": lambda text: text,
 }
 
-_FITS = {
-    "bigint": lambda text: matches_whole(text, INTEGER) & text.try_cast("bigint").isNotNull(),
-    "double": lambda text: matches_whole(text, NUMBER),
-    "boolean": lambda text: matches_whole(text, "(?i)true|false"),
-}
-
 
 def parse_cell(text: Column, type_name: str) -> Column:
     """The cell as a value of the named SQL type, or null if it is unfit for that type."""
     return _PARSERS[type_name](text)
 
 
-def narrowest_type(text: Column, candidates: Sequence[str]) -> Column:
-    """An aggregate: the first candidate type that fits every non-null cell, else ``string``."""
+def narrowest_type(text: Column, candidates: Sequence[str], number: str = NUMBER) -> Column:
+    """An aggregate: the first candidate type that fits every non-null cell, else ``string``.
+
+    ``number`` is the pattern of the cells that count as a double.
+    """
+    fits = {
+        "bigint": matches_whole(text, INTEGER) & text.try_cast("bigint").isNotNull(),
+        "double": matches_whole(text, number),
+        "boolean": matches_whole(text, "(?i)true|false"),
+    }
     verdicts = [
-        F.when(F.bool_and(F.when(text.isNotNull(), _FITS[name](text))), name) for name in candidates
+        F.when(F.bool_and(F.when(text.isNotNull(), fits[name])), name) for name in candidates
     ]
     return F.coalesce(*verdicts, F.lit("string"))

@@ -19,14 +19,34 @@ def nan_to_null(number: Column) -> Column:
 
 
 def parse_bigint(text: Column) -> Column:
-    """A whole number such as ``12`` or ``12.0``; null for anything else or beyond 64 bits."""
-    whole = matches_whole(text, rf"\s*+{INTEGER}(?:\.0*+)?\s*+")
-    return F.when(whole, F.substring_index(text, ".", 1).try_cast("bigint"))
+    """A whole number such as ``12``, ``12.0`` or ``1.2e1``; null for others and beyond 64 bits."""
+    plain = matches_whole(text, rf"\s*+{INTEGER}(?:\.0*+)?\s*+")
+    with_exponent = matches_whole(text, rf"\s*+{DECIMAL}[eE]{INTEGER}\s*+")
+    return F.when(plain, F.substring_index(text, ".", 1).try_cast("bigint")).when(
+        with_exponent, _whole_with_exponent(text)
+    )
+
+
+def _whole_with_exponent(text: Column) -> Column:
+    """A bigint has at most 19 significant digits, and a decimal holds that many exactly."""
+    significant = F.btrim(F.regexp_replace(text, "[eE].*|[^0-9]", ""), F.lit("0"))
+    in_reach = (F.length(significant) <= 19) & F.abs(text.try_cast("double")).between(0.5, 1e19)
+    exact = F.when(in_reach, text.try_cast("decimal(38, 19)"))
+    return F.when(significant == "", 0).when(exact % 1 == 0, exact.try_cast("bigint"))
 
 
 def parse_double(text: Column) -> Column:
-    """A number such as ``-3``, ``.475`` or ``1e3``; null for anything else, ``NaN`` included."""
-    return F.when(matches_whole(text, rf"\s*+{NUMBER}\s*+"), text.try_cast("double"))
+    """A finite number such as ``-3``, ``.475`` or ``1e3``; null for anything else."""
+    number = text.try_cast("double")
+    is_finite = F.abs(number) < float("inf")
+    return F.when(matches_whole(text, rf"\s*+{NUMBER}\s*+") & is_finite, number)
+
+
+def plain_text(number: Column) -> Column:
+    """A double as text without an exponent: ``0.0005`` where Spark would write ``5.0E-4``."""
+    text = number.cast("string")
+    in_full = F.call_function("format_number", number, F.lit("0.0" + "#" * 339))
+    return F.when(text.contains("E"), in_full).otherwise(text)
 
 
 def ratio(dividend: Column, divisor: Column) -> Column:

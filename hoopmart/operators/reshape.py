@@ -10,6 +10,7 @@ from hoopmart.errors import require_no_rows
 from hoopmart.operators.joins import join_on_keys
 from hoopmart.operators.versions import Screened
 from hoopmart.schemas import AWAY, HOME
+from hoopmart.storage.scratch import stage
 
 # A matchup reads "AAA vs. BBB" in the home team's row and "AAA @ BBB" in the away team's.
 HOME_MARK = "vs."
@@ -27,8 +28,21 @@ def pivot_sides(team_rows: DataFrame, keys: Sequence[str] = ("game_id",)) -> Scr
 
     Equal rows count once, and a side without a row is all null. Rows without a ``game_id`` are
     rejected, and so are all rows of a game that has a null matchup or two different rows for one
-    side. A side's least and greatest row tell the latter, so no game's rows are ever gathered.
+    side. The rows and the games are staged, so that both results share one aggregation.
     """
+    team_rows = stage(team_rows)
+    games = stage(_by_game(team_rows, keys))
+    faulty_games = games.where(F.col("reason").isNotNull()).select(*keys, "reason")
+    return Screened(_accepted(games), join_on_keys(team_rows, faulty_games, keys).distinct())
+
+
+def paired_games(team_rows: DataFrame) -> DataFrame:
+    """The games that ``pivot_sides`` accepts, for callers that have no use for the rest."""
+    return _accepted(_by_game(team_rows, ["game_id"]))
+
+
+def _by_game(team_rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A side's least and greatest row tell whether it has several, so no rows are gathered."""
     names = [name for name in team_rows.columns if name not in keys]
     side, values = tag_side(F.col("matchup")), F.struct(*names)
     away, home = F.when(side == AWAY, values), F.when(side == HOME, values)
@@ -37,17 +51,18 @@ def pivot_sides(team_rows: DataFrame, keys: Sequence[str] = ("game_id",)) -> Scr
         .when(F.bool_or(side.isNull()), "null_matchup")
         .when((F.min(away) != F.max(away)) | (F.min(home) != F.max(home)), "side_repeated")
     )
-    games = team_rows.groupBy(*keys).agg(
-        F.max(away).alias(AWAY), F.max(home).alias(HOME), reason.alias("reason")
-    )
     wide = [f"{suffix}.`{name}` AS `{name}_{suffix}`" for name in names for suffix in (AWAY, HOME)]
-    faulty_games = games.where(F.col("reason").isNotNull()).select(*keys, "reason")
-    return Screened(
-        accepted=games.where(F.col("reason").isNull()).selectExpr(*keys, *wide),
-        rejected=join_on_keys(team_rows, faulty_games, keys).distinct(),
+    return (
+        team_rows.groupBy(*keys)
+        .agg(F.max(away).alias(AWAY), F.max(home).alias(HOME), reason.alias("reason"))
+        .selectExpr(*keys, *wide, "reason")
     )
 
 
+def _accepted(games: DataFrame) -> DataFrame:
+    return games.where(F.col("reason").isNull()).drop("reason")
+
+
 def require_all_paired(games: Screened) -> None:
     """Raise a ``DataError`` if ``pivot_sides`` rejected a game. Rows without an id are no game."""
     rejected = games.rejected.where(F.col("reason") != BAD_GAME_ID)

@@ -10,15 +10,16 @@ from pyspark.sql import functions as F
 from hoopmart.operators.reshape import pivot_sides
 from hoopmart.schemas import BIGINT, GAMES, STRING, columns_of, table
 from hoopmart.session import run_together
-from hoopmart.sources.responses import GAME_LOG_FEED, decode, latest_responses, unreadable_responses
+from hoopmart.sources.responses import GAME_LOG_FEED, decode, latest_readable, parse, unreadable
 from hoopmart.sources.tables import Tables
 from hoopmart.storage.commits import KeyedTable
 from hoopmart.storage.partitions import PartitionedTable
-from hoopmart.storage.scratch import stage
+from hoopmart.storage.scratch import stage, temporary_stages
 from hoopmart.storage.warehouse import Warehouse, quarantine_of
 
 GAMES_TABLE = "season_games"
 UNREADABLE_TABLE = "season_games_unreadable"
+TABLES = (GAMES_TABLE, UNREADABLE_TABLE, quarantine_of(GAMES_TABLE))
 
 _PART = ["season", "season_type"]
 _GAMES = table(season=STRING, season_type=STRING, **columns_of(GAMES))
@@ -50,17 +51,18 @@ def backfill_games(landing: Tables, warehouse: Warehouse, *, parts_per_step: int
     return PartitionedTable(warehouse, GAMES_TABLE, _GAMES, _PART).read().fillna("", _PART)
 
 
+@temporary_stages()
 def _load(responses: DataFrame, parts: Sequence[Row], warehouse: Warehouse) -> None:
-    def store(name: str, rows: DataFrame) -> DataFrame:
+    def store(name: str, rows: DataFrame) -> None:
         target = PartitionedTable(warehouse, name, rows.schema, _PART)
         target.replace(rows, [{column: part[column] for column in _PART} for part in parts])
-        return target.read()
 
-    unreadable = store(UNREADABLE_TABLE, unreadable_responses(responses))
-    current = latest_responses(responses, GAME_LOG_FEED.request_keys, unreadable)
-    games = pivot_sides(stage(decode(current, GAME_LOG_FEED, keep=_PART)), [*_PART, "game_id"])
+    parsed = stage(parse(responses))
+    current = latest_readable(parsed, GAME_LOG_FEED.request_keys)
+    games = pivot_sides(decode(current, GAME_LOG_FEED, keep=_PART), [*_PART, "game_id"])
     run_together(
         warehouse.spark,
+        partial(store, UNREADABLE_TABLE, unreadable(parsed, GAME_LOG_FEED)),
         partial(store, GAMES_TABLE, games.accepted),
         partial(store, quarantine_of(GAMES_TABLE), games.rejected),
     )

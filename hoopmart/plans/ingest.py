@@ -8,22 +8,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hoopmart.errors import require_no_rows
-from hoopmart.operators.joins import join_on_keys
+from hoopmart.operators.joins import flag_matches, join_on_keys
 from hoopmart.operators.reshape import pivot_sides, require_all_paired
 from hoopmart.schemas import PLAYERS, TEAMS
-from hoopmart.sources import season_pages
+from hoopmart.sources import responses, season_pages
 from hoopmart.sources.box_scores import first_game_ids, game_requests
 from hoopmart.sources.files import read_json_records
 from hoopmart.sources.game_log import DEFAULT_SEASON, DEFAULT_SEASON_TYPE, read_game_log
-from hoopmart.sources.responses import BOX_SCORE_FEED, decode, latest_fetches, pick, quarantine
+from hoopmart.sources.responses import BOX_SCORE_FEED, FEEDS
 from hoopmart.sources.tables import Tables
-from hoopmart.storage.scratch import stage
-from hoopmart.storage.warehouse import Warehouse
+from hoopmart.storage.scratch import stage, temporary_stages
+from hoopmart.storage.warehouse import Warehouse, quarantine_of
 
 SEASON_TOTALS_TABLE = "seasons_stats_tab"
 MISSING_BOX_SCORES_TABLE = "games_without_box_score"
 
+# Every table that the ingests write besides the warehouse's sources.
+SIDE_TABLES = (
+    SEASON_TOTALS_TABLE,
+    f"{SEASON_TOTALS_TABLE}_problems",
+    MISSING_BOX_SCORES_TABLE,
+    quarantine_of("games"),
+    *[quarantine_of(feed.landing_table) for feed in FEEDS],
+)
 
+
+@temporary_stages()
 def ingest_games(
     landing: Tables,
     warehouse: Warehouse,
@@ -38,12 +48,13 @@ def ingest_games(
     ``strict``, a game that cannot be paired raises a ``DataError`` instead.
     """
     rows = read_game_log(landing["game_log_responses"], warehouse, season, season_type)
-    games = pivot_sides(stage(rows))
+    games = pivot_sides(rows)
     if strict:
         require_all_paired(games)
     return warehouse.publish("games", *games)
 
 
+@temporary_stages()
 def ingest_box_scores(
     landing: Tables,
     warehouse: Warehouse,
@@ -60,17 +71,32 @@ def ingest_box_scores(
     """
     games = ingest_games(landing, warehouse, season, season_type, strict=strict)
     wanted = game_requests(games) if max_games is None else first_game_ids(games, max_games)
-    responses = landing["box_score_responses"]
-    fetches = responses.drop("payload").withColumnRenamed("game_id", "request_id")
-    fetches = join_on_keys(fetches, wanted, ["request_id"], "left_semi")
-    unreadable = quarantine(pick(responses, fetches), BOX_SCORE_FEED, warehouse)
-    current = latest_fetches(fetches, ["request_id"], unreadable)
-    lines = decode(pick(responses, current), BOX_SCORE_FEED)
+    parsed = stage(responses.parse(_fetches_of(wanted, landing["box_score_responses"])))
+    current = responses.latest_fetches(parsed.where("readable"), ["request_id"])
+    # A game's last fetch is current if it is readable. Only the earlier ones need a join.
+    stand_ins = responses.pick(parsed.where("readable AND NOT is_last"), current)
+    lines = responses.decode(parsed.where("is_last").unionByName(stand_ins), BOX_SCORE_FEED)
     missing = wanted.join(current, "request_id", "left_anti").select("game_id", "request_id")
-    warehouse.replace_all({"players_fact": lines, MISSING_BOX_SCORES_TABLE: missing})
+    unreadable = responses.unreadable(parsed, BOX_SCORE_FEED)
+    warehouse.replace_all(
+        {
+            "players_fact": lines,
+            MISSING_BOX_SCORES_TABLE: missing,
+            quarantine_of(BOX_SCORE_FEED.landing_table): unreadable,
+        }
+    )
     return warehouse["players_fact"]
 
 
+def _fetches_of(wanted: DataFrame, landed: DataFrame) -> DataFrame:
+    """The responses to the wanted requests, marked ``is_last``. Payloads move once, by their id."""
+    fetches = landed.select(F.col("game_id").alias("request_id"), *responses.FETCH_ORDER)
+    fetches = join_on_keys(fetches, wanted, ["request_id"], "left_semi")
+    last = responses.latest_fetches(fetches, ["request_id"])
+    marked = flag_matches(fetches.drop("fetched_at"), last, ["response_id"], "is_last")
+    return landed.join(marked, "response_id")
+
+
 def ingest_master_lists(
     teams_path: str, players_path: str, warehouse: Warehouse, *, multi_line: bool = False
 ) -> None:
@@ -84,6 +110,7 @@ def ingest_master_lists(
     )
 
 
+@temporary_stages()
 def ingest_season_totals(
     landing: Tables,
     warehouse: Warehouse,

@@ -1,15 +1,16 @@
 """Audits of the feeds: changes to their headers, corrections to their figures, and delays."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hoopmart.functions.dates import utc_date
 from hoopmart.functions.ids import season_from_code
+from hoopmart.functions.numbers import plain_text
 from hoopmart.models.star import TEAM_GAME
 from hoopmart.operators.joins import join_before_grouping, join_on_keys
 from hoopmart.operators.reshape import stack_sides, unfold
 from hoopmart.operators.sequences import last_values, with_running
-from hoopmart.schemas import SIDE
+from hoopmart.schemas import DOUBLE, SIDE
 from hoopmart.sources.game_log import DELIVERY_ORDER, typed_deliveries
 from hoopmart.sources.responses import (
     BOX_SCORE_FEED,
@@ -17,10 +18,10 @@ from hoopmart.sources.responses import (
     Feed,
     decode_numbered,
     is_first_row,
+    parse,
     pick,
     with_result_set,
 )
-from hoopmart.sources.tables import without_nan
 from hoopmart.storage.scratch import stage
 
 COMPARED_FIGURES = ("pts", "reb", "ast")
@@ -58,7 +59,7 @@ def box_score_corrections(responses: DataFrame) -> DataFrame:
     refetched_games = responses.groupBy("game_id").count().where(F.col("count") > 1)
     refetched = pick(responses, join_on_keys(responses, refetched_games, ["game_id"], "left_semi"))
     feed = BOX_SCORE_FEED.only("player_id", *COMPARED_FIGURES)
-    lines = stage(decode_numbered(refetched, feed, keep=["game_id", *FETCH_ORDER]))
+    lines = stage(decode_numbered(parse(refetched), feed, keep=["game_id", *FETCH_ORDER]))
     fetches = lines.where(is_first_row()).select("game_id", *FETCH_ORDER)
     compared = (
         lines.dropna(subset=["player_id"])
@@ -81,23 +82,30 @@ def box_score_corrections(responses: DataFrame) -> DataFrame:
 
 
 def game_corrections(stored_games: DataFrame, new_games: DataFrame) -> DataFrame:
-    """Each stored value that merging ``new_games`` would change, with both values as text."""
+    """Each stored value that merging ``new_games`` would change, with both values as text.
+
+    Numbers have no exponent. A stored NaN is ``NaN``, and differs from null.
+    """
 
     def sides(games: DataFrame, role: str) -> DataFrame:
-        rows = without_nan(stack_sides(games, SIDE.names))
+        rows = stack_sides(games, SIDE.names)
         return rows.select("game_id", "home_away", F.struct(*SIDE.names).alias(role))
 
+    def as_text(role: str, name: str) -> Column:
+        value = F.col(role)[name]
+        text = plain_text(value) if SIDE[name].dataType == DOUBLE else value.cast("string")
+        return text.alias(f"{role}_value")
+
     values = [
-        f"struct('{name}' AS column_name, string(old.{name}) AS old, string(new.{name}) AS new)"
+        F.struct(F.lit(name).alias("column_name"), *[as_text(role, name) for role in _ROLES])
         for name in SIDE.names
     ]
     old, new = sides(stored_games, "old"), sides(new_games, "new")
     return (
         join_before_grouping(old, new, ["game_id", "home_away"])
         .where("old != new")
-        .selectExpr("game_id", "home_away", f"inline(array({', '.join(values)}))")
-        .where("old IS DISTINCT FROM new")
-        .withColumnsRenamed({role: f"{role}_value" for role in _ROLES})
+        .select("game_id", "home_away", F.inline(F.array(*values)))
+        .where("old_value IS DISTINCT FROM new_value")
         .distinct()
     )
 

@@ -5,11 +5,13 @@ from pyspark.sql import functions as F
 
 from hoopmart.functions.dates import date_from_millis
 from hoopmart.functions.ids import normalize_game_id
-from hoopmart.operators.reshape import BAD_GAME_ID, pivot_sides
+from hoopmart.operators.joins import join_on_keys
+from hoopmart.operators.reshape import BAD_GAME_ID, paired_games, pivot_sides
 from hoopmart.operators.versions import Screened, latest_per_key
 from hoopmart.schemas import TEAM_GAMES
 from hoopmart.sources.responses import GAME_LOG_FEED, current_responses, decode
 from hoopmart.sources.tables import without_nan
+from hoopmart.storage.scratch import stage
 from hoopmart.storage.warehouse import Warehouse
 
 # The request that is loaded unless another is named.
@@ -38,6 +40,26 @@ def read_game_log(
     return decode(current_responses(wanted, GAME_LOG_FEED, warehouse), GAME_LOG_FEED)
 
 
+def team_leagues(responses: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Each team's ``games`` and first and last date in every league whose current logs list it.
+
+    ``leagues`` is the number of those leagues. Unreadable responses are quarantined.
+    """
+    feed = GAME_LOG_FEED.only("game_id", "team_id", "game_date")
+    listings = stage(
+        decode(current_responses(responses, feed, warehouse), feed, keep=["league"])
+        .dropna(subset=["team_id"])
+        .groupBy("team_id", "league")
+        .agg(
+            F.count_distinct("game_id").alias("games"),
+            F.min("game_date").alias("first_date"),
+            F.max("game_date").alias("last_date"),
+        )
+    )
+    leagues = listings.groupBy("team_id").agg(F.count("*").alias("leagues"))
+    return join_on_keys(listings, leagues, ["team_id"])
+
+
 def typed_deliveries(game_log: DataFrame) -> DataFrame:
     """Deliveries with a valid game id: the id in its stored form, a date, and null for NaN."""
     typed = without_nan(game_log).withColumns(
@@ -51,8 +73,7 @@ def typed_deliveries(game_log: DataFrame) -> DataFrame:
 
 def delivered_games(game_log: DataFrame) -> Screened:
     """One wide row per game, paired from each team's latest delivery."""
-    current = latest_per_key(typed_deliveries(game_log), ["game_id", "team_id"], DELIVERY_ORDER)
-    games = pivot_sides(current.select(*TEAM_GAMES.names))
+    games = pivot_sides(_latest_deliveries(game_log))
     bad_ids = (
         game_log.where(normalize_game_id(F.col("game_id")).isNull())
         .withColumn("game_date", date_from_millis(F.col("game_date")))
@@ -64,4 +85,9 @@ def delivered_games(game_log: DataFrame) -> Screened:
 
 def complete_games(game_log: DataFrame) -> DataFrame:
     """The delivered games that have both sides."""
-    return delivered_games(game_log).accepted.dropna(subset=["matchup_ag", "matchup_hg"])
+    return paired_games(_latest_deliveries(game_log)).dropna(subset=["matchup_ag", "matchup_hg"])
+
+
+def _latest_deliveries(game_log: DataFrame) -> DataFrame:
+    latest = latest_per_key(typed_deliveries(game_log), ["game_id", "team_id"], DELIVERY_ORDER)
+    return latest.select(*TEAM_GAMES.names)

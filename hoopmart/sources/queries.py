@@ -8,7 +8,7 @@ from hoopmart.operators.reshape import require_all_paired
 from hoopmart.schemas import GAME_LOG, PLAYERS_FACT
 from hoopmart.sources import box_scores, files, game_log, lookups, season_pages
 from hoopmart.sources.tables import InputFolder
-from hoopmart.storage.scratch import new_folder
+from hoopmart.storage.scratch import new_folder, temporary_stages
 from hoopmart.storage.warehouse import Warehouse
 
 
@@ -24,6 +24,15 @@ def read_box_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return box_scores.read_box_scores(responses, Warehouse.scratch(spark))
 
 
+@temporary_stages()
+def team_leagues(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The leagues whose landed game logs list each team, as a stored table."""
+    inputs, warehouse = InputFolder(spark, data_dir), Warehouse.scratch(spark)
+    listings = game_log.team_leagues(inputs["game_log_responses"], warehouse)
+    return warehouse.replace("team_leagues", listings)
+
+
+@temporary_stages()
 def pivot_game_sides(spark: SparkSession, data_dir: str, *, strict: bool = False) -> DataFrame:
     """Delivered home and away rows paired into games. ``strict`` fails on a rejected game."""
     games = game_log.delivered_games(InputFolder(spark, data_dir)["game_log"])
@@ -57,7 +66,7 @@ def extract_html_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extract_html_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The totals table of every landed page as typed rows, with all the columns that occur."""
+    """The totals table of every landed page as typed rows, with any further cells in a map."""
     return season_pages.html_rows(InputFolder(spark, data_dir)["season_pages"])
 
 

@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 from hoopmart import schemas
 from hoopmart.functions.ids import normalize_game_id
 from hoopmart.operators.grids import grid_rows
-from hoopmart.operators.sizing import PARSE_TASK_BYTES, spread
+from hoopmart.storage.scratch import stage
 from hoopmart.storage.warehouse import Warehouse, quarantine_of
 
 FETCH_ORDER = ["fetched_at", "response_id"]
@@ -23,6 +23,15 @@ FETCH_ORDER = ["fetched_at", "response_id"]
 _JSON_OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "misfit"}
 _RESULT_SET = "struct<headers: array<string>, rowSet: array<string>>"
 
+# The key of the envelope and of its end mark. No payload has it.
+_SEAL = "seal_5b0e7c1d9f2a4e63"
+
+# From the end of the last match: JSON text, then a number that is a value and no plain integer.
+_UP_TO_FRACTION = (
+    r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+"|(?!-0)-?[0-9]++(?![.eE])|-(?![0-9]))*+)'
+    r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)(?!\s*+:)"
+)
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -53,82 +62,92 @@ BOX_SCORE_FEED = Feed("box_score", ("game_id",), schemas.PLAYERS_FACT, schemas.B
 FEEDS = (GAME_LOG_FEED, BOX_SCORE_FEED)
 
 
-def with_result_set(responses: DataFrame) -> DataFrame:
+def with_result_set(responses: DataFrame, payload: Column | str = "payload") -> DataFrame:
     """Add whether a response is ``readable``, its ``headers``, and its ``row_texts`` still as JSON.
 
     If some result set has another shape, the first is cut out and parsed alone. One-element
     generators keep Spark from copying the parse into every filter and column that uses it.
     """
-    parsed = _parse_payload(_RESULT_SET)
-    first_text = _first_set(_parse_payload("string"))
-    first_set = F.when(F.col("parsed.misfit").isNull(), _first_set(F.col("parsed"))).otherwise(
-        F.from_json(first_text, _RESULT_SET)
-    )
+    sealed = F.col(f"parsed.{_SEAL}")
+    is_whole = (F.size(sealed) == 2) & F.get(sealed, 1)[_SEAL]
+    other_shape = F.from_json(_whole_json(payload), "resultSets array<string>")
+    first_set = F.when(
+        F.col("parsed.misfit").isNull(), F.when(is_whole, _first_set(F.get(sealed, 0)))
+    ).otherwise(F.from_json(_first_set(other_shape), _RESULT_SET))
+    parsed = _in_envelope(payload, f"struct<resultSets: array<{_RESULT_SET}>, {_SEAL}: boolean>")
     return (
-        spread(responses, "response_id", PARSE_TASK_BYTES)
-        .withColumn("parsed", F.explode(F.array(parsed)))
+        responses.withColumn("parsed", F.explode(F.array(parsed)))
         .select(*responses.columns, F.inline(F.array(first_set)).alias("headers", "row_texts"))
         .withColumn("readable", F.col("headers").isNotNull() & F.col("row_texts").isNotNull())
     )
 
 
-def unreadable_responses(responses: DataFrame) -> DataFrame:
-    """The responses that hold no table, each with a ``reason``."""
+def parse(responses: DataFrame) -> DataFrame:
+    """As ``with_result_set``, with every cell's own text. Only unreadable payloads are kept.
+
+    Spark's reader would turn ``1.50`` into ``1.5``, so such numbers are put in quotes first.
+    """
+    parsed = with_result_set(responses, F.regexp_replace("payload", _UP_TO_FRACTION, '$1"$2"'))
+    return parsed.withColumn("payload", F.when(~F.col("readable"), F.col("payload")))
+
+
+def unreadable(parsed: DataFrame, feed: Feed) -> DataFrame:
+    """The responses that hold no table, as they landed and with a ``reason``."""
     reason = (
         F.when(F.coalesce(F.trim("payload"), F.lit("")) == "", "empty_payload")
-        .when(_parse_payload("string")["complete"].isNull(), "broken_json")
+        .when(~_is_whole(_values("payload")), "broken_json")
         .otherwise("no_result_set")
     )
-    failed = with_result_set(responses).where(~F.col("readable"))
-    return failed.select(*responses.columns, reason.alias("reason"))
+    landed = schemas.INPUT_TABLES[feed.landing_table].names
+    return parsed.where(~F.col("readable")).select(*landed, reason.alias("reason"))
 
 
-def latest_fetches(responses: DataFrame, keys: Sequence[str], unreadable: DataFrame) -> DataFrame:
-    """Each request's ``keys`` and the ``response_id`` of its latest fetch not in ``unreadable``."""
-    return (
-        responses.join(unreadable.select("response_id"), "response_id", "left_anti")
-        .groupBy(*keys)
-        .agg(F.max(F.struct(*FETCH_ORDER))["response_id"].alias("response_id"))
-    )
+def latest_fetches(responses: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each request's ``keys`` and the ``response_id`` of its latest fetch."""
+    latest = F.max(F.struct(*FETCH_ORDER))["response_id"]
+    return responses.groupBy(*keys).agg(latest.alias("response_id"))
 
 
 def pick(responses: DataFrame, chosen: DataFrame) -> DataFrame:
     """The responses whose ``response_id`` is in ``chosen``.
 
-    Choose on the narrow columns and then pick. Payloads thus move at most once, and by their unique
-    id, so those of a request that was fetched very often never gather in one task.
+    Choose on the narrow columns and then pick. The wide ones thus move by their unique id, so those
+    of a request that was fetched very often never gather in one task.
     """
     return responses.join(chosen.select("response_id"), "response_id", "left_semi")
 
 
-def latest_responses(responses: DataFrame, keys: Sequence[str], unreadable: DataFrame) -> DataFrame:
-    """The latest response to each request, leaving out the ``unreadable`` ones."""
-    return pick(responses, latest_fetches(responses, keys, unreadable))
+def latest_readable(parsed: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The latest readable response to each request. ``parsed`` is read twice: stage it."""
+    readable = parsed.where("readable")
+    return pick(readable, latest_fetches(readable, keys))
 
 
-def quarantine(responses: DataFrame, feed: Feed, warehouse: Warehouse) -> DataFrame:
-    """Store the unreadable responses as the feed's quarantine table, and return that table."""
-    return warehouse.replace(quarantine_of(feed.landing_table), unreadable_responses(responses))
+def parse_and_quarantine(responses: DataFrame, feed: Feed, warehouse: Warehouse) -> DataFrame:
+    """Parse each payload once, where it lies, and store the unreadable ones in a quarantine."""
+    parsed = stage(parse(responses))
+    warehouse.replace(quarantine_of(feed.landing_table), unreadable(parsed, feed))
+    return parsed
 
 
 def current_responses(responses: DataFrame, feed: Feed, warehouse: Warehouse) -> DataFrame:
-    """Quarantine the unreadable responses and return the current ones."""
-    return latest_responses(responses, feed.request_keys, quarantine(responses, feed, warehouse))
+    """Quarantine the unreadable responses and return the current ones, parsed."""
+    return latest_readable(parse_and_quarantine(responses, feed, warehouse), feed.request_keys)
 
 
-def decode(responses: DataFrame, feed: Feed, keep: Sequence[str] = ()) -> DataFrame:
+def decode(parsed: DataFrame, feed: Feed, keep: Sequence[str] = ()) -> DataFrame:
     """The typed rows that the readable responses hold, after the response's columns in ``keep``.
 
     Cells are found by header, in any order. An absent cell, a NaN or a value unfit for its column
     gives null. ``game_id`` takes its stored form.
     """
-    return decode_numbered(responses, feed, keep).dropna(subset=["row_no"]).drop("row_no")
+    return decode_numbered(parsed, feed, keep).dropna(subset=["row_no"]).drop("row_no")
 
 
-def decode_numbered(responses: DataFrame, feed: Feed, keep: Sequence[str]) -> DataFrame:
+def decode_numbered(parsed: DataFrame, feed: Feed, keep: Sequence[str]) -> DataFrame:
     """As ``decode``, with a ``row_no`` from 1. A response without rows has one, numbered null."""
     rows = F.transform("row_texts", lambda text: F.from_json(text, "array<string>"))
-    tables = with_result_set(responses).where("readable").withColumn("rows", rows)
+    tables = parsed.where("readable").withColumn("rows", rows)
     typed = grid_rows(tables, feed.schema, feed.headers, keep, keep_empty=True)
     if "game_id" not in feed.schema.names:
         return typed
@@ -140,16 +159,31 @@ def is_first_row() -> Column:
     return F.coalesce("row_no", F.lit(1)) == 1
 
 
-def _parse_payload(result_set_type: str) -> Column:
-    """The payload as ``body``, whether it is ``complete``, and a ``misfit`` if it has another type.
+def _in_envelope(payload: Column | str, value_type: str) -> Column:
+    """The payload parsed as the start of an array, and a ``misfit`` if it has another type.
 
-    The JSON reader ignores text after the first value. So the payload goes into an envelope, whose
-    last field is only reached if the payload ends where it should.
+    The JSON reader ignores text after the first value. Here an end mark follows the payload, and
+    is the second of two elements only if the payload is exactly one value.
     """
-    envelope = F.concat(F.lit('{"body":'), "payload", F.lit(',"complete":true}'))
-    schema = f"body struct<resultSets: array<{result_set_type}>>, complete boolean, misfit string"
-    return F.from_json(envelope, schema, _JSON_OPTIONS)
+    text = F.concat(F.lit(f'{{"{_SEAL}":['), payload, F.lit(f',{{"{_SEAL}":true}}]}}'))
+    return F.from_json(text, f"{_SEAL} array<{value_type}>, misfit string", _JSON_OPTIONS)
+
+
+def _values(payload: Column | str) -> Column:
+    return _in_envelope(payload, "string")[_SEAL]
+
+
+def _is_whole(values: Column) -> Column:
+    return ((F.size(values) == 2) & F.get(values, 1).contains(_SEAL)).eqNullSafe(True)
+
+
+def _whole_json(payload: Column | str) -> Column:
+    """The payload if it is one complete JSON object, else null."""
+    if_whole = F.transform(
+        F.array(_values(payload)), lambda values: F.when(_is_whole(values), F.get(values, 0))
+    )
+    return F.when(F.regexp_like(payload, F.lit(r"\A\s*+\{")), if_whole[0])
 
 
-def _first_set(parsed: Column) -> Column:
-    return F.when(parsed["complete"], F.get(parsed["body"]["resultSets"], 0))
+def _first_set(body: Column) -> Column:
+    return F.get(body["resultSets"], 0)

@@ -59,10 +59,12 @@ def test_instants_fall_on_their_utc_date(spark):
 
 def test_numbers_are_read_only_from_text_that_fits_the_type(spark):
     whole = {"12": 12, "-3": -3, "12.0": 12, "9007199254740993": 9007199254740993}
+    whole |= {"1.2e1": 12, "-100E-2": -1, "0e-999": 0, "9.007199254740993e15": 9007199254740993}
     unfit = dict.fromkeys(["12.5", "9" * 20, "NaN", "true", "", None])
+    unfit |= dict.fromkeys(["1.25e1", "1e19", "1e999", "1e-999999999", "1." + "0" * 30 + "1e1"])
     assert_maps(spark, numbers.parse_bigint, "string", whole | unfit)
     fractions = {".475": 0.475, "-3": -3.0, "1.0E-4": 0.0001}
-    unfit = dict.fromkeys(["NaN", "Infinity", "1d", "—", "", None])
+    unfit = dict.fromkeys(["NaN", "Infinity", "1e999", "1d", "—", "", None])
     assert_maps(spark, numbers.parse_double, "string", fractions | unfit)
 
 

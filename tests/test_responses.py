@@ -3,8 +3,11 @@
 import json
 from datetime import date
 
+import pytest
+
+from hoopmart.errors import DataError
 from hoopmart.quality.feeds import box_score_corrections, schema_drift
-from hoopmart.sources import box_scores, game_log, responses
+from hoopmart.sources import box_scores, game_log, queries, responses
 from hoopmart.sources.responses import BOX_SCORE_FEED, GAME_LOG_FEED
 from tests.compare import assert_rows
 from tests.rows import (
@@ -49,7 +52,12 @@ def test_only_complete_json_with_a_first_table_is_readable(spark):
         ],
     }
     unreadable["broken_json"].append(GOOD.replace('"', "'"))
-    found = responses.unreadable_responses(landed(spark, sum(unreadable.values(), readable)))
+    tails = [',"error":"timeout"', f",{GOOD}", '],"more":[1', ",1", "]}"]
+    unreadable["broken_json"] += [GOOD + tail for tail in tails]
+    unreadable["broken_json"] += [GOOD.replace("7", bad) for bad in ("01.5", "1.", "{1.5: 2}")]
+    unreadable["no_result_set"].append(json.dumps(GOOD))
+    parsed = responses.parse(landed(spark, sum(unreadable.values(), readable)))
+    found = responses.unreadable(parsed, BOX_SCORE_FEED)
     expected = [(text, reason) for reason, texts in unreadable.items() for text in texts]
     assert_rows(found.select("payload", "reason"), expected)
 
@@ -64,7 +72,8 @@ def test_cells_are_found_by_header_and_unfit_ones_are_null(spark):
         None,
         5,
     ]
-    decoded = responses.decode(landed(spark, [payload(headers, rows), GOOD[:-1]]), BOX_SCORE_FEED)
+    parsed = responses.parse(landed(spark, [payload(headers, rows), GOOD[:-1]]))
+    decoded = responses.decode(parsed, BOX_SCORE_FEED)
     assert decoded.schema == BOX_SCORE_FEED.schema
     assert_rows(
         decoded.select("tov", "remark", "team_id", "game_id", "pts"),
@@ -77,6 +86,46 @@ def test_cells_are_found_by_header_and_unfit_ones_are_null(spark):
     )
 
 
+def test_unquoted_numbers_are_typed_from_their_own_text(spark):
+    rows = r"""[7000000001.0, 1.50, 1e999], [9007199254740993.00, -0, "1e999"],
+        [7.000000001e9, "a 1.50 \" 2.0", 2.50], [1.25e1, 1E2, -Infinity], [-3, 0.00010, -0.5]"""
+    text = payload(["TEAM_ID", "COMMENT", "PTS"], ["rows"]).replace('"rows"', rows)
+    decoded = responses.decode(responses.parse(landed(spark, [text])), BOX_SCORE_FEED)
+    assert_rows(
+        decoded.select("team_id", "remark", "pts"),
+        [
+            (7000000001, "1.50", None),
+            (9007199254740993, "-0", None),
+            (7000000001, 'a 1.50 " 2.0', 2.5),
+            (None, "1E2", None),
+            (-3, "0.00010", -0.5),
+        ],
+    )
+
+
+def test_a_team_is_in_every_league_whose_current_logs_list_it(spark, warehouse):
+    fetches = [
+        game_log_response(1, 1, both_sides("001", 8, 9)),
+        game_log_response(2, 2, both_sides("001", 1, None) * 2 + both_sides("TBD", 1, 2)),
+        game_log_response(3, 1, both_sides("002", 1, None), kind="Playoffs"),
+        game_log_response(4, 1, both_sides("003", 1, None), league="L2"),
+    ]
+    found = game_log.team_leagues(frame(spark, "game_log_responses", fetches), warehouse)
+    dates = (day(0), day(0))
+    assert_rows(found, [(1, "L1", 2, *dates, 2), (1, "L2", 1, *dates, 2), (2, "L1", 0, *dates, 1)])
+
+
+def test_a_strict_pivot_fails_on_a_rejected_game_but_not_on_a_bad_id(spark, tmp_path):
+    def pivot(name, rows):
+        frame(spark, "game_log", rows).write.parquet(f"{tmp_path}/{name}/game_log.parquet")
+        return queries.pivot_game_sides(spark, f"{tmp_path}/{name}", strict=True)
+
+    sound = [delivery(1, 1, "001", 1, "H vs. A"), delivery(2, 1, "TBD", 1, None)]
+    assert_rows(pivot("sound", sound).select("game_id"), [("1",)])
+    with pytest.raises(DataError, match="side_repeated"):
+        pivot("faulty", [*sound, delivery(3, 1, "001", 2, "A vs. H")])
+
+
 def test_each_league_has_its_latest_readable_response_read(spark, warehouse):
     fetches = [
         game_log_response(9, 1, both_sides("001")),
