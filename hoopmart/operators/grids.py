@@ -17,12 +17,14 @@ def grid_rows(
     parse: Callable[[Column, str], Column] = parse_cell,
     *,
     keep_empty: bool = False,
+    others: str | None = None,
 ) -> DataFrame:
     """One typed row per grid row: the columns in ``keep``, ``row_no`` from 1, then ``schema``.
 
     A column takes the cell under the first header equal to its entry in ``headers``, and is null if
     that header or the cell is absent. With ``keep_empty``, a grid without rows gives one whose
-    ``row_no`` is null.
+    ``row_no`` is null. ``others`` names a last column that maps the header of every other cell
+    (empty if it has none) to the cells under it.
 
     Headers are looked up once per grid. Cells are parsed in one loop per type: an expression per
     column would generate a method too long for the JVM to compile.
@@ -44,17 +46,44 @@ def grid_rows(
         cells = F.transform(f"{type_name}_places", lambda place: F.get("cells", place))
         return F.transform(cells, lambda cell: parse(cell, type_name)).alias(f"{type_name}_values")
 
+    located, cells, names = list(map(places, names_by_type)), list(map(values, names_by_type)), []
+    if others:
+        located.append(_other_places(list(headers.values())).alias("other_places"))
+        cells.append(F.transform_values("other_places", _cells_at).alias("other_values"))
+        picks.append("other_values")
+        names.append(others)
+
     # Before a plain explode Spark adds a test for emptiness, which would compute the rows again.
     return (
-        grids.select(*keep, "rows", *map(places, names_by_type))
+        grids.select(*keep, "rows", *located)
         .select("*", F.posexplode_outer("rows").alias("row_index", "cells"))
         .where(F.col("row_index").isNotNull() | keep_empty)
-        .select(*keep, "row_index", *map(values, names_by_type))
+        .select(*keep, "row_index", *cells)
         .selectExpr(*keep, "row_index + 1L", *picks)
-        .toDF(*keep, "row_no", *schema.names)
+        .toDF(*keep, "row_no", *schema.names, *names)
     )
 
 
+def _other_places(taken: list[str]) -> Column:
+    """A map from each header to its places, without the first place of the ``taken`` ones."""
+
+    def header_at(place: Column) -> Column:
+        return F.coalesce(F.get("headers", place), F.lit(""))
+
+    def grouped(places: Column) -> Column:
+        names = F.array_distinct(F.transform(places, header_at))
+        under = F.transform(names, lambda name: F.filter(places, lambda at: header_at(at) == name))
+        return F.map_from_arrays(names, under)
+
+    firsts = F.transform(F.lit(taken), lambda name: F.array_position("headers", name) - 1)
+    rest = F.array_except(F.transform("headers", lambda _, at: at), firsts.cast("array<int>"))
+    return F.transform(F.array(rest), grouped)[0]
+
+
+def _cells_at(_: Column, places: Column) -> Column:
+    return F.transform(places, lambda place: F.get("cells", place))
+
+
 def grid_cells(grids: DataFrame, keep: Sequence[str]) -> DataFrame:
     """One row per grid row and header: ``row_no``, ``col_no``, ``header`` and ``cell_text``.
 

@@ -19,13 +19,20 @@ from pyspark.sql import functions as F
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
+
+# Elements whose content is no markup: code that is never shown, and fields that hold plain text.
+_CODE_TAGS = ("script", "style", "iframe", "noembed", "noframes")
+_TEXT_TAGS = ("textarea", "title", "xmp")
+
 _TOKEN = re.compile(
     rf"""
-    <(?: (?!(?:script|style)[\s/>]) (?P<tag>/?[a-z][^\s/>]*+) (?P<attributes>{_ATTRIBUTES}) (?:>|\Z)
-       | (?P<code>script|style) .*? (?:</(?P=code)\s*>|\Z)
-       | !-- .*? (?:-->|\Z)
+    <(?: (?P<tag> (?P<raw>{"|".join(_CODE_TAGS + _TEXT_TAGS)}) (?=[\s/>]) | /?[a-z][^\s/>]*+ )
+         (?P<attributes>{_ATTRIBUTES}) (?:>|\Z)
+         (?(raw) (?P<inside>.*?) (?=</(?P=raw)[\s/>]|\Z) )
+       | !-- (?: -?> | .*? (?:--!?>|\Z) )
+       | [!?/] [^>]*+ (?:>|\Z)  # Declarations, instructions and nameless end tags are comments.
     )
-    (?P<text> (?:[^<]++|<(?!/?[a-z]|!--))*+ )
+    (?P<text> (?:[^<]++|<(?![a-z!?/]))*+ )
     (?: </t[dh]> (?=<t[dh][\s>]) )?  # An end tag right before the next cell says nothing.
     """,
     re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,
@@ -58,7 +65,7 @@ def read_table(page: str, table_id: str) -> list[list[str | None]] | None:
     and single spaces, and is ``None`` if empty.
     """
     tokens = (token.groups("") for token in _TOKEN.finditer(page))
-    for tag, attributes, _, _ in tokens:
+    for tag, _, attributes, _, _ in tokens:
         if tag.lower() == "table" and _attribute(attributes, "id") == table_id:
             return [row for section in _sections(tokens) for row in _lay_out(section)]
     return None
@@ -69,7 +76,7 @@ def _sections(tokens: Iterator[tuple[str, ...]]) -> list[list[list[_Cell]]]:
     sections: list[list[list[_Cell]]] = [[]]
     row = content = None
     inner_tables = 0
-    for tag, attributes, _, text in tokens:
+    for tag, _, attributes, inside, text in tokens:
         tag = tag.lower()
         if inner_tables or tag == "table":
             inner_tables += (tag == "table") - (tag == "/table")
@@ -90,7 +97,7 @@ def _sections(tokens: Iterator[tuple[str, ...]]) -> list[list[list[_Cell]]]:
         elif tag == "/table":
             break
         if content is not None:
-            content.append(text)
+            content.append(inside + text if inside and tag in _TEXT_TAGS else text)
     return sections
 
 

@@ -1,15 +1,14 @@
 """Landed season pages, and the team totals on them."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from hoopmart.errors import DataError
 from hoopmart.functions.cells import narrowest_type, parse_cell
+from hoopmart.functions.numbers import DECIMAL
 from hoopmart.operators.grids import grid_cells, grid_rows, split_off_headers
-from hoopmart.operators.sizing import PARSE_TASK_BYTES, spread
 from hoopmart.schemas import BIGINT, DOUBLE, STRING, distinct_names, table
 from hoopmart.sources.html_tables import html_table
 from hoopmart.storage.scratch import stage
@@ -27,8 +26,9 @@ TOTALS_HEADERS = (
 # How a header's leading digit is spelled out in a column name.
 LEADING_DIGITS = {"2": "Two", "3": "Three"}
 
+OTHER_CELLS = "other_cells"
+
 _HTTP_OK = 200
-_MAX_COLUMNS = 1000
 _ROW_KEY = ["fetch_id", "row_no"]
 _SEASON_URL = r"(?s)\A(.*/([A-Za-z0-9]+)_)([0-9]{4})\.html\z"
 
@@ -69,20 +69,23 @@ def infer_schema(cells: DataFrame) -> DataFrame:
 
 
 def html_rows(
-    pages: DataFrame, table_id: str = TOTALS_TABLE_ID, types: Mapping[str, DataType] | None = None
+    pages: DataFrame,
+    table_id: str = TOTALS_TABLE_ID,
+    headers: Sequence[str] | Mapping[str, DataType] = tuple(TOTALS_HEADERS),
 ) -> DataFrame:
-    """The typed rows of the named table in every successful fetch, under cleaned headers.
+    """The rows of the named table in every successful fetch, with all their cells.
 
-    ``types`` gives the wanted headers and their types. Without it, every header that occurs is
-    taken, in page order and with the type that ``infer_schema`` finds.
+    The given ``headers`` become columns under their cleaned names: with the given types, or else
+    with the narrowest that fit all pages. ``other_cells`` maps every other header to its cells.
     """
-    grids = _fetched_tables(pages, table_id)
-    if types is None:
+    grids, types = _fetched_tables(pages, table_id), headers
+    if not isinstance(types, Mapping):
         grids = stage(grids)
-        types = _inferred_types(grid_cells(grids, keep=["fetch_id"]))
-    headers = dict(zip(distinct_names(map(clean_header, types), _ROW_KEY), types, strict=True))
-    schema = table(**{name: types[header] for name, header in headers.items()})
-    return grid_rows(grids, schema, headers, ["fetch_id"], _parse_page_cell)
+        types = _inferred_types(grids, list(headers))
+    names = distinct_names(map(clean_header, types), [*_ROW_KEY, OTHER_CELLS])
+    header_of = dict(zip(names, types, strict=True))
+    schema = table(**{name: types[header] for name, header in header_of.items()})
+    return grid_rows(grids, schema, header_of, ["fetch_id"], _parse_page_cell, others=OTHER_CELLS)
 
 
 def season_tables(
@@ -102,7 +105,9 @@ def season_tables(
     unusable = wanted.where(F.col("fetch_id").isNull()).withColumn(
         "outcome", F.when(F.col("fetches").isNull(), "missing").otherwise("failed")
     )
-    latest = pages.select("fetch_id", "html").join(wanted, "fetch_id")
+    year = F.regexp_extract("url", _SEASON_URL, 3).try_cast("int")
+    usable = pages.where((F.col("status") == _HTTP_OK) & year.between(first_year, last_year))
+    latest = usable.select("fetch_id", "html").join(wanted, "fetch_id")
     parsed = _with_table(latest, TOTALS_TABLE_ID).withColumn(
         "outcome", F.when(F.col("rows").isNull(), "no_table").otherwise("ok")
     )
@@ -146,7 +151,7 @@ def _wanted_urls(pages: DataFrame, first_year: int, last_year: int) -> DataFrame
 
 
 def _fetched_tables(pages: DataFrame, table_id: str) -> DataFrame:
-    fetched = spread(pages.where(F.col("status") == _HTTP_OK), "fetch_id", PARSE_TASK_BYTES)
+    fetched = pages.where(F.col("status") == _HTTP_OK)
     return _with_table(fetched.select("fetch_id", "html"), table_id)
 
 
@@ -155,20 +160,15 @@ def _with_table(pages: DataFrame, table_id: str) -> DataFrame:
 
 
 def _column_type() -> Column:
-    return narrowest_type(_without_commas(F.col("cell_text")), ["bigint", "double"])
+    return narrowest_type(_without_commas(F.col("cell_text")), ["bigint", "double"], DECIMAL)
 
 
-def _inferred_types(cells: DataFrame) -> dict[str, DataType]:
-    columns = (
-        cells.where(F.col("header").isNotNull())
-        .groupBy("header")
-        .agg(F.avg("col_no").alias("place"), _column_type().alias("column_type"))
-        .orderBy("place", "header")
-        .take(_MAX_COLUMNS + 1)
-    )
-    if len(columns) > _MAX_COLUMNS:
-        raise DataError(f"The pages have over {_MAX_COLUMNS} headers; name the wanted ones")
-    return {column.header: DataType.fromDDL(column.column_type) for column in columns}
+def _inferred_types(grids: DataFrame, headers: list[str]) -> dict[str, DataType]:
+    cells = grid_cells(grids.withColumn("page_headers", F.col("headers")), keep=["page_headers"])
+    is_first = F.col("col_no") == F.array_position("page_headers", F.col("header"))
+    taken = cells.where(F.col("header").isin(headers) & is_first)
+    found = dict(taken.groupBy("header").agg(_column_type()).collect())
+    return {header: DataType.fromDDL(found.get(header, "string")) for header in headers}
 
 
 def _type_of(name: str) -> DataType:
