@@ -2,7 +2,7 @@
 
 from itertools import combinations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hoopmart.functions.numbers import sum_or_zero
@@ -19,9 +19,6 @@ POSITIONS_FILE = "player_positions.csv"
 # A quantile's rank is off by at most this share of the values.
 _RANK_ERROR = 1 / 5000
 
-# Up to this many scoring tiers become part of the plan. More are joined.
-_MAX_INLINE_TIERS = 200
-
 
 def dashboard_cube(facts: DataFrame) -> DataFrame:
     """Scoring figures for each of the eight subsets of season, team and side.
@@ -106,17 +103,21 @@ def approx_distinct_players(facts: DataFrame) -> DataFrame:
         .when(F.grouping("season_id") == 0, "season")
         .otherwise("all")
     )
+    # A row of no lines gives the grain "all" its row even if there are no facts.
+    no_lines = facts.sparkSession.range(1, numPartitions=1).toDF("lines")
     return (
         facts.where(F.col("season_id").isNotNull())
         .withColumns({name: sketch_input(F.col(column)) for name, column in counted.items()})
         .groupBy(*TEAM_SEASON)
         .agg(F.count("*").alias("lines"), *[distinct_sketch(name).alias(name) for name in counted])
+        .unionByName(no_lines, allowMissingColumns=True)
         .groupingSets([["team_id"], ["season_id"], []], *TEAM_SEASON)
         .agg(
             grain.alias("grain"),
             F.sum("lines").alias("line_count"),
             *[F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in counted],
         )
+        .where((F.col("line_count") > 0) | (F.col("grain") == "all"))
         .select("grain", *TEAM_SEASON, "line_count", *counted)
     )
 
@@ -147,18 +148,24 @@ def approx_stat_quantiles(facts: DataFrame) -> DataFrame:
 
 
 def _with_tiers(lines: DataFrame, scoring_tiers: DataFrame) -> DataFrame:
-    """Add the distinct ``tiers`` of each line's points."""
-    bands = scoring_tiers.select("tier", "min_points", "max_points").dropna()
-    few_bands = bands.take(_MAX_INLINE_TIERS + 1)
-    if len(few_bands) <= _MAX_INLINE_TIERS:
-        hits = [F.when(F.col("pts").between(low, high), tier) for tier, low, high in few_bands]
-        tiers = F.array_except(F.array(*hits), F.array(F.lit(None).cast("string")))
-        return lines.withColumn("tiers", tiers)
-    tiers_by_score = (
-        lines.select("pts")
-        .distinct()
-        .join(bands, F.col("pts").between(F.col("min_points"), F.col("max_points")))
-        .groupBy("pts")
-        .agg(F.collect_set("tier").alias("tiers"))
+    """Add the distinct ``tiers`` of each line's points.
+
+    Lines and bands meet in an equi-join on their order of magnitude, of which a band spans few.
+    """
+    points, low, high = F.col("pts"), F.col("min_points"), F.col("max_points")
+    bands = (
+        scoring_tiers.where(F.col("tier").isNotNull() & (low <= high))
+        .withColumn("magnitude", F.explode(F.sequence(_magnitude(low), _magnitude(high))))
+        .groupBy("magnitude")
+        .agg(F.collect_set(F.struct("tier", low, high)).alias("bands"))
     )
-    return join_on_keys(lines, tiers_by_score, ["pts"], "left")
+    holding = F.filter("bands", lambda band: points.between(band["min_points"], band["max_points"]))
+    return (
+        lines.withColumn("magnitude", _magnitude(points))
+        .join(bands, "magnitude", "left")
+        .select(*lines.columns, F.array_distinct(holding["tier"]).alias("tiers"))
+    )
+
+
+def _magnitude(number: Column) -> Column:
+    return F.floor(F.signum(number) * F.log1p(F.abs(number.cast("double"))))

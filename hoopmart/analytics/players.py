@@ -9,14 +9,8 @@ from hoopmart.models.reports import PLAYER_FIGURES
 from hoopmart.models.star import GAME_ORDER, PLAYER_GAME, PLAYER_SEASON, int_player_game_stats
 from hoopmart.operators.joins import join_on_keys
 from hoopmart.operators.reshape import unfold
-from hoopmart.operators.sequences import (
-    last_values,
-    run_number,
-    running_sum,
-    with_rows_ahead,
-    with_running,
-)
-from hoopmart.storage.scratch import checkpoint
+from hoopmart.operators.sequences import last_values, run_number, with_rows_ahead, with_running
+from hoopmart.storage.scratch import checkpoint, stage
 
 SHOTS = ("fgm", "fga", "fg3m", "fg3a", "ftm", "fta")
 
@@ -75,34 +69,48 @@ def shooting(players_fact: DataFrame, team_games: DataFrame) -> DataFrame:
 def rolling_form(clean_games: DataFrame) -> DataFrame:
     """After each game: the season's games and points so far, and mean points of late.
 
-    ``avg_last_5`` covers this game and the four before. ``avg_last_14_days`` covers whole dates,
-    so it is computed on one row per player and date.
+    ``avg_last_5`` covers this game and the four before, and ``avg_last_14_days`` whole dates. Games
+    are only ever ordered within one player's date. What the earlier dates ended on is worked out on
+    one row per date, which then goes in front of that date's games.
     """
     games = clean_games.select(*PLAYER_GAME, "season_id", "game_date", "pts")
-    running = with_running(
-        games,
-        PLAYER_SEASON,
-        GAME_ORDER,
-        game_no=running_sum(F.lit(1)),
-        season_points=running_sum(F.col("pts")),
-        last_5=last_values(F.col("pts"), 5),
+    in_day = Window.partitionBy(*PLAYER_SEASON, "game_date").orderBy(F.asc_nulls_first("game_id"))
+    so_far = in_day.rowsBetween(Window.unboundedPreceding, 0)
+    today = stage(
+        games.withColumns(
+            {
+                "games": F.count("*").over(so_far),
+                "points": F.sum("pts").over(so_far),
+                "last_5": F.collect_list("pts").over(in_day.rowsBetween(-4, 0)),
+                "ends_day": F.lead("game_id").over(in_day).isNull(),
+            }
+        )
     )
-    day = [*PLAYER_SEASON, "game_date"]
+
     by_date = Window.partitionBy(*PLAYER_SEASON).orderBy(F.unix_date("game_date"))
+    earlier = by_date.rowsBetween(Window.unboundedPreceding, -1)
     fortnight = by_date.rangeBetween(-13, 0)
-    fortnight_mean = F.sum("points").over(fortnight) / F.sum("games").over(fortnight)
-    days = (
-        running.groupBy(*day)
-        .agg(F.sum("pts").alias("points"), F.count("*").alias("games"))
-        .select(*day, fortnight_mean.alias("avg_last_14_days"))
+    opening = F.struct(
+        F.zeroifnull(F.sum("games").over(earlier)).alias("games"),
+        F.zeroifnull(F.sum("points").over(earlier)).alias("points"),
+        F.flatten(F.collect_list("last_5").over(by_date.rowsBetween(-4, -1))).alias("last_5"),
+        (F.sum("points").over(fortnight) / F.sum("games").over(fortnight)).alias("fortnight"),
     )
-    points_in_5 = F.aggregate("last_5", F.lit(0.0), lambda total, points: total + points)
-    return join_on_keys(running, days, day).select(
-        *games.columns,
-        "game_no",
-        "season_points",
-        (points_in_5 / F.size("last_5")).alias("avg_last_5"),
-        "avg_last_14_days",
+    openings = today.where("ends_day").select(*PLAYER_SEASON, "game_date", opening.alias("before"))
+
+    last_5 = F.slice(F.reverse(F.concat("before.last_5", "last_5")), 1, 5)
+    points_in_5 = F.aggregate(last_5, F.lit(0.0), lambda total, points: total + points)
+    return (
+        today.unionByName(openings, allowMissingColumns=True)
+        .withColumn("before", F.first("before").over(so_far))
+        .where(F.col("game_id").isNotNull())
+        .select(
+            *games.columns,
+            (F.col("before.games") + F.col("games")).alias("game_no"),
+            (F.col("before.points") + F.col("points")).alias("season_points"),
+            (points_in_5 / F.size(last_5)).alias("avg_last_5"),
+            F.col("before.fortnight").alias("avg_last_14_days"),
+        )
     )
 
 
@@ -115,7 +123,8 @@ def career_progress(clean_games: DataFrame) -> DataFrame:
             F.sum("pts").alias("points"),
         )
     )
-    peers = seasons.groupBy("season_id").agg(F.count("*").alias("peers"))
+    # Staging shows Spark how few these rows are, so it does not shuffle the others by season.
+    peers = stage(seasons.groupBy("season_id").agg(F.count("*").alias("peers")))
     ranked = with_rows_ahead(seasons, ["season_id"], "avg_points", "peers_below")
     career = Window.partitionBy("player_id").orderBy("season_id")
     season_before = F.max("avg_points").over(career.rangeBetween(-1, -1))

@@ -5,17 +5,23 @@ nothing about basketball: it finds that points follow from made shots and that s
 A figure far from its prediction is likely to have been recorded wrongly.
 """
 
-from collections.abc import Iterator
+import sys
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hoopmart.models.star import STAT_RANGES, int_player_game_stats
+from hoopmart.sources.tables import without_nan
 from hoopmart.storage.scratch import stage
 
+# Send the model's code to the executors, so that they need no copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _DETAILS = ("fgm", "fga", "fg3m", "fg3a", "ftm", "fta", "oreb", "dreb", "stl", "blk", "tov", "pf")
 FIGURES = (*STAT_RANGES, *_DETAILS)
 
@@ -24,62 +30,99 @@ _LINE = ("game_id", "player_id", "team_id")
 # Figures are counts, so a miss of about one is never remarkable, however exact the relation.
 _LEAST_VARIANCE = 0.25
 
-# Lines with a larger figure are scored but not learnt from: one of them could outweigh all others.
-_LARGEST_FIGURE = 100
+# Keeps the covariance invertible where figures follow exactly from others.
+_RIDGE = 1e-4
 
+# Infinite figures enter the arithmetic as this, whose square is still finite.
+_ALMOST_INFINITE = 1e100
 
-class LineModel(NamedTuple):
-    """For each figure: its prediction from the others, and the variance per unit predicted."""
 
-    intercepts: np.ndarray
-    weights: np.ndarray
-    dispersions: np.ndarray
+class LineModel(NamedTuple):
+    """The figures' means and covariance, from which any of them can be predicted by any others."""
+
+    means: np.ndarray
+    covariance: np.ndarray
+
+    def deviations(self, observed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each figure's prediction and its distance from it. A missing one (NaN) has distance 0."""
+        observed = observed.clip(-_ALMOST_INFINITE, _ALMOST_INFINITE)
+        expected, scores = np.zeros_like(observed), np.zeros_like(observed)
+        patterns = np.isnan(observed) @ 2 ** np.arange(len(self.means))
+        for pattern in np.unique(patterns):
+            rows = np.flatnonzero(patterns == pattern)
+            known = ~np.isnan(observed[rows[0]])
+            cells = np.ix_(rows, known)
+            precision = np.linalg.inv(self.covariance[np.ix_(known, known)])
+            pulls = (observed[cells] - self.means[known]) @ precision
+            variances = 1 / np.diag(precision)
+            expected[rows] = self.means + pulls @ self.covariance[known]
+            expected[cells] = observed[cells] - pulls * variances
+            # The variance of a count grows with its size.
+            sizes = (np.abs(expected[cells]) + 1) / (np.abs(self.means[known]) + 1)
+            scores[cells] = np.abs(pulls * variances) / np.sqrt(variances * sizes + _LEAST_VARIANCE)
+        return expected, scores
 
 
 def anomalous_lines(
-    players_fact: DataFrame, team_games: DataFrame, threshold: float = 7.0
+    players_fact: DataFrame, team_games: DataFrame, threshold: float = 7.0, refits: int = 3
 ) -> DataFrame:
     """Lines in range with a figure more than ``threshold`` standard deviations from its prediction.
 
-    Gives the ``score``, the ``suspect`` figure, and its ``observed`` and ``expected`` value. Lines
-    that lack a figure are not scored. The model is fitted twice, the second time without the lines
-    that the first fit flags, so that errors do not hide each other.
+    Gives the ``score``, the ``suspect`` figure, and its ``observed`` and ``expected`` value. Each
+    line is scored on the figures that it has. The model starts from the figures' quantiles and is
+    refitted on all lines, the odd ones weighing less, so that errors do not hide each other.
     """
-    lines = int_player_game_stats(players_fact, team_games, keep=_DETAILS).dropna(subset=FIGURES)
+    lines = without_nan(int_player_game_stats(players_fact, team_games, keep=_DETAILS))
     for name, bounds in STAT_RANGES.items():
-        lines = lines.where(F.col(name).between(*bounds))
+        lines = lines.where(F.col(name).isNull() | F.col(name).between(*bounds))
     lines = stage(lines.select(*_LINE, *FIGURES))
 
-    moderate = lines.where(F.greatest(*map(F.abs, FIGURES)) <= _LARGEST_FIGURE)
-    normal = score_lines(moderate, fit_lines(moderate)).where(F.col("score") <= threshold)
-    flagged = score_lines(lines, fit_lines(normal)).where(F.col("score") > threshold)
+    model = _from_quantiles(lines)
+    for _ in range(refits):
+        model = refit(lines, model, threshold)
+    flagged = score_lines(lines, model).where(F.col("score") > threshold)
     return flagged.drop(*FIGURES).distinct()
 
 
-def fit_lines(lines: DataFrame) -> LineModel:
-    """Fit all the regressions at once, from the inverse of the figures' covariance matrix."""
-    moments = _second_moments(lines)
-    moments /= max(moments[0, 0], 1.0)
+def refit(lines: DataFrame, model: LineModel, threshold: float) -> LineModel:
+    """One pass of reweighted least squares. Missing figures take their prediction.
+
+    Beyond ``threshold``, a line's weight falls with the fourth power of its score. Its products
+    grow only with the square, so the wilder a figure, the less it moves the model.
+    """
+    width = len(FIGURES) + 1
+
+    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((width, width))
+        for batch in batches:
+            observed = _as_matrix(batch.columns).clip(-_ALMOST_INFINITE, _ALMOST_INFINITE)
+            expected, scores = model.deviations(observed)
+            filled = np.insert(np.where(np.isnan(observed), expected, observed), 0, 1, axis=1)
+            weighted = filled / np.maximum(scores.max(axis=1, keepdims=True) / threshold, 1) ** 2
+            sums += weighted.T @ weighted
+        yield pa.record_batch({"place": np.arange(sums.size), "total": sums.ravel()})
+
+    partial_sums = lines.select(*FIGURES).mapInArrow(multiply, "place bigint, total double")
+    moments = np.zeros((width, width))
+    for place, total in partial_sums.groupBy("place").sum("total").collect():
+        moments.flat[place] = total
+    if not moments[0, 0]:
+        return model
+    moments /= moments[0, 0]
     means = moments[0, 1:]
-    covariance = moments[1:, 1:] - np.outer(means, means)
-    precision = np.linalg.inv(covariance + 1e-4 * np.eye(len(FIGURES)))
-    variances = 1 / np.diag(precision)
-    weights = np.eye(len(FIGURES)) - precision * variances[:, None]
-    return LineModel(means - weights @ means, weights, variances / (np.abs(means) + 1))
+    return LineModel(means, moments[1:, 1:] - np.outer(means, means) + _RIDGE * np.eye(width - 1))
 
 
 def score_lines(lines: DataFrame, model: LineModel) -> DataFrame:
     """Add the ``score``, name, ``observed`` and ``expected`` value of each line's oddest figure."""
-    (intercepts, weights, dispersions), names, floor = model, np.array(FIGURES), _LEAST_VARIANCE
 
     @F.arrow_udf("score double, suspect string, observed double, expected double")
     def oddest_figure(*columns: pa.Array) -> pa.Array:
-        observed = np.column_stack([column.to_numpy() for column in columns])
-        expected = intercepts + observed @ weights.T
-        scores = np.abs(observed - expected) / np.sqrt(dispersions * (np.abs(expected) + 1) + floor)
+        observed = _as_matrix(columns)
+        expected, scores = model.deviations(observed)
         oddest = np.arange(len(scores)), scores.argmax(axis=1)
         return pa.StructArray.from_arrays(
-            [scores[oddest], names[oddest[1]], observed[oddest], expected[oddest]],
+            [scores[oddest], np.array(FIGURES)[oddest[1]], observed[oddest], expected[oddest]],
             names=["score", "suspect", "observed", "expected"],
         )
 
@@ -87,21 +130,12 @@ def score_lines(lines: DataFrame, model: LineModel) -> DataFrame:
     return lines.select("*", F.inline(F.array(oddest_figure(*FIGURES))))
 
 
-def _second_moments(lines: DataFrame) -> np.ndarray:
-    """The sums of all products of two of: the constant 1 and the figures."""
-    width = len(FIGURES) + 1
+def _from_quantiles(lines: DataFrame) -> LineModel:
+    """A first model, of unrelated figures, that no few lines can distort."""
+    found = lines.select(*[F.percentile_approx(name, [0.05, 0.5, 0.95], 200) for name in FIGURES])
+    low, median, high = np.array([quantiles or [0.0] * 3 for quantiles in found.first()]).T
+    return LineModel(median, np.diag(((high - low) / 3) ** 2 + 1))
 
-    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((width, width))
-        for batch in batches:
-            columns = np.array([column.to_numpy() for column in batch.columns])
-            sums += columns @ columns.T
-        yield pa.record_batch({"place": np.arange(sums.size), "total": sums.ravel()})
 
-    partial_sums = lines.select(F.lit(1.0).alias("one"), *FIGURES).mapInArrow(
-        multiply, "place bigint, total double"
-    )
-    moments = np.zeros(width * width)
-    for place, total in partial_sums.groupBy("place").sum("total").collect():
-        moments[place] = total
-    return moments.reshape(width, width)
+def _as_matrix(columns: Sequence[pa.Array]) -> np.ndarray:
+    return np.column_stack([column.to_numpy(zero_copy_only=False) for column in columns])

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from hoopmart.storage.scratch import checkpoint
 
-_MAX_STEPS = 1000
+# Every step lowers the loss. After this many that do not, rounding has taken over.
+_IDLE_STEPS = 20
 
 
 def solve_normal_equations(
@@ -25,7 +26,8 @@ def solve_normal_equations(
     residual and by how much the loss has fallen since ``x = 0``.
 
     This is the Jacobi-preconditioned method of Chronopoulos and Gear (1989), which needs a single
-    product and a single set of sums per step. Only those few sums are ever collected.
+    product and a single set of sums per step. Only those few sums are ever collected. It takes as
+    many steps as it needs, and raises an ``ArithmeticError`` only if they no longer get it closer.
     """
     zero = F.lit(0.0)
     scaled = F.col("residual") / F.col("diagonal")
@@ -41,7 +43,8 @@ def solve_normal_equations(
     )
     carried = [F.max(name).alias(name) for name in state.columns if name not in keys]
     energy, step = float("inf"), 1.0
-    for _ in range(_MAX_STEPS):
+    best_gain, least_residual, idle_steps = 0.0, float("inf"), 0
+    while idle_steps < _IDLE_STEPS:
         vector = state.select(*keys, scaled.alias("value"))
         state = checkpoint(
             state.unionByName(multiply(vector), allowMissingColumns=True)
@@ -52,6 +55,10 @@ def solve_normal_equations(
         if not total.energy or close_enough(total.residual, total.gain):
             return state.select(*unknowns.columns, "solution")
 
+        progress = total.gain > best_gain or total.residual < least_residual
+        idle_steps = 0 if progress else idle_steps + 1
+        best_gain, least_residual = max(best_gain, total.gain), min(least_residual, total.residual)
+
         momentum = total.energy / energy
         energy = total.energy
         step = energy / (total.curvature - momentum * energy / step)
@@ -65,4 +72,4 @@ def solve_normal_equations(
                 "residual": F.col("residual") - step * image,
             }
         ).drop("product")
-    raise ArithmeticError(f"No solution within {_MAX_STEPS} steps")
+    raise ArithmeticError(f"No more progress at a squared residual of {least_residual}")

@@ -12,12 +12,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hoopmart.operators.joins import HotKeys
 from hoopmart.storage.scratch import checkpoint
 
 # Grid cells are 2**level wide. The widest holds any standardised point.
 _FINEST_LEVEL = -30
 _WIDEST_LEVEL = 60
 
+# A cell with more points is salted. The coarse cells of outliers can hold most of all points.
+_CELL_POINTS = 10_000
+
 
 def nearest_neighbours(
     points: DataFrame, keys: Sequence[str], axes: Sequence[str], count: int, differing_in: str
@@ -32,7 +36,7 @@ def nearest_neighbours(
     seekers = checkpoint(_with_radius(points, axes, count, differing_in).withColumn("level", level))
     levels = [row.level for row in seekers.select("level").distinct().collect()]
     others = (
-        _without_surplus_copies(points, keys, axes, count, differing_in)
+        checkpoint(_without_surplus_copies(points, keys, axes, count, differing_in))
         .toDF(*[f"other_{name}" for name in points.columns])
         .withColumn("level", F.explode(F.lit(levels).cast("array<bigint>")))
     )
@@ -43,11 +47,17 @@ def nearest_neighbours(
         seekers = seekers.withColumn(f"cell_{axis}", F.explode(F.sequence(first, last)))
         others = others.withColumn(f"cell_{axis}", F.floor(F.col(f"other_{axis}") / width))
 
+    cell, other_keys = ["level", *[f"cell_{axis}" for axis in axes]], [f"other_{k}" for k in keys]
+    crowded = HotKeys(others, cell, _CELL_POINTS)
+    one_salt = F.pmod(F.xxhash64(*other_keys), "salt")
+    every_salt = F.explode(F.sequence(F.lit(0), F.col("salt") - 1))
+    others = crowded.with_pieces(others, "salt").withColumn("salt", one_salt)
+    seekers = crowded.with_pieces(seekers, "salt").withColumn("salt", every_salt)
+
     gaps = [F.col(axis) - F.col(f"other_{axis}") for axis in axes]
-    other_keys = [f"other_{key}" for key in keys]
     nearest_first = Window.partitionBy(*keys).orderBy("distance", *other_keys)
     return (
-        seekers.join(others, ["level", *[f"cell_{axis}" for axis in axes]])
+        seekers.join(others, [*cell, "salt"])
         .where(F.col(differing_in) != F.col(f"other_{differing_in}"))
         .withColumn("distance", F.sqrt(sum(gap * gap for gap in gaps)))
         .where(F.col("distance") <= reach)
@@ -62,15 +72,19 @@ def _with_radius(points: DataFrame, axes: Sequence[str], count: int, owner: str)
     offsets, widest = range(1, 6 * count + 1), 2.0**_WIDEST_LEVEL
 
     def add_radius(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        edge = []
         for batch in batches:
-            spots = np.column_stack([batch[axis].to_numpy() for axis in axes])
-            owners = batch[owner].to_numpy(zero_copy_only=False)
+            stretch = pa.concat_batches([*edge, batch])
+            edge = [stretch[-len(offsets) :]]
+            spots = np.column_stack([stretch[axis].to_numpy() for axis in axes])
+            owners = stretch[owner].to_numpy(zero_copy_only=False)
             distances = np.full((len(spots), 2 * len(offsets)), widest)
             for offset in offsets:
                 apart = np.linalg.norm(spots[offset:] - spots[:-offset], axis=1)
                 apart[owners[offset:] == owners[:-offset]] = widest
                 distances[offset:, offset - 1] = distances[:-offset, -offset] = apart
-            yield batch.append_column("radius", pa.array(np.sort(distances)[:, count - 1]))
+            radii = np.sort(distances[-len(batch) :])[:, count - 1]
+            yield batch.append_column("radius", pa.array(radii))
 
     along_curve = [_z_order([F.col(axis) for axis in axes]), *axes, owner]
     return (

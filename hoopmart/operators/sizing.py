@@ -1,36 +1,11 @@
-"""Choices that depend on how large an input is. None of them changes a result."""
+"""When a counted table is small enough to broadcast."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hoopmart.storage.scratch import estimated_bytes
-
 # A few numeric columns of this many rows make a hash table of some tens of megabytes.
 MAX_BROADCAST_ROWS = 500_000
 
-# Compressed JSON or HTML of this size takes long enough to parse to be worth a task.
-PARSE_TASK_BYTES = 200_000
-
-# Spark gives a scan task at least this much, however well it is compressed.
-_SMALLEST_SPLIT_BYTES = 4 * 2**20
-
-# Keeps spreading to inputs under 64 MB, where even a hot key makes only a small task.
-_MAX_SPREAD_TASKS = 16
-
-
-def spread(rows: DataFrame, by: str, task_bytes: int = 2**20) -> DataFrame:
-    """Deal rows out to more cores, by a column, if their files are too small to occupy them.
-
-    A few compressed megabytes can hold seconds of work, all in one scan task. ``task_bytes`` is how
-    much is worth a task of its own. Large inputs have enough tasks already and are not shuffled.
-    """
-    if rows.isStreaming:
-        return rows
-    size = estimated_bytes(rows)
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = min(cores, _MAX_SPREAD_TASKS, size // task_bytes)
-    return rows.repartition(tasks, by) if tasks > 1 + size // _SMALLEST_SPLIT_BYTES else rows
-
 
 def fits_broadcast(row_count: int) -> bool:
     """Whether a narrow numeric table with that many counted rows may go to every executor."""

@@ -138,6 +138,24 @@ def test_planted_errors_are_flagged_and_little_else(spark, data_dir):
     assert flagged.observed.between(0, 100).all()
 
 
+def test_errors_are_found_beside_missing_and_absurd_figures(spark, data_dir):
+    tables = Mart.from_folder(spark, data_dir)
+    # Made-up faults: wrong points on lines without a clock or steals, and some absurd figures.
+    lot = F.pmod(F.xxhash64("game_id", "player_id"), F.lit(100))
+    faults = {
+        "min": F.when(lot > 1, F.col("min")),
+        "stl": F.when(lot > 1, F.col("stl")),
+        "pts": F.col("pts") + F.when(lot == 0, 10).otherwise(0),
+        "fga": F.when(lot == 2, 1e12).when(lot == 3, float("inf")).otherwise(F.col("fga")),
+    }
+    lines = tables["players_fact"].withColumns(faults)
+    flagged = anomalies.anomalous_lines(lines, tables["games_union"]).groupBy(lot).count()
+    found, clean = dict(flagged.collect()), tables["clean_player_games"].groupBy(lot).count()
+    shares = {key: found.get(key, 0) / count for key, count in clean.collect()}
+    assert min(shares[0], shares[2], shares[3]) >= 0.95
+    assert shares[1] <= 0.02
+
+
 def test_no_lines_give_no_anomalies(spark):
     empty = mart(spark)
     assert_rows(anomalies.anomalous_lines(empty["players_fact"], empty["games_union"]), [])

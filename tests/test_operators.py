@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from hoopmart.operators import sequences
+from hoopmart.operators import least_squares, neighbours, sequences
 from hoopmart.operators.components import connected_components
 from hoopmart.operators.joins import flag_matches, join_on_keys
 from hoopmart.operators.neighbours import nearest_neighbours
@@ -132,7 +132,8 @@ def test_no_links_give_no_components(spark):
 
 
 @pytest.mark.parametrize("size", [0, 4, 500])
-def test_nearest_neighbours_are_exact_among_copies_and_outliers(spark, size):
+def test_nearest_neighbours_are_exact_among_copies_and_outliers(spark, monkeypatch, size):
+    monkeypatch.setattr(neighbours, "_CELL_POINTS", 20)
     spots = np.random.default_rng(3).standard_t(2, (size, 3))
     spots[: size // 3] = 0.25
     owners = np.arange(size) // (2 if size < 10 else 7)
@@ -149,3 +150,20 @@ def test_nearest_neighbours_are_exact_among_copies_and_outliers(spark, size):
         best = pytest.approx(sorted(distances[owners != owners[n]])[:5])
         assert [row.distance for row in nearest] == best
         assert [distances[row.other_n] for row in nearest] == best
+
+
+def test_the_solver_fails_only_when_it_stops_getting_closer(spark, monkeypatch):
+    def solve(target):
+        rows = [(n, target, 1.0, 4.0**n) for n in range(5)]
+        unknowns = frame(spark, "n int, target double, diagonal double, own_weight double", rows)
+        return least_squares.solve_normal_equations(
+            unknowns,
+            ["n"],
+            lambda vector: vector.selectExpr("n", "0D AS product"),
+            lambda residual, _: residual < 1e-16,
+        )
+
+    monkeypatch.setattr(least_squares, "_IDLE_STEPS", 2)
+    assert_rows(solve(1.0).select("n", "solution"), [(n, 4.0**-n) for n in range(5)])
+    with pytest.raises(ArithmeticError, match="progress"):
+        solve(float("nan"))
