@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hoopmart.models import curated, star
 from hoopmart.models.lineage import Mart
-from hoopmart.storage.scratch import stage
+from hoopmart.storage.scratch import stage, temporary_stages
 from hoopmart.storage.warehouse import Warehouse
 
 
@@ -56,6 +56,7 @@ def game_results(spark: SparkSession, data_dir: str) -> DataFrame:
     return Warehouse.scratch(spark).publish("game_results", *results)
 
 
+@temporary_stages()
 def clean_player_games(spark: SparkSession, data_dir: str) -> DataFrame:
     """One believable fact row per game and player. The other rows are quarantined."""
     facts = stage(Mart.from_folder(spark, data_dir)["fct_player_games"])

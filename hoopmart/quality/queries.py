@@ -6,23 +6,23 @@ from pyspark.sql import functions as F
 from hoopmart.models.lineage import SOURCES, Mart
 from hoopmart.operators.reshape import append_batches, unfold
 from hoopmart.quality import audits, consistency, feeds
-from hoopmart.quality.rules import Check, report, run_checks
+from hoopmart.quality.rules import Check, report
 from hoopmart.quality.suite import Suite
 from hoopmart.sources.game_log import complete_games
 from hoopmart.sources.responses import FEEDS
 from hoopmart.sources.tables import InputFolder
-from hoopmart.storage.scratch import stage
+from hoopmart.storage.scratch import stage, temporary_stages
 from hoopmart.storage.warehouse import Warehouse
 
 _FACT_KEYS = ["game_id", "player_id", "team_id"]
 
 
+@temporary_stages()
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The failures of each of the 32 standard checks, as a stored table."""
     mart = Mart.from_folder(spark, data_dir)
     mart["fct_player_games"] = stage(mart["fct_player_games"])
-    checks = Suite(mart).standard_checks()
-    return Warehouse.scratch(spark).replace("quality_report", run_checks(checks))
+    return Warehouse.scratch(spark).replace("quality_report", Suite.run(mart))
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:

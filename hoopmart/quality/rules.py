@@ -36,20 +36,25 @@ class Check:
 
 
 @dataclass(frozen=True, eq=False)
-class _ValueCheck(Check):
-    """Tests each value of a column once, and fails for every row of ``table`` with a bad one."""
+class SummaryCheck(Check):
+    """Counts on a summary: a broken one of ``rows`` stands for ``weight`` of the ``offenders``."""
 
-    table: DataFrame
+    weight: Column
+    offenders: DataFrame
 
     def violations(self) -> DataFrame:
-        return join_on_keys(self.table, super().violations(), [self.column_name], "left_semi")
+        return self.offenders
 
     def failures(self) -> Column:
-        return sum_or_zero(F.when(self.broken, F.col("row_count")))
+        return sum_or_zero(F.when(self.broken, self.weight))
 
 
 class TableRules:
-    """Makes checks of one table. Null passes every rule but ``not_null`` and ``one_row_per``."""
+    """Makes checks of one table. Null passes every rule but ``not_null`` and ``one_row_per``.
+
+    Rules that count rows can start from ``counted``, a finer grouping with a ``row_count``. Several
+    rules then share one pass over the table.
+    """
 
     def __init__(self, tables: Tables, name: str):
         self.name = name
@@ -63,36 +68,51 @@ class TableRules:
         """Rows with a value below ``low`` or above ``high``."""
         return Check(self.name, "range", column, self.rows, ~F.col(column).between(low, high))
 
-    def accepted_values(self, column: str, values: Sequence[str]) -> Check:
+    def accepted_values(
+        self, column: str, values: Sequence[str], counted: DataFrame | None = None
+    ) -> Check:
         """Each value that is not listed, with its ``row_count``."""
-        counts = _row_counts(self.rows, column)
+        counts = self._row_counts([column], counted)
         return Check(self.name, "accepted_values", column, counts, ~F.col(column).isin(*values))
 
     def unique(self, column: str) -> Check:
         """Each value that several rows have, with its ``row_count``."""
         repeated = F.col(column).isNotNull() & (F.col("row_count") > 1)
-        return Check(self.name, "unique", column, _row_counts(self.rows, column), repeated)
+        return Check(self.name, "unique", column, self._row_counts([column]), repeated)
 
-    def unique_expression(self, rule: str, key: Column) -> Check:
+    def unique_expression(self, rule: str, key: Column, counted: DataFrame | None = None) -> Check:
         """Each value of a computed key that several rows have, with its ``row_count``."""
-        counts = _row_counts(self.rows.where(key.isNotNull()), key)
-        return self.custom(rule, counts, F.col("row_count") > 1)
+        counts = self._row_counts([key], counted)
+        return self.custom(rule, counts, counts[0].isNotNull() & (F.col("row_count") > 1))
 
-    def one_row_per(self, rule: str, columns: Sequence[str]) -> Check:
+    def one_row_per(
+        self, rule: str, columns: Sequence[str], counted: DataFrame | None = None
+    ) -> Check:
         """Each combination of values that several rows have, with its ``row_count``."""
-        return self.custom(rule, _row_counts(self.rows, *columns), F.col("row_count") > 1)
+        return self.custom(rule, self._row_counts(columns, counted), F.col("row_count") > 1)
 
-    def relationship(self, column: str, parent: DataFrame) -> Check:
+    def relationship(
+        self, column: str, parent: DataFrame, counted: DataFrame | None = None
+    ) -> Check:
         """Rows whose value is not in the parent's column of the same name."""
-        listed = parent.select(column).distinct()
-        orphans = _row_counts(self.rows, column).join(listed, column, "left_anti")
-        broken = F.col(column).isNotNull()
-        return _ValueCheck(self.name, "relationship", column, orphans, broken, self.rows)
+        listed, broken = parent.select(column).distinct(), F.col(column).isNotNull()
+        orphans = self._row_counts([column], counted).join(listed, column, "left_anti")
+        offenders = join_on_keys(self.rows, orphans.where(broken), [column], "left_semi")
+        return SummaryCheck(
+            self.name, "relationship", column, orphans, broken, F.col("row_count"), offenders
+        )
 
     def custom(self, rule: str, rows: DataFrame, broken: Column) -> Check:
         """A rule over the whole table, tested on rows derived from it."""
         return Check(self.name, rule, WHOLE_ROW, rows, broken)
 
+    def _row_counts(
+        self, keys: Sequence[Column | str], counted: DataFrame | None = None
+    ) -> DataFrame:
+        if counted is None:
+            return self.rows.groupBy(*keys).agg(F.count("*").alias("row_count"))
+        return counted.groupBy(*keys).agg(F.sum("row_count").alias("row_count"))
+
 
 def report(checks: Iterable[Check]) -> DataFrame:
     """One row per check with its number of ``failures`` and whether it ``passed``.

@@ -1,7 +1,8 @@
 """The checks that the sources and the star schema must pass."""
 
-from functools import cache, partial
+from functools import cache, cached_property, partial
 
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hoopmart.functions.ids import composite_key
@@ -12,8 +13,10 @@ from hoopmart.models.star import (
     STAT_RANGES,
     TEAM_GAME,
 )
-from hoopmart.quality.rules import Check, TableRules
+from hoopmart.quality.rules import WHOLE_ROW, Check, SummaryCheck, TableRules, run_checks
+from hoopmart.session import run_together
 from hoopmart.sources.tables import Tables
+from hoopmart.storage.scratch import stage, temporary_stages
 
 # The columns of each table that must never be null.
 REQUIRED_COLUMNS = {
@@ -46,6 +49,44 @@ class Suite:
     def _facts(self) -> TableRules:
         return self._rules("fct_player_games")
 
+    @cached_property
+    def _sides(self) -> DataFrame:
+        """The facts summed per game, team and side, which is all that five checks need."""
+        return self._facts.rows.groupBy(*TEAM_GAME, "home_away").agg(
+            F.count("*").alias("row_count"),
+            F.sum("pts").alias("player_points"),
+            F.count_if(F.col("min") > REGULATION_MINUTES).alias("long_lines"),
+        )
+
+    @cached_property
+    def _repeats(self) -> DataFrame:
+        """The games and players that can break a uniqueness check.
+
+        Two different ones have the same ``<game>-<player>`` key only by way of a minus sign.
+        """
+        counts = self._facts.rows.groupBy(*PLAYER_GAME).agg(F.count("*").alias("row_count"))
+        return counts.where("row_count > 1 OR player_id < 0 OR endswith(game_id, '-')")
+
+    @cached_property
+    def _team_games(self) -> DataFrame:
+        """Each team game's summed facts, beside its number of team rows and their mean points."""
+        figures = [F.sum(name).alias(name) for name in ("player_points", "long_lines")]
+        teams = (
+            self._rules("games_union")
+            .rows.groupBy(*TEAM_GAME)
+            .agg(F.count("*").alias("team_rows"), F.avg("points").alias("team_points"))
+        )
+        return self._sides.groupBy(*TEAM_GAME).agg(*figures).join(teams, TEAM_GAME)
+
+    @classmethod
+    def run(cls, tables: Tables) -> DataFrame:
+        """The report of the standard checks, from four scans and one full shuffle of the facts."""
+        suite = cls(tables)
+        with temporary_stages():
+            summaries = [partial(stage, rows) for rows in (suite._sides, suite._repeats)]
+            suite._sides, suite._repeats = run_together(suite._sides.sparkSession, *summaries)
+            return run_checks(suite.standard_checks())
+
     def standard_checks(self) -> list[Check]:
         """The 32 checks that follow every build."""
         return [
@@ -79,7 +120,7 @@ class Suite:
         """Every fact's player and team are listed."""
         return [
             self._facts.relationship("player_id", self._rules("dim_players").rows),
-            self._facts.relationship("team_id", self._rules("dim_teams").rows),
+            self._facts.relationship("team_id", self._rules("dim_teams").rows, self._sides),
         ]
 
     def stat_ranges(self) -> list[Check]:
@@ -88,7 +129,7 @@ class Suite:
 
     def side_codes(self) -> Check:
         """Every fact is at home or away."""
-        return self._facts.accepted_values("home_away", SIDE_CODES)
+        return self._facts.accepted_values("home_away", SIDE_CODES, self._sides)
 
     def source_codes(self) -> list[Check]:
         """Results and starting positions use the known codes. Not among the standard checks."""
@@ -101,16 +142,16 @@ class Suite:
     def unique_fact_key(self) -> Check:
         """No two facts have the same ``<game>-<player>`` key."""
         key = composite_key(F.col("game_id"), F.col("player_id")).alias("fact_key")
-        return self._facts.unique_expression("unique_fact_key", key)
+        return self._facts.unique_expression("unique_fact_key", key, self._repeats)
 
     def unique_player_game(self) -> Check:
         """No player has two facts in a game. Two unidentified players count as one."""
-        return self._facts.one_row_per("unique_player_game", PLAYER_GAME)
+        return self._facts.one_row_per("unique_player_game", PLAYER_GAME, self._repeats)
 
     def both_sides(self) -> Check:
         """A game that has facts has them for both sides."""
         sides = F.count_distinct("home_away").alias("sides")
-        games = self._facts.rows.groupBy("game_id").agg(sides)
+        games = self._sides.groupBy("game_id").agg(sides)
         return self._facts.custom("both_sides", games, F.col("sides") != 2)
 
     def minutes(self, limit: float = REGULATION_MINUTES) -> Check:
@@ -119,22 +160,18 @@ class Suite:
         team_games = self._rules("games_union").rows.select(*TEAM_GAME)
         too_long = F.col("min") > limit
         paired = facts.where(too_long).join(team_games, TEAM_GAME).select(*facts.columns)
-        return self._facts.custom("minutes", paired, too_long)
+        if limit != REGULATION_MINUTES:
+            return self._facts.custom("minutes", paired, too_long)
+        return self._on_team_games("minutes", F.col("long_lines") * F.col("team_rows"), paired)
 
     def points_reconcile(self, tolerance: float = POINTS_TOLERANCE) -> Check:
         """The players' points are within ``tolerance`` of their team's.
 
         Lines count once for each of their team rows, so a game that is stored twice fails too.
         """
-        players = self._facts.rows.groupBy(*TEAM_GAME).agg(F.sum("pts").alias("player_points"))
-        teams = (
-            self._rules("games_union")
-            .rows.groupBy(*TEAM_GAME)
-            .agg(F.count("*").alias("team_rows"), F.avg("points").alias("team_points"))
-        )
         diff = F.abs(F.col("player_points") * F.col("team_rows") - F.col("team_points"))
-        gaps = players.join(teams, TEAM_GAME).select(*TEAM_GAME, diff.alias("diff"))
-        return self._facts.custom("points_reconcile", gaps, F.col("diff") > tolerance)
+        gaps = self._team_games.where(diff > tolerance).select(*TEAM_GAME, diff.alias("diff"))
+        return self._on_team_games("points_reconcile", (diff > tolerance).cast("int"), gaps)
 
     def season_grain(self) -> list[Check]:
         """The player season table, then the player report, have one row per intended key."""
@@ -143,3 +180,8 @@ class Suite:
             self._rules("fct_player_season").one_row_per("grain", PLAYER_SEASON),
             self._rules("rpt_player_season_stats").one_row_per("grain", report_key),
         ]
+
+    def _on_team_games(self, rule: str, failures: Column, offenders: DataFrame) -> Check:
+        return SummaryCheck(
+            self._facts.name, rule, WHOLE_ROW, self._team_games, failures > 0, failures, offenders
+        )

@@ -3,16 +3,20 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from hoopmart.analytics import queries as analytics
 from hoopmart.models.lineage import CURATED, MODELS, Mart
 from hoopmart.operators.joins import flag_matches, repeated_join
-from hoopmart.operators.sizing import MAX_BROADCAST_ROWS, broadcast_if_small, spread
+from hoopmart.operators.sizing import MAX_BROADCAST_ROWS, broadcast_if_small
+from hoopmart.plans import ingest
 from hoopmart.quality.rules import report
 from hoopmart.quality.suite import Suite
 from hoopmart.session import FORCE_SKEW_SPLIT
-from hoopmart.sources.responses import BOX_SCORE_FEED, decode
+from hoopmart.sources import queries as sources
+from hoopmart.sources.responses import BOX_SCORE_FEED, decode, parse
+from hoopmart.sources.season_pages import season_tables
 from tests.settings import NO_BROADCASTS, SKEW_AT_KILOBYTES, settings
 
 IN_FULL = {"spark.sql.debug.maxToStringFields": "999", "spark.sql.maxMetadataStringLength": "9999"}
@@ -34,6 +38,35 @@ def plan_of(spark, capsys):
     return explain
 
 
+@pytest.fixture
+def plans_run(spark, monkeypatch):
+    """The plans of all that is written as Parquet or fetched as Arrow during a test."""
+    plans = []
+
+    def record(owner, name, rows_of):
+        action = getattr(owner, name)
+
+        def recording(self, *arguments, **options):
+            plans.append(rows_of(self)._jdf.queryExecution().executedPlan().toString())
+            return action(self, *arguments, **options)
+
+        monkeypatch.setattr(owner, name, recording)
+
+    record(DataFrameWriter, "parquet", lambda writer: writer._df)
+    record(type(spark.range(0)), "toArrow", lambda rows: rows)
+    with settings(spark, IN_FULL):
+        yield plans
+
+
+def exchanges_above(plan, scan):
+    """How many exchanges lie between the root of a plan and the scan whose line has that text."""
+    depth, count = len(plan), 0
+    for text in reversed(plan[: plan.index(scan)].splitlines()):
+        if (indent := len(text) - len(text.lstrip(" :+-"))) < depth:
+            depth, count = indent, count + ("Exchange" in text)
+    return count
+
+
 def test_models_and_checks_force_no_broadcast_and_need_no_python(spark, tables, plan_of):
     with settings(spark, NO_BROADCASTS):
         plans = [plan_of(tables[name]) for name in (*MODELS, *CURATED)]
@@ -53,7 +86,7 @@ def test_lines_without_points_are_dropped_in_the_scan(tables, plan_of):
 
 def test_clocks_and_json_rows_are_parsed_once(tables, plan_of):
     assert plan_of(tables["clean_player_games"]).count("RLIKE") == 1
-    decoded = decode(tables["box_score_responses"], BOX_SCORE_FEED)
+    decoded = decode(parse(tables["box_score_responses"]), BOX_SCORE_FEED)
     assert plan_of(decoded).count("from_json(ArrayType") == 1
 
 
@@ -101,9 +134,36 @@ def test_a_repeated_join_salts_a_hot_key_and_shuffles_only_the_vector(spark, pla
     assert "Exchange" not in before_the_cache
 
 
-def test_only_inputs_of_a_checked_size_are_broadcast_or_spread(spark):
+def test_only_inputs_of_a_checked_size_are_broadcast(spark):
     small, large = spark.range(100_000), spark.range(10**12)
     assert broadcast_if_small(small, 100_000) is not small
     assert broadcast_if_small(large, MAX_BROADCAST_ROWS + 1) is large
-    assert spread(small, "id", task_bytes=1000) is not small
-    assert spread(large, "id", task_bytes=1000) is large
+
+
+def test_a_payload_is_parsed_once_and_crosses_one_exchange(spark, tables, warehouse, plans_run):
+    with settings(spark, NO_BROADCASTS):
+        ingest.ingest_box_scores(tables, warehouse)
+    reading = [plan for plan in plans_run if re.search("responses.parquet.*payload:string", plan)]
+    assert [plan.count("regexp_replace(payload") > 0 for plan in reading] == [True, True]
+    assert sum("regexp_replace(payload" in plan for plan in plans_run) == 2
+    assert [exchanges_above(plan, "payload:string") for plan in reading] == [0, 1]
+
+
+def test_the_pivot_aggregates_once(spark, data_dir, plans_run):
+    sources.pivot_game_sides(spark, data_dir)
+    assert "".join(plans_run).count("partial_max_by") == 1
+    assert sum("partial_min" in plan for plan in plans_run) == 1
+
+
+def test_the_checks_scan_the_facts_four_times(spark, tables, warehouse, plans_run):
+    tables["fct_player_games"] = warehouse.replace("facts", tables["fct_player_games"])
+    for name in ("fct_player_season", "rpt_player_season_stats"):
+        tables[name] = warehouse.replace(name, tables[name])
+    plans_run.clear()
+    assert Suite.run(tables).count() == 32
+    assert "".join(plans_run).count("/facts.parquet") == 4
+
+
+def test_only_successful_fetches_leave_the_html_scan(tables, plan_of):
+    plan = plan_of(season_tables(tables["season_pages"]))
+    assert re.search(r"PushedFilters: \[[^]]*EqualTo\(status,200\).*html:string", plan)
