@@ -10,7 +10,7 @@ from hoopmart.errors import DataError
 from hoopmart.learning import queries as learning
 from hoopmart.models import queries as models
 from hoopmart.models.lineage import SOURCES
-from hoopmart.plans import backfill, build, ingest, refresh
+from hoopmart.plans import backfill, build, ingest, refresh, update
 from hoopmart.plans import queries as plans
 from hoopmart.quality import queries as quality
 from hoopmart.session import get_session
@@ -36,12 +36,14 @@ _OPTIONS = {
     "--last-year": {"type": int, "help": "the last year of the season pages"},
     "--table-name": {"help": "the table to replace"},
     "--build-id": {"help": "repeat an id to resume that build"},
-    "--strict": {"action": "store_true", "help": "fail on a rejected game or an unusable page"},
+    "--strict": {"action": "store_true", "help": "fail on a bad game, page or clock"},
+    "--partition-facts": {"action": "store_true", "help": "store the fact tables by season"},
     "--fail-on-checks": {"action": "store_true", "help": "fail if any data check fails"},
     "--multi-line": {"action": "store_true", "help": "each JSON file is one array in any layout"},
 }
 _SEASON = ("--season", "--season-type")
 _YEARS = ("--first-year", "--last-year")
+_BUILD = ("--strict", "--partition-facts", "--fail-on-checks")
 
 
 def _ingest_master_lists(inputs: InputFolder, warehouse: Warehouse, **options: bool) -> None:
@@ -56,6 +58,13 @@ def _build(inputs: InputFolder, warehouse: Warehouse, **options: str | bool) ->
     build.build_warehouse(inputs.as_written(*SOURCES), warehouse, lookup_files, **options)
 
 
+def _update(inputs: InputFolder, warehouse: Warehouse, **options: bool) -> None:
+    """Carry the delivered games and landed box scores through a built warehouse."""
+    feeds = {name: inputs[name] for name in ("game_log", "box_score_responses") if name in inputs}
+    stored = InputFolder(inputs.spark, warehouse.folder).as_written(*SOURCES)
+    update.update_warehouse(inputs.as_written(*SOURCES) | stored, warehouse, **feeds, **options)
+
+
 def _load_lookups(inputs: InputFolder, warehouse: Warehouse) -> None:
     """Store each CSV file in the input folder as a typed table."""
     load_lookup_files(read_lookup_folder(inputs.spark, inputs.folder), warehouse)
@@ -72,14 +81,15 @@ def _query(inputs: InputFolder, warehouse: Warehouse, name: str) -> None:
 
 
 _COMMANDS: dict[str, tuple[Callable, Sequence[str]]] = {
-    "refresh": (refresh.refresh_from_landing, [*_SEASON, *_YEARS, "--strict", "--fail-on-checks"]),
+    "refresh": (refresh.refresh_from_landing, [*_SEASON, *_YEARS, *_BUILD]),
     "ingest-games": (ingest.ingest_games, [*_SEASON, "--strict"]),
     "ingest-box-scores": (ingest.ingest_box_scores, [*_SEASON, "--max-games", "--strict"]),
     "ingest-season-totals": (ingest.ingest_season_totals, [*_YEARS, "--table-name", "--strict"]),
     "ingest-master-lists": (_ingest_master_lists, ["--multi-line"]),
     "load-lookups": (_load_lookups, []),
     "backfill": (backfill.backfill_games, []),
-    "build": (_build, ["--build-id", "--fail-on-checks"]),
+    "build": (_build, ["--build-id", *_BUILD]),
+    "update": (_update, ["--fail-on-checks"]),
     "register": (_register, []),
     "query": (_query, ["name"]),
 }

@@ -10,14 +10,16 @@ from hoopmart.sources.tables import InputFolder, Tables
 
 
 class Model(NamedTuple):
-    """A function of tables, and the names of the tables it takes."""
+    """A function of tables, the names of the tables it takes, and whether it can be ``strict``."""
 
     define: Callable[..., DataFrame]
     inputs: tuple[str, ...]
+    validates: bool = False
 
-    def over(self, tables: Tables) -> DataFrame:
+    def over(self, tables: Tables, *, strict: bool = False) -> DataFrame:
         """The model's rows, given somewhere to find its inputs."""
-        return self.define(*[tables[name] for name in self.inputs])
+        options = {"strict": strict} if self.validates else {}
+        return self.define(*[tables[name] for name in self.inputs], **options)
 
 
 SOURCES = ("games", "players_fact", "players", "teams", "seasons")
@@ -26,7 +28,9 @@ MODELS = {
     "games_union": Model(star.games_union, ("games",)),
     "dim_players": Model(star.dim_players, ("players",)),
     "dim_teams": Model(star.dim_teams, ("teams",)),
-    "int_player_game_stats": Model(star.int_player_game_stats, ("players_fact", "games_union")),
+    "int_player_game_stats": Model(
+        star.int_player_game_stats, ("players_fact", "games_union"), validates=True
+    ),
     "fct_player_games": Model(star.fct_player_games, ("int_player_game_stats",)),
     "fct_player_season": Model(star.fct_player_season, ("fct_player_games",)),
     "rpt_player_season_stats": Model(
@@ -68,6 +72,9 @@ class Mart(dict[str, DataFrame]):
         """The mart over the Parquet tables in ``folder``."""
         return cls(InputFolder(spark, folder))
 
+    def __contains__(self, name: object) -> bool:
+        return super().__contains__(name) or name in MODELS | CURATED or name in self._inputs
+
     def __missing__(self, name: str) -> DataFrame:
         model = MODELS.get(name) or CURATED.get(name)
         self[name] = model.over(self) if model else self._inputs[name]

@@ -9,6 +9,8 @@ from hoopmart.operators.joins import join_before_grouping
 PLAYER_FIGURES = {"points": "pts", "rebounds": "reb", "assists": "ast"}
 TEAM_FIGURES = ("points", "rebounds", "assists", "fg_pct", "plus_minus")
 
+TEAM_REPORT_KEY = ["season", "team_id", "team_name"]
+
 
 def rpt_player_season_stats(
     facts: DataFrame,
@@ -60,7 +62,7 @@ def rpt_team_season_stats(team_games: DataFrame, seasons: DataFrame) -> DataFram
     """
     return (
         with_season_label(team_games, seasons)
-        .groupBy("season", "team_id", "team_name")
+        .groupBy(*TEAM_REPORT_KEY)
         .agg(
             *[F.avg(name).alias(f"avg_{name}") for name in TEAM_FIGURES],
             F.count_distinct("game_id").alias("games_played"),

@@ -1,27 +1,38 @@
 """Building and checking the star schema, in a way that can be taken up again after a stop."""
 
 import uuid
+from collections.abc import Sequence
 from functools import partial
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hoopmart.errors import require_no_rows
+from hoopmart.errors import DataError, require_no_rows
 from hoopmart.functions.numbers import sum_or_zero
 from hoopmart.models.lineage import LAYERS, MODELS, SOURCES
 from hoopmart.operators.reshape import append_batches
-from hoopmart.quality.rules import run_checks
+from hoopmart.plans import backfill, ingest
 from hoopmart.quality.suite import Suite
 from hoopmart.schemas import INPUT_TABLES
 from hoopmart.session import run_together
 from hoopmart.sources.lookups import load_lookup_files
 from hoopmart.sources.tables import Tables, conform
 from hoopmart.storage.folders import exists, list_folder, write_marker
+from hoopmart.storage.scratch import temporary_stages
 from hoopmart.storage.warehouse import Warehouse
 
 REPORT_TABLE = "quality_report"
 
+# What a run can do with a model.
+BUILT, FAILED, SKIPPED = "built", "failed", "skipped"
+
+# The models with a row for every line played.
+_FACT_SIZED = ("int_player_game_stats", "fct_player_games")
+
+# The tables of other jobs, which no lookup file may replace.
+_RESERVED = (*SOURCES, *MODELS, REPORT_TABLE, *ingest.SIDE_TABLES, *backfill.TABLES)
+
 # For each model, a figure that is cheap to compare between two builds.
 _CONTROL_TOTALS = {
     "games_union": (sum_or_zero, "points"),
@@ -41,46 +52,84 @@ def build_warehouse(
     lookup_files: DataFrame | None = None,
     *,
     build_id: str | None = None,
+    strict: bool = False,
+    partition_facts: bool = False,
     fail_on_checks: bool = False,
 ) -> DataFrame:
     """Load any lookups, store the eight models, run the 32 checks and return their report.
 
-    Failing checks undo nothing. With ``fail_on_checks`` they raise a ``DataError`` once the report
-    is stored. See ``build_models`` for ``build_id``.
+    If ``sources`` has no ``seasons``, the lookup file ``seasons.csv`` is stored as that table and
+    takes its place. The checks run only once every model is built. See ``build_models`` and
+    ``check_warehouse`` for the options.
     """
+    given = {name: sources[name] for name in SOURCES if name in sources}
     if lookup_files is not None:
-        load_lookup_files(lookup_files, warehouse, reserved=[*SOURCES, *MODELS, REPORT_TABLE])
-    tables = declared_sources(sources)
-    build_models(tables, warehouse, build_id)
-    tables |= {name: warehouse[name] for name in MODELS}
-    results = warehouse.replace(REPORT_TABLE, run_checks(Suite(tables).standard_checks()))
-    if fail_on_checks:
-        require_no_rows(results.where(~F.col("passed")), "Data checks failed")
-    return results
+        reserved = [name for name in _RESERVED if name != "seasons" or name in given]
+        with temporary_stages():
+            load_lookup_files(lookup_files, warehouse, reserved)
+    if "seasons" not in given and "seasons" in warehouse:
+        given["seasons"] = warehouse["seasons"]
+    tables = declared_sources(given)
+    build_models(tables, warehouse, build_id, strict=strict, partition_facts=partition_facts)
+    return check_warehouse(tables, warehouse, fail_on_checks=fail_on_checks)
 
 
 def declared_sources(sources: Tables) -> dict[str, DataFrame]:
     """The five source tables in their declared form, whatever the case of their column names."""
+    if missing := [name for name in SOURCES if name not in sources]:
+        raise DataError(f"Source tables are missing: {', '.join(missing)}")
     return {name: conform(sources[name], INPUT_TABLES[name]) for name in SOURCES}
 
 
 def build_models(
-    sources: Tables, warehouse: Warehouse, build_id: str | None = None
+    sources: Tables,
+    warehouse: Warehouse,
+    build_id: str | None = None,
+    *,
+    strict: bool = False,
+    partition_facts: bool = False,
 ) -> dict[str, int]:
     """Store each model as a replaced table, reading the stored tables before it.
 
     A call with the ``build_id`` of an earlier one, such as the date being loaded, is a further run
     of that build: it leaves finished models untouched and builds the others. Without an id,
     everything is rebuilt. Returns the number of the run, from 1, in which each model was built.
+
+    If ``strict``, a malformed clock fails its model and skips those that read it. They keep their
+    earlier tables, the others are built, and then a ``DataError`` is raised. ``partition_facts``
+    stores the two fact-sized tables by season, so that readers and updates can skip seasons.
     """
-    run = _Run(warehouse, build_id or uuid.uuid4().hex)
+    run = _Run(warehouse, build_id or uuid.uuid4().hex, strict)
     tables = {name: sources[name] for name in SOURCES}
-    built_in: dict[str, int] = {}
+    by_season = dict.fromkeys(_FACT_SIZED if partition_facts else (), ("season_id",))
     for layer in LAYERS:
-        runs = run_together(warehouse.spark, *[partial(run.ensure, name, tables) for name in layer])
-        built_in |= dict(zip(layer, runs, strict=True))
-        tables |= {name: warehouse[name] for name in layer}
-    return built_in
+        steps = [partial(run.attempt, name, tables, by_season.get(name, ())) for name in layer]
+        run_together(warehouse.spark, *steps)
+        tables |= {name: warehouse[name] for name in layer if name in run.built_in}
+    if run.errors:
+        raise DataError("; ".join(f"{name} failed: {error}" for name, error in run.errors.items()))
+    return run.built_in
+
+
+def recorded_outcomes(warehouse: Warehouse, build_id: str) -> dict[str, str]:
+    """What the last run of a build did with each model: ``built``, ``failed`` or ``skipped``."""
+    runs = _runs_folder(warehouse, build_id)
+    last = f"{runs}/run-{len(list_folder(warehouse.spark, runs))}"
+    return dict(entry.name.split("=") for entry in list_folder(warehouse.spark, f"{last}/models"))
+
+
+def check_warehouse(
+    sources: Tables, warehouse: Warehouse, *, fail_on_checks: bool = False
+) -> DataFrame:
+    """Run the 32 checks on the sources and the stored models; store and return their report.
+
+    Failing checks undo nothing. With ``fail_on_checks`` they then raise a ``DataError``.
+    """
+    tables = {name: sources[name] for name in SOURCES} | {name: warehouse[name] for name in MODELS}
+    results = warehouse.replace(REPORT_TABLE, Suite.run(tables))
+    if fail_on_checks:
+        require_no_rows(results.where(~F.col("passed")), "Data checks failed")
+    return results
 
 
 def control_totals(models: Tables) -> DataFrame:
@@ -99,25 +148,44 @@ class _Run:
     """One attempt at a build.
 
     A finished model is recorded by a marker among its own files. The marker is written last, and
-    any later write to the table removes it first, so it never vouches for other data.
+    goes with them when the table is replaced, so it never vouches for other data.
     """
 
-    def __init__(self, warehouse: Warehouse, build_id: str):
+    def __init__(self, warehouse: Warehouse, build_id: str, strict: bool):
         self.warehouse = warehouse
-        self.build_id = quote(build_id, safe="")
-        runs = f"{warehouse.folder}/builds/build-{self.build_id}"
+        self.build_id = build_id
+        self.strict = strict
+        self.built_in: dict[str, int] = {}
+        self.errors: dict[str, DataError] = {}
+        runs = _runs_folder(warehouse, build_id)
         self.number = len(list_folder(warehouse.spark, runs)) + 1
-        write_marker(warehouse.spark, f"{runs}/run-{self.number}")
-
-    def ensure(self, name: str, tables: Tables) -> int:
+        self.folder = f"{runs}/run-{self.number}"
+        write_marker(warehouse.spark, f"{self.folder}/started")
+
+    def attempt(self, name: str, tables: Tables, partition_by: Sequence[str]) -> None:
+        """Build a model if ``tables`` has all its inputs, and record the outcome."""
+        outcome = SKIPPED
+        if all(source in tables for source in MODELS[name].inputs):
+            try:
+                self.built_in[name], outcome = self._ensure(name, tables, partition_by), BUILT
+            except DataError as error:
+                self.errors[name], outcome = error, FAILED
+        write_marker(self.warehouse.spark, f"{self.folder}/models/{name}={outcome}")
+
+    def _ensure(self, name: str, tables: Tables, partition_by: Sequence[str]) -> int:
         """Build a model unless an earlier run finished it. Returns the run that built it."""
         for earlier in range(1, self.number):
             if exists(self.warehouse.spark, self._marker(name, earlier)):
-                self.warehouse.register(name, self.warehouse.location(name))
+                self.warehouse.reopen(name)
                 return earlier
-        self.warehouse.replace(name, MODELS[name].over(tables))
+        self.warehouse.replace(name, MODELS[name].over(tables, strict=self.strict), partition_by)
         write_marker(self.warehouse.spark, self._marker(name, self.number))
         return self.number
 
     def _marker(self, name: str, run_number: int) -> str:
-        return f"{self.warehouse.location(name)}/_built-{self.build_id}-run-{run_number}"
+        build = quote(self.build_id, safe="")
+        return f"{self.warehouse.location(name)}/_built-{build}-run-{run_number}"
+
+
+def _runs_folder(warehouse: Warehouse, build_id: str) -> str:
+    return f"{warehouse.folder}/builds/build-{quote(build_id, safe='')}"

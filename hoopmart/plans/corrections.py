@@ -1,16 +1,18 @@
 """Bringing stored tables up to date. Each job writes only what has changed."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hoopmart.functions.ids import normalize_game_id
-from hoopmart.models import star
+from hoopmart.models import reports, star
 from hoopmart.operators.joins import join_on_keys
 from hoopmart.sources.game_log import complete_games
-from hoopmart.sources.responses import BOX_SCORE_FEED, decode, latest_responses, quarantine
+from hoopmart.sources.responses import BOX_SCORE_FEED, decode, latest_readable, parse_and_quarantine
 from hoopmart.storage.commits import KeyedTable
 from hoopmart.storage.partitions import PartitionedTable
-from hoopmart.storage.scratch import stage
+from hoopmart.storage.scratch import stage, temporary_stages
 from hoopmart.storage.warehouse import Warehouse
 
 # Stored lines keep their game id as it was written, and are matched by its normal form.
@@ -33,6 +35,11 @@ def open_player_seasons(folder: str, initial: DataFrame) -> KeyedTable:
     return _open(folder, initial, star.PLAYER_SEASON)
 
 
+def open_team_report(folder: str, initial: DataFrame) -> KeyedTable:
+    """The mergeable team season report in ``folder``. A new one starts as ``initial``."""
+    return _open(folder, initial, reports.TEAM_REPORT_KEY)
+
+
 def upsert_games(target: KeyedTable, game_log: DataFrame) -> DataFrame:
     """Merge the delivered games that have both sides into ``target``, and return its rows.
 
@@ -47,9 +54,8 @@ def box_score_changes(responses: DataFrame, warehouse: Warehouse) -> DataFrame:
 
     Unreadable responses are quarantined in ``warehouse``.
     """
-    unreadable = quarantine(responses, BOX_SCORE_FEED, warehouse)
-    requests = _with_game_key(responses).dropna(subset=[GAME_KEY])
-    current = latest_responses(requests, [GAME_KEY], unreadable)
+    parsed = parse_and_quarantine(responses, BOX_SCORE_FEED, warehouse)
+    current = latest_readable(_with_game_key(parsed).dropna(subset=[GAME_KEY]), [GAME_KEY])
     lines = decode(current, BOX_SCORE_FEED, keep=["response_id", GAME_KEY])
     return lines.withColumn("game_id", F.col(GAME_KEY))
 
@@ -60,6 +66,7 @@ def upsert_box_scores(target: KeyedTable, changes: DataFrame) -> DataFrame:
     return target.read().drop(GAME_KEY)
 
 
+@temporary_stages()
 def refresh_player_season(
     target: KeyedTable, lines: DataFrame, changes: DataFrame, team_games: DataFrame
 ) -> DataFrame:
@@ -78,18 +85,62 @@ def refresh_player_season(
         .distinct()
     )
 
-    def touched_by(rows: DataFrame, *keys: str) -> DataFrame:
-        return join_on_keys(rows, touched.select(*keys).distinct(), keys, "left_semi")
-
     # Cutting both inputs down first keeps untouched players and seasons out of the large join.
-    kept = join_on_keys(touched_by(lines, "player_id"), changed_games, [GAME_KEY], "left_anti")
-    their_games = touched_by(team_games, "season_id")
+    kept = join_on_keys(among(lines, touched, "player_id"), changed_games, [GAME_KEY], "left_anti")
+    their_games = among(team_games, touched, "season_id")
     stats = star.int_player_game_stats(kept.unionByName(changes), their_games)
     seasons = star.fct_player_season(star.fct_player_games(stats))
-    target.merge(touched_by(seasons, *star.PLAYER_SEASON), touched)
+    target.merge(among(seasons, touched), touched)
     return target.read()
 
 
+@temporary_stages()
+def refresh_team_report(
+    target: KeyedTable, games: DataFrame, changes: DataFrame, seasons: DataFrame
+) -> DataFrame:
+    """Recompute only the report rows that changed games leave or enter, and return the table.
+
+    ``games`` are what ``target`` was computed from, and ``changes`` replace those with their ids.
+    """
+    sides, new_sides = star.games_union(games), stage(star.games_union(changes))
+    revised = revise(sides, new_sides, new_sides.select("game_id").distinct())
+    target.merge(*team_report_changes(revised, seasons))
+    return target.read()
+
+
+class Revision(NamedTuple):
+    """A table's rows ``after`` some games are replaced, and the old and new rows ``involved``."""
+
+    after: DataFrame
+    involved: DataFrame
+
+
+def revise(stored: DataFrame, new: DataFrame, game_ids: DataFrame) -> Revision:
+    """Let ``new`` take the place of the stored rows of the given games. Nothing is written."""
+    kept, old = (join_on_keys(stored, game_ids, ["game_id"], how) for how in ("anti", "semi"))
+    return Revision(kept.unionByName(new), old.unionByName(new))
+
+
+def team_report_changes(sides: Revision, seasons: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The team report's rows for all keys that a revision touches, and those keys."""
+    labelled = reports.with_season_label(sides.involved, seasons)
+    touched = stage(labelled.select(*reports.TEAM_REPORT_KEY).distinct())
+    their_sides = among(sides.after, touched, "team_id", "team_name")
+    rows = reports.rpt_team_season_stats(their_sides, seasons_among(seasons, touched))
+    return among(rows, touched), touched
+
+
+def seasons_among(seasons: DataFrame, report_keys: DataFrame) -> DataFrame:
+    """The listed seasons whose label occurs in some keys of a report."""
+    return among(seasons, report_keys.select(F.col("season").alias("season_label")))
+
+
+def among(rows: DataFrame, wanted: DataFrame, *keys: str) -> DataFrame:
+    """The rows that equal one of ``wanted`` in ``keys``, by default in all its columns."""
+    keys = keys or tuple(wanted.columns)
+    return join_on_keys(rows, wanted.select(*keys).distinct(), keys, "left_semi")
+
+
 def reload_season(target: PartitionedTable, games: DataFrame, season_id: int) -> DataFrame:
     """Replace one season's team-game rows by those of ``games``, even if there are none."""
     rows = star.games_union(games).where(F.col("season_id") == season_id)

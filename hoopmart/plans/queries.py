@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hoopmart.models.lineage import SOURCES, Mart
-from hoopmart.plans import backfill, build, corrections, ingest, refresh
-from hoopmart.sources.game_log import DEFAULT_SEASON, season_id_of
+from hoopmart.plans import backfill, build, corrections, ingest, refresh, update
+from hoopmart.sources.game_log import DEFAULT_SEASON, complete_games, season_id_of
 from hoopmart.sources.season_pages import with_plain_names
 from hoopmart.sources.tables import InputFolder
 from hoopmart.storage.partitions import PartitionedTable
-from hoopmart.storage.scratch import new_folder
+from hoopmart.storage.scratch import new_folder, temporary_stages
 from hoopmart.storage.warehouse import Warehouse
 
 
@@ -52,6 +52,7 @@ def upsert_games(spark: SparkSession, data_dir: str) -> DataFrame:
     return corrections.upsert_games(target, inputs["game_log"])
 
 
+@temporary_stages()
 def upsert_box_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stored copy of the player lines, with each landed box score replacing its game's lines."""
     inputs = InputFolder(spark, data_dir)
@@ -69,6 +70,7 @@ def reload_one_season(spark: SparkSession, data_dir: str) -> DataFrame:
     return corrections.reload_season(target, games, season_id_of(DEFAULT_SEASON))
 
 
+@temporary_stages()
 def refresh_player_season(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored player season table, brought up to date with the landed box scores."""
     mart = Mart.from_folder(spark, data_dir)
@@ -78,3 +80,21 @@ def refresh_player_season(spark: SparkSession, data_dir: str) -> DataFrame:
     return corrections.refresh_player_season(
         target, mart["players_fact"], changes, mart["games_union"]
     )
+
+
+def refresh_team_season_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored team report, brought up to date with the delivered games."""
+    mart = Mart.from_folder(spark, data_dir)
+    folder = new_folder(spark, "team-report")
+    target = corrections.open_team_report(folder, mart["rpt_team_season_stats"])
+    changes = complete_games(mart["game_log"])
+    return corrections.refresh_team_report(target, mart["games"], changes, mart["seasons"])
+
+
+def update_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored player report after the landed box scores, then the delivered games, came in."""
+    inputs, warehouse = InputFolder(spark, data_dir), Warehouse.scratch(spark)
+    build.build_models(inputs, warehouse, partition_facts=True)
+    update.update_warehouse(inputs, warehouse, box_score_responses=inputs["box_score_responses"])
+    update.update_warehouse(inputs, warehouse, game_log=inputs["game_log"])
+    return warehouse["rpt_player_season_stats"]

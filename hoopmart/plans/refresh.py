@@ -22,18 +22,28 @@ def refresh_from_landing(
     last_year: int = LAST_YEAR,
     *,
     strict: bool = False,
+    partition_facts: bool = False,
     fail_on_checks: bool = False,
 ) -> DataFrame:
     """Ingest games, box scores, season totals and master lists, then build and check the models.
 
-    The ingests run side by side, and the build starts only if all of them succeed. Returns the
+    The ingests run side by side, and the build starts only if all of them succeed. ``strict``
+    applies to both. A landing without ``seasons`` needs the lookup file ``seasons.csv``. Returns the
     stored player report.
     """
+    copied = {name: landing[name] for name in _COPIED if name in landing}
     run_together(
         warehouse.spark,
         lambda: ingest_box_scores(landing, warehouse, season, season_type, strict=strict),
         lambda: ingest_season_totals(landing, warehouse, first_year, last_year, strict=strict),
-        lambda: warehouse.replace_all({name: landing[name] for name in _COPIED}),
+        lambda: warehouse.replace_all(copied),
+    )
+    build_warehouse(
+        {name: warehouse[name] for name in ("games", "players_fact", *copied)},
+        warehouse,
+        landing["lookup_files"],
+        strict=strict,
+        partition_facts=partition_facts,
+        fail_on_checks=fail_on_checks,
     )
-    build_warehouse(warehouse, warehouse, landing["lookup_files"], fail_on_checks=fail_on_checks)
     return warehouse["rpt_player_season_stats"]

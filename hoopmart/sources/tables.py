@@ -18,6 +18,8 @@ class Tables(Protocol):
 
     def __getitem__(self, name: str, /) -> DataFrame: ...
 
+    def __contains__(self, name: str, /) -> bool: ...
+
 
 class InputFolder:
     """The input tables that lie in one folder as ``<name>.parquet``, in their declared form."""
@@ -33,8 +35,8 @@ class InputFolder:
         return exists(self.spark, self._path(name))
 
     def as_written(self, *names: str) -> dict[str, DataFrame]:
-        """Tables with the schemas that their files have, for ``conform`` to check."""
-        return {name: self.spark.read.parquet(self._path(name)) for name in names}
+        """Those of the tables that exist, with their files' schemas, for ``conform`` to check."""
+        return {name: self.spark.read.parquet(self._path(name)) for name in names if name in self}
 
     def _path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"

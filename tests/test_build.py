@@ -7,7 +7,7 @@ from hoopmart.models.lineage import MODELS, Mart
 from hoopmart.plans import build
 from hoopmart.storage.warehouse import Warehouse
 from tests.compare import assert_rows, files_under
-from tests.rows import small_league
+from tests.rows import frame, line, small_league
 
 BEFORE_THE_FACTS = ("games_union", "dim_players", "dim_teams", "int_player_game_stats")
 
@@ -15,9 +15,9 @@ BEFORE_THE_FACTS = ("games_union", "dim_players", "dim_teams", "int_player_game_
 class StoppingWarehouse(Warehouse):
     """Stops after writing one row of the fact table."""
 
-    def replace(self, name, rows):
+    def replace(self, name, rows, partition_by=()):
         if name != "fct_player_games":
-            return super().replace(name, rows)
+            return super().replace(name, rows, partition_by)
         rows.limit(1).write.parquet(self.location(name))
         raise InterruptedError
 
@@ -68,3 +68,34 @@ def test_a_build_does_not_trust_tables_that_another_has_replaced(spark, warehous
     sources = small_league(spark)
     runs = [build.build_models(sources, warehouse, name) for name in ("monday", None, "monday")]
     assert [set(built_in.values()) for built_in in runs] == [{1}, {1}, {2}]
+
+
+def test_a_malformed_clock_fails_its_model_and_skips_those_that_read_it(spark, warehouse):
+    sources = small_league(spark)
+    build.build_models(sources, warehouse, strict=True)
+    lines = frame(spark, "players_fact", [line("1", 10, 1, clock="17:")])
+    changed = sources | {"players_fact": lines, "teams": sources["teams"].where("id = 10")}
+    with pytest.raises(DataError, match="int_player_game_stats failed.*17:"):
+        build.build_warehouse(changed, warehouse, build_id="second", strict=True)
+
+    skipped = ("fct_player_games", "fct_player_season", "rpt_player_season_stats")
+    outcomes = dict.fromkeys(skipped, "skipped") | {"int_player_game_stats": "failed"}
+    assert build.recorded_outcomes(warehouse, "second") == dict.fromkeys(MODELS, "built") | outcomes
+    for name in MODELS:
+        assert_rows(warehouse[name], Mart(sources if name in outcomes else changed)[name])
+    assert "quality_report" not in warehouse
+
+
+def test_the_season_file_labels_the_reports_if_there_is_no_season_table(spark, warehouse):
+    sources = small_league(spark)
+    del sources["seasons"]
+    with pytest.raises(DataError, match="missing: seasons"):
+        build.build_warehouse(sources, warehouse)
+
+    seed = "season_id,season_label,start_year,end_year,is_active\n2023,2023-2024,2023,,\n"
+    files = [("seasons.csv", seed), ("seasons_stats_tab.csv", "a\n1"), ("games_quarantine.csv", "a")]
+    build.build_warehouse(sources, warehouse, frame(spark, "lookup_files", files))
+    for report in ("rpt_player_season_stats", "rpt_team_season_stats"):
+        assert_rows(warehouse[report].select("season"), [("2023-2024",)] * 2)
+    for reserved in ("seasons_stats_tab", "games_quarantine"):
+        assert reserved not in warehouse and f"{reserved}_" in warehouse

@@ -1,5 +1,7 @@
 """The ingest jobs, the backfill and the full refresh."""
 
+from pathlib import Path
+
 import pytest
 
 from hoopmart.errors import DataError
@@ -7,7 +9,7 @@ from hoopmart.models.lineage import MODELS
 from hoopmart.plans import backfill, ingest
 from hoopmart.plans.refresh import refresh_from_landing
 from tests.compare import assert_rows, files_under
-from tests.rows import both_sides, box_score_response, game_log_response, inputs, season
+from tests.rows import both_sides, box_score_response, game_log_response, inputs, payload, season
 
 SEASON_LOG = [
     *both_sides("0010"),
@@ -65,8 +67,11 @@ def test_a_trial_load_takes_the_smallest_game_ids(landing, warehouse):
     assert_rows(lines.select("game_id"), [("9",)])
 
 
-def test_refresh_builds_the_warehouse_from_the_landing(landing, warehouse):
+def test_refresh_builds_the_warehouse_and_leaves_nothing_staged(spark, landing, warehouse):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
     report = refresh_from_landing(landing, warehouse)
+    assert set(shared.iterdir()) == before
     totals = report.select("player_name", "total_points", "games_played")
     assert_rows(totals, [("Player 7", 66.0, 2)])
     stored = {"games", "players_fact", "teams", "players", "seasons_stats_tab", "quality_report"}
@@ -79,6 +84,17 @@ def test_a_failed_ingest_stops_the_build(landing, warehouse):
     assert not set(MODELS) & set(warehouse.table_names())
 
 
+def test_a_strict_refresh_fails_on_a_malformed_clock(spark, warehouse):
+    box_score = payload(["GAME_ID", "TEAM_ID", "PTS", "MIN"], [["001", 1, 5, "17:"]])
+    landed = inputs(
+        spark,
+        game_log_responses=[game_log_response(1, 1, both_sides("001"))],
+        box_score_responses=[box_score_response(1, 1, "001", box_score)],
+    )
+    with pytest.raises(DataError, match="Clocks are malformed"):
+        refresh_from_landing(landed, warehouse, strict=True)
+
+
 def test_backfill_loads_only_unfinished_or_changed_parts(spark, warehouse, monkeypatch):
     def run(responses):
         landed = inputs(spark, game_log_responses=responses)
