@@ -1,33 +1,43 @@
 """The fact table, extended as box-score lines arrive."""
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 
 from hoopmart.models import star
-from hoopmart.operators.joins import join_on_keys
 from hoopmart.schemas import PLAYERS_FACT
 from hoopmart.session import run_together
-from hoopmart.storage.commits import AppendTable
-from hoopmart.streaming.job import StreamJob
+from hoopmart.storage.commits import AppendTable, KeyedTable
+from hoopmart.storage.scratch import new_folder
+from hoopmart.streaming.job import BUCKETS, StreamJob
 
 
 class PlayerFacts(StreamJob):
     """Appends arriving lines to the fact table, with season, date and side from stored ``games``.
 
     Played lines that have no team row go to the table ``unmatched`` whole, to be fed in again when
-    their game is known.
+    their game is known. The games are divided into ``buckets`` once, so that a batch reads only
+    those of its own games.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, games: DataFrame):
+    def __init__(self, spark: SparkSession, folder: str, games: DataFrame, buckets: int = BUCKETS):
         super().__init__(spark, folder)
         self.games = games
+        self.buckets = buckets
         self.unmatched = AppendTable(spark, f"{folder}/unmatched", PLAYERS_FACT)
         fact_schema = _facts(self.unmatched.read(), star.games_union(games)).schema
         self.facts = AppendTable(spark, f"{folder}/facts", fact_schema)
 
+    @cached_property
+    def team_games(self) -> KeyedTable:
+        """A scratch copy of the games' sides, to be looked up by game."""
+        sides, folder = star.games_union(self.games), new_folder(self.spark, "team-games")
+        copy = KeyedTable(self.spark, folder, sides.schema, ["game_id"], "game_id", self.buckets)
+        copy.create(sides)
+        return copy
+
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        # Picking the batch's games first spares a small batch a shuffle of all games.
-        game_ids = batch.select("game_id").distinct()
-        team_games = star.games_union(join_on_keys(self.games, game_ids, ["game_id"], "left_semi"))
+        team_games = self.team_games.read(matching=batch.select("game_id").distinct())
         unmatched = batch.where(star.has_played()).join(team_games, star.TEAM_GAME, "left_anti")
         run_together(
             self.spark,

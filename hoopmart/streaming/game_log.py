@@ -11,7 +11,7 @@ from hoopmart.operators.versions import latest_per_key
 from hoopmart.schemas import BIGINT, DATE, DOUBLE, HOME, STRING, TIMESTAMP, table
 from hoopmart.sources.game_log import DELIVERY_ORDER, typed_deliveries
 from hoopmart.storage.commits import KeyedTable
-from hoopmart.streaming.job import StreamJob
+from hoopmart.streaming.job import BUCKETS, StreamJob
 
 _PAIRED_GAMES = table(
     game_id=STRING,
@@ -98,10 +98,14 @@ class TeamSeasonReport(StreamJob):
 
     output_mode = "update"
 
-    def __init__(self, spark: SparkSession, folder: str, seasons: DataFrame):
+    def __init__(
+        self, spark: SparkSession, folder: str, seasons: DataFrame, buckets: int = BUCKETS
+    ):
         super().__init__(spark, folder)
         self.seasons = seasons
-        self.team_games = KeyedTable(spark, f"{folder}/team_games", _TEAM_GAMES, TEAM_GAME)
+        self.team_games = KeyedTable(
+            spark, f"{folder}/team_games", _TEAM_GAMES, TEAM_GAME, "team_id", buckets
+        )
         report_schema = rpt_team_season_stats(self.team_games.read(), seasons).schema
         self.report = KeyedTable(spark, f"{folder}/report", report_schema, ["team_id"])
 

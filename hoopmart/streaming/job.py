@@ -8,6 +8,9 @@ from pyspark.sql.streaming import StreamingQuery
 from hoopmart.schemas import INPUT_TABLES
 from hoopmart.storage.scratch import staged_briefly
 
+# How many parts the tables that batches look into have, unless a job is given another number.
+BUCKETS = 16
+
 
 def landing_stream(
     spark: SparkSession, table_name: str, path: str, max_files_per_batch: int | None = None

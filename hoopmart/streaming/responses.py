@@ -24,12 +24,15 @@ from hoopmart.session import run_together
 from hoopmart.sources import responses
 from hoopmart.sources.responses import BOX_SCORE_FEED, FETCH_ORDER, GAME_LOG_FEED, Feed
 from hoopmart.storage.commits import AppendTable, KeyedTable
-from hoopmart.storage.scratch import staged_briefly
-from hoopmart.streaming.job import StreamJob
+from hoopmart.storage.scratch import stage
+from hoopmart.streaming.job import BUCKETS, StreamJob
 
 _ALERTS = table(
     game_id=STRING, team_id=BIGINT, team_points=DOUBLE, player_points=DOUBLE, diff=DOUBLE
 )
+_POINTS = table(
+    request=STRING, game_id=STRING, team_id=BIGINT, team_points=DOUBLE, player_points=DOUBLE
+)
 _DAILY_FETCHES = table(
     fetch_date=DATE, responses=BIGINT, unreadable=BIGINT, line_count=BIGINT, failure_rate=DOUBLE
 )
@@ -42,50 +45,52 @@ class CurrentRows:
     So the table itself knows what is current, and no payload is kept in Spark's state.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, feed: Feed):
+    def __init__(self, spark: SparkSession, folder: str, feed: Feed, buckets: int):
         self.feed = feed
         decoded = columns_of(feed.schema)
         stored = table(
             request=STRING, fetched_at=TIMESTAMP, response_id=BIGINT, row_no=BIGINT, **decoded
         )
         rejected = table(**columns_of(INPUT_TABLES[feed.landing_table]), reason=STRING)
-        self.stored = KeyedTable(spark, f"{folder}/{feed.name}_rows", stored, ["request"])
+        self.stored = KeyedTable(
+            spark, f"{folder}/{feed.name}_rows", stored, ["request"], "request", buckets
+        )
         self.quarantine = AppendTable(spark, f"{folder}/{feed.name}_quarantine", rejected)
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         """Quarantine the unreadable responses and store those that are newer than what is there."""
-        self.quarantine.append(responses.unreadable_responses(batch), batch_id)
-        request = F.to_json(F.array(*self.feed.request_keys)).alias("request")
-        arrived = batch.select(request, *FETCH_ORDER, "payload")
+        request = F.to_json(F.array(*self.feed.request_keys))
+        parsed = stage(responses.parse(batch).withColumn("request", request))
+        self.quarantine.append(responses.unreadable(parsed, self.feed), batch_id)
+        arrived = parsed.where("readable").select("request", *FETCH_ORDER)
         known = self.stored.read(before=batch_id, matching=arrived.select("request").distinct())
-        holders = known.where(responses.is_first_row()).select("request", *FETCH_ORDER)
-        contenders = append_batches([arrived, holders])
-        latest = responses.latest_responses(contenders, ["request"], self.quarantine.read(batch_id))
-        newer = latest.where(F.col("payload").isNotNull())
-        rows = responses.decode_numbered(newer, self.feed, keep=holders.columns)
+        holders = known.where(responses.is_first_row()).select(*arrived.columns)
+        latest = responses.latest_fetches(arrived.union(holders), ["request"])
+        newer = responses.pick(parsed, latest)
+        rows = responses.decode_numbered(newer, self.feed, keep=arrived.columns)
         self.stored.merge(rows, version=batch_id)
 
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or those with the ``matching`` values, after their ``response_id``."""
-        return self._decoded(self.stored.read(matching=matching))
+    def read(self) -> DataFrame:
+        """The current rows, after their ``response_id``."""
+        return self._decoded(self.stored.read(), "response_id")
 
-    def changed_by(self, batch_id: int) -> DataFrame:
-        """The rows that a batch added, and the rows that it replaced."""
+    def changed_by(self, batch_id: int) -> tuple[DataFrame, DataFrame]:
+        """The rows that a batch added and the rows that it replaced, after their ``request``."""
         added = self.stored.merged_at(batch_id)
         requests = added.where(responses.is_first_row()).select("request")
         replaced = self.stored.read(before=batch_id, matching=requests)
-        return self._decoded(added.unionByName(replaced))
+        return self._decoded(added, "request"), self._decoded(replaced, "request")
 
-    def _decoded(self, stored: DataFrame) -> DataFrame:
-        return stored.dropna(subset=["row_no"]).select("response_id", *self.feed.schema.names)
+    def _decoded(self, stored: DataFrame, source: str) -> DataFrame:
+        return stored.dropna(subset=["row_no"]).select(source, *self.feed.schema.names)
 
 
 class BoxScoreLines(StreamJob):
     """Keeps the player lines of each game's latest readable box score."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, buckets: int = BUCKETS):
         super().__init__(spark, folder)
-        self.lines = CurrentRows(spark, folder, BOX_SCORE_FEED)
+        self.lines = CurrentRows(spark, folder, BOX_SCORE_FEED, buckets)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         self.lines.absorb(batch, batch_id)
@@ -104,39 +109,48 @@ class PointsAlerts(StreamJob):
     """Keeps an alert for each team game whose players' points are too far from the team's.
 
     Either feed may come first. A batch looks again only at the team games whose rows it added or
-    replaced, which raises new alerts and withdraws those that a correction has settled.
+    replaced, which raises new alerts and withdraws those that a correction has settled. For that,
+    the points of both feeds' current rows are also kept by game.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, tolerance: float = POINTS_TOLERANCE):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        tolerance: float = POINTS_TOLERANCE,
+        buckets: int = BUCKETS,
+    ):
         super().__init__(spark, folder)
         self.tolerance = tolerance
-        self.team_rows = CurrentRows(spark, folder, GAME_LOG_FEED.only(*TEAM_GAME, "pts"))
-        self.lines = CurrentRows(spark, folder, BOX_SCORE_FEED.only(*TEAM_GAME, "pts"))
+        self.feeds = {
+            figure: CurrentRows(spark, folder, feed.only(*TEAM_GAME, "pts"), buckets)
+            for figure, feed in (("team_points", GAME_LOG_FEED), ("player_points", BOX_SCORE_FEED))
+        }
+        self.points = KeyedTable(
+            spark, f"{folder}/points", _POINTS, ["request", *TEAM_GAME], "game_id", buckets
+        )
         self.alerts = KeyedTable(spark, f"{folder}/alerts", _ALERTS, TEAM_GAME)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        feeds = (self.team_rows, self.lines)
-        run_together(
-            self.spark,
-            *[
-                partial(rows.absorb, batch.where(F.col("feed") == rows.feed.name), batch_id)
-                for rows in feeds
-            ],
-        )
-        changed = append_batches(rows.changed_by(batch_id) for rows in feeds)
-        with staged_briefly(self.spark, changed.select(*TEAM_GAME).dropna().distinct()) as touched:
-            self.alerts.merge(self._alerts_among(touched), touched, batch_id)
+        def absorb(figure: str, rows: CurrentRows) -> DataFrame:
+            rows.absorb(batch.where(F.col("feed") == rows.feed.name), batch_id)
+            added, replaced = rows.changed_by(batch_id)
+            points = {figure: F.col("pts").cast("double"), "is_current": F.lit(True)}
+            return append_batches([added.withColumns(points), replaced]).drop("pts")
+
+        parts = run_together(self.spark, *[partial(absorb, *feed) for feed in self.feeds.items()])
+        changed = stage(append_batches(parts).dropna(subset=TEAM_GAME))
+        keys = changed.select(*self.points.keys).distinct()
+        self.points.merge(changed.where("is_current"), keys, batch_id)
+        touched = changed.select(*TEAM_GAME).distinct()
+        self.alerts.merge(self._alerts_among(touched), touched, batch_id)
 
     def result(self) -> DataFrame:
         return self.alerts.read()
 
     def _alerts_among(self, team_games: DataFrame) -> DataFrame:
-        points = [
-            self.team_rows.read(team_games).withColumnRenamed("pts", "team_points"),
-            self.lines.read(team_games).withColumnRenamed("pts", "player_points"),
-        ]
         return (
-            append_batches(points)
+            self.points.read(matching=team_games)
             .groupBy(*TEAM_GAME)
             .agg(
                 F.avg("team_points").alias("team_points"),

@@ -6,6 +6,7 @@ from pyspark.errors import StreamingQueryException
 from hoopmart.storage import commits
 from hoopmart.streaming.facts import PlayerFacts
 from hoopmart.streaming.game_log import PairedGames, TeamSeasonReport
+from hoopmart.streaming.history import GameLogHistory
 from hoopmart.streaming.job import landing_stream
 from hoopmart.streaming.responses import BoxScoreLines, FetchHealth, PointsAlerts, both_feeds
 from tests.compare import assert_rows
@@ -53,15 +54,15 @@ def folder(tmp_path):
 
 def stop_after_commit(job, stream, table_name, version):
     """Run until one table has committed a batch that Spark's checkpoint does not have yet."""
-    write_marker = commits.write_marker
+    write_note = commits.write_note
 
-    def write_and_stop(spark, path):
-        write_marker(spark, path)
+    def write_and_stop(spark, path, text):
+        write_note(spark, path, text)
         if f"/{table_name}/commits/{version:010d}" in path:
             raise InterruptedError
 
     with pytest.MonkeyPatch.context() as patched:
-        patched.setattr(commits, "write_marker", write_and_stop)
+        patched.setattr(commits, "write_note", write_and_stop)
         with pytest.raises(StreamingQueryException, match="InterruptedError"):
             job.catch_up(stream)
 
@@ -160,3 +161,34 @@ def test_alerts_follow_either_feed(spark, folder, inbox):
     inbox.land("box_score_responses", [box_score_response(3, 2, "001", [(1, 1, 99), (2, 2, 85)])])
     stop_after_commit(job, feeds(), "game_log_rows", 2)
     assert_rows(PointsAlerts(spark, folder).catch_up(feeds()), [("1", 2, 70.0, 85.0, 15.0)])
+
+
+def test_a_late_delivery_splits_a_version(spark, folder, deliver):
+    batches = [
+        [delivery(1, 1, "001", None, HOME, 50), delivery(2, 5, "1", None, HOME, 50, fg_pct=NAN)],
+        [delivery(3, 3, "001", None, HOME, 55), delivery(5, 1, "TBD", None, HOME)],
+        [delivery(4, 3, "001", None, HOME, 60), delivery(6, 9, "001", None, HOME, 50)],
+    ]
+    job = GameLogHistory(spark, folder)
+    history = deliver(job, "game_log", batches, "deliveries")
+    expected = [(1, at(1), at(3), 50), (2, at(3), at(5), 60), (3, at(5), None, 50)]
+    assert_rows(history.select("version", "valid_from", "valid_to", "pts"), expected)
+    assert_rows(job.as_of(at(3)).select("game_id", "pts"), [("1", 60)])
+
+
+def test_a_batch_of_one_game_reads_only_that_game_s_bucket(spark, folder, inbox, monkeypatch):
+    def recording_scan(table, paths, schema, scan=commits.KeyedTable._scan):
+        opened.update(paths)
+        return scan(table, paths, schema)
+
+    job, opened = BoxScoreLines(spark, folder), set()
+    earlier = [box_score_response(n, 1, f"00{n}", [(1, n, 5)]) for n in range(200)]
+    inbox.land("box_score_responses", earlier)
+    assert len(job.catch_up(inbox.stream("box_score_responses")).inputFiles()) == 16
+
+    inbox.land("box_score_responses", [box_score_response(999, 2, "007", [(1, 7, 9)])])
+    with monkeypatch.context() as patched:
+        patched.setattr(commits.KeyedTable, "_scan", recording_scan)
+        job.start(inbox.stream("box_score_responses"), availableNow=True).awaitTermination()
+    assert len(opened) == 1 and "bucket=" in opened.pop()
+    assert_rows(job.result().where("player_id = 7").select("pts"), [(9.0,)])
