@@ -36,6 +36,6 @@ def packing_report(documents: DataFrame) -> DataFrame:
 
 
 def severity_model(spark: SparkSession, data_dir: str) -> SeverityModel:
-    """The model learnt from a folder's ``documents``, whose grade is ``toxic`` in its ``labels``."""
+    """The model of a folder's ``documents``, with ``toxic`` in its ``labels`` as their grade."""
     labels = read_table(spark, data_dir, "labels").select("doc_id", F.col("toxic").alias("grade"))
     return fit_severity(read_table(spark, data_dir, "documents"), labels)

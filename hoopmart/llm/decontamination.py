@@ -11,7 +11,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hoopmart.llm.arrays import (
@@ -129,9 +129,9 @@ def _passes(sieve: np.ndarray, fingerprints: np.ndarray) -> np.ndarray:
 
 
 def _extend(meetings: DataFrame) -> DataFrame:
-    """The ``run`` of document words in the item's windows around each shared fingerprint, if any."""
+    """The ``run`` of document words that lie in the item's windows around each fingerprint."""
 
-    def words(context: str):
+    def words(context: str) -> Column:
         return F.split(F.col(context).cast("string"), " +")
 
     own, item, size, shift = map(F.col, ("own", "item", "window", "shift"))

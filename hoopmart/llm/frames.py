@@ -1,13 +1,13 @@
 """What the operators share on the DataFrame side: staging, row keys and hot-key handling."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hoopmart.operators.sizing import fits_broadcast
-from hoopmart.storage.scratch import new_folder
+from hoopmart.storage.scratch import new_stage_folder, temporary_stages
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -22,9 +22,16 @@ _LANES = 256
 
 def stage(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor."""
-    path = new_folder(rows.sparkSession, "corpus")
-    write_table(rows, path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return stage_result(rows.sparkSession, lambda: rows)
+
+
+def stage_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Stage what ``compute`` returns, and remove whatever it staged on the way there."""
+    path = new_stage_folder(spark)
+    with temporary_stages():
+        rows = compute()
+        write_table(rows, path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def write_table(rows: DataFrame, path: str) -> None:
@@ -52,7 +59,7 @@ def text_or_empty(column: str = "text") -> Column:
 
 
 def document_key() -> Column:
-    """The id and a hash of the text. It matches results to rows even where ids repeat or are null."""
+    """The id and a hash of the text, which find a result's rows even if ids repeat or are null."""
     text_hash = F.xxhash64(text_or_empty())
     return F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), text_hash.alias("text_hash"))
 
@@ -75,8 +82,8 @@ class CrowdedKeys:
         self._key = key
         max_rows = max_rows or max(_SALT_ROWS, rows.count() * _SALT_SHARE)
         sizes = rows.groupBy(F.xxhash64(key).alias("hash")).count()
-        crowded = sizes.where(F.col("count") > max_rows)
-        self._parts = stage(crowded.select("hash", F.ceil(F.col("count") / max_rows).alias("parts")))
+        parts = sizes.select("hash", F.ceil(F.col("count") / max_rows).alias("parts"))
+        self._parts = stage(parts.where(F.col("parts") > 1))
         self.count = self._parts.count()
 
     def with_parts(self, rows: DataFrame, name: str) -> DataFrame:
@@ -93,7 +100,9 @@ class CrowdedKeys:
             same &= F.pmod(F.xxhash64(*rows.columns), F.lit(_LANES)) == F.col(lane)
         return rows.join(parts, same, "left").drop(hashed, lane).fillna({name: 1})
 
-    def join(self, rows: DataFrame, lookup: DataFrame, spread_by: Column | str, how: str = "inner"):
+    def join(
+        self, rows: DataFrame, lookup: DataFrame, spread_by: Column | str, how: str = "inner"
+    ) -> DataFrame:
         """Join on the key. Crowded ``rows`` are salted by ``spread_by``; ``lookup`` is repeated."""
         salt = unused_name("salt", rows, lookup)
         one_salt = F.pmod(F.xxhash64(spread_by), F.col(salt))

@@ -66,8 +66,10 @@ def pack_documents(
     )
 
 
-def assemble_sequences(pieces: DataFrame, sequence_length: int = 1024, pad_id: int = 0) -> DataFrame:
-    """One row per sequence: its padded ``ids``, and the ``doc_ids`` and ``offsets`` of its pieces."""
+def assemble_sequences(
+    pieces: DataFrame, sequence_length: int = 1024, pad_id: int = 0
+) -> DataFrame:
+    """One row per sequence: its padded ``ids``, and its pieces' ``doc_ids`` and ``offsets``."""
     in_order = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids")))
     joined = F.aggregate("pieces.ids", F.lit(b""), lambda ids, more: F.concat(ids, more))
     padding = F.lit(np.array(pad_id, ID_TYPE).tobytes())

@@ -86,7 +86,7 @@ def find_personal_data(
 ) -> DataFrame:
     """One row per document: ``doc_id``, ``key`` and ``spans`` of ``kind``, ``start`` and ``end``.
 
-    Spans are ordered by ``KINDS``, then start. Seed kinds are matched independently and may overlap.
+    Spans are ordered by ``KINDS``, then start. Seed kinds are matched apart and may overlap.
     A discovered identifier is marked wherever it occurs in the corpus. ``iterations`` is how many
     patterns away from a seed it may be, which limits drift.
 
@@ -175,7 +175,8 @@ def _scan(documents: DataFrame) -> DataFrame:
     )
     candidates = let(masked, lambda rest: find_spans(rest, _CANDIDATE, _CONTEXT_CHARS))
     return (
-        documents.select(document_key().alias("key"), _if_any(text_or_empty(), "[0-9@]").alias("text"))
+        documents.select(document_key().alias("key"), text_or_empty().alias("text"))
+        .withColumn("text", _if_any(text, "[0-9@]"))
         .withColumn("seeds", seeds)
         .select("key", "seeds", _as_mentions(candidates, DISCOVERED).alias("candidates"))
     )

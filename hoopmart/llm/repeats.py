@@ -2,8 +2,8 @@
 
 A window is the first ``min_bytes`` of a suffix. It is repeated exactly if it equals a neighbour in
 the suffix array. No machine can hold that array, so suffixes are bucketed by their window's anchor:
-the third of it that has the least hash. Equal windows share a bucket, and so do some dozens of
-consecutive windows, which travel together as one piece of text.
+of its substrings about a third as long, the one with the least hash. Equal windows share a bucket,
+and so do some dozens of consecutive windows, which travel together as one piece of text.
 
 1. Count the anchors. A stretch of windows whose anchor occurs once is unique, and stays put.
 2. Cut the other stretches out of their texts, merge equal pieces, and split crowded buckets.
@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from hoopmart.llm.arrays import (
     GOLDEN,
+    SLICE_BYTES,
     Texts,
     binary_array,
     eight_bytes,
@@ -30,12 +31,13 @@ from hoopmart.llm.arrays import (
     mix,
     offsets_of,
     owners,
+    portions,
     ranges,
     run_offsets,
     text_portions,
     whole_groups,
 )
-from hoopmart.llm.frames import CrowdedKeys, document_key, stage, text_or_empty
+from hoopmart.llm.frames import CrowdedKeys, document_key, stage, stage_result, text_or_empty
 from hoopmart.llm.suffix_sort import sort_suffixes
 
 # A stretch of window starts is one number: the first in the high half, the end in the low half.
@@ -48,10 +50,11 @@ _BAND_WIDTHS = (32, 4, 1)
 
 _WINDOWS_HASHED_AT_ONCE = 2**15
 
-_KEY = "key struct<doc_id: bigint, text_hash: bigint>"
 _STRETCHES = "doc_id bigint, text_hash bigint, stretch bigint"
 _PIECES = "doc_id bigint, text_hash bigint, start bigint, bucket bigint, lead int, content binary"
-_RESULT = "doc_id bigint, n_bytes bigint, spans array<struct<start: bigint, end: bigint>>, kept binary"
+_RESULT = (
+    "doc_id bigint, n_bytes bigint, spans array<struct<start: bigint, end: bigint>>, kept binary"
+)
 
 
 def remove_repeats(documents: DataFrame, min_bytes: int = 200) -> DataFrame:
@@ -69,22 +72,26 @@ def remove_repeats(documents: DataFrame, min_bytes: int = 200) -> DataFrame:
     texts = documents.select(
         document_key().alias("key"), text_or_empty().cast("binary").alias("text")
     )
-    lone = stage(_per_document(_lone_stretches(texts, min_bytes)))
-    pieces = texts.join(lone, "key", "left").mapInArrow(
-        partial(_shared_pieces, length=min_bytes), _PIECES
-    )
+    unique = stage_result(documents.sparkSession, lambda: _unique_windows(texts, min_bytes))
+    return texts.join(unique, "key", "left").mapInArrow(partial(_remove, length=min_bytes), _RESULT)
+
+
+def _unique_windows(texts: DataFrame, length: int) -> DataFrame:
+    """For each ``key`` that has any, the stretches of its ``unique`` windows."""
+    lone = stage(_per_document(_lone_stretches(texts, length)))
+    cut_out = partial(_shared_pieces, length=length)
+    pieces = texts.join(lone, "key", "left").mapInArrow(cut_out, _PIECES)
     sorted_out = (
-        _in_small_buckets(pieces.withColumn("copies", F.lit(1)), min_bytes)
+        _in_small_buckets(pieces.withColumn("copies", F.lit(1)), length)
         .repartition("bucket")
         .sortWithinPartitions("bucket")
-        .mapInArrow(partial(_unique_stretches, length=min_bytes), _STRETCHES)
+        .mapInArrow(partial(_unique_stretches, length=length), _STRETCHES)
     )
-    unique = stage(
+    return (
         lone.unionByName(_per_document(sorted_out))
         .groupBy("key")
         .agg(F.flatten(F.collect_list("unique")).alias("unique"))
     )
-    return texts.join(unique, "key", "left").mapInArrow(partial(_remove, length=min_bytes), _RESULT)
 
 
 def _per_document(stretches: DataFrame) -> DataFrame:
@@ -118,7 +125,7 @@ def _in_small_buckets(pieces: DataFrame, length: int) -> DataFrame:
 
 
 def _merged(pieces: DataFrame) -> DataFrame:
-    """Equal pieces as one. Only a piece with one copy can be unique, and needs to know its place."""
+    """Equal pieces as one. Only a piece with one copy can be unique, so only its place matters."""
     place = [F.max(name).alias(name) for name in ("doc_id", "text_hash", "start")]
     return pieces.groupBy("bucket", "lead", "content").agg(F.sum("copies").alias("copies"), *place)
 
@@ -206,16 +213,18 @@ def _anchors(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Reco
 def _shared_pieces(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     for rows, texts in _slices(batches):
         runs = _Stretches(texts, length)
-        shared = ~np.isin(runs.first, _known_unique(rows, texts)[0])
-        sizes = runs.windows[shared] + length - 1
-        content = texts.data[ranges(runs.first[shared], sizes)]
-        columns = _key_columns(rows, runs.text[shared]) | {
-            "start": runs.start[shared],
-            "bucket": runs.bucket[shared],
-            "lead": runs.lead[shared].astype(np.int32),
-            "content": binary_array(content, offsets_of(sizes)),
-        }
-        yield pa.record_batch(columns)
+        shared = np.flatnonzero(~np.isin(runs.first, _known_unique(rows, texts)[0]))
+        sizes = runs.windows + length - 1
+        for part in portions(sizes[shared], SLICE_BYTES):
+            some = shared[part]
+            content = texts.data[ranges(runs.first[some], sizes[some])]
+            columns = _key_columns(rows, runs.text[some]) | {
+                "start": runs.start[some],
+                "bucket": runs.bucket[some],
+                "lead": runs.lead[some].astype(np.int32),
+                "content": binary_array(content, offsets_of(sizes[some])),
+            }
+            yield pa.record_batch(columns)
 
 
 def _unique_stretches(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:

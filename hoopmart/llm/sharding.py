@@ -29,9 +29,9 @@ def assign_shards(
     Shard sizes are at most one row apart, and slots are gapless from 0. The result depends on the
     rows, ``shards`` and ``seed`` alone, not on the partitioning.
 
-    Nulls sort first. Rows that tie, repeats included, take their places in any order, so name enough
-    columns to tell different rows apart. Other columns are carried along unread; those with the
-    three names are replaced. No rows give no rows.
+    Nulls sort first. Rows that tie, repeats included, take their places in any order, so name
+    enough columns to tell different rows apart. Other columns are carried along unread; those with
+    the three names are replaced. No rows give no rows.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard")
@@ -79,7 +79,7 @@ def permute(number: Column, total: int, seed: int = 0, inverse: bool = False) ->
 
 
 def _numbered(rows: DataFrame, order_by: Sequence[str]) -> tuple[DataFrame, int]:
-    """The rows with ``row_number`` from 0, and their count. One count per partition is collected."""
+    """The rows with ``row_number`` from 0, and their total. Collects one count per partition."""
     local = unused_name("local", rows)
     # The input partition breaks ties, so that a value shared by very many rows is still split.
     ranged = stage(

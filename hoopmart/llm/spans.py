@@ -63,7 +63,8 @@ def replace_spans(text: Column, spans: Column, replacement: Callable[[Column], C
             parts,
             lambda span, i: F.concat(between(end_before(i), span["start"]), replacement(span)),
         )
-        return F.concat(F.array_join(pieces, ""), between(end_before(F.size(parts)), F.length(text)))
+        rest = between(end_before(F.size(parts)), F.length(text))
+        return F.concat(F.array_join(pieces, ""), rest)
 
     wide = F.encode(F.make_valid_utf8(text), _WIDE).alias("wide")
     replaced = let(F.struct(wide, _disjoint(spans).alias("parts")), rebuilt)

@@ -21,7 +21,7 @@ _TERM_BITS = 48
 
 
 class SeverityModel(NamedTuple):
-    """Sorted ``terms`` with one weight each, and the ``thresholds`` between the rising ``grades``."""
+    """Sorted ``terms`` with their ``weights``, and the ``thresholds`` between the ``grades``."""
 
     terms: np.ndarray
     weights: np.ndarray
@@ -73,7 +73,9 @@ def fit_severity(
     return SeverityModel(terms, weights, grades, thresholds)
 
 
-def score_severity(documents: DataFrame, model: SeverityModel, min_chance: float = 0.5) -> DataFrame:
+def score_severity(
+    documents: DataFrame, model: SeverityModel, min_chance: float = 0.5
+) -> DataFrame:
     """Add ``severity`` (the expected grade), the median ``grade``, ``toxic_chance`` and ``toxic``.
 
     ``toxic_chance`` is that of any grade above the lowest; ``toxic`` is whether it reaches

@@ -30,7 +30,7 @@ _UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 def judge_urls(
     pages: DataFrame, rules: DataFrame, default: str = ALLOW, max_index_bytes: int = 2**30
 ) -> DataFrame:
-    """Add to each row its ``url``'s ``host`` and ``path``, the deciding ``rule`` and the ``verdict``.
+    """Add each ``url``'s ``host`` and ``path``, the deciding ``rule`` and the ``verdict``.
 
     ``rules`` has ``host``, ``path`` and ``verdict``. A rule fits its host and all subdomains if the
     URL's path starts with the rule's. The longest wins, then that with the longer host, then a
@@ -105,7 +105,7 @@ def _digest(rule: Column) -> Column:
 
 
 def _publish_index(rules: DataFrame, shards: int) -> list[str]:
-    """Write the rules as Arrow files of consecutive digest ranges, and hand them to all executors."""
+    """Write the rules as Arrow files of one digest range each, and hand them to the executors."""
     spark = rules.sparkSession
     folder = new_folder(spark, "url-index")
     (

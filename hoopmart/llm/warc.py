@@ -37,8 +37,8 @@ def write_archive(
     has it is complete.
 
     A null ``html`` is an empty payload and a null URL is ``about:blank``; blanks and line breaks in
-    a URL are percent-encoded. A null id is less than any other. A repeated row gives the same record
-    twice. Other columns are ignored, and no pages give an empty archive.
+    a URL are percent-encoded. A null id is less than any other, and equal ids go by URL. A repeated
+    row gives the same record twice. Other columns are ignored, and no pages give an empty archive.
     """
     payload = text_or_empty("html").cast("binary")
     distinct = pages.select(payload.alias("payload")).distinct()

@@ -54,7 +54,8 @@ def test_the_sample_corpus(spark, data_dir):
 
 def test_two_word_texts_are_full_of_ties_and_near_misses(spark):
     rows = [(n, prose(n % 60, seed=n, vocabulary=2)) for n in range(300)]
-    items = [(n, prose(size, seed=-n - 500, vocabulary=2)) for n, size in enumerate(range(7, 40, 3))]
+    sizes = range(7, 40, 3)
+    items = [(n, prose(size, seed=n + 500, vocabulary=2)) for n, size in enumerate(sizes)]
     assert_plain_hits(spark, rows, [*items, (99, "wa " * 30)])
 
 
@@ -67,8 +68,8 @@ def test_odd_rows_and_odd_items(spark):
         (3, " ".join(passage.split()[12:])),
         (None, passage),
     ]
-    items = [(10, passage), (10, passage), (9, passage), (None, "comes twice"), (3, None), (4, "?!")]
-    assert_plain_hits(spark, rows, [*items, (5, "漢字")])
+    items = [(10, passage), (10, passage), (9, passage), (None, "comes twice")]
+    assert_plain_hits(spark, rows, [*items, (3, None), (4, "?!"), (5, "漢字")])
 
 
 def test_an_empty_benchmark_hits_nothing(spark):

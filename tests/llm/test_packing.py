@@ -19,7 +19,8 @@ from hoopmart.llm.tokens import WordwiseTokenizer, read_tokenizer
 from tests.compare import assert_rows
 from tests.llm.samples import ODD_ROWS, documents, prose, sample_rows
 
-AWKWARD_PARTS = [*" \n\t\r\u00a0\u0085\u2003\u3000\x1c\x00'sé1.Ж漢🙂", "  ", "'ll", "<|endoftext|>", " a"]
+AWKWARD_PARTS = [*" \n\t\r\u00a0\u0085\u2003\u3000\x1c\x00'sé1.Ж漢🙂"]
+AWKWARD_PARTS += ["  ", " a", "'ll", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
@@ -90,6 +91,6 @@ def test_neighbours_share_a_topic_whatever_the_partitioning(spark):
     rows = [(n, " ".join(chooser.choice(topics[n % 4].split(), 80))) for n in range(200)]
     table = documents(spark, rows)
     pieces = pack_documents(table, default_tokenizer(), 64)
-    order = [row.doc_id for row in pieces.where("start = 0").sort("sequence_id", "offset").collect()]
-    assert sum(a % 4 == b % 4 for a, b in pairwise(order)) > 170
+    in_order = pieces.where("start = 0").sort("sequence_id", "offset").collect()
+    assert sum(a.doc_id % 4 == b.doc_id % 4 for a, b in pairwise(in_order)) > 170
     assert_rows(pack_documents(table.repartition(3), default_tokenizer(), 64), pieces)

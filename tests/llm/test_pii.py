@@ -53,7 +53,8 @@ def test_the_sample_corpus_has_the_plain_spans(spark, data_dir):
 
 
 def test_awkward_texts_have_the_plain_spans(spark):
-    parts = [*"0129.@+-_ ()a🙂\n", "4111 1111 1111 1111", "x@y.z", "10.0.0255.1", "+49 30 1234567"]
+    parts = [*"0129.@+-_ ()a🙂\n", "4111 1111 1111 1111", "x@y.z"]
+    parts += ["10.0.0255.1", "+49 30 1234567"]
     chooser = random.Random(1)
     rows = [*ODD_ROWS, *((n, "".join(chooser.choices(parts, k=30))) for n in range(500))]
     expected = sorted(((doc_id, plain_spans(text)) for doc_id, text in rows), key=str)
@@ -90,7 +91,7 @@ def test_patterns_discover_identifiers_one_step_after_another(spark):
 
 def test_redaction_covers_overlaps_and_leaves_the_rest(spark):
     rows = [
-        (1, "🙂 mail a@b.example\ufeff or +49 30 1234567.", "🙂 mail <EMAIL>\ufeff or <PHONE>."),
+        (1, "🙂 a@b.example\ufeff or +49 30 1234567.", "🙂 <EMAIL>\ufeff or <PHONE>."),
         (2, "root@10.0.0.1", "<EMAIL>"),
         (2, "10.0.0.1@b.example, 10.0.0.1", "<EMAIL>, <IP>"),
         (None, "4111 1111 1111 1111@b.example", "<CARD><EMAIL>"),

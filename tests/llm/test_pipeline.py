@@ -1,5 +1,7 @@
 """The five stages in a row. The documents, the insult and the address are made up."""
 
+from pathlib import Path
+
 import corpus_pipeline
 from hoopmart.llm.frames import stage
 from tests.compare import assert_rows
@@ -50,6 +52,9 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path):
     assert_rows(pieces.where("start = 0").select("doc_id"), docs.select("doc_id"))
 
 
-def test_no_documents_give_no_pieces(spark, tmp_path):
+def test_no_documents_give_no_pieces_and_only_the_result_stays_stored(spark, tmp_path):
     write_corpus(spark, tmp_path, [])
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
     assert_rows(corpus_pipeline.run(spark, str(tmp_path)), [])
+    assert len(set(shared.iterdir()) - before) == 1

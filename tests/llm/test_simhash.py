@@ -69,13 +69,11 @@ def test_tiled_anchors_lose_no_link_and_add_none(spark, monkeypatch):
     distinct = spark.createDataFrame([(value,) for value in signed], "fingerprint bigint")
 
     for max_distance in (3, 4):
-        found = {}
-        for node, group in connected_components(
-            simhash.link_fingerprints(distinct, max_distance)
-        ).collect():
+        links, found = simhash.link_fingerprints(distinct, max_distance), {}
+        for node, group in connected_components(links).collect():
             found.setdefault(group, set()).add(node)
-        expected = {group for group in plain_groups(signed, max_distance).values() if len(group) > 1}
-        assert set(map(frozenset, found.values())) == expected
+        expected = plain_groups(signed, max_distance).values()
+        assert set(map(frozenset, found.values())) == {some for some in expected if len(some) > 1}
 
 
 def test_exactly_one_row_of_each_group_stays(spark):

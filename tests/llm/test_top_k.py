@@ -27,7 +27,7 @@ def plain_search(rows, k):
 
 
 @settings(max_examples=100, deadline=None)
-@given(st.integers(0, 2**32), st.integers(1, 150), st.integers(1, 9), st.sampled_from([1, 9, 2**40]))
+@given(st.integers(0, 999), st.integers(1, 150), st.integers(1, 9), st.sampled_from([1, 9, 2**40]))
 def test_the_index_selects_the_best_rows_and_the_first_of_ties(seed, rows, width, limit):
     chooser = np.random.default_rng(seed)
     values, weights = (chooser.integers(-limit, limit + 1, (n, width)) for n in (rows, 3))
