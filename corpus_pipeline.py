@@ -6,11 +6,13 @@ Null and empty texts, null and repeated ids and an empty table pass through ever
 docstrings say how.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from hoopmart.llm.corpus import packing_report, read_table, severity_model
 from hoopmart.llm.decontamination import drop_contaminated
-from hoopmart.llm.frames import stage
+from hoopmart.llm.frames import stage_result
 from hoopmart.llm.pii import redact_documents
 from hoopmart.llm.simhash import drop_near_duplicates
 from hoopmart.llm.toxicity import drop_toxic
@@ -51,8 +53,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents, storing each result as Parquet for the next."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, step in STAGES:
-        docs = stage(step(spark, docs, sf_dir))
-    return docs
+    """Apply the stages to the folder's documents, storing each result as Parquet for the next.
+
+    Only the last result stays in the shared folder.
+    """
+    *filters, last = (step for _, step in STAGES)
+
+    def all_stages() -> DataFrame:
+        docs = read_table(spark, sf_dir, "documents")
+        for step in filters:
+            docs = stage_result(spark, partial(step, spark, docs, sf_dir))
+        return last(spark, docs, sf_dir)
+
+    return stage_result(spark, all_stages)
