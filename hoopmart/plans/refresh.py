@@ -28,8 +28,8 @@ def refresh_from_landing(
     """Ingest games, box scores, season totals and master lists, then build and check the models.
 
     The ingests run side by side, and the build starts only if all of them succeed. ``strict``
-    applies to both. A landing without ``seasons`` needs the lookup file ``seasons.csv``. Returns the
-    stored player report.
+    applies to both. A landing without ``seasons`` needs the lookup file ``seasons.csv``. Returns
+    the stored player report.
     """
     copied = {name: landing[name] for name in _COPIED if name in landing}
     run_together(

@@ -9,7 +9,7 @@ WITH versions AS (
 ),
 cells AS (
     SELECT version, game_id, name,
-        if(name ~ '.*(_pct|_minus)_..', replace(replace(text, '-nan', 'nan'), 'nan', 'NaN'), text) AS value
+        if(name ~ '.*(_pct|_minus)_..', regexp_replace(text, '-?nan', 'NaN'), text) AS value
     FROM versions UNPIVOT INCLUDE NULLS (text FOR name IN (COLUMNS('_[ah]g$')))
 )
 SELECT DISTINCT

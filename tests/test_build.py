@@ -93,7 +93,7 @@ def test_the_season_file_labels_the_reports_if_there_is_no_season_table(spark, w
         build.build_warehouse(sources, warehouse)
 
     seed = "season_id,season_label,start_year,end_year,is_active\n2023,2023-2024,2023,,\n"
-    files = [("seasons.csv", seed), ("seasons_stats_tab.csv", "a\n1"), ("games_quarantine.csv", "a")]
+    files = [("seasons.csv", seed), ("seasons_stats_tab.csv", "a"), ("games_quarantine.csv", "a")]
     build.build_warehouse(sources, warehouse, frame(spark, "lookup_files", files))
     for report in ("rpt_player_season_stats", "rpt_team_season_stats"):
         assert_rows(warehouse[report].select("season"), [("2023-2024",)] * 2)
