@@ -92,7 +92,7 @@ class Suite:
         return [
             *self.not_null(),
             *self.unique_dimension_keys(),
-            *self.relationships(),
+            *self.relationships(self._sides),
             *self.stat_ranges(),
             self.side_codes(),
             self.unique_fact_key(),
@@ -116,11 +116,11 @@ class Suite:
         players, teams = self._rules("dim_players"), self._rules("dim_teams")
         return [players.unique("player_id"), teams.unique("team_id")]
 
-    def relationships(self) -> list[Check]:
+    def relationships(self, counted_by_team: DataFrame | None = None) -> list[Check]:
         """Every fact's player and team are listed."""
         return [
             self._facts.relationship("player_id", self._rules("dim_players").rows),
-            self._facts.relationship("team_id", self._rules("dim_teams").rows, self._sides),
+            self._facts.relationship("team_id", self._rules("dim_teams").rows, counted_by_team),
         ]
 
     def stat_ranges(self) -> list[Check]:
