@@ -57,18 +57,31 @@ def replacement(spark: SparkSession, path: str, parts: Sequence[str] = ("",)) ->
     parent, _, name = path.rpartition("/")
     version = f"{name}-{uuid.uuid4().hex}"
     incoming, retired = f"{parent}/{INCOMING}/{version}", f"{parent}/{REPLACED}/{version}"
+    file_system, own_folder = resolve(spark, incoming)
     try:
         yield incoming
-        with ExitStack() as undo:
-            for part in parts:
-                for source, target in ((path, retired), (incoming, path)):
-                    if exists(spark, f"{source}/{part}"):
-                        _move(spark, f"{source}/{part}", f"{target}/{part}")
-                        undo.callback(_move, spark, f"{target}/{part}", f"{source}/{part}")
-            undo.pop_all()
-    finally:
-        file_system, own_folder = resolve(spark, incoming)
+    except BaseException:
         file_system.delete(own_folder, True)
+        raise
+    with ExitStack() as undo:
+        for part in parts:
+            for source, target in ((path, retired), (incoming, path)):
+                if exists(spark, f"{source}/{part}"):
+                    _move(spark, f"{source}/{part}", f"{target}/{part}")
+                    undo.callback(_move, spark, f"{target}/{part}", f"{source}/{part}")
+        undo.pop_all()
+    file_system.delete(own_folder, True)
+
+
+def finish_replacement(spark: SparkSession, path: str) -> None:
+    """Fill the gap left by a process that died between moving a folder out and its successor in."""
+    parent, _, name = path.rpartition("/")
+    for incoming in list_folder(spark, f"{parent}/{INCOMING}"):
+        retired = f"{parent}/{REPLACED}/{incoming.name}"
+        if incoming.name.startswith(f"{name}-") and exists(spark, retired):
+            for part in ("", *[entry.name for entry in list_folder(spark, retired)]):
+                if exists(spark, f"{incoming.path}/{part}") and not exists(spark, f"{path}/{part}"):
+                    _move(spark, f"{incoming.path}/{part}", f"{path}/{part}")
 
 
 def _move(spark: SparkSession, source: str, target: str) -> None:

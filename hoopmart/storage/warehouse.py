@@ -13,7 +13,14 @@ from pyspark.sql.types import StructType
 
 from hoopmart.operators.joins import join_on_keys
 from hoopmart.session import run_together
-from hoopmart.storage.folders import absolute, exists, read_note, replacement, write_note
+from hoopmart.storage.folders import (
+    absolute,
+    exists,
+    finish_replacement,
+    read_note,
+    replacement,
+    write_note,
+)
 from hoopmart.storage.scratch import new_folder
 
 # What Spark writes in a folder name for a null partition value.
@@ -109,6 +116,7 @@ class Warehouse:
 
     def reopen(self, name: str) -> None:
         """Enter a table that an earlier process stored in this catalog, unless it is there."""
+        finish_replacement(self.spark, self.location(name))
         note = f"{self.location(name)}/{_LAYOUT_NOTE}"
         if name in self or not exists(self.spark, note):
             self.register(name, self.location(name))

@@ -58,6 +58,22 @@ def test_a_swap_that_fails_halfway_is_undone(spark, warehouse, monkeypatch):
     assert_rows(warehouse["notes"], [(1, "a")])
 
 
+@pytest.mark.parametrize("partition_by", [[], ["id"]])
+def test_a_process_that_dies_between_two_renames_loses_no_rows(spark, warehouse, partition_by):
+    def die_after_the_first(spark, source, target, move=folders._move):
+        if folders.REPLACED not in target:
+            raise InterruptedError
+        move(spark, source, target)
+
+    warehouse.replace("notes", notes(spark, (1, "a"), (1, "b")), partition_by)
+    with pytest.MonkeyPatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(folders, "_move", die_after_the_first)
+        warehouse.merge("notes", notes(spark, (1, "c")), notes(spark, (1, "a")))
+    restarted = Warehouse(spark, warehouse.folder, f"{warehouse.database}_restarted")
+    restarted.reopen("notes")
+    assert_rows(restarted["notes"].select("id", "note"), notes(spark, (1, "b"), (1, "c")))
+
+
 def test_a_merge_rewrites_only_the_partitions_that_change(spark, warehouse):
     warehouse.replace("notes", notes(spark, (1, "a"), (1, "b"), (2, "c"), (None, "d")), ["id"])
     untouched = files_under(f"{warehouse.location('notes')}/id=2")
