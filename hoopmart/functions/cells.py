@@ -1,6 +1,7 @@
 """Typing the text cells of JSON responses, HTML tables and CSV files."""
 
 from collections.abc import Sequence
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -22,6 +23,11 @@ def parse_cell(text: Column, type_name: str) -> Column:
     return _PARSERS[type_name](text)
 
 
+def lower_ascii(text: Column) -> Column:
+    """The text with A-Z lowered and every other character as it is."""
+    return F.translate(text, ascii_uppercase, ascii_lowercase)
+
+
 def narrowest_type(text: Column, candidates: Sequence[str], number: str = NUMBER) -> Column:
     """An aggregate: the first candidate type that fits every non-null cell, else ``string``.
 

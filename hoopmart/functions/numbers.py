@@ -38,8 +38,9 @@ def _whole_with_exponent(text: Column) -> Column:
 def parse_double(text: Column) -> Column:
     """A finite number such as ``-3``, ``.475`` or ``1e3``; null for anything else."""
     number = text.try_cast("double")
-    is_finite = F.abs(number) < float("inf")
-    return F.when(matches_whole(text, rf"\s*+{NUMBER}\s*+") & is_finite, number)
+    everyday = matches_whole(text, r"-?[0-9]{1,20}+(?:\.[0-9]++)?")
+    is_finite = matches_whole(text, rf"\s*+{NUMBER}\s*+") & (F.abs(number) < float("inf"))
+    return F.when(everyday | is_finite, number)
 
 
 def plain_text(number: Column) -> Column:

@@ -89,12 +89,16 @@ def ingest_box_scores(
 
 
 def _fetches_of(wanted: DataFrame, landed: DataFrame) -> DataFrame:
-    """The responses to the wanted requests, marked ``is_last``. Payloads move once, by their id."""
+    """The responses to the wanted requests, marked ``is_last``.
+
+    Payloads move once, by their id. A season lands in few of the files, so this also deals the
+    costly parsing out to all tasks.
+    """
     fetches = landed.select(F.col("game_id").alias("request_id"), *responses.FETCH_ORDER)
     fetches = join_on_keys(fetches, wanted, ["request_id"], "left_semi")
     last = responses.latest_fetches(fetches, ["request_id"])
     marked = flag_matches(fetches.drop("fetched_at"), last, ["response_id"], "is_last")
-    return landed.join(marked, "response_id")
+    return landed.join(marked, "response_id").repartition("response_id")
 
 
 def ingest_master_lists(

@@ -10,6 +10,7 @@ from hoopmart.operators.joins import flag_matches, join_on_keys
 from hoopmart.schemas import DOUBLE
 from hoopmart.sources.lookups import lookup_records
 from hoopmart.sources.tables import without_nan
+from hoopmart.storage.scratch import stage
 
 RANGES_FILE = "stat_ranges.csv"
 
@@ -66,7 +67,7 @@ def range_report(rows: DataFrame, rules: DataFrame) -> DataFrame:
     One pass counts how often each value occurs, and the rules are applied to those counts.
     """
     numeric = [column.name for column in rows.schema if column.dataType == DOUBLE]
-    rules = rules.where(F.col("metric").isin(numeric))
+    rules = stage(rules.where(F.col("metric").isin(numeric)))
     # At most one name per column, and it keeps all other columns out of the scan.
     metrics = [rule.metric for rule in rules.select("metric").distinct().collect()]
     occurrences = (
@@ -76,8 +77,10 @@ def range_report(rows: DataFrame, rules: DataFrame) -> DataFrame:
         .count()
     )
     value, count = F.col("value"), F.col("count")
+    # In an inner join the few staged rules go to the counts. The union keeps rules without values.
     return (
-        rules.join(occurrences, "metric", "left")
+        occurrences.join(rules, "metric")
+        .unionByName(rules, allowMissingColumns=True)
         .groupBy(*rules.columns)
         .agg(
             sum_or_zero(count).alias("checked"),

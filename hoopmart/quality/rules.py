@@ -80,16 +80,14 @@ class TableRules:
         repeated = F.col(column).isNotNull() & (F.col("row_count") > 1)
         return Check(self.name, "unique", column, self._row_counts([column]), repeated)
 
-    def unique_expression(self, rule: str, key: Column, counted: DataFrame | None = None) -> Check:
+    def unique_expression(self, rule: str, key: Column) -> Check:
         """Each value of a computed key that several rows have, with its ``row_count``."""
-        counts = self._row_counts([key], counted)
+        counts = self._row_counts([key])
         return self.custom(rule, counts, counts[0].isNotNull() & (F.col("row_count") > 1))
 
-    def one_row_per(
-        self, rule: str, columns: Sequence[str], counted: DataFrame | None = None
-    ) -> Check:
+    def one_row_per(self, rule: str, columns: Sequence[str]) -> Check:
         """Each combination of values that several rows have, with its ``row_count``."""
-        return self.custom(rule, self._row_counts(columns, counted), F.col("row_count") > 1)
+        return self.custom(rule, self._row_counts(columns), F.col("row_count") > 1)
 
     def relationship(
         self, column: str, parent: DataFrame, counted: DataFrame | None = None

@@ -13,6 +13,7 @@ from hoopmart.models.star import (
     STAT_RANGES,
     TEAM_GAME,
 )
+from hoopmart.operators.reshape import append_batches
 from hoopmart.quality.rules import WHOLE_ROW, Check, SummaryCheck, TableRules, run_checks
 from hoopmart.session import run_together
 from hoopmart.sources.tables import Tables
@@ -67,6 +68,15 @@ class Suite:
         counts = self._facts.rows.groupBy(*PLAYER_GAME).agg(F.count("*").alias("row_count"))
         return counts.where("row_count > 1 OR player_id < 0 OR endswith(game_id, '-')")
 
+    @cached_property
+    def _fact_keys(self) -> DataFrame:
+        """The rows of each key that can repeat, and how many games and players repeat within it."""
+        key = composite_key(F.col("game_id"), F.col("player_id")).alias("fact_key")
+        return self._repeats.groupBy(key).agg(
+            F.sum("row_count").alias("row_count"),
+            F.count_if(F.col("row_count") > 1).alias("repeated_pairs"),
+        )
+
     @cached_property
     def _team_games(self) -> DataFrame:
         """Each team game's summed facts, beside its number of team rows and their mean points."""
@@ -82,25 +92,41 @@ class Suite:
     def run(cls, tables: Tables) -> DataFrame:
         """The report of the standard checks, from four scans and one full shuffle of the facts."""
         suite = cls(tables)
+
+        def run_on_staged_sides() -> DataFrame:
+            suite._sides = stage(suite._sides)
+            return run_checks(suite._checks_on_sides())
+
         with temporary_stages():
-            summaries = [partial(stage, rows) for rows in (suite._sides, suite._repeats)]
-            suite._sides, suite._repeats = run_together(suite._sides.sparkSession, *summaries)
-            return run_checks(suite.standard_checks())
+            parts = run_together(
+                suite._facts.rows.sparkSession,
+                run_on_staged_sides,
+                lambda: run_checks(suite._other_checks()),
+            )
+        return append_batches(parts).coalesce(1)
 
     def standard_checks(self) -> list[Check]:
         """The 32 checks that follow every build."""
+        return [*self._other_checks(), *self._checks_on_sides()]
+
+    def _checks_on_sides(self) -> list[Check]:
         return [
-            *self.not_null(),
-            *self.unique_dimension_keys(),
-            *self.relationships(self._sides),
-            *self.stat_ranges(),
+            self._listed("team_id", "dim_teams", self._sides),
             self.side_codes(),
-            self.unique_fact_key(),
             self.both_sides(),
             self.minutes(),
             self.points_reconcile(),
-            self.unique_player_game(),
+        ]
+
+    def _other_checks(self) -> list[Check]:
+        return [
             *self.season_grain(),
+            self.unique_fact_key(),
+            self.unique_player_game(),
+            self._listed("player_id", "dim_players"),
+            *self.not_null(),
+            *self.stat_ranges(),
+            *self.unique_dimension_keys(),
         ]
 
     def not_null(self) -> list[Check]:
@@ -116,12 +142,9 @@ class Suite:
         players, teams = self._rules("dim_players"), self._rules("dim_teams")
         return [players.unique("player_id"), teams.unique("team_id")]
 
-    def relationships(self, counted_by_team: DataFrame | None = None) -> list[Check]:
+    def relationships(self) -> list[Check]:
         """Every fact's player and team are listed."""
-        return [
-            self._facts.relationship("player_id", self._rules("dim_players").rows),
-            self._facts.relationship("team_id", self._rules("dim_teams").rows, counted_by_team),
-        ]
+        return [self._listed("player_id", "dim_players"), self._listed("team_id", "dim_teams")]
 
     def stat_ranges(self) -> list[Check]:
         """Points, minutes, rebounds and assists are believable."""
@@ -141,12 +164,14 @@ class Suite:
 
     def unique_fact_key(self) -> Check:
         """No two facts have the same ``<game>-<player>`` key."""
-        key = composite_key(F.col("game_id"), F.col("player_id")).alias("fact_key")
-        return self._facts.unique_expression("unique_fact_key", key, self._repeats)
+        repeated = F.col("fact_key").isNotNull() & (F.col("row_count") > 1)
+        keys = self._fact_keys.where(repeated).select("fact_key", "row_count")
+        return self._counted("unique_fact_key", self._fact_keys, repeated.cast("int"), keys)
 
     def unique_player_game(self) -> Check:
         """No player has two facts in a game. Two unidentified players count as one."""
-        return self._facts.one_row_per("unique_player_game", PLAYER_GAME, self._repeats)
+        pairs = self._repeats.where(F.col("row_count") > 1)
+        return self._counted("unique_player_game", self._fact_keys, F.col("repeated_pairs"), pairs)
 
     def both_sides(self) -> Check:
         """A game that has facts has them for both sides."""
@@ -162,7 +187,8 @@ class Suite:
         paired = facts.where(too_long).join(team_games, TEAM_GAME).select(*facts.columns)
         if limit != REGULATION_MINUTES:
             return self._facts.custom("minutes", paired, too_long)
-        return self._on_team_games("minutes", F.col("long_lines") * F.col("team_rows"), paired)
+        failures = F.col("long_lines") * F.col("team_rows")
+        return self._counted("minutes", self._team_games, failures, paired)
 
     def points_reconcile(self, tolerance: float = POINTS_TOLERANCE) -> Check:
         """The players' points are within ``tolerance`` of their team's.
@@ -171,7 +197,8 @@ class Suite:
         """
         diff = F.abs(F.col("player_points") * F.col("team_rows") - F.col("team_points"))
         gaps = self._team_games.where(diff > tolerance).select(*TEAM_GAME, diff.alias("diff"))
-        return self._on_team_games("points_reconcile", (diff > tolerance).cast("int"), gaps)
+        failures = (diff > tolerance).cast("int")
+        return self._counted("points_reconcile", self._team_games, failures, gaps)
 
     def season_grain(self) -> list[Check]:
         """The player season table, then the player report, have one row per intended key."""
@@ -181,7 +208,10 @@ class Suite:
             self._rules("rpt_player_season_stats").one_row_per("grain", report_key),
         ]
 
-    def _on_team_games(self, rule: str, failures: Column, offenders: DataFrame) -> Check:
-        return SummaryCheck(
-            self._facts.name, rule, WHOLE_ROW, self._team_games, failures > 0, failures, offenders
-        )
+    def _listed(self, column: str, dimension: str, counted: DataFrame | None = None) -> Check:
+        return self._facts.relationship(column, self._rules(dimension).rows, counted)
+
+    def _counted(self, rule: str, rows: DataFrame, failures: Column, offenders: DataFrame) -> Check:
+        """A rule on the facts whose ``offenders`` are counted by summing ``failures`` over rows."""
+        table = self._facts.name
+        return SummaryCheck(table, rule, WHOLE_ROW, rows, failures > 0, failures, offenders)

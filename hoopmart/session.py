@@ -21,6 +21,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     FORCE_SKEW_SPLIT: "true",
+    # A megabyte of compressed JSON or HTML is seconds of work, so small files are split as well.
+    "spark.sql.files.openCostInBytes": "128k",
     # Iterative jobs checkpoint every step; Spark removes the steps that nothing reads any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site per expression dominates the planning time of wide tables.

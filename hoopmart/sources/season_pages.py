@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from hoopmart.functions.cells import narrowest_type, parse_cell
+from hoopmart.functions.cells import lower_ascii, narrowest_type, parse_cell
 from hoopmart.functions.numbers import DECIMAL
 from hoopmart.operators.grids import grid_cells, grid_rows, split_off_headers
 from hoopmart.schemas import BIGINT, DOUBLE, STRING, distinct_names, table
@@ -122,7 +122,7 @@ def page_audit(tables: DataFrame) -> DataFrame:
 def season_totals(tables: DataFrame) -> DataFrame:
     """The data rows of ``season_tables``, footers included, typed and under cleaned headers."""
     headers = {clean_header(header): header.lower() for header in TOTALS_HEADERS}
-    any_case = tables.withColumn("headers", F.transform("headers", lambda header: F.lower(header)))
+    any_case = tables.withColumn("headers", F.transform("headers", lower_ascii))
     schema = table(**{name: _type_of(name) for name in headers})
     rows = grid_rows(any_case, schema, headers, ["league", "season_year"], _parse_page_cell)
     return rows.select("league", *headers, "season_year")

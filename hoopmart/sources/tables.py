@@ -49,6 +49,8 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     milliseconds become dates where that is declared. Further columns are dropped, and a missing
     one raises a ``DataError``.
     """
+    if rows.schema == schema:
+        return rows
     present = {field.name.lower(): field for field in rows.schema}
     for name, header in BOX_SCORE_HEADERS.items():
         if header.lower() in present:

@@ -5,7 +5,9 @@ import json
 import pytest
 
 from hoopmart import cli
+from hoopmart.models.lineage import SOURCES
 from tests.compare import assert_rows
+from tests.rows import box_score_response, frame, line, small_league
 
 
 @pytest.fixture
@@ -34,3 +36,19 @@ def test_a_strict_command_reports_the_fault_and_fails(run, data_dir, capsys):
 def test_a_query_is_stored_under_its_name(run, data_dir, warehouse):
     assert run(data_dir, "query", "first_game_ids") == 0
     assert_rows(warehouse["first_game_ids"].select("place"), [(1,), (2,), (3,)])
+
+
+def test_a_strict_build_fails_on_a_clock_and_an_update_corrects_it(run, spark, tmp_path, warehouse):
+    landed = small_league(spark) | {
+        "players_fact": frame(spark, "players_fact", [line("1", 10, 1, clock="17:")]),
+        "box_score_responses": frame(
+            spark, "box_score_responses", [box_score_response(1, 1, "001", [(10, 2, 33)])]
+        ),
+    }
+    for name in (*SOURCES, "box_score_responses"):
+        landed[name].write.parquet(f"{tmp_path}/landing/{name}.parquet")
+
+    assert run(tmp_path / "landing", "build", "--strict") == 1
+    assert run(tmp_path / "landing", "build") == 0
+    assert run(tmp_path / "landing", "update") == 0
+    assert_rows(warehouse["rpt_player_season_stats"].select("player_id", "total_points"), [(2, 33)])

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hoopmart.models.lineage import SOURCES, Mart
 from hoopmart.quality import audits, consistency, queries
-from hoopmart.quality.rules import report
+from hoopmart.quality.rules import TableRules, report
 from hoopmart.quality.suite import REQUIRED_COLUMNS, Suite
 from tests.compare import assert_rows
 from tests.rows import NAN, frame, game, line, mart, season, small_league
@@ -109,3 +109,8 @@ def test_profile_of_the_sample_is_close_to_exact(spark, data_dir):
         assert (profile.row_count, profile.null_count) == (len(column), len(column) - len(values))
         exact = len(set(values.to_pylist()))
         assert profile.distinct_values == pytest.approx(exact, rel=0.03, abs=1)
+
+
+def test_a_computed_key_must_be_unique_unless_it_is_null(spark):
+    rules = TableRules({"t": spark.range(5).selectExpr("if(id < 3, id % 2, NULL) AS n")}, "t")
+    assert_rows(rules.unique_expression("key", F.col("n") + 1).violations(), [(1, 2)])
