@@ -12,6 +12,7 @@ from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hoopmart.functions.cells import lower_ascii
 from hoopmart.llm.arrays import offsets_of, ranges
 from hoopmart.llm.frames import salted_join, stage, text_or_empty, unused_name
 from hoopmart.storage.folders import list_folder
@@ -24,7 +25,6 @@ _SHARD_BYTES = 2**25
 _ENTRY_BYTES = 21
 
 _URL_PARTS = "://([^/?#]*)([^?#]*)"
-_UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
 def judge_urls(
@@ -48,7 +48,7 @@ def judge_urls(
     url = text_or_empty("url")
     parsed = pages.withColumns(
         {
-            "host": _lowered(F.regexp_extract(url, _URL_PARTS, 1)),
+            "host": lower_ascii(F.regexp_extract(url, _URL_PARTS, 1)),
             "path": F.regexp_extract(url, _URL_PARTS, 2),
         }
     )
@@ -63,13 +63,9 @@ def judge_urls(
     return judged.withColumns({"rule": F.col(best)["rule"], "verdict": verdict}).drop(best)
 
 
-def _lowered(host: Column) -> Column:
-    return F.translate(host, _UPPER_CASE, _UPPER_CASE.lower())
-
-
 def _usable(rules: DataFrame) -> DataFrame:
     """Each ``rule`` once, with its ``verdict`` and ``shape``: host labels and path characters."""
-    host, path = _lowered(F.col("host")), text_or_empty("path")
+    host, path = lower_ascii(F.col("host")), text_or_empty("path")
     shape = F.array(F.size(F.split(host, r"\.")), F.length(path))
     can_fit = host.rlike(r"\A[^/]+\z") & path.rlike(r"\A(/|\z)")
     return (
