@@ -81,9 +81,15 @@ def drop_near_duplicates(
     """Exactly one row of every group, with all its columns: one of those with the smallest id."""
     key = unused_name("key", documents)
     groups = near_duplicate_groups(documents, shingle_words, max_distance)
-    firsts = stage(groups.where("is_first").select(F.col("key").alias(key)))
-    kept = documents.withColumn(key, document_key()).join(firsts, key, "left_semi")
-    return kept.dropDuplicates([key]).drop(key)
+    fates = groups.groupBy(F.col("key").alias(key), "is_first").count()
+    exceptions = stage(fates.where("NOT is_first OR count > 1"))
+    same_key = document_key() == F.col(key)
+    kept = documents.join(exceptions.select(key), same_key, "left_anti")
+    repeated_firsts = exceptions.where("is_first").select(key)
+    if repeated_firsts.isEmpty():
+        return kept
+    repeats = documents.join(repeated_firsts, same_key, "left_semi")
+    return kept.unionByName(repeats.dropDuplicates(["doc_id", "text"]))
 
 
 def fingerprint(text: Column, shingle_words: int = 3) -> Column:
