@@ -1,11 +1,12 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import islice
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hoopmart.storage.scratch import stage
@@ -13,6 +14,11 @@ from hoopmart.storage.scratch import stage
 # A task joins up this many Arrow batches of edges at a time: by default half a million edges.
 _BATCHES_AT_ONCE = 50
 
+# A node is a hub if it has more than this many rows and is among the busiest. Any other node has
+# few rows, or under a thousandth of them.
+_HUB_ROWS = 100_000
+_BUSIEST = 1000
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Each ``node`` that is linked to another, with a ``component``: one of its component's nodes.
@@ -20,19 +26,19 @@ def connected_components(links: DataFrame) -> DataFrame:
     ``links`` has two bigint columns. In every pass each node merges into the node with the least
     hash that it reaches within one task's edges, which is at least among its neighbours. The graph
     shrinks by a constant factor whatever its shape, so the number of passes is logarithmic even
-    for one long chain, and a node of huge degree is only an aggregation key.
+    for one long chain. Joins salt the nodes of huge degree and the leaders of huge components.
     """
     edges = stage(_distinct_edges(links.toDF("a", "b")))
     passes = []
     while not edges.isEmpty():
         leaders = stage(_leaders(edges, seed=len(passes)))
         passes.append(leaders)
-        edges = stage(_distinct_edges(_follow(_follow(edges, "a", leaders), "b", leaders)))
+        edges = stage(_distinct_edges(_follow(edges, ["a", "b"], leaders)))
 
     # Going from the last pass to the first keeps every join but one small.
     labels = passes.pop() if passes else edges
     for leaders in reversed(passes):
-        labels = _follow(leaders, "leader", labels)
+        labels = _follow(leaders, ["leader"], labels)
     return labels.toDF("node", "component")
 
 
@@ -67,10 +73,30 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     )
 
 
-def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
-    """Replace each node in ``column`` by its leader, if it has one."""
-    return (
-        rows.join(leaders.toDF("follower", "followed"), F.col(column) == F.col("follower"), "left")
-        .withColumn(column, F.coalesce("followed", column))
-        .select(*rows.columns)
+def _follow(rows: DataFrame, columns: Sequence[str], leaders: DataFrame) -> DataFrame:
+    """Replace each node in ``columns`` by its leader, if it has one. ``rows`` is read twice."""
+    hubs = _hubs(rows, columns)
+    hub_salts = ceil(max(hubs.values(), default=1) / _HUB_ROWS)
+
+    def salts(column: str) -> Column:
+        return F.when(F.col(column).isin(list(hubs)), hub_salts).otherwise(1).cast("bigint")
+
+    repeated = leaders.toDF("follower", "followed").withColumn(
+        "salt", F.explode(F.sequence(F.lit(0), salts("follower") - 1))
     )
+    rows = rows.withColumn("row_hash", F.xxhash64(*rows.columns))
+    for column in columns:
+        salt = F.pmod("row_hash", salts(column))
+        same = (F.col(column) == F.col("follower")) & (salt == F.col("salt"))
+        rows = (
+            rows.join(repeated, same, "left")
+            .withColumn(column, F.coalesce("followed", column))
+            .select(*rows.columns)
+        )
+    return rows.drop("row_hash")
+
+
+def _hubs(rows: DataFrame, columns: Sequence[str]) -> dict[int, int]:
+    """The number of rows of each hub."""
+    counts = rows.select(F.explode(F.array(*columns)).alias("node")).groupBy("node").count()
+    return dict(counts.where(F.col("count") > _HUB_ROWS).orderBy(F.desc("count")).take(_BUSIEST))

@@ -2,13 +2,13 @@
 
 import itertools
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from hoopmart.operators import least_squares, neighbours, sequences
+from hoopmart.operators import components, least_squares, neighbours, sequences
 from hoopmart.operators.components import connected_components
 from hoopmart.operators.joins import flag_matches, join_on_keys
 from hoopmart.operators.neighbours import nearest_neighbours
@@ -17,7 +17,7 @@ from hoopmart.operators.reshape import append_batches, pivot_sides, stack_sides
 from hoopmart.operators.versions import latest_per_key, screen
 from tests.compare import assert_rows
 from tests.rows import frame
-from tests.settings import MANY_PARTITIONS, settings
+from tests.settings import MANY_PARTITIONS, NO_BROADCASTS, settings
 
 SIDE_ROWS = "game_id string, matchup string, pts bigint"
 
@@ -114,19 +114,32 @@ def test_each_pair_appears_once_also_when_families_and_occasions_are_split(spark
     assert_rows(found.select("game", "a.id", "b.id"), pairs)
 
 
-def test_components_of_a_long_chain_a_star_and_a_pair(spark):
+def test_components_of_a_long_chain_a_star_and_a_pair(spark, monkeypatch):
+    monkeypatch.setattr(components, "_HUB_ROWS", 20)
     chain = random.Random(2).sample(range(1000), 150)
     links = [*itertools.pairwise(chain), *[(2000, leaf) for leaf in range(2001, 2200)]]
     links += [(-1, -2), (-2, -1), (5000, 5000)]
     found = defaultdict(set)
     with settings(spark, MANY_PARTITIONS):
-        components = connected_components(frame(spark, "a bigint, b bigint", links))
-    for node, component in components.collect():
+        labels = connected_components(frame(spark, "a bigint, b bigint", links))
+    for node, component in labels.collect():
         found[component].add(node)
     assert sorted(found.values(), key=min) == [{-1, -2}, set(chain), set(range(2000, 2200))]
     assert all(component in nodes for component, nodes in found.items())
 
 
+@pytest.mark.parametrize("ends", [("a", "b"), ("b", "a")])
+def test_the_edges_of_a_hub_are_spread_over_tasks(spark, monkeypatch, ends):
+    monkeypatch.setattr(components, "_HUB_ROWS", 100)
+    edges = spark.range(1, 9001).selectExpr("IF(id % 3 = 0, 0, -id) AS a", "id AS b")
+    leaders = spark.range(9001).selectExpr("id AS node", "7L AS leader")
+    with settings(spark, MANY_PARTITIONS | NO_BROADCASTS):
+        merged = components._follow(edges, ends, leaders)
+        assert_rows(merged, [(-n if n % 3 else 7, 7) for n in range(1, 9001)])
+        tasks = merged.selectExpr("spark_partition_id()").collect()
+    assert max(Counter(tasks).values()) < 1500
+
+
 def test_no_links_give_no_components(spark):
     assert_rows(connected_components(frame(spark, "a bigint, b bigint", [(1, 1)])), [])
 
