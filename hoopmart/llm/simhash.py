@@ -118,7 +118,9 @@ def _simhash(text: bytes, shingle_words: int) -> bytes:
 def link_fingerprints(distinct: DataFrame, max_distance: int) -> DataFrame:
     """Links ``a``, ``b`` that connect the same distinct fingerprints as all close pairs would.
 
-    Tasks emit a spanning forest of the pairs they find, so the links stay linear in number.
+    Tasks emit a spanning forest of the pairs they find, so the links stay linear in number. Each
+    tree is rooted at its least fingerprint. A task that runs again after a lost executor thus emits
+    the same forest: parts of two different ones need not connect everything.
     """
     copies = copies_at_anchors(distinct, max_distance)
     own, other = F.pmod(F.xxhash64("fingerprint"), "parts"), F.col("other")
@@ -129,7 +131,7 @@ def link_fingerprints(distinct: DataFrame, max_distance: int) -> DataFrame:
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
         .select(tile.alias("tile"), "fingerprint", "is_home")
         .repartition("tile")
-        .sortWithinPartitions("tile")
+        .sortWithinPartitions("tile", "fingerprint")
         .mapInArrow(partial(_spanning_links, max_distance=max_distance), "a bigint, b bigint")
     )
 

@@ -76,6 +76,15 @@ def test_tiled_anchors_lose_no_link_and_add_none(spark, monkeypatch):
         assert set(map(frozenset, found.values())) == {some for some in expected if len(some) > 1}
 
 
+def test_links_do_not_depend_on_the_order_in_which_fingerprints_arrive(spark):
+    prints = [(2**40 + 2**41 + 2**bit,) for bit in range(30)]
+
+    def links(rows):
+        return simhash.link_fingerprints(spark.createDataFrame(rows, "fingerprint bigint"), 3)
+
+    assert_rows(links(prints), links(prints[::-1]))
+
+
 def test_exactly_one_row_of_each_group_stays(spark):
     table = documents(spark, [*ODD_ROWS, (7, "This row comes  twice"), (7, "this row comes twice")])
     kept = simhash.drop_near_duplicates(table.union(table))
