@@ -17,8 +17,8 @@ RESPONSE, REVISIT = "response", "revisit"
 
 # Fixed text of the format (ISO 28500:2017).
 _VERSION = "WARC/1.1"
-_LINE_END = "\r\n"
-_BLOCK_END = "\r\n\r\n"
+LINE_END = "\r\n"
+BLOCK_END = "\r\n\r\n"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 # The digits of base 32 as Spark writes them, and as RFC 4648 does.
@@ -41,11 +41,7 @@ def write_archive(
     row gives the same record twice. Other columns are ignored, and no pages give an empty archive.
     """
     payload = text_or_empty("html").cast("binary")
-    distinct = pages.select(payload.alias("payload")).distinct()
-    write_table(distinct.select(_address(F.col("payload")), "payload"), f"{folder}/payloads")
-    addresses = pages.sparkSession.read.parquet(f"{folder}/payloads").groupBy("address").count()
-    require_no_rows(addresses.where(F.col("count") > 1), "Different payloads share an address")
-
+    _store_payloads(pages, payload, folder)
     described = stage(
         pages.select(
             F.struct(F.col("page_id").cast("bigint").alias("id"), _target_uri()).alias("page"),
@@ -64,6 +60,32 @@ def write_archive(
     write_table(records, f"{folder}/records")
 
 
+def archive_records(records: DataFrame, folder: str) -> None:
+    """Archive finished WARC records of any type, given as bytes in ``record``, in a new folder.
+
+    The payload is what follows the HTTP header, or the whole block if that is no HTTP message. So
+    captures that differ only in their headers share one, and a revisit has an empty one.
+
+    Null records and other columns are ignored, repeats are kept, and no records give an empty
+    archive. The write fails on bytes that do not end as a record does.
+    """
+    records = records.select("record").dropna()
+    record = F.col("record")
+    unended = F.when(F.endswith(record, F.lit(BLOCK_END.encode())), without_end(record)).otherwise(
+        F.raise_error("A WARC record must end in two line breaks")
+    )
+    is_http = F.lower(header_field(record, "Content-Type")).startswith("application/http")
+    headers = F.call_function(
+        "substring_index", record.cast("string"), F.lit(BLOCK_END), F.when(is_http, 2).otherwise(1)
+    )
+    head_bytes = F.octet_length(headers) + len(BLOCK_END)
+    payload = F.substr(unended, head_bytes + 1)
+    _store_payloads(records, payload, folder)
+    head = F.substring(unended, 1, head_bytes).alias("head")
+    described = records.select(head, _address(payload), F.lit(True).alias("holds_payload"))
+    write_table(described, f"{folder}/records")
+
+
 def read_archive(spark: SparkSession, folder: str) -> DataFrame:
     """Every ``record`` as its original bytes, and its ``payload``, also where it is a revisit.
 
@@ -76,21 +98,20 @@ def read_archive(spark: SparkSession, folder: str) -> DataFrame:
     payload = F.coalesce("payload", F.raise_error(lost))
     block = F.when(F.col("holds_payload"), payload).otherwise(F.lit(b""))
     return salted_join(records, verified, "address", "head", "left").select(
-        F.concat("head", block, F.lit(_BLOCK_END.encode())).alias("record"),
+        F.concat("head", block, F.lit(BLOCK_END.encode())).alias("record"),
         payload.alias("payload"),
     )
 
 
-def export_warc_files(records: DataFrame, folder: str) -> None:
-    """Write what ``read_archive`` gives as ordinary gzipped WARC files, one for each partition."""
-    unended = F.substring("record", 1, F.length("record") - len(_BLOCK_END))
-    records.select(unended.cast("string")).write.text(folder, "gzip", lineSep=_BLOCK_END)
+def without_end(record: Column) -> Column:
+    """A record's bytes without the two line breaks that close it."""
+    return F.substring(record, 1, F.length(record) - len(BLOCK_END))
 
 
 def header_field(record: Column, name: str) -> Column:
-    """The value of a field of the record's WARC header, or null."""
-    header = F.substring_index(record.cast("string"), _BLOCK_END, 1)
-    return F.get(F.regexp_extract_all(header, F.lit(rf"\r\n{name}: ([^\r]*)")), 0)
+    """The value of a field of the record's WARC header, named in any case, or null."""
+    header = F.substring_index(record.cast("string"), BLOCK_END, 1)
+    return F.get(F.regexp_extract_all(header, F.lit(rf"(?i)\r\n{name}:[ \t]*([^\r]*)")), 0)
 
 
 def page_id_in(record_id: Column) -> Column:
@@ -105,6 +126,13 @@ def payload_digest(payload: Column) -> Column:
     return F.translate(F.array_join(digits, ""), _SPARK_DIGITS, _BASE32_DIGITS)
 
 
+def _store_payloads(rows: DataFrame, payload: Column, folder: str) -> None:
+    distinct = rows.select(payload.alias("payload")).distinct()
+    write_table(distinct.select(_address(F.col("payload")), "payload"), f"{folder}/payloads")
+    addresses = rows.sparkSession.read.parquet(f"{folder}/payloads").groupBy("address").count()
+    require_no_rows(addresses.where(F.col("count") > 1), "Different payloads share an address")
+
+
 def _address(payload: Column) -> Column:
     return F.unhex(F.sha2(payload, 256)).alias("address")
 
@@ -150,4 +178,4 @@ def _header(first_line: str, fields: dict[str, Column | str]) -> Column:
     lines = [
         F.concat(F.lit(f"{name}: "), F.lit(value).cast("string")) for name, value in fields.items()
     ]
-    return F.concat(F.concat_ws(_LINE_END, F.lit(first_line), *lines), F.lit(_BLOCK_END))
+    return F.concat(F.concat_ws(LINE_END, F.lit(first_line), *lines), F.lit(BLOCK_END))

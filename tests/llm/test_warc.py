@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from hoopmart.errors import DataError
 from hoopmart.llm import queries, warc
+from hoopmart.llm.warc_files import write_warc_files
 from tests.compare import assert_rows
 from tests.llm.samples import with_clashes
 
@@ -65,7 +66,7 @@ def test_exported_files_are_warc_and_each_payload_is_stored_once(spark, tmp_path
     warc.write_archive(pages(spark, PAGES), folder, NOON, min_revisit_bytes=1)
     assert spark.read.parquet(f"{folder}/payloads").count() == 3
 
-    warc.export_warc_files(warc.read_archive(spark, folder), str(tmp_path / "files"))
+    write_warc_files(warc.read_archive(spark, folder), str(tmp_path / "files"))
     data = b"".join(gzip.decompress(file.read_bytes()) for file in tmp_path.glob("files/*.gz"))
     records = list(parse_records(data))
     blocks = {fields["WARC-Record-ID"]: block for fields, block in records}
