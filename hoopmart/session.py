@@ -27,6 +27,12 @@ RECOMMENDED_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site per expression dominates the planning time of wide tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A build generates several hundred classes, and by default only a hundred stay compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # No session adds JARs of its own, so all can share one class loader and its compiled code.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Adaptive execution describes the plan anew after every stage, which is slow in the long form.
+    "spark.sql.ui.explainMode": "simple",
 }
 
 
