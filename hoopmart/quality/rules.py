@@ -144,7 +144,3 @@ def _partial_reports(checks: Iterable[Check]) -> list[DataFrame]:
 def _report_line(check: Check) -> Column:
     labels = (check.table_name, check.rule, check.column_name)
     return F.struct(*map(F.lit, labels), check.failures())
-
-
-def _row_counts(rows: DataFrame, *keys: Column | str) -> DataFrame:
-    return rows.groupBy(*keys).agg(F.count("*").alias("row_count"))
