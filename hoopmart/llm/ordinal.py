@@ -3,6 +3,8 @@
 One score serves all grades: ``P(grade > j) = sigmoid(score - thresholds[j])``.
 """
 
+from collections.abc import Callable
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -36,11 +38,20 @@ def fit_cumulative_link(
     are fitted as the first and the logarithms of the steps between them, which keeps them in order.
     """
     sizes = np.bincount(examples.grades, examples.counts)
+    return fit_to_sums(partial(loss_sums, examples), sizes, feature_count, penalty)
+
+
+def fit_to_sums(
+    sums: Callable[[np.ndarray, np.ndarray], np.ndarray],
+    sizes: np.ndarray,
+    feature_count: int,
+    penalty: float,
+) -> tuple[np.ndarray, np.ndarray]:
+    """The same fit for examples held anywhere, from their ``loss_sums`` and each grade's size."""
     if len(sizes) < 2:
         return np.zeros(feature_count), np.zeros(0)
     below = np.cumsum(sizes)[:-1]
     start = np.log(below / (sizes.sum() - below))
-    row_of = owners(examples.offsets)
 
     def unpack(point: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         roots, first, log_steps = np.split(point, [feature_count, feature_count + 1])
@@ -48,9 +59,8 @@ def fit_cumulative_link(
 
     def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
         weights, steps = unpack(point)
-        scores = np.bincount(row_of, weights[examples.features], len(examples.grades))
-        loss, by_score, by_threshold = _loss(scores, np.cumsum(steps), examples)
-        by_weight = np.bincount(examples.features, by_score[row_of], feature_count)
+        summed = sums(weights, np.cumsum(steps))
+        (loss,), by_weight, by_threshold = np.split(summed, [1, feature_count + 1])
         by_step = np.cumsum(by_threshold[::-1])[::-1] * np.append(1, steps[1:])
         gradient = np.append(2 * point[:feature_count] * (by_weight + penalty * weights), by_step)
         return loss + penalty / 2 * weights @ weights, gradient
@@ -60,6 +70,15 @@ def fit_cumulative_link(
     return weights, np.cumsum(steps)
 
 
+def loss_sums(examples: Examples, weights: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
+    """The loss, then its derivatives by each weight and threshold. They add up over examples."""
+    row_of = owners(examples.offsets)
+    scores = np.bincount(row_of, weights[examples.features], len(examples.grades))
+    loss, by_score, by_threshold = _loss(scores, thresholds, examples)
+    by_weight = np.bincount(examples.features, by_score[row_of], len(weights))
+    return np.concatenate([[loss], by_weight, by_threshold])
+
+
 def _loss(
     scores: np.ndarray, thresholds: np.ndarray, examples: Examples
 ) -> tuple[float, np.ndarray, np.ndarray]:
@@ -67,11 +86,16 @@ def _loss(
     grades, counts = examples.grades, examples.counts
     edges = np.concatenate([[-np.inf], thresholds, [np.inf]])
     upper, lower = sigmoid(edges[grades + 1] - scores), sigmoid(edges[grades] - scores)
-    chance = upper * sigmoid(scores - edges[grades]) * -np.expm1(-np.diff(edges))[grades]
+    # In logarithms, because the chance of an example with very many features can round to zero.
+    surprise = (
+        np.logaddexp(0, scores - edges[grades + 1])
+        + np.logaddexp(0, edges[grades] - scores)
+        - np.log(-np.expm1(-np.diff(edges)))[grades]
+    )
     apart = (1 / np.expm1(np.diff(edges)))[grades]
     by_upper, by_lower = counts * (upper - 1 - apart), counts * (lower + apart)
-    by_edge = np.bincount(grades + 1, by_upper) + np.bincount(grades, by_lower, len(edges))
-    return -counts @ np.log(chance), -(by_upper + by_lower), by_edge[1:-1]
+    by_edge = np.bincount(np.append(grades + 1, grades), np.append(by_upper, by_lower), len(edges))
+    return counts @ surprise, -(by_upper + by_lower), by_edge[1:-1]
 
 
 def _minimise(objective, point: np.ndarray) -> np.ndarray:

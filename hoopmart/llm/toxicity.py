@@ -1,5 +1,7 @@
 """Grading how toxic a text is, by ordinal regression on which words and stems it has."""
 
+from collections.abc import Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -8,9 +10,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hoopmart.llm.arrays import Words, offsets_of, owners, run_offsets, text_udf
+from hoopmart.llm.arrays import Words, offsets_of, owners, portions, run_offsets, text_udf
 from hoopmart.llm.frames import stage, unused_name
-from hoopmart.llm.ordinal import Examples, fit_cumulative_link, sigmoid
+from hoopmart.llm.ordinal import Examples, fit_cumulative_link, fit_to_sums, loss_sums, sigmoid
 from hoopmart.operators.sizing import broadcast_if_small
 
 # Terms are words, and their stems, by which rare inflections share what is learnt.
@@ -19,6 +21,12 @@ _STEM_BYTES = 6
 # A term is hashed to this many bits. That leaves room beside it for a row of a slice.
 _TERM_BITS = 48
 
+# A fit on this many feature numbers takes some 100 MB. With more, they stay on the executors.
+_COLLECTED_FEATURES = 4_000_000
+
+# An executor sums over about this many feature numbers at a time, to keep its work arrays small.
+_SUMMED_FEATURES = 500_000
+
 
 class SeverityModel(NamedTuple):
     """Sorted ``terms`` with their ``weights``, and the ``thresholds`` between the ``grades``."""
@@ -33,19 +41,20 @@ def fit_severity(
     documents: DataFrame,
     labels: DataFrame,
     max_examples: int = 30_000,
-    max_terms: int = 2048,
     min_z: float = 4.0,
     penalty: float = 0.1,
 ) -> SeverityModel:
     """Learn from the documents that ``labels`` gives an integer ``grade``; the lowest is harmless.
 
-    The fit uses the ``max_examples`` labelled documents with the least hash of their id. Spark
-    counts all their terms and keeps, as features, the ``max_terms`` that go most clearly with
-    exceeding some grade, by at least ``min_z`` standard errors. Only the examples' feature numbers
-    are collected. No weight is negative, so padding a text cannot hide its toxicity.
+    Equal texts count once, and the fit uses the ``max_examples`` labelled texts of least hash.
+    Spark counts all their terms and keeps, as a feature, every one that goes with exceeding some
+    grade by at least ``min_z`` standard errors. The examples' feature numbers are collected if they
+    are few; otherwise the executors sum the gradients of the same fit. No weight is negative, so
+    padding a text cannot hide its toxicity.
 
-    Labels with a null id or grade, or without a document, are ignored. An id with several labels or
-    texts takes the greatest. With fewer than two grades the model finds everything harmless.
+    Labels with a null id or grade, or without a document, are ignored. An id or a text with several
+    labels takes the greatest, and an id with several texts the one of greatest hash. With fewer
+    than two grades the model finds everything harmless.
     """
     examples = stage(_examples(documents, labels, max_examples))
     sizes = dict(examples.groupBy("grade").count().collect())
@@ -53,23 +62,23 @@ def fit_severity(
     if len(grades) < 2:
         return SeverityModel(np.zeros(0, np.int64), np.zeros(0), grades, np.zeros(0))
 
-    terms = _telling_terms(examples, sizes, max_terms, min_z)
+    terms = _telling_terms(examples, sizes, min_z)
 
     @F.arrow_udf("array<int>")
     def features_of(lists: pa.Array) -> pa.Array:
         features, offsets = _features(lists, terms)
         return pa.ListArray.from_arrays(offsets, features.astype(np.int32))
 
-    alike = examples.select("grade", features_of("terms").alias("features"))
-    table = alike.groupBy("grade", "features").count().orderBy("grade", "features").toArrow()
-    lists = table["features"].combine_chunks()
-    collected = Examples(
-        features=lists.flatten().to_numpy(),
-        offsets=offsets_of(lists.value_lengths().to_numpy()),
-        grades=np.searchsorted(grades, table["grade"].to_numpy()),
-        counts=table["count"].to_numpy(),
-    )
-    weights, thresholds = fit_cumulative_link(collected, len(terms), penalty)
+    described = examples.select("grade", features_of("terms").alias("features"))
+    alike = stage(described.groupBy("grade", "features").count())
+    if alike.agg(F.sum(F.size("features"))).first()[0] <= _COLLECTED_FEATURES:
+        table = alike.coalesce(1).sortWithinPartitions("grade", "features").toArrow()
+        collected = _as_examples(pa.concat_batches(table.to_batches()), grades)
+        weights, thresholds = fit_cumulative_link(collected, len(terms), penalty)
+    else:
+        counts = np.array([sizes[grade] for grade in grades])
+        sums = partial(_summed_loss, alike, grades)
+        weights, thresholds = fit_to_sums(sums, counts, len(terms), penalty)
     return SeverityModel(terms, weights, grades, thresholds)
 
 
@@ -98,22 +107,27 @@ def drop_toxic(documents: DataFrame, model: SeverityModel, min_chance: float = 0
 
 
 def _examples(documents: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
+    """The ``grade`` and ``terms`` of each sampled text. Only those texts are shuffled."""
     graded = labels.groupBy("doc_id").agg(F.max("grade").cast("int").alias("grade")).dropna()
-    known = graded.join(documents.select("doc_id"), "doc_id", "left_semi")
-    sample = stage(known.orderBy(F.xxhash64("doc_id")).limit(max_examples))
+    texts = documents.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
+    distinct = (
+        texts.groupBy("doc_id")
+        .agg(F.max("text_hash").alias("text_hash"))
+        .join(graded, "doc_id")
+        .groupBy("text_hash")
+        .agg(F.min("doc_id").alias("doc_id"), F.max("grade").alias("grade"))
+    )
+    sample = stage(distinct.orderBy("text_hash").limit(max_examples))
     terms = text_udf(_distinct_terms, "array<bigint>")(F.make_valid_utf8("text"))
     return (
-        documents.select("doc_id", "text")
-        .join(broadcast_if_small(sample, max_examples), "doc_id")
+        texts.join(broadcast_if_small(sample, max_examples), ["doc_id", "text_hash"])
         .groupBy("doc_id", "grade")
         .agg(F.max("text").alias("text"))
         .select("grade", terms.alias("terms"))
     )
 
 
-def _telling_terms(
-    examples: DataFrame, sizes: dict[int, int], max_terms: int, min_z: float
-) -> np.ndarray:
+def _telling_terms(examples: DataFrame, sizes: dict[int, int], min_z: float) -> np.ndarray:
     """The terms whose texts exceed some grade too often for chance, by a likelihood-ratio test."""
     total, texts = sum(sizes.values()), F.count("*")
 
@@ -131,12 +145,35 @@ def _telling_terms(
         .groupBy("term")
         .agg(F.array_max(F.array(*map(z_score, sorted(sizes)[:-1]))).alias("z"))
         .where(F.col("z") >= min_z)
-        .orderBy(F.desc("z"), "term")
-        .limit(max_terms)
     )
     return np.sort(telling.toArrow()["term"].to_numpy())
 
 
+def _as_examples(alike: pa.RecordBatch, grades: np.ndarray) -> Examples:
+    lists = alike["features"]
+    return Examples(
+        features=lists.flatten().to_numpy(),
+        offsets=offsets_of(lists.value_lengths().to_numpy()),
+        grades=np.searchsorted(grades, alike["grade"].to_numpy()),
+        counts=alike["count"].to_numpy(),
+    )
+
+
+def _summed_loss(
+    alike: DataFrame, grades: np.ndarray, weights: np.ndarray, thresholds: np.ndarray
+) -> np.ndarray:
+    """``loss_sums`` of examples that stay on the executors. Collects one vector per partition."""
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(1 + len(weights) + len(thresholds))
+        for batch in batches:
+            for part in portions(batch["features"].value_lengths().to_numpy(), _SUMMED_FEATURES):
+                sums += loss_sums(_as_examples(batch[part], grades), weights, thresholds)
+        yield pa.record_batch({"sums": [sums.tobytes()]})
+
+    return sum(np.frombuffer(row.sums) for row in alike.mapInArrow(add_up, "sums binary").collect())
+
+
 def _distinct_terms(texts: pa.Array) -> pa.Array:
     words = Words(pc.utf8_lower(texts))
     hashes = np.array([words.hashes(), ~words.hashes(_STEM_BYTES)])

@@ -10,10 +10,14 @@ from hoopmart.llm.corpus import read_table
 from hoopmart.llm.ordinal import Examples, fit_cumulative_link
 from tests.compare import assert_rows
 from tests.llm.samples import ODD_ROWS, documents, prose, with_clashes
+from tests.settings import MANY_PARTITIONS, settings
 
 # Made-up insults for the grades 0, 1, 2 and 5.
 INSULTS = {0: "", 1: "blarg", 2: "Ürkle", 5: "snorfblattingtonian"}
 
+# A made-up toxic text with some thousand different ordinary words.
+LONG_TOXIC = f"{prose(3000, seed=7000, vocabulary=100_000)} {INSULTS[2]}"
+
 
 def labels(spark, rows):
     return with_clashes(spark.createDataFrame(rows, "doc_id bigint, grade int"))
@@ -69,6 +73,52 @@ def test_held_out_sample_documents_are_told_apart(spark, data_root):
     assert flagged[1] > 0.85 and flagged[0] < 0.01
 
 
+def fit_beside(spark, long_texts, **options):
+    """The model of 200 harmless and 40 toxic short texts, and these toxic long ones."""
+    texts = [f"{prose(30, seed=n)} {INSULTS[n >= 200]}" for n in range(240)] + long_texts
+    graded = labels(spark, [(n, int(n >= 200)) for n in range(len(texts))])
+    return toxicity.fit_severity(documents(spark, enumerate(texts)), graded, **options)
+
+
+def assert_held_out_texts_are_told_apart(spark, model):
+    rows = [(n, f"{prose(30, seed=n)} {INSULTS[n % 2]}") for n in range(5000, 5040)]
+    scored = toxicity.score_severity(documents(spark, rows), model)
+    assert_rows(scored.select("doc_id", "toxic"), [(n, n % 2 == 1) for n, _ in rows])
+
+
+def test_copies_of_a_long_toxic_text_count_once_in_the_sample_and_the_fit(spark):
+    model = fit_beside(spark, [LONG_TOXIC] * 600, max_examples=241)
+    assert_held_out_texts_are_told_apart(spark, model)
+    assert all(map(np.array_equal, model, fit_beside(spark, [LONG_TOXIC])))
+
+
+def test_the_words_of_long_near_copies_do_not_push_out_an_insult(spark):
+    model = fit_beside(spark, [f"{LONG_TOXIC} {n}" for n in range(80)])
+    assert_held_out_texts_are_told_apart(spark, model)
+    assert len(model.terms) > len(set(LONG_TOXIC.split()))
+
+
+def test_examples_that_stay_on_the_executors_give_the_same_model(spark, monkeypatch):
+    grades = list(INSULTS) * 40
+    table = documents(spark, [(n, f"{n} {INSULTS[grade]}") for n, grade in enumerate(grades)])
+    graded = labels(spark, list(enumerate(grades)))
+    collected = toxicity.fit_severity(table, graded)
+    monkeypatch.setattr(toxicity, "_COLLECTED_FEATURES", 0)
+    with settings(spark, MANY_PARTITIONS):
+        summed = toxicity.fit_severity(table, graded)
+    assert len(summed.terms) and np.array_equal(summed.terms, collected.terms)
+    assert summed.weights == pytest.approx(collected.weights, abs=0.01)
+    assert summed.thresholds == pytest.approx(collected.thresholds, abs=0.01)
+
+
+@pytest.mark.filterwarnings("error::RuntimeWarning")
+def test_a_harmless_example_may_have_very_many_features():
+    many = 100_000
+    examples = Examples(np.arange(many + 1), offsets_of([many, 1]), np.arange(2), np.full(2, 50))
+    weights, (threshold,) = fit_cumulative_link(examples, many + 1, 0.1)
+    assert weights[:many].sum() < threshold < weights[many]
+
+
 def test_the_query_scores_every_document(spark, data_dir):
     rows = queries.toxicity_grades(spark, data_dir).collect()
     assert len({row.doc_id for row in rows}) == read_table(spark, data_dir, "documents").count()
