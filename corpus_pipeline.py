@@ -10,7 +10,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hoopmart.llm.corpus import packing_report, read_table, severity_model
+from hoopmart.llm.corpus import packed_pieces, read_table, severity_model
 from hoopmart.llm.decontamination import drop_contaminated
 from hoopmart.llm.frames import stage_result
 from hoopmart.llm.pii import redact_documents
@@ -39,8 +39,11 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """List the pieces of every row in sequences of 1024 tokens. A null text is one end token."""
-    return packing_report(docs)
+    """Cut every row into pieces of sequences of 1024 tokens. A null text is one end token.
+
+    Each piece has its token ``ids``, which ``packing.assemble_sequences`` joins and pads.
+    """
+    return packed_pieces(docs)
 
 
 STAGES = [

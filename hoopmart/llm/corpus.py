@@ -21,8 +21,8 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
 
 
-def packing_report(documents: DataFrame) -> DataFrame:
-    """The documents' pieces in sequences of 1024 tokens, with a checksum in place of their ids."""
+def packed_pieces(documents: DataFrame) -> DataFrame:
+    """The documents' pieces in sequences of 1024 tokens, with their ids and a checksum of those."""
     return pack_documents(documents, default_tokenizer()).select(
         "doc_id",
         "start",
@@ -32,9 +32,15 @@ def packing_report(documents: DataFrame) -> DataFrame:
         "sequence_id",
         "offset",
         "curve_key",
+        "ids",
     )
 
 
+def packing_report(documents: DataFrame) -> DataFrame:
+    """The documents' pieces in sequences of 1024 tokens, with a checksum in place of their ids."""
+    return packed_pieces(documents).drop("ids")
+
+
 def severity_model(spark: SparkSession, data_dir: str) -> SeverityModel:
     """The model of a folder's ``documents``, with ``toxic`` in its ``labels`` as their grade."""
     labels = read_table(spark, data_dir, "labels").select("doc_id", F.col("toxic").alias("grade"))

@@ -1,9 +1,16 @@
 """The five stages in a row. The documents, the insult and the address are made up."""
 
+import zlib
+from collections import defaultdict
 from pathlib import Path
 
+import numpy as np
+from tokenizers import Tokenizer
+
 import corpus_pipeline
+from hoopmart.llm.corpus import default_tokenizer
 from hoopmart.llm.frames import stage
+from hoopmart.llm.packing import ID_TYPE, assemble_sequences
 from tests.compare import assert_rows
 from tests.llm.samples import ODD_ROWS, documents, prose
 
@@ -52,6 +59,21 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path):
     assert_rows(pieces.where("start = 0").select("doc_id"), docs.select("doc_id"))
 
 
+def test_the_result_holds_the_tokens_of_the_redacted_texts(spark, tmp_path):
+    write_corpus(spark, tmp_path, [*CLEAN, *TOXIC, ROWS[-1]])
+    pieces = corpus_pipeline.run(spark, str(tmp_path))
+    found = defaultdict(list)
+    for piece in pieces.orderBy("start").collect():
+        assert zlib.crc32(piece.ids) == piece.ids_crc32
+        found[piece.doc_id] += np.frombuffer(piece.ids, ID_TYPE).tolist()
+    tokenizer = Tokenizer.from_file(default_tokenizer())
+    kept = [*CLEAN, (302, "write to <EMAIL> today")]
+    assert found == {n: [*tokenizer.encode(text).ids, 0] for n, text in kept}
+    sequences = assemble_sequences(pieces).collect()
+    assert {len(row.ids) for row in sequences} == {1024 * ID_TYPE.itemsize}
+    assert sum(row.n_tokens for row in sequences) == sum(map(len, found.values()))
+
+
 def test_no_documents_give_no_pieces_and_only_the_result_stays_stored(spark, tmp_path):
     write_corpus(spark, tmp_path, [])
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
