@@ -1,6 +1,6 @@
 """What the operators share on the DataFrame side: staging, row keys and hot-key handling."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -34,13 +34,13 @@ def stage_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataF
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def write_table(rows: DataFrame, path: str) -> None:
+def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] | None = None) -> None:
     """Write a new Parquet table, and let Spark free the shuffle files that led to it.
 
     Those are as large as the corpus, and would otherwise stay until the next garbage collection.
     """
     with _setting(rows.sparkSession, _RELEASE_SHUFFLES, "true"):
-        rows.write.parquet(path, compression="zstd")
+        rows.write.parquet(path, partitionBy=partition_by, compression="zstd")
 
 
 @contextmanager

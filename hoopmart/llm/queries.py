@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 from hoopmart.llm import pii, warc
 from hoopmart.llm.corpus import packing_report, read_table, severity_model
 from hoopmart.llm.decontamination import measure_contamination
-from hoopmart.llm.frames import text_or_empty
+from hoopmart.llm.frames import text_or_empty, unused_name
 from hoopmart.llm.repeats import remove_repeats
-from hoopmart.llm.sharding import assign_shards
+from hoopmart.llm.sharding import assign_shards, write_shards
 from hoopmart.llm.simhash import near_duplicate_groups
 from hoopmart.llm.top_k import top_k_search
 from hoopmart.llm.toxicity import score_severity
 from hoopmart.llm.url_filter import ALLOW, BLOCK, judge_urls
-from hoopmart.storage.scratch import new_folder
+from hoopmart.storage.scratch import new_folder, temporary_stages
 
 SHARDS = 24
 
@@ -105,18 +105,23 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's shard and slot, with its stored size: its text and an eight-byte id.
+    """Write all documents to shuffled shards, and describe each from the row that is read back.
 
-    The shards are even in ``rows``. Adding a shard moves most rows, so ``grown_shard`` is null.
+    A document's size is its text and an eight-byte id. The shards are even in ``rows``. Adding a
+    shard moves most rows, so ``grown_shard`` is null.
     """
+    documents = read_table(spark, data_dir, "documents")
+    folder, tie_break = new_folder(spark, "shards"), unused_name("row_hash", documents)
+    keyed = documents.withColumn(tie_break, F.xxhash64(F.struct("*").cast("string")))
+    with temporary_stages():
+        assigned = assign_shards(keyed, SHARDS, order_by=["doc_id", tie_break]).drop(tie_break)
+        write_shards(assigned, folder)
+    stored = spark.read.schema(assigned.schema).parquet(folder)
     text = text_or_empty().cast("binary")
-    manifest = read_table(spark, data_dir, "documents").select(
+    return stored.select(
         "doc_id",
         (F.length(text).cast("bigint") + 8).alias("size"),
         F.crc32(text).alias("text_crc32"),
-    )
-    return assign_shards(manifest, SHARDS, order_by=manifest.columns).select(
-        *manifest.columns,
         F.lit("rows").alias("law"),
         "shard",
         "slot",

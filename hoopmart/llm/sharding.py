@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hoopmart.llm.frames import stage, unused_name
+from hoopmart.llm.frames import stage, unused_name, write_table
 
 _FEISTEL_STEPS = 8
 
@@ -53,7 +53,7 @@ def row_number_at(shard: Column, slot: Column, shards: int, total: int, seed: in
 def write_shards(assigned: DataFrame, path: str) -> None:
     """Write a new folder for each shard, whose files, taken by name, hold its slots in order."""
     in_order = assigned.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
-    in_order.write.partitionBy("shard").parquet(path)
+    write_table(in_order, path, partition_by=["shard"])
 
 
 def permute(number: Column, total: int, seed: int = 0, inverse: bool = False) -> Column:

@@ -2,12 +2,14 @@
 
 import zlib
 from collections import defaultdict
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from hoopmart.llm import queries, sharding
+from hoopmart.storage.scratch import shared_folder
 from tests.compare import assert_rows
 from tests.llm.samples import ODD_ROWS, documents, sample_rows
 from tests.settings import MANY_PARTITIONS, settings
@@ -38,6 +40,22 @@ def test_the_sample_corpus(spark, data_dir):
     assert sorted(row[:4] for row in rows) == sorted(expected)
 
 
+@pytest.mark.parametrize("rows", [[*ODD_ROWS, *[(n, f"text {n}") for n in range(60)]], []])
+def test_the_query_stores_whole_documents_where_it_reports_them(spark, tmp_path, rows):
+    table = documents(spark, rows)
+    table.write.parquet(f"{tmp_path}/documents.parquet")
+    shared = Path(shared_folder(spark))
+    before = set(shared.iterdir())
+    report = queries.shuffled_shards(spark, str(tmp_path))
+    (folder,) = set(shared.iterdir()) - before
+    schema = f"{table.schema.toDDL()}, shard int, slot bigint"
+    stored = spark.read.schema(schema).parquet(str(folder))
+    assert_rows(stored.select(table.columns), table)
+    texts = [(row, (row.text or "").encode()) for row in stored.collect()]
+    expected = [(row.doc_id, len(t) + 8, zlib.crc32(t), row.shard, row.slot) for row, t in texts]
+    assert_rows(report.drop("law", "grown_shard"), expected)
+
+
 def test_the_shuffle_depends_on_the_seed_and_not_on_the_partitioning(spark):
     table = spark.range(0, 6000, 3).toDF("doc_id")
     assigned = sharding.assign_shards(table, 7, seed=1)
