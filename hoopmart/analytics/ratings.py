@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hoopmart.functions.dates import week_start
-from hoopmart.models.star import REGULATION_MINUTES, TEAM_SEASON
-from hoopmart.operators.joins import join_on_keys, repeated_join
+from hoopmart.models.star import REGULATION_MINUTES, TEAM_GAME, TEAM_SEASON
+from hoopmart.operators.joins import join_on_keys, repeated_block_joins, repeated_join
 from hoopmart.operators.least_squares import solve_normal_equations
 from hoopmart.operators.reshape import append_batches
 from hoopmart.operators.sizing import broadcast_if_small
@@ -136,15 +136,14 @@ def player_impact(
         return excess <= tolerance * max(initial_loss - gain - excess, 1e-20 * initial_loss)
 
     weights = entries.drop("margin")
-    with (
-        repeated_join(weights, _TERM, terms) as with_impacts,
-        repeated_join(weights, ["game_id"], games or 0) as with_margins,
-    ):
+    # A player has few teams and a game has two, so little has to pass between teams in a step.
+    lengths = {("game_id",): games or 0, tuple(_TERM): terms}
+    with repeated_block_joins(weights, "team_id", lengths) as (with_margins, with_impacts):
 
         def through_games(vector: DataFrame) -> DataFrame:
-            predicted = F.expr("sum(weight * value) AS predicted")
+            predicted = F.expr("sum(weight * value) AS value")
             margins = with_impacts(vector).groupBy("game_id").agg(predicted)
-            return with_margins(margins).selectExpr(*_TERM, "weight * predicted AS product")
+            return with_margins(margins).selectExpr(*_TERM, "weight * value AS product")
 
         solved = solve_normal_equations(unknowns, _TERM, through_games, close_enough)
     home_edge = solved.where(~is_player).agg(F.max("solution")).first()[0]
@@ -161,11 +160,14 @@ def _margin_terms(clean_games: DataFrame, results: DataFrame) -> DataFrame:
     at_home = F.col("home_away") == "HOME"
     weight = F.when(at_home, 1).otherwise(-1) * F.col("min") / REGULATION_MINUTES
     timed = clean_games.where(F.col("min").isNotNull())
-    lines = stage(timed.select("game_id", "player_id", "home_away", weight.alias("weight")))
+    lines = stage(timed.select(*TEAM_GAME, "player_id", "home_away", weight.alias("weight")))
     sides = lines.groupBy("game_id").agg((F.bool_or(at_home) & F.bool_or(~at_home)).alias("both"))
     games = results.join(sides.where("both"), "game_id").select(
-        "game_id", (F.col("home_points") - F.col("away_points")).cast("double").alias("margin")
+        "game_id",
+        F.col("home_team_id").alias("team_id"),
+        (F.col("home_points") - F.col("away_points")).cast("double").alias("margin"),
     )
-    players = join_on_keys(lines, games, ["game_id"]).withColumn("is_player", F.lit(True))
+    margins = games.drop("team_id")
+    players = join_on_keys(lines, margins, ["game_id"]).withColumn("is_player", F.lit(True))
     home_court = games.selectExpr("*", "false AS is_player", "0 AS player_id", "1 AS weight")
     return stage(players.drop("home_away").unionByName(home_court))

@@ -1,12 +1,13 @@
 """Joins that stay balanced when one key is hot."""
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import ExitStack, contextmanager
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hoopmart.operators.sizing import fits_broadcast
+from hoopmart.operators.sizing import fits_broadcast, tasks_needed
 from hoopmart.session import FORCE_SKEW_SPLIT
 from hoopmart.storage.scratch import stage
 
@@ -78,9 +79,55 @@ def repeated_join(
 
     def join(vector: DataFrame) -> DataFrame:
         copies = hot.with_pieces(vector, "salt").withColumn("salt", every_salt)
-        return placed.join(copies, salted_keys).drop("salt")
+        return placed.join(copies.hint("merge"), salted_keys).drop("salt")
 
     try:
         yield join
     finally:
         placed.unpersist()
+
+
+@contextmanager
+def repeated_block_joins(
+    rows: DataFrame, block: str, key_counts: Mapping[tuple[str, ...], int], block_rows: int = 50_000
+) -> Iterator[list[Callable[[DataFrame], DataFrame]]]:
+    """A ``repeated_join`` for each of several sets of keys, over one placement of ``rows``.
+
+    A vector has its keys and a ``value``. If any is too long to broadcast, the rows of a non-null
+    ``block``, such as a team, stay together and receive the values they need as one array. Sums
+    over joined rows then shuffle one row per block and key, however many rows share the two. A
+    block of more than ``block_rows`` is cut into pieces by the first set of keys.
+    """
+    with ExitStack() as held:
+        if all(map(fits_broadcast, key_counts.values())):
+            yield [held.enter_context(repeated_join(rows, *side)) for side in key_counts.items()]
+            return
+
+        piece = [block, "piece"]
+        configured = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        tasks = tasks_needed(rows) or configured
+        slots = {keys: f"slot_{number}" for number, keys in enumerate(key_counts)}
+        in_piece = Window.partitionBy(*piece)
+        placed = (
+            HotKeys(rows, [block], block_rows)
+            .with_pieces(rows, "piece")
+            .withColumn("piece", F.pmod(F.xxhash64(*next(iter(key_counts))), "piece"))
+            .repartition(tasks, *piece)
+            .withColumns({slots[by]: F.dense_rank().over(in_piece.orderBy(*by)) for by in slots})
+            .persist()
+        )
+        held.callback(placed.unpersist)
+
+        def join(route: Callable[..., DataFrame], slot: str, vector: DataFrame) -> DataFrame:
+            in_order = F.sort_array(F.collect_list(F.struct(slot, "value")))["value"]
+            routed = route(vector).repartition(tasks, *piece)
+            values = routed.groupBy(*piece).agg(in_order.alias("values")).hint("merge")
+            value = F.element_at("values", F.col(slot)).alias("value")
+            return placed.join(values, piece).select(*rows.columns, value)
+
+        joins = []
+        for keys, slot in slots.items():
+            needs = placed.select(*piece, slot, *keys).distinct()
+            route = held.enter_context(repeated_join(needs, keys, key_counts[keys]))
+            joins.append(partial(join, route, slot))
+        yield joins

@@ -1,11 +1,21 @@
-"""When a counted table is small enough to broadcast."""
+"""When a table is small enough to broadcast, and how many tasks a large one needs."""
+
+from math import ceil
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hoopmart.storage.folders import size_in_bytes
+
 # A few numeric columns of this many rows make a hash table of some tens of megabytes.
 MAX_BROADCAST_ROWS = 500_000
 
+# Sorted or hashed in memory, rows take some thirty times the space that they do in Parquet.
+TASK_FILE_BYTES = 8 << 20
+
+_FILES_MEASURED = 64
+
 
 def fits_broadcast(row_count: int) -> bool:
     """Whether a narrow numeric table with that many counted rows may go to every executor."""
@@ -15,3 +25,17 @@ def fits_broadcast(row_count: int) -> bool:
 def broadcast_if_small(numbers: DataFrame, row_count: int) -> DataFrame:
     """Mark a table for broadcast if it fits. For checkpoints, whose size Spark cannot estimate."""
     return F.broadcast(numbers) if fits_broadcast(row_count) else numbers
+
+
+def file_bytes(rows: DataFrame) -> int:
+    """About how large the files are that ``rows`` are computed from. No job runs."""
+    files = sorted(rows.inputFiles())
+    measured = files[:: len(files) // _FILES_MEASURED + 1]
+    total = sum(size_in_bytes(rows.sparkSession, unquote(path)) for path in measured)
+    return total * len(files) // max(len(measured), 1)
+
+
+def tasks_needed(rows: DataFrame) -> int | None:
+    """How many tasks keep each one's share of ``rows`` small; ``None`` if one per core does."""
+    tasks = ceil(file_bytes(rows) / TASK_FILE_BYTES)
+    return tasks if tasks > rows.sparkSession.sparkContext.defaultParallelism else None
