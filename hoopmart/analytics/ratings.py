@@ -8,7 +8,7 @@ from hoopmart.models.star import REGULATION_MINUTES, TEAM_GAME, TEAM_SEASON
 from hoopmart.operators.joins import join_on_keys, repeated_block_joins, repeated_join
 from hoopmart.operators.least_squares import solve_normal_equations
 from hoopmart.operators.reshape import append_batches
-from hoopmart.operators.sizing import broadcast_if_small
+from hoopmart.operators.sizing import broadcast_if_small, fits_broadcast
 from hoopmart.storage.scratch import checkpoint, stage
 
 AVERAGE_STRENGTH = 100.0
@@ -89,9 +89,13 @@ def weekly_elo(team_results: DataFrame) -> DataFrame:
         (F.max("rating") + ELO_STEP * F.zeroifnull(mean_surprise)).alias("rating"),
     ]
     ratings = meetings.groupBy(*TEAM_SEASON).agg(F.lit(ELO_START).alias("rating"))
+    # A broadcast is collected anew every week, so all weeks together must fit.
+    rows_sent = teams * (last_week or 1)
     history = []
     for number in range(1, (last_week or 1) + 1):
-        lookup = broadcast_if_small(ratings, teams)
+        lookup = broadcast_if_small(ratings, rows_sent)
+        if not fits_broadcast(rows_sent):
+            lookup = lookup.hint("merge")
         after = checkpoint(
             meetings.where(f"week_no = {number}")
             .join(lookup.toDF(*TEAM_SEASON, "own"), TEAM_SEASON)

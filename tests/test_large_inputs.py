@@ -78,3 +78,9 @@ def test_a_hot_block_is_cut_and_every_row_gets_its_values(spark):
             found = join(vector).withColumn("task", F.spark_partition_id()).toPandas()
             assert len(found) == 900 and (found.value == -found[key]).all()
             assert found.task.value_counts().max() < 450
+
+
+def test_elo_ratings_are_broadcast_only_if_all_weeks_together_fit(as_if_large):
+    plans = as_if_large(lambda mart: ratings.weekly_elo(mart["team_results"]), MAX_BROADCAST_ROWS=8)
+    weekly_joins = re.findall(r"(\w+Join) \[season_id#\w+, (?:team|opponent)_id#", plans)
+    assert weekly_joins == ["SortMergeJoin"] * 4
