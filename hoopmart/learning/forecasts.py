@@ -15,6 +15,7 @@ from hoopmart.learning.linear import fit, linear_score, with_neutral_examples
 from hoopmart.models.curated import team_results
 from hoopmart.models.star import PLAYER_GAME
 from hoopmart.operators.joins import join_on_keys
+from hoopmart.operators.sizing import in_bounded_tasks
 from hoopmart.storage.scratch import stage
 from hoopmart.storage.warehouse import Warehouse
 
@@ -105,10 +106,12 @@ def _with_history(rows: DataFrame, who: str, figures: Sequence[str]) -> DataFram
     }
     names = ["games", *figures]
     days = (
-        rows.withColumn("games", F.lit(1))
+        in_bounded_tasks(rows, day)
+        .withColumn("games", F.lit(1))
         .groupBy(*day)
         .agg(*[F.sum(F.floor(F.col(name) * 1000)).alias(name) for name in names])
     )
+    days = in_bounded_tasks(days, [who])
     known = [
         (F.zeroifnull(F.sum(name).over(window)) / 1000).alias(f"{period}_{name}")
         for period, window in periods.items()

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from hoopmart.functions.ids import season_from_code
 from hoopmart.models.star import PLAYER_GAME, STAT_RANGES
 from hoopmart.operators.reshape import unfold
+from hoopmart.operators.sizing import in_bounded_tasks
 from hoopmart.operators.versions import Screened, screen
 
 
@@ -66,6 +67,7 @@ def clean_player_games(facts: DataFrame) -> Screened:
         ],
     )
     side = F.col("home_away")
-    screened = screen(facts.withColumn("home_away", side == "HOME"), PLAYER_GAME, fault)
+    lines = in_bounded_tasks(facts.withColumn("home_away", side == "HOME"), PLAYER_GAME)
+    screened = screen(lines, PLAYER_GAME, fault)
     as_text = F.when(side, "HOME").when(~side, "AWAY")
     return Screened(*[rows.withColumn("home_away", as_text) for rows in screened])

@@ -1,5 +1,6 @@
 """When a table is small enough to broadcast, and how many tasks a large one needs."""
 
+from collections.abc import Sequence
 from math import ceil
 from urllib.parse import unquote
 
@@ -11,6 +12,9 @@ from hoopmart.storage.folders import size_in_bytes
 # A few numeric columns of this many rows make a hash table of some tens of megabytes.
 MAX_BROADCAST_ROWS = 500_000
 
+# Compressed files of this size hold some hundred thousand rows.
+MAX_BROADCAST_FILE_BYTES = 4 << 20
+
 # Sorted or hashed in memory, rows take some thirty times the space that they do in Parquet.
 TASK_FILE_BYTES = 8 << 20
 
@@ -35,7 +39,27 @@ def file_bytes(rows: DataFrame) -> int:
     return total * len(files) // max(len(measured), 1)
 
 
+def has_large_files(rows: DataFrame) -> bool:
+    """Whether ``rows`` come from more data than every executor should hold."""
+    return file_bytes(rows) > MAX_BROADCAST_FILE_BYTES
+
+
+def shuffled_if_large(lookup: DataFrame) -> DataFrame:
+    """Have each task of a join hash only its own share of a large ``lookup``.
+
+    Spark takes a few columns of a wide, compressed table to be tiny, and would broadcast millions
+    of rows. Hot keys of the join's other side are still split.
+    """
+    return lookup.hint("shuffle_hash") if has_large_files(lookup) else lookup
+
+
 def tasks_needed(rows: DataFrame) -> int | None:
     """How many tasks keep each one's share of ``rows`` small; ``None`` if one per core does."""
     tasks = ceil(file_bytes(rows) / TASK_FILE_BYTES)
     return tasks if tasks > rows.sparkSession.sparkContext.defaultParallelism else None
+
+
+def in_bounded_tasks(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Partition ``rows`` for a grouping or window by ``keys``: more input makes more tasks."""
+    tasks = tasks_needed(rows)
+    return rows.repartition(tasks, *keys) if tasks else rows

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hoopmart.analytics import ratings
+from hoopmart.learning import forecasts
 from hoopmart.models.lineage import Mart
 from hoopmart.operators import joins, sizing
 from hoopmart.storage.scratch import stage
@@ -84,3 +85,23 @@ def test_elo_ratings_are_broadcast_only_if_all_weeks_together_fit(as_if_large):
     plans = as_if_large(lambda mart: ratings.weekly_elo(mart["team_results"]), MAX_BROADCAST_ROWS=8)
     weekly_joins = re.findall(r"(\w+Join) \[season_id#\w+, (?:team|opponent)_id#", plans)
     assert weekly_joins == ["SortMergeJoin"] * 4
+
+
+def is_sized(plans, *keys):
+    """Whether rows are dealt by ``keys`` to a number of tasks that was chosen for them."""
+    listed = "".join(rf"{key}#\w+, " for key in keys)
+    return bool(re.search(rf"hashpartitioning\({listed}\d+\), REPARTITION_BY_NUM", plans))
+
+
+def test_forecasts_clean_and_sum_the_lines_in_bounded_tasks(as_if_large, warehouse):
+    plans = as_if_large(
+        lambda tables: forecasts.player_points_forecast(tables["clean_player_games"], warehouse)
+    )
+    assert "BroadcastHashJoin [game_id" not in plans
+    assert is_sized(plans, "game_id", "player_id") and is_sized(plans, "player_id")
+
+
+def test_more_input_makes_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(sizing, "TASK_FILE_BYTES", 1)
+    once, again = (stage(spark.range(1000).coalesce(1)) for _ in range(2))
+    assert sizing.tasks_needed(once.union(again)) == 2 * sizing.tasks_needed(once)
