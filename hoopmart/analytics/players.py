@@ -10,6 +10,7 @@ from hoopmart.models.star import GAME_ORDER, PLAYER_GAME, PLAYER_SEASON, int_pla
 from hoopmart.operators.joins import join_on_keys
 from hoopmart.operators.reshape import unfold
 from hoopmart.operators.sequences import last_values, run_number, with_rows_ahead, with_running
+from hoopmart.operators.sizing import in_bounded_tasks
 from hoopmart.storage.scratch import checkpoint, stage
 
 SHOTS = ("fgm", "fga", "fg3m", "fg3a", "ftm", "fta")
@@ -74,10 +75,11 @@ def rolling_form(clean_games: DataFrame) -> DataFrame:
     one row per date, which then goes in front of that date's games.
     """
     games = clean_games.select(*PLAYER_GAME, "season_id", "game_date", "pts")
-    in_day = Window.partitionBy(*PLAYER_SEASON, "game_date").orderBy(F.asc_nulls_first("game_id"))
+    day = [*PLAYER_SEASON, "game_date"]
+    in_day = Window.partitionBy(*day).orderBy(F.asc_nulls_first("game_id"))
     so_far = in_day.rowsBetween(Window.unboundedPreceding, 0)
     today = stage(
-        games.withColumns(
+        in_bounded_tasks(games, day).withColumns(
             {
                 "games": F.count("*").over(so_far),
                 "points": F.sum("pts").over(so_far),
@@ -96,12 +98,13 @@ def rolling_form(clean_games: DataFrame) -> DataFrame:
         F.flatten(F.collect_list("last_5").over(by_date.rowsBetween(-4, -1))).alias("last_5"),
         (F.sum("points").over(fortnight) / F.sum("games").over(fortnight)).alias("fortnight"),
     )
-    openings = today.where("ends_day").select(*PLAYER_SEASON, "game_date", opening.alias("before"))
+    day_ends = in_bounded_tasks(today.where("ends_day"), PLAYER_SEASON)
+    openings = day_ends.select(*day, opening.alias("before"))
 
     last_5 = F.slice(F.reverse(F.concat("before.last_5", "last_5")), 1, 5)
     points_in_5 = F.aggregate(last_5, F.lit(0.0), lambda total, points: total + points)
     return (
-        today.unionByName(openings, allowMissingColumns=True)
+        in_bounded_tasks(today.unionByName(openings, allowMissingColumns=True), day)
         .withColumn("before", F.first("before").over(so_far))
         .where(F.col("game_id").isNotNull())
         .select(

@@ -6,7 +6,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from hoopmart.analytics import ratings
+from hoopmart.analytics import players, ratings
 from hoopmart.learning import forecasts
 from hoopmart.models.lineage import Mart
 from hoopmart.operators import joins, sizing
@@ -105,3 +105,9 @@ def test_more_input_makes_more_tasks(spark, monkeypatch):
     monkeypatch.setattr(sizing, "TASK_FILE_BYTES", 1)
     once, again = (stage(spark.range(1000).coalesce(1)) for _ in range(2))
     assert sizing.tasks_needed(once.union(again)) == 2 * sizing.tasks_needed(once)
+
+
+def test_rolling_form_sorts_in_bounded_tasks(as_if_large):
+    plans = as_if_large(lambda tables: players.rolling_form(tables["clean_player_games"]))
+    assert is_sized(plans, "season_id", "player_id", "game_date")
+    assert is_sized(plans, "season_id", "player_id")
