@@ -10,7 +10,7 @@ from hoopmart.models.star import GAME_ORDER, PLAYER_GAME, PLAYER_SEASON, int_pla
 from hoopmart.operators.joins import join_on_keys
 from hoopmart.operators.reshape import unfold
 from hoopmart.operators.sequences import last_values, run_number, with_rows_ahead, with_running
-from hoopmart.operators.sizing import in_bounded_tasks
+from hoopmart.operators.sizing import in_bounded_tasks, tasks_needed
 from hoopmart.storage.scratch import checkpoint, stage
 
 SHOTS = ("fgm", "fga", "fg3m", "fg3a", "ftm", "fta")
@@ -147,9 +147,8 @@ def team_stints(clean_games: DataFrame) -> DataFrame:
     """Each unbroken run of a player's games for one team, across seasons, and the team before."""
     games = clean_games.select("player_id", *GAME_ORDER, "team_id", "pts")
     team = F.col("team_id")
-    numbered = with_running(
-        games, ["player_id"], GAME_ORDER, stint_no=run_number(team), teams=last_values(team, 2)
-    )
+    figures = {"stint_no": run_number(team), "teams": last_values(team, 2)}
+    numbered = with_running(games, ["player_id"], GAME_ORDER, tasks_needed(games), **figures)
     return numbered.groupBy("player_id", "stint_no", "team_id").agg(
         F.max(F.nullif(F.get("teams", 0), team)).alias("previous_team_id"),
         F.min("game_date").alias("first_date"),

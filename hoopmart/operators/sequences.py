@@ -76,16 +76,26 @@ def run_number(value: Column) -> Running:
 
 
 def with_running(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], **figures: Running
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    tasks: int | None = None,
+    **figures: Running,
 ) -> DataFrame:
-    """Add running ``figures`` over each group's rows. ``order`` must tell all of them apart."""
+    """Add running ``figures`` over each group's rows. ``order`` must tell all of them apart.
+
+    ``tasks`` is the number of slices, and of the tasks that sort them. By default Spark chooses.
+    """
     in_slice = Window.partitionBy(*keys, _SLICE).orderBy(*order)
     states = {name: figure.within(in_slice) for name, figure in figures.items()}
+    ranges = [*keys, *order]
+    dealt = rows.repartitionByRange(tasks, *ranges) if tasks else rows.repartitionByRange(*ranges)
+    dealt = dealt.withColumn(_SLICE, F.spark_partition_id())
+    if tasks:
+        dealt = dealt.repartition(tasks, *keys, _SLICE)
     # Range bounds come from a sample. The checkpoint fixes them for both of the reads below.
     sliced = checkpoint(
-        rows.repartitionByRange(*keys, *order)
-        .withColumn(_SLICE, F.spark_partition_id())
-        .withColumns({**states, _ENDS_SLICE: F.lead(_SLICE).over(in_slice).isNull()})
+        dealt.withColumns({**states, _ENDS_SLICE: F.lead(_SLICE).over(in_slice).isNull()})
     )
 
     slices = Window.partitionBy(*keys).orderBy(_SLICE)

@@ -111,3 +111,8 @@ def test_rolling_form_sorts_in_bounded_tasks(as_if_large):
     plans = as_if_large(lambda tables: players.rolling_form(tables["clean_player_games"]))
     assert is_sized(plans, "season_id", "player_id", "game_date")
     assert is_sized(plans, "season_id", "player_id")
+
+
+def test_stints_sort_in_bounded_tasks(as_if_large):
+    plans = as_if_large(lambda tables: players.team_stints(tables["clean_player_games"]))
+    assert is_sized(plans, "player_id", "_slice")
