@@ -5,10 +5,12 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from hoopmart.models import star
+from hoopmart.operators.joins import join_on_keys
+from hoopmart.operators.sizing import shuffled_if_large
 from hoopmart.schemas import PLAYERS_FACT
 from hoopmart.session import run_together
 from hoopmart.storage.commits import AppendTable, KeyedTable
-from hoopmart.storage.scratch import new_folder
+from hoopmart.storage.scratch import new_folder, stage
 from hoopmart.streaming.job import BUCKETS, StreamJob
 
 
@@ -38,11 +40,10 @@ class PlayerFacts(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         team_games = self.team_games.read(matching=batch.select("game_id").distinct())
-        unmatched = batch.where(star.has_played()).join(team_games, star.TEAM_GAME, "left_anti")
         run_together(
             self.spark,
             lambda: self.facts.append(_facts(batch, team_games), batch_id),
-            lambda: self.unmatched.append(unmatched, batch_id),
+            lambda: self.unmatched.append(_unmatched(batch, team_games), batch_id),
         )
 
     def result(self) -> DataFrame:
@@ -51,3 +52,11 @@ class PlayerFacts(StreamJob):
 
 def _facts(lines: DataFrame, team_games: DataFrame) -> DataFrame:
     return star.fct_player_games(star.int_player_game_stats(lines, team_games))
+
+
+def _unmatched(lines: DataFrame, team_games: DataFrame) -> DataFrame:
+    """Played lines without a team row. Their few keys are found first, so whole lines stay put."""
+    played = lines.where(star.has_played())
+    keys = played.select(*star.TEAM_GAME).distinct()
+    unknown = stage(keys.join(shuffled_if_large(team_games), star.TEAM_GAME, "left_anti"))
+    return join_on_keys(played, unknown, star.TEAM_GAME, "left_semi")

@@ -11,6 +11,7 @@ from hoopmart.learning import forecasts
 from hoopmart.models.lineage import Mart
 from hoopmart.operators import joins, sizing
 from hoopmart.storage.scratch import stage
+from hoopmart.streaming.facts import PlayerFacts
 from tests.compare import assert_rows
 from tests.rows import frame, game, line
 from tests.settings import settings
@@ -116,3 +117,16 @@ def test_rolling_form_sorts_in_bounded_tasks(as_if_large):
 def test_stints_sort_in_bounded_tasks(as_if_large):
     plans = as_if_large(lambda tables: players.team_stints(tables["clean_player_games"]))
     assert is_sized(plans, "player_id", "_slice")
+
+
+def test_unmatched_lines_are_found_by_their_keys(spark, as_if_large, tmp_path_factory):
+    strays = [line("1", 9, 1), line("1", 9, 1), line(None, 1, 2), line("1", None, 3)]
+    added = stage(frame(spark, "players_fact", [*strays, line("99", 1, 4, None)]))
+
+    def unmatched(tables):
+        job = PlayerFacts(spark, str(tmp_path_factory.mktemp("facts")), tables["games"], buckets=1)
+        job.store(tables["players_fact"].union(added), 0)
+        assert_rows(job.unmatched.read().select("player_id"), [(1,), (1,), (2,), (3,)])
+        return job.unmatched.read()
+
+    assert re.search("BroadcastHashJoin.*team_id.*LeftSemi", as_if_large(unmatched))
