@@ -7,10 +7,13 @@ from functools import partial
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hoopmart.operators.sizing import fits_broadcast, tasks_needed
+from hoopmart.operators.sizing import fits_broadcast, has_large_files, tasks_needed
 from hoopmart.session import FORCE_SKEW_SPLIT
 from hoopmart.storage.scratch import stage
 
+# The size of a bitmap of keys, in words of 64 bits. It is broadcast with one row per word.
+_BITMAP_WORDS = 1 << 19
+
 
 def join_on_keys(
     rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -39,6 +42,24 @@ def flag_matches(rows: DataFrame, other: DataFrame, keys: Sequence[str], flag: s
     return join_on_keys(rows, known, keys, "left").withColumn(flag, F.col(flag).isNotNull())
 
 
+def without_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose ``keys`` are not in ``other``, with null as a value of its own.
+
+    A large ``other`` is first hashed into a bitmap of fixed size. A row whose bit is clear is kept
+    where it lies, and only the others are shuffled to be compared. Both inputs are then read twice.
+    """
+    if not has_large_files(other):
+        return join_on_keys(rows, other, keys, "left_anti")
+    hashed = F.xxhash64(*[F.col(key).cast(rows.schema[key].dataType) for key in keys])
+    word = F.pmod(F.shiftright(hashed, 6), F.lit(_BITMAP_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), hashed.bitwiseAND(63).cast("int"))
+    bitmap = other.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    marked = rows.join(F.broadcast(bitmap), word == F.col("_word"), "left")
+    is_clear = F.zeroifnull("_bits").bitwiseAND(bit) == 0
+    clear, doubtful = (marked.where(test).select(*rows.columns) for test in (is_clear, ~is_clear))
+    return clear.unionByName(join_on_keys(doubtful, other, keys, "left_anti"))
+
+
 class HotKeys:
     """The keys of ``rows`` that have more than ``max_rows``, and so must be cut into pieces."""
 

@@ -71,6 +71,14 @@ def _update_models(sources: Tables, warehouse: Warehouse, game_ids: DataFrame) -
     facts = revise(warehouse["fct_player_games"], new_facts, game_ids)
     seasons = sources["seasons"]
 
+    # A delivery often repeats what is stored. Season rows change only through facts that differ,
+    # and through all facts of a game whose sides now name other seasons.
+    moved = _differing(warehouse["games_union"], new_sides.select("game_id", "season_id"), game_ids)
+    altered = _differing(warehouse["fct_player_games"], new_facts, game_ids).unionByName(
+        among(facts.involved, stage(moved), "game_id")
+    )
+    facts = Revision(facts.after, stage(altered.select(*star.TEAM_GAME, *star.PLAYER_SEASON)))
+
     run_together(
         warehouse.spark,
         lambda: warehouse.merge("fct_player_season", *_player_season_changes(facts)),
@@ -89,6 +97,14 @@ def _update_models(sources: Tables, warehouse: Warehouse, game_ids: DataFrame) -
     )
 
 
+def _differing(stored: DataFrame, new: DataFrame, game_ids: DataFrame) -> DataFrame:
+    """The distinct rows of the given games that ``new`` has more or less often than ``stored``."""
+    old = among(stored.select(*new.columns), game_ids)
+    signed = old.withColumn("sign", F.lit(-1)).unionByName(new.withColumn("sign", F.lit(1)))
+    balance = signed.repartition("game_id").groupBy(*new.columns).agg(F.sum("sign").alias("sign"))
+    return balance.where("sign != 0").drop("sign")
+
+
 def _player_season_changes(facts: Revision) -> tuple[DataFrame, DataFrame]:
     touched = stage(facts.involved.select(*star.PLAYER_SEASON).distinct())
     return star.fct_player_season(among(facts.after, touched)), touched

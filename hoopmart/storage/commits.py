@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hoopmart.operators.joins import join_on_keys
+from hoopmart.operators.joins import join_on_keys, without_keys
 from hoopmart.schemas import BIGINT, BOOLEAN, columns_of, table
 from hoopmart.storage.folders import exists, list_folder, read_note, size_in_bytes, write_note
 
@@ -207,7 +207,7 @@ class KeyedTable(_CommittedTable):
         changed = changed.select(*self.schema.names)
         if not snapshot:
             return changed
-        return join_on_keys(stored, latest, self.keys, "left_anti").unionByName(changed)
+        return without_keys(stored, latest, self.keys).unionByName(changed)
 
     def merged_at(self, version: int) -> DataFrame:
         """The rows that one merge wrote."""

@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 
 from hoopmart.analytics import players, ratings
 from hoopmart.learning import forecasts
-from hoopmart.models.lineage import Mart
+from hoopmart.models.lineage import MODELS, Mart
 from hoopmart.operators import joins, sizing
+from hoopmart.plans import build, corrections, update
 from hoopmart.storage.scratch import stage
 from hoopmart.streaming.facts import PlayerFacts
 from tests.compare import assert_rows
-from tests.rows import frame, game, line
+from tests.rows import box_score_response, delivery, frame, game, inputs, line, season
 from tests.settings import settings
 
 
@@ -130,3 +131,50 @@ def test_unmatched_lines_are_found_by_their_keys(spark, as_if_large, tmp_path_fa
         return job.unmatched.read()
 
     assert re.search("BroadcastHashJoin.*team_id.*LeftSemi", as_if_large(unmatched))
+
+
+def test_an_update_recomputes_only_season_rows_whose_facts_differ(spark, warehouse, monkeypatch):
+    games = [game("1", 1, 2), game("2", 1, 2, season_id_ag=22023)]
+    played = [("1", 1, 1), ("1", 1, 2), ("1", 2, 3), ("2", 1, 4), ("2", 2, 5)]
+    sources = inputs(
+        spark,
+        games=games,
+        players_fact=[line(*keys, 10, None, None, None) for keys in played],
+        players=[{"id": n} for n in range(1, 6)],
+        teams=[{"id": 1}, {"id": 2}],
+        seasons=[season(2022), season(2023)],
+    )
+    sources = {name: rows.coalesce(1) for name, rows in sources.items()}
+    build.build_models(sources, warehouse)
+    merge, recomputed = warehouse.merge, {}
+
+    def recording(name, rows, touched):
+        if "player_id" in touched.columns:
+            recomputed[name] = {row.player_id for row in touched.collect()}
+        return merge(name, rows, touched)
+
+    monkeypatch.setattr(warehouse, "merge", recording)
+    # Player 1 is as before, 2 is corrected and 3 repeated. Player 4's opponents change season.
+    box_score = box_score_response(1, 1, "1", [(1, 1, 10), (1, 2, 11), (2, 3, 10), (2, 3, 10)])
+    log = frame(spark, "game_log", [delivery(1, 1, "2", 1, "vs."), delivery(2, 1, "2", 2, "@")])
+    responses = frame(spark, "box_score_responses", [box_score])
+    update.update_warehouse(sources, warehouse, log, responses)
+
+    season_tables = ["fct_player_season", "rpt_player_season_stats"]
+    assert recomputed == dict.fromkeys(season_tables, {2, 3, 4, 5})
+    folder = f"{warehouse.folder}/merged"
+    merged = {
+        "games": corrections.open_games(f"{folder}/games", sources["games"]).read(),
+        "players_fact": corrections.open_lines(f"{folder}/lines", sources["players_fact"]).read(),
+    }
+    for name in MODELS:
+        assert_rows(warehouse[name], Mart(sources | merged)[name])
+
+
+@pytest.mark.parametrize("words", [1, 1024])
+def test_keys_are_removed_exactly_however_full_the_bitmap(spark, monkeypatch, words):
+    monkeypatch.setattr(sizing, "MAX_BROADCAST_FILE_BYTES", 0)
+    monkeypatch.setattr(joins, "_BITMAP_WORDS", words)
+    rows = spark.range(600).selectExpr("id", "string(nullif(id % 200, 0)) AS key")
+    kept = joins.without_keys(rows, stage(rows.where("id < 40").select("key")), ["key"])
+    assert_rows(kept.select("id"), [(n,) for n in range(600) if n % 200 >= 40])
