@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hoopmart.operators.joins import HotKeys
+from hoopmart.operators.sizing import tasks_needed
 
 
 def co_members(
@@ -41,9 +42,10 @@ def co_members(
     tile = ["salt", "low", "high"]
     details = F.struct(*[name for name in rows.columns if name not in group], "block")
     meet_here = (F.col("low") == F.col("high")) | (F.col("a.block") != F.col("b.block"))
+    tasks, places = tasks_needed(rows), [*family, *tile]
+    placed = dealt.repartition(tasks, *places) if tasks else dealt.repartition(*places)
     return (
-        dealt.repartition(*family, *tile)
-        .groupBy(*group, *tile)
+        placed.groupBy(*group, *tile)
         .agg(F.collect_list(details).alias("members"))
         .withColumn("a", F.explode("members"))
         .withColumn("b", F.explode("members"))

@@ -6,7 +6,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from hoopmart.analytics import players, ratings
+from hoopmart.analytics import players, ratings, teammates
 from hoopmart.learning import forecasts
 from hoopmart.models.lineage import MODELS, Mart
 from hoopmart.operators import joins, sizing
@@ -178,3 +178,9 @@ def test_keys_are_removed_exactly_however_full_the_bitmap(spark, monkeypatch, wo
     rows = spark.range(600).selectExpr("id", "string(nullif(id % 200, 0)) AS key")
     kept = joins.without_keys(rows, stage(rows.where("id < 40").select("key")), ["key"])
     assert_rows(kept.select("id"), [(n,) for n in range(600) if n % 200 >= 40])
+
+
+def test_pools_pair_up_teammates_in_bounded_tasks(as_if_large):
+    plans = as_if_large(lambda tables: teammates.teammate_components(tables["clean_player_games"]))
+    assert is_sized(plans, "game_id", "player_id")
+    assert is_sized(plans, "team_id", "salt", "low", "high")
