@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hoopmart.analytics import players, ratings, teammates
-from hoopmart.learning import forecasts
+from hoopmart.learning import forecasts, styles
 from hoopmart.models.lineage import MODELS, Mart
 from hoopmart.operators import joins, sizing
 from hoopmart.plans import build, corrections, update
@@ -184,3 +184,8 @@ def test_pools_pair_up_teammates_in_bounded_tasks(as_if_large):
     plans = as_if_large(lambda tables: teammates.teammate_components(tables["clean_player_games"]))
     assert is_sized(plans, "game_id", "player_id")
     assert is_sized(plans, "team_id", "salt", "low", "high")
+
+
+def test_profiles_are_made_in_bounded_tasks(as_if_large):
+    plans = as_if_large(lambda tables: styles.profiles(tables["clean_player_games"]))
+    assert is_sized(plans, "game_id", "player_id") and "Broadcast" not in plans
