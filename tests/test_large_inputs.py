@@ -189,3 +189,8 @@ def test_pools_pair_up_teammates_in_bounded_tasks(as_if_large):
 def test_profiles_are_made_in_bounded_tasks(as_if_large):
     plans = as_if_large(lambda tables: styles.profiles(tables["clean_player_games"]))
     assert is_sized(plans, "game_id", "player_id") and "Broadcast" not in plans
+
+
+def test_careers_are_summed_in_bounded_tasks(as_if_large):
+    plans = as_if_large(lambda tables: players.career_progress(tables["clean_player_games"]))
+    assert is_sized(plans, "game_id", "player_id") and "BroadcastHashJoin [game_id" not in plans
