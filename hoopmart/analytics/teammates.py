@@ -7,12 +7,13 @@ from hoopmart.models.star import TEAM_GAME, TEAM_SEASON
 from hoopmart.operators.components import connected_components
 from hoopmart.operators.joins import flag_matches, join_on_keys
 from hoopmart.operators.pairs import co_members
+from hoopmart.operators.sizing import shuffled_if_large
 from hoopmart.storage.scratch import checkpoint, stage
 
 
 def teammate_pairs(clean_games: DataFrame, results: DataFrame) -> DataFrame:
     """For each two teammates in a season: their games together, wins and mean combined points."""
-    winners = results.select("game_id", F.col("winner_id").alias("team_id"))
+    winners = shuffled_if_large(results.select("game_id", F.col("winner_id").alias("team_id")))
     lines = clean_games.select(*TEAM_GAME, "season_id", "player_id", "pts")
     lines = stage(flag_matches(lines, winners, TEAM_GAME, "won"))
     return (

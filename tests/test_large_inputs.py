@@ -15,7 +15,7 @@ from hoopmart.storage.scratch import stage
 from hoopmart.streaming.facts import PlayerFacts
 from tests.compare import assert_rows
 from tests.rows import box_score_response, delivery, frame, game, inputs, line, season
-from tests.settings import settings
+from tests.settings import MANY_PARTITIONS, settings
 
 
 @pytest.fixture(scope="module")
@@ -194,3 +194,12 @@ def test_profiles_are_made_in_bounded_tasks(as_if_large):
 def test_careers_are_summed_in_bounded_tasks(as_if_large):
     plans = as_if_large(lambda tables: players.career_progress(tables["clean_player_games"]))
     assert is_sized(plans, "game_id", "player_id") and "BroadcastHashJoin [game_id" not in plans
+
+
+def test_teammate_pairs_are_summed_in_bounded_tasks(spark, as_if_large):
+    with settings(spark, MANY_PARTITIONS):
+        plans = as_if_large(
+            lambda mart: teammates.teammate_pairs(mart["clean_player_games"], mart["game_results"])
+        )
+    assert is_sized(plans, "season_id", "team_id", "salt", "low", "high")
+    assert not re.search(r"BroadcastHashJoin \[coalesce\(game_id", plans)
