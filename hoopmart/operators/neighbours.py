@@ -22,6 +22,9 @@ _WIDEST_LEVEL = 60
 # A cell with more points is salted. The coarse cells of outliers can hold most of all points.
 _CELL_POINTS = 10_000
 
+# About how many rows one task of the join on cells sorts, however many points there are.
+_TASK_ROWS = 1_000_000
+
 
 def nearest_neighbours(
     points: DataFrame, keys: Sequence[str], axes: Sequence[str], count: int, differing_in: str
@@ -34,7 +37,8 @@ def nearest_neighbours(
     points = points.select(*keys, *axes)
     level = F.greatest(F.ceil(F.log2("radius")), F.lit(_FINEST_LEVEL))
     seekers = checkpoint(_with_radius(points, axes, count, differing_in).withColumn("level", level))
-    levels = [row.level for row in seekers.select("level").distinct().collect()]
+    points_by_level = dict(seekers.groupBy("level").count().collect())
+    levels = list(points_by_level)
     others = (
         checkpoint(_without_surplus_copies(points, keys, axes, count, differing_in))
         .toDF(*[f"other_{name}" for name in points.columns])
@@ -54,6 +58,11 @@ def nearest_neighbours(
     others = crowded.with_pieces(others, "salt").withColumn("salt", one_salt)
     seekers = crowded.with_pieces(seekers, "salt").withColumn("salt", every_salt)
 
+    # A point is listed once per level, and seeks in up to three cells along each axis.
+    tasks = sum(points_by_level.values()) * (len(levels) + 3 ** len(axes)) // _TASK_ROWS
+    if tasks > points.sparkSession.sparkContext.defaultParallelism:
+        seekers, others = (side.repartition(tasks, *cell, "salt") for side in (seekers, others))
+
     gaps = [F.col(axis) - F.col(f"other_{axis}") for axis in axes]
     nearest_first = Window.partitionBy(*keys).orderBy("distance", *other_keys)
     return (

@@ -222,3 +222,14 @@ def test_a_batch_of_pages_is_not_held_as_python_objects(monkeypatch):
         return most
 
     assert 2 * peak(100) > peak(1000)
+
+
+def test_neighbours_are_compared_in_bounded_tasks(spark, as_if_large, monkeypatch):
+    task_rows = [10**6, 300 // spark.sparkContext.defaultParallelism + 1]
+
+    def similar(tables):
+        monkeypatch.setattr(neighbours, "_TASK_ROWS", task_rows.pop(0), raising=False)
+        return styles.similar_seasons(styles.profiles(tables["clean_player_games"]))
+
+    cells = [f"cell_{axis}" for axis in styles.AXES]
+    assert is_sized(as_if_large(similar), "level", *cells, "salt")
