@@ -14,6 +14,7 @@ from hoopmart.models.star import (
     TEAM_GAME,
 )
 from hoopmart.operators.reshape import append_batches
+from hoopmart.operators.sizing import shuffled_if_large
 from hoopmart.quality.rules import WHOLE_ROW, Check, SummaryCheck, TableRules, run_checks
 from hoopmart.session import run_together
 from hoopmart.sources.tables import Tables
@@ -182,7 +183,7 @@ class Suite:
     def minutes(self, limit: float = REGULATION_MINUTES) -> Check:
         """Nobody plays longer than ``limit``. A fact fails once for each of its team rows."""
         facts = self._facts.rows
-        team_games = self._rules("games_union").rows.select(*TEAM_GAME)
+        team_games = shuffled_if_large(self._rules("games_union").rows.select(*TEAM_GAME))
         too_long = F.col("min") > limit
         paired = facts.where(too_long).join(team_games, TEAM_GAME).select(*facts.columns)
         if limit != REGULATION_MINUTES:

@@ -13,6 +13,7 @@ from hoopmart.learning import forecasts, styles
 from hoopmart.models.lineage import MODELS, Mart
 from hoopmart.operators import joins, sizing
 from hoopmart.plans import build, corrections, update
+from hoopmart.quality.suite import Suite
 from hoopmart.sources import html_tables
 from hoopmart.storage.scratch import stage
 from hoopmart.streaming.facts import PlayerFacts
@@ -233,3 +234,7 @@ def test_neighbours_are_compared_in_bounded_tasks(spark, as_if_large, monkeypatc
 
     cells = [f"cell_{axis}" for axis in styles.AXES]
     assert is_sized(as_if_large(similar), "level", *cells, "salt")
+
+
+def test_long_lines_are_found_without_broadcasting_the_games(as_if_large):
+    assert "Broadcast" not in as_if_large(lambda tables: Suite(tables).minutes().violations())
