@@ -26,6 +26,9 @@ _CSV_DIALECT = {
     **_EXACT_TIMESTAMPS,
 }
 
+# Text may hold line breaks, so a CSV file cannot be split and one task reads all of it.
+_CSV_FILE_ROWS = 100_000
+
 
 def write_json_records(rows: DataFrame, folder: str, name: str) -> str:
     """Replace ``<folder>/<name>.json`` by files that each hold one array of records.
@@ -60,11 +63,11 @@ def read_json_records(
 def write_csv(rows: DataFrame, folder: str, name: str) -> str:
     """Replace ``<folder>/<name>.csv`` by CSV files with a header, and return the path.
 
-    Null is written as nothing and empty text as ``""``.
+    Null is written as nothing and empty text as ``""``. More rows make more files, not larger ones.
     """
     path = f"{folder}/{name}.csv"
     with replacement(rows.sparkSession, path) as incoming:
-        rows.write.options(**_CSV_DIALECT).csv(incoming)
+        rows.write.options(**_CSV_DIALECT, maxRecordsPerFile=_CSV_FILE_ROWS).csv(incoming)
     return path
 
 

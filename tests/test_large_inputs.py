@@ -3,6 +3,7 @@
 import random
 import re
 import tracemalloc
+from pathlib import Path
 
 import pyarrow as pa
 import pytest
@@ -14,7 +15,7 @@ from hoopmart.models.lineage import MODELS, Mart
 from hoopmart.operators import joins, sizing
 from hoopmart.plans import build, corrections, update
 from hoopmart.quality.suite import Suite
-from hoopmart.sources import html_tables
+from hoopmart.sources import files, html_tables
 from hoopmart.storage.scratch import stage
 from hoopmart.streaming.facts import PlayerFacts
 from tests.compare import assert_rows
@@ -238,3 +239,11 @@ def test_neighbours_are_compared_in_bounded_tasks(spark, as_if_large, monkeypatc
 
 def test_long_lines_are_found_without_broadcasting_the_games(as_if_large):
     assert "Broadcast" not in as_if_large(lambda tables: Suite(tables).minutes().violations())
+
+
+def test_one_task_writes_several_csv_files_of_bounded_size(spark, tmp_path):
+    rows = spark.range(0, 250_000, 1, 1).withColumn("text", F.lit("two\nlines"))
+    path = files.write_csv(rows, str(tmp_path), "rows")
+    assert len(list(Path(path).glob("part-*"))) == 3
+    found = files.read_csv(spark, path, rows.schema).groupBy("text").agg(F.count("*"), F.sum("id"))
+    assert_rows(found, [("two\nlines", 250_000, sum(range(250_000)))])
