@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 from hoopmart import schemas
 from hoopmart.functions.ids import normalize_game_id
 from hoopmart.operators.grids import grid_rows
+from hoopmart.operators.sizing import has_large_files
 from hoopmart.storage.scratch import stage
 from hoopmart.storage.warehouse import Warehouse, quarantine_of
 
@@ -120,7 +121,9 @@ def pick(responses: DataFrame, chosen: DataFrame) -> DataFrame:
 def latest_readable(parsed: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The latest readable response to each request. ``parsed`` is read twice: stage it."""
     readable = parsed.where("readable")
-    return pick(readable, latest_fetches(readable, keys))
+    chosen = latest_fetches(readable, keys).select("response_id")
+    # Staging shows Spark how small the ids are, so it need not shuffle the responses to them.
+    return pick(readable, stage(chosen) if has_large_files(parsed) else chosen)
 
 
 def parse_and_quarantine(responses: DataFrame, feed: Feed, warehouse: Warehouse) -> DataFrame:

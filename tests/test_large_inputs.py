@@ -7,12 +7,13 @@ from pathlib import Path
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from hoopmart.analytics import players, ratings, teammates
 from hoopmart.learning import forecasts, styles
 from hoopmart.models.lineage import MODELS, Mart
-from hoopmart.operators import joins, sizing
+from hoopmart.operators import joins, neighbours, sizing
 from hoopmart.plans import build, corrections, update
 from hoopmart.quality.suite import Suite
 from hoopmart.sources import files, html_tables
@@ -247,3 +248,20 @@ def test_one_task_writes_several_csv_files_of_bounded_size(spark, tmp_path):
     assert len(list(Path(path).glob("part-*"))) == 3
     found = files.read_csv(spark, path, rows.schema).groupBy("text").agg(F.count("*"), F.sum("id"))
     assert_rows(found, [("two\nlines", 250_000, sum(range(250_000)))])
+
+
+def test_lines_of_unchanged_games_pass_a_merge_unshuffled(
+    spark, as_if_large, warehouse, tmp_path_factory
+):
+    fetched = [box_score_response(n, n, "007", [(1, 1, n)]) for n in (1, 2)]
+
+    def merged(tables):
+        folder = str(tmp_path_factory.mktemp("lines"))
+        target = corrections.open_lines(folder, tables["players_fact"])
+        responses = frame(spark, "box_score_responses", fetched)
+        changes = corrections.box_score_changes(responses, warehouse)
+        return corrections.upsert_box_scores(target, changes)
+
+    plans = as_if_large(merged)
+    assert re.search("BroadcastHashJoin.*_word.*LeftOuter", plans)
+    assert "ReadSchema: struct<response_id:bigint>" in plans
