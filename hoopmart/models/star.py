@@ -13,8 +13,8 @@ from hoopmart.errors import require_no_rows
 from hoopmart.functions.dates import clock_to_minutes
 from hoopmart.functions.ids import season_from_code
 from hoopmart.functions.numbers import nan_to_null, threshold_flag
+from hoopmart.operators.joins import join_in_bounded_tasks
 from hoopmart.operators.reshape import stack_sides
-from hoopmart.operators.sizing import shuffled_if_large
 
 TEAM_GAME = ["game_id", "team_id"]
 PLAYER_GAME = ["game_id", "player_id"]
@@ -71,7 +71,7 @@ def int_player_game_stats(
     a ``DataError`` if ``strict``. ``keep`` names further columns of the line to pass on.
     """
     sides = team_games.select(*TEAM_GAME, "season_id", "game_date", "home_away")
-    lines = players_fact.where(has_played()).join(shuffled_if_large(sides), TEAM_GAME)
+    lines = join_in_bounded_tasks(players_fact.where(has_played()), sides, TEAM_GAME)
     minutes = clock_to_minutes(F.col("min"))
     if strict:
         malformed = lines.where(F.col("min").isNotNull() & minutes.isNull())

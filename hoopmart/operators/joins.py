@@ -7,13 +7,22 @@ from functools import partial
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hoopmart.operators.sizing import fits_broadcast, has_large_files, tasks_needed
+from hoopmart.operators.sizing import (
+    fits_broadcast,
+    has_large_files,
+    join_tasks_needed,
+    shuffled_if_large,
+    tasks_needed,
+)
 from hoopmart.session import FORCE_SKEW_SPLIT
 from hoopmart.storage.scratch import stage
 
 # The size of a bitmap of keys, in words of 64 bits. It is broadcast with one row per word.
 _BITMAP_WORDS = 1 << 19
 
+# With this many hash buckets for each task of a join, only a hot key crowds a bucket.
+_BUCKETS_PER_TASK = 64
+
 
 def join_on_keys(
     rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -36,6 +45,34 @@ def join_before_grouping(rows: DataFrame, other: DataFrame, keys: Sequence[str])
     return join_on_keys(rows, other.dropna(subset=list(keys)), keys)
 
 
+def join_in_bounded_tasks(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], bucket_rows: int = 1_000_000
+) -> DataFrame:
+    """An inner join in which more input makes more tasks, as a task's hash table cannot spill.
+
+    Spark splits a hot key only in shuffles that it sizes itself. So if it has too few partitions,
+    ``rows`` are first counted by a hash of the keys, and buckets of more than ``bucket_rows`` are
+    still left to Spark. Both inputs are then read more than once.
+    """
+    tasks = join_tasks_needed(rows, lookup)
+    if not tasks:
+        return rows.join(shuffled_if_large(lookup), list(keys))
+    bucket = F.pmod(
+        F.xxhash64(*[F.col(key).try_cast(rows.schema[key].dataType) for key in keys]),
+        F.lit(tasks * _BUCKETS_PER_TASK),
+    )
+    counts = rows.groupBy(bucket.alias("_bucket")).count()
+    crowded = F.broadcast(counts.where(F.col("count") > bucket_rows).select("_bucket"))
+    is_crowded = bucket == F.col("_bucket")
+    hot_rows, hot_lookup = (side.join(crowded, is_crowded, "left_semi") for side in (rows, lookup))
+    even_rows, even_lookup = (
+        side.join(crowded, is_crowded, "left_anti").repartition(tasks, *keys)
+        for side in (rows, lookup)
+    )
+    hot = hot_rows.join(hot_lookup.hint("shuffle_hash"), list(keys))
+    return even_rows.join(even_lookup.hint("shuffle_hash"), list(keys)).union(hot)
+
+
 def flag_matches(rows: DataFrame, other: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
     """Add a boolean ``flag``: whether ``other`` has the row's keys. Null keys match nothing."""
     known = other.select(*keys).dropna().distinct().withColumn(flag, F.lit(True))

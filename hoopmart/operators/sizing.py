@@ -18,6 +18,9 @@ MAX_BROADCAST_FILE_BYTES = 4 << 20
 # Sorted or hashed in memory, rows take some thirty times the space that they do in Parquet.
 TASK_FILE_BYTES = 8 << 20
 
+# A join hashes only its lookup and passes the other rows on, so each task can take more.
+JOIN_FILE_BYTES = 32 << 20
+
 _FILES_MEASURED = 64
 
 
@@ -59,6 +62,15 @@ def tasks_needed(rows: DataFrame) -> int | None:
     return tasks if tasks > rows.sparkSession.sparkContext.defaultParallelism else None
 
 
+def join_tasks_needed(rows: DataFrame, lookup: DataFrame) -> int | None:
+    """How many tasks a join to a large ``lookup`` needs; ``None`` if Spark's own number does."""
+    if rows.isStreaming or not has_large_files(lookup):
+        return None
+    tasks = ceil((file_bytes(rows) + file_bytes(lookup)) / JOIN_FILE_BYTES)
+    configured = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return tasks if tasks > configured else None
+
+
 def in_bounded_tasks(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Partition ``rows`` for a grouping or window by ``keys``: more input makes more tasks."""
     tasks = tasks_needed(rows)

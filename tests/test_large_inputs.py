@@ -21,7 +21,7 @@ from hoopmart.storage.scratch import stage
 from hoopmart.streaming.facts import PlayerFacts
 from tests.compare import assert_rows
 from tests.rows import box_score_response, delivery, frame, game, inputs, line, season
-from tests.settings import MANY_PARTITIONS, settings
+from tests.settings import MANY_PARTITIONS, SKEW_AT_KILOBYTES, settings
 
 
 @pytest.fixture(scope="module")
@@ -197,6 +197,41 @@ def test_profiles_are_made_in_bounded_tasks(as_if_large):
     assert is_sized(plans, "game_id", "player_id") and "Broadcast" not in plans
 
 
+@pytest.mark.parametrize("tasks", [20, 40])
+def test_lines_meet_their_games_in_more_tasks_as_the_files_grow(as_if_large, league, tasks):
+    size = sum(path.stat().st_size for path in league.rglob("part-*.parquet"))
+    plans = as_if_large(
+        lambda tables: styles.profiles(tables["clean_player_games"]),
+        MAX_BROADCAST_FILE_BYTES=0,
+        JOIN_FILE_BYTES=size // tasks + 1,
+    )
+    chosen = re.findall(r"\(game_id#\w+, team_id#\w+, (\d+)\), REPARTITION_BY_NUM", plans)
+    assert chosen == [str(tasks)] * 2
+
+
+def test_a_join_in_bounded_tasks_splits_a_hot_key_and_keeps_repeats(spark, monkeypatch):
+    keys = "if(id < 600, string(nullif(id % 200, 0)), '7') AS key"
+    rows = stage(spark.range(0, 30_000, 1, 8).selectExpr("id", keys))
+    lookup = stage(spark.range(300).selectExpr("string(nullif(id % 150, 0)) AS key", "-id AS copy"))
+    monkeypatch.setattr(sizing, "MAX_BROADCAST_FILE_BYTES", 0)
+    monkeypatch.setattr(sizing, "JOIN_FILE_BYTES", sizing.file_bytes(rows) // 40)
+    with settings(spark, SKEW_AT_KILOBYTES):
+        assert sizing.join_tasks_needed(rows, lookup) > 40
+        joined = joins.join_in_bounded_tasks(rows, lookup, ["key"], bucket_rows=1000)
+        assert_rows(joined, rows.join(lookup, "key"))
+        found = joined.withColumn("task", F.spark_partition_id()).toPandas()
+    assert found.task.value_counts().max() < len(found) / 2
+
+
+def test_a_stream_of_lines_can_meet_a_large_games_table(spark, league, monkeypatch):
+    monkeypatch.setattr(sizing, "MAX_BROADCAST_FILE_BYTES", 0)
+    monkeypatch.setattr(sizing, "JOIN_FILE_BYTES", 1, raising=False)
+    mart = Mart.from_folder(spark, str(league))
+    arriving = spark.readStream.schema(mart["players_fact"].schema)
+    mart["players_fact"] = arriving.parquet(f"{league}/players_fact.parquet")
+    assert mart["int_player_game_stats"].isStreaming
+
+
 def test_careers_are_summed_in_bounded_tasks(as_if_large):
     plans = as_if_large(lambda tables: players.career_progress(tables["clean_player_games"]))
     assert is_sized(plans, "game_id", "player_id") and "BroadcastHashJoin [game_id" not in plans
