@@ -129,9 +129,10 @@ def career_progress(clean_games: DataFrame) -> DataFrame:
     # Staging shows Spark how few these rows are, so it does not shuffle the others by season.
     peers = stage(seasons.groupBy("season_id").agg(F.count("*").alias("peers")))
     ranked = with_rows_ahead(seasons, ["season_id"], "avg_points", "peers_below")
+    standings = join_on_keys(ranked, peers, ["season_id"])
     career = Window.partitionBy("player_id").orderBy("season_id")
     season_before = F.max("avg_points").over(career.rangeBetween(-1, -1))
-    return join_on_keys(ranked, peers, ["season_id"]).select(
+    return in_bounded_tasks(standings, ["player_id"], seasons.count()).select(
         "player_id",
         "season_id",
         "games",

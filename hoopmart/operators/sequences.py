@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from hoopmart.operators.joins import join_on_keys
+from hoopmart.operators.sizing import broadcast_if_small
 from hoopmart.storage.scratch import checkpoint
 
 _SLICE = "_slice"
@@ -122,13 +123,13 @@ def with_rows_ahead(
     """Add as ``name`` how many rows of the group come strictly before the row by ``value``.
 
     This is SQL's ``rank() - 1``. Ties are counted first, so no value is too common. ``rows`` is
-    read more than once.
+    read more than once, and is neither shuffled nor sorted while its distinct values are few.
     """
     ties = rows.groupBy(*keys, value).count()
     order = F.desc(value) if descending else F.asc(value)
     counted = with_running(ties, keys, [order], so_far=running_sum(F.col("count")))
     ahead = counted.select(*keys, value, (F.col("so_far") - F.col("count")).alias(name))
-    return join_on_keys(rows, ahead, [*keys, value])
+    return join_on_keys(rows, broadcast_if_small(ahead, ahead.count()), [*keys, value])
 
 
 def _up_to(window: WindowSpec, offset: int) -> WindowSpec:

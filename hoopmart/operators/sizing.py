@@ -21,6 +21,9 @@ TASK_FILE_BYTES = 8 << 20
 # A join hashes only its lookup and passes the other rows on, so each task can take more.
 JOIN_FILE_BYTES = 32 << 20
 
+# Sorted in memory, a few numeric columns of this many rows take some tens of megabytes.
+TASK_ROWS = 500_000
+
 _FILES_MEASURED = 64
 
 
@@ -56,9 +59,12 @@ def shuffled_if_large(lookup: DataFrame) -> DataFrame:
     return lookup.hint("shuffle_hash") if has_large_files(lookup) else lookup
 
 
-def tasks_needed(rows: DataFrame) -> int | None:
-    """How many tasks keep each one's share of ``rows`` small; ``None`` if one per core does."""
-    tasks = ceil(file_bytes(rows) / TASK_FILE_BYTES)
+def tasks_needed(rows: DataFrame, row_count: int | None = None) -> int | None:
+    """How many tasks keep each one's share of ``rows`` small; ``None`` if one per core does.
+
+    A checkpoint has no files to go by, so give the ``row_count`` of narrow rows that come from one.
+    """
+    tasks = ceil(file_bytes(rows) / TASK_FILE_BYTES if row_count is None else row_count / TASK_ROWS)
     return tasks if tasks > rows.sparkSession.sparkContext.defaultParallelism else None
 
 
@@ -71,7 +77,9 @@ def join_tasks_needed(rows: DataFrame, lookup: DataFrame) -> int | None:
     return tasks if tasks > configured else None
 
 
-def in_bounded_tasks(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def in_bounded_tasks(
+    rows: DataFrame, keys: Sequence[str], row_count: int | None = None
+) -> DataFrame:
     """Partition ``rows`` for a grouping or window by ``keys``: more input makes more tasks."""
-    tasks = tasks_needed(rows)
+    tasks = tasks_needed(rows, row_count)
     return rows.repartition(tasks, *keys) if tasks else rows

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from hoopmart.analytics import players, ratings, teammates
 from hoopmart.learning import forecasts, styles
 from hoopmart.models.lineage import MODELS, Mart
-from hoopmart.operators import joins, neighbours, sizing
+from hoopmart.operators import joins, neighbours, sequences, sizing
 from hoopmart.plans import build, corrections, update
 from hoopmart.quality.suite import Suite
 from hoopmart.sources import files, html_tables
@@ -21,7 +21,7 @@ from hoopmart.storage.scratch import stage
 from hoopmart.streaming.facts import PlayerFacts
 from tests.compare import assert_rows
 from tests.rows import box_score_response, delivery, frame, game, inputs, line, season
-from tests.settings import MANY_PARTITIONS, SKEW_AT_KILOBYTES, settings
+from tests.settings import MANY_PARTITIONS, NO_BROADCASTS, SKEW_AT_KILOBYTES, settings
 
 
 @pytest.fixture(scope="module")
@@ -237,6 +237,28 @@ def test_careers_are_summed_in_bounded_tasks(as_if_large):
     assert is_sized(plans, "game_id", "player_id") and "BroadcastHashJoin [game_id" not in plans
 
 
+def test_more_player_seasons_are_sorted_in_more_tasks(spark, monkeypatch):
+    tasks = spark.sparkContext.defaultParallelism + 3
+    columns = ["id DIV 4 AS player_id", "id % 2 AS season_id", "double(id % 7) AS pts"]
+    lines = spark.range(20 * tasks).selectExpr(*columns)
+    expected = players.career_progress(lines)
+    monkeypatch.setattr(sizing, "TASK_ROWS", 10, raising=False)
+    found = players.career_progress(lines)
+    assert found.rdd.getNumPartitions() == tasks
+    assert_rows(found, expected)
+
+
+@pytest.mark.parametrize(("limit", "join"), [(10, "BroadcastHashJoin"), (9, "SortMergeJoin")])
+def test_ranked_rows_are_sorted_only_if_their_values_are_many(spark, monkeypatch, limit, join):
+    monkeypatch.setattr(sizing, "MAX_BROADCAST_ROWS", limit)
+    scores = spark.range(100).selectExpr("id % 2 AS key", "id % 5 AS value")
+    with settings(spark, NO_BROADCASTS):
+        found = sequences.with_rows_ahead(scores, ["key"], "value", "ahead")
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert re.search(r"\w+Join", plan).group() == join
+        assert_rows(found, [(n % 2, n % 5, n % 5 * 10) for n in range(100)])
+
+
 def test_teammate_pairs_are_summed_in_bounded_tasks(spark, as_if_large):
     with settings(spark, MANY_PARTITIONS):
         plans = as_if_large(
