@@ -123,6 +123,8 @@ def _cut_into_words(texts: Texts) -> tuple[pa.Array, np.ndarray]:
     blanks = np.flatnonzero((texts.data[:-1] == ord(" ")) | (texts.data[:-1] == ord("\n")))
     is_cut = np.zeros(len(texts.data) + 1, bool)
     is_cut[blanks[_STARTS_INK[texts.data[blanks + 1]]]] = True
+    # A blank that ends a text starts no word, whatever the next text begins with.
+    is_cut[texts.offsets[texts.offsets > 0] - 1] = False
     is_cut[texts.offsets] = True
     cuts = np.flatnonzero(is_cut)
     return binary_array(texts.data, cuts), np.searchsorted(cuts, texts.offsets)

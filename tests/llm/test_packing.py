@@ -7,7 +7,7 @@ from itertools import pairwise, product
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -35,6 +35,8 @@ def wordwise():
 
 
 @settings(max_examples=300, deadline=None)
+@example(texts=["\n\n", "'"])
+@example(texts=["", "a\n\n", "", " ", "b"])
 @given(
     st.lists(
         st.lists(st.sampled_from(AWKWARD_PARTS) | st.text(max_size=2), max_size=30).map("".join),
